@@ -1,0 +1,51 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import re
+import tempfile
+import uuid
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+class Written(NamedTuple):
+    """Rows read back from where they were written, and what was measured on the way."""
+
+    rows: DataFrame
+    metrics: dict[str, Any]
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session falls back to a temporary one."""
+    context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tiffin-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_root(spark)}/tiffin/{label}-{uuid.uuid4().hex}"
+
+
+def measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
+    """Have the next action on ``rows`` also compute ``row_count`` and the named aggregates."""
+    observation = Observation()
+    aggregates = {"row_count": "count(*)", **metrics}
+    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())), observation
+
+
+def materialize(rows: DataFrame, label: str, **metrics: str) -> Written:
+    """Cut the lineage of ``rows`` by writing them to the shared folder.
+
+    The copy survives the loss of executors, and its true size lets Spark choose join strategies.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, label)
+    observed, observation = measured(rows, **metrics)
+    observed.write.parquet(path)
+    return Written(spark.read.schema(rows.schema).parquet(path), observation.get)
