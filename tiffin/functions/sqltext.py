@@ -1,5 +1,6 @@
 """Helpers that put column names and Python values into SQL text safely."""
 
+import re
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -34,7 +35,8 @@ def literal(value: str | float | datetime | None) -> str:
         if value.tzinfo is not None:
             raise ValueError(f"times are zoneless and mean UTC, but got {value.isoformat()}")
         return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # An unescaped ${name} would be replaced with the setting of that name.
+    return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
 
 
 def is_in(expression: str, values: Iterable[str]) -> str:

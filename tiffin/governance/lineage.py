@@ -22,12 +22,18 @@ def downstream_tables(edges: DataFrame, table: str) -> DataFrame:
     )
 
 
+def origin_tables(edges: DataFrame) -> DataFrame:
+    """For every table, the tables without parents that it is computed from, and how far away they are."""
+    links = _table_links(edges)
+    starts = _sources(links).where("is_origin").selectExpr("node", "node AS origin_table")
+    reached = shortest_distances(links, starts).where("distance > 0")
+    return reached.selectExpr("node AS table_name", "origin_table", "distance")
+
+
 def upstream_columns(edges: DataFrame) -> DataFrame:
     """For every column, each column that it derives from, how far away, and whether that is an origin."""
     links = _column_links(edges)
-    ends = links.selectExpr(unpivot(["node", "is_source"], [("source", "true"), ("target", "false")]))
-    sources = aggregate(ends, ["node"], feeds_others="bool_or(is_source)", is_origin="bool_and(is_source)")
-    starts = sources.where("feeds_others").selectExpr("node", "node AS upstream", "is_origin")
+    starts = _sources(links).selectExpr("node", "node AS upstream", "is_origin")
     return (
         shortest_distances(links, starts)
         .where("distance > 0")
@@ -71,6 +77,13 @@ def validate_tags(column_tags: DataFrame, edges: DataFrame) -> DataFrame:
     return judged.selectExpr(*column, "status", "if(status = 'OK', first_tag, NULL) AS tag")
 
 
+def _sources(links: DataFrame) -> DataFrame:
+    """Each ``node`` that feeds another, and whether it ``is_origin``, fed by none."""
+    ends = links.selectExpr(unpivot(["node", "is_source"], [("source", "true"), ("target", "false")]))
+    nodes = aggregate(ends, ["node"], feeds_others="bool_or(is_source)", is_origin="bool_and(is_source)")
+    return nodes.where("feeds_others").drop("feeds_others")
+
+
 def _table_links(edges: DataFrame) -> DataFrame:
     return edges.where("source_table != target_table").selectExpr("source_table AS source", "target_table AS target")
 

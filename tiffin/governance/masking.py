@@ -1,5 +1,6 @@
 """Sensitivity tags on columns, and masks that are chosen by tag."""
 
+import copy
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -22,10 +23,10 @@ def with_tags(rows: DataFrame, tags: Mapping[str, str]) -> DataFrame:
     """Tag columns. Tags survive Parquet and renaming, but not casts or other computations."""
     if unknown := set(tags.values()) - set(ALLOWED_TAGS):
         raise ValueError(f"tags {sorted(unknown)} are not among {ALLOWED_TAGS}")
-    schema = rows.schema
+    schema = copy.deepcopy(rows.schema)
     for name, tag in tags.items():
-        rows = rows.withMetadata(name, {**schema[name].metadata, TAG_KEY: tag})
-    return rows
+        schema[name].metadata[TAG_KEY] = tag
+    return rows.to(schema)
 
 
 def declared_tags(entity: Entity) -> dict[str, str]:

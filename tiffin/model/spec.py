@@ -185,6 +185,11 @@ class Entity:
         """The folders of the landing area that hold the entity's files."""
         return (f"initial/{self.folder}/", f"delta/{self.folder}/")
 
+    @property
+    def key_text(self) -> str:
+        """The key of a typed row as one string, for reports that mix entities; null if a part is."""
+        return " || '/' || ".join(f"CAST({quoted(name)} AS STRING)" for name in self.key)
+
     @property
     def zoneless_modified(self) -> str:
         """The modification time of a typed row, in a form that compares with batch times."""

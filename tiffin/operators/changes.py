@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions.sqltext import all_of, listed, literal, quoted, struct_of
+from tiffin.functions.sqltext import all_of, first_match, listed, literal, quoted, struct_of
 from tiffin.operators.relational import aggregate
 
 # The changes that say what a key looks like afterwards: new images and true deletes.
@@ -24,16 +24,33 @@ def select_changes(feed: DataFrame, action: str | None = None, is_update: bool |
 
 def net_changes(feed: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Collapse a feed to the one change per key that leads from its first state to its last."""
-    change = f"struct({listed(order)}, change_action, {struct_of(columns)} AS image)"
-    ends = aggregate(
-        feed.where("change_action IN ('INSERT', 'DELETE')"), key, _first=f"min({change})", _last=f"max({change})"
+    return _images(_net_images(feed, key, order, columns), key)
+
+
+def feed_breaks(feed: DataFrame, current: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The commits that do not continue from what a key held before, which shows that changes were lost.
+
+    The feed is ordered by ``commit_ts`` and ``change_id``, and starts from the ``current`` rows. The
+    ``problem`` is UNKNOWN_ROW for an old image of a key without a row, WRONG_OLD_IMAGE for one that
+    differs from the row, and MISSING_OLD_IMAGE for a new image over a row that was never removed.
+    """
+    commits = _net_images(feed, [*key, "commit_ts"], ["change_id"], columns)
+    timeline = f"(PARTITION BY {listed(key)} ORDER BY commit_ts)"
+    steps = commits.selectExpr(
+        "*", f"row_number() OVER {timeline} = 1 AS _is_first", f"lag(_new) OVER {timeline} AS _left_behind"
     )
-    pairs = ends.selectExpr(
-        *map(quoted, key),
-        "if(_first.change_action = 'DELETE', _first.image, NULL) AS _old",
-        "if(_last.change_action = 'INSERT', _last.image, NULL) AS _new",
+    held = current.selectExpr(*map(quoted, key), f"{struct_of(columns)} AS _old", "true AS _is_held").distinct()
+    known = current.selectExpr(*map(quoted, key), "true AS _is_known").distinct()
+    had_row = "if(_is_first, _is_known IS NOT NULL, _left_behind IS NOT NULL)"
+    problem = first_match(
+        [
+            ("_old IS NULL", f"if({had_row}, 'MISSING_OLD_IMAGE', NULL)"),
+            (f"NOT {had_row}", "'UNKNOWN_ROW'"),
+            ("if(_is_first, _is_held IS NULL, _old != _left_behind)", "'WRONG_OLD_IMAGE'"),
+        ]
     )
-    return _images(pairs, key)
+    checked = steps.join(known, list(key), "left").join(held, [*key, "_old"], "left")
+    return checked.selectExpr(*map(quoted, key), "commit_ts", f"{problem} AS problem").where("problem IS NOT NULL")
 
 
 def snapshot_changes(before: DataFrame, after: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -58,6 +75,19 @@ def compare_snapshots(
     )
 
 
+def _net_images(feed: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``_old`` image that a group of changes starts from and the ``_new`` one that it leaves."""
+    change = f"struct({listed(order)}, change_action, {struct_of(columns)} AS image)"
+    ends = aggregate(
+        feed.where("change_action IN ('INSERT', 'DELETE')"), group, _first=f"min({change})", _last=f"max({change})"
+    )
+    return ends.selectExpr(
+        *map(quoted, group),
+        "if(_first.change_action = 'DELETE', _first.image, NULL) AS _old",
+        "if(_last.change_action = 'INSERT', _last.image, NULL) AS _new",
+    )
+
+
 def _paired(
     before: DataFrame, after: DataFrame, key: Sequence[str], columns: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:

@@ -34,7 +34,7 @@ def sliced_periods(
     )
     # A slice's first row may only continue the previous slice; then its second row ends that period.
     grouped = local.selectExpr("*", "if(_place <= 2 OR _next IS NULL, NULL, _slice) AS _interior")
-    return _changed(grouped, attributes, across).selectExpr(
+    return _changed(grouped, attributes, across, among="_place = 1").selectExpr(
         "* EXCEPT (_slice, _place, _next, _interior)", f"coalesce(_next, lead(valid_from) OVER {across}) AS valid_to"
     )
 
@@ -57,9 +57,10 @@ def covers(moment: str, start: str = "valid_from", end: str = "valid_to") -> str
     return f"{quoted(start)} <= {moment} AND ({quoted(end)} IS NULL OR {moment} < {quoted(end)})"
 
 
-def _changed(rows: DataFrame, attributes: Sequence[str], window: str) -> DataFrame:
+def _changed(rows: DataFrame, attributes: Sequence[str], window: str, among: str = "true") -> DataFrame:
+    """Drop the rows that meet ``among`` and repeat the row before them in the window."""
     image = struct_of(attributes)
-    marked = rows.selectExpr("*", f"{image} <=> lag({image}) OVER {window} AS _repeats")
+    marked = rows.selectExpr("*", f"{among} AND {image} <=> lag({image}) OVER {window} AS _repeats")
     return marked.where("NOT _repeats").drop("_repeats")
 
 

@@ -36,7 +36,8 @@ def invalid_rows(raw: DataFrame, entity: Entity) -> DataFrame:
         if (rules := _broken_rules(field))
     ]
     violations = f"filter(array({', '.join(verdicts)}), verdict -> verdict.rule IS NOT NULL)"
-    return raw.where(is_invalid(entity)).selectExpr("*", f"{violations} AS violations")
+    flagged = raw.selectExpr("*", f"{is_invalid(entity)} AS is_invalid")
+    return _where_flagged(flagged, "is_invalid").selectExpr("*", f"{violations} AS violations")
 
 
 def typed_rows(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -51,10 +52,15 @@ def typed_rows(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def valid_rows(raw: DataFrame, entity: Entity) -> DataFrame:
-    """The valid rows among ``typed_rows``.
+    """The valid rows among ``typed_rows``."""
+    return _where_flagged(typed_rows(raw, entity), "is_valid")
+
+
+def _where_flagged(rows: DataFrame, flag: str) -> DataFrame:
+    """Keep the rows in which a computed column is true, and drop that column.
 
     Catalyst would push a plain filter below the projection and so parse every field twice.
     Generating one row or none has the same effect and stays above it.
     """
-    kept = typed_rows(raw, entity).selectExpr("*", "explode(if(is_valid, array(true), NULL)) AS _kept")
-    return kept.selectExpr("* EXCEPT (is_valid, _kept)")
+    kept = rows.selectExpr("*", f"explode(if({flag}, array(true), NULL)) AS _kept")
+    return kept.selectExpr(f"* EXCEPT ({flag}, _kept)")

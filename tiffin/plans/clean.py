@@ -90,20 +90,17 @@ class CleanLayer:
         return self.store.latest_time("changes")
 
     def follow(self, raw: RawLayer, through: datetime | None = None) -> MergeCounts:
-        """Merge a raw table's pending batches, up to an optional time, and store the new position."""
+        """Merge a stored raw table's pending batches, up to an optional time."""
         stop = self.feed.next_stop(raw.latest_batch, through)
-        if stop is None:
-            return MergeCounts()
-        with self.feed.consume(raw.read(after=self.feed.position), stop) as (commit, pending):
-            return self.apply(commit, pending)
+        return self._consume(raw.read(after=self.feed.position), stop) if stop else MergeCounts()
 
     def merge(self, raw: DataFrame) -> MergeCounts:
-        """Merge whole batches of raw rows, in time order, as one commit."""
-        with self.store.commit() as commit:
-            return self.apply(commit, raw)
+        """Merge the batches of any raw rows that are later than those merged before."""
+        stop = self.feed.latest_pending(raw)
+        return self._consume(raw, stop) if stop else MergeCounts()
 
     def apply(self, commit: Commit, raw: DataFrame) -> MergeCounts:
-        """``merge`` within a commit, so that a feed position can be stored with it."""
+        """Merge whole batches in time order, within the commit of a caller that keeps its own position."""
         self._check(raw)
         set_aside, (inserted, updated) = concurrently(
             raw.sparkSession,
@@ -129,6 +126,10 @@ class CleanLayer:
             )
             self._reserve_keys(commit, appended.metrics["last_key"])
 
+    def _consume(self, raw: DataFrame, stop: datetime) -> MergeCounts:
+        with self.feed.consume(raw, stop) as (commit, pending):
+            return self.apply(commit, pending)
+
     def _check(self, raw: DataFrame) -> None:
         if self.on_invalid is OnInvalid.FAIL and (row := invalid_rows(raw, self.entity).first()):
             reasons = ", ".join(f"{violation.field} is {violation.rule}" for violation in row.violations)

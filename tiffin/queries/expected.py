@@ -1,7 +1,8 @@
 """What the queries must return, stated independently as DuckDB SQL over the same tables.
 
-``sql/<query>.sql`` states one query. It may use the views in ``sql/shared``, which are put in front
-of it as common table expressions. Columns whose values are free, such as generated keys, are left out.
+``sql/<query>.sql`` states one query, leaving out columns whose values are free, such as generated
+keys and estimates. A statement may read the views in ``sql/shared`` and use the snippets in
+``sql/macros`` as ``@name(first, second)``, where the snippet says ``$1`` and ``$2``.
 """
 
 import re
@@ -10,28 +11,40 @@ from pathlib import Path
 _FOLDER = Path(__file__).with_name("sql")
 
 
+def stated_queries() -> list[str]:
+    """The names of the queries that have a statement."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+
+
 def expected_sql(query: str) -> str:
-    """The self-contained statement for a query."""
-    body, views = _text(_FOLDER / f"{query}.sql"), {}
+    """The statement for a query, ready to run."""
+    return self_contained(_read(query))
+
+
+def self_contained(sql: str) -> str:
+    """Expand the macros in a statement and put the shared views that it needs in front of it."""
+    body, views = _expanded(sql), {}
     _collect_views(body, views)
-    definitions = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in views.items())
+    definitions = ",\n".join(f"{name} AS (\n{definition}\n)" for name, definition in views.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{body}\n)" if views else body
 
 
-def stated_queries() -> list[str]:
-    """The names of the queries that have a statement."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+def _expanded(sql: str) -> str:
+    def snippet(call: re.Match) -> str:
+        arguments = [argument.strip() for argument in call[2].split(",")]
+        return _expanded(re.sub(r"\$(\d)", lambda place: arguments[int(place[1]) - 1], _read(f"macros/{call[1]}")))
+
+    return re.sub(r"@(\w+)\(([^()]*)\)", snippet, sql)
 
 
 def _collect_views(sql: str, views: dict[str, str]) -> None:
     """Add the shared views that ``sql`` reads, each after those that it reads itself."""
     for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql):
-        path = _FOLDER / "shared" / f"{name}.sql"
-        if name not in views and path.exists():
-            definition = _text(path)
+        if name not in views and (_FOLDER / "shared" / f"{name}.sql").exists():
+            definition = _expanded(_read(f"shared/{name}"))
             _collect_views(definition, views)
             views[name] = definition
 
 
-def _text(path: Path) -> str:
-    return path.read_text(encoding="utf-8").strip()
+def _read(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()

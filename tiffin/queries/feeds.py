@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model.entities import ADDRESS, AGENT, DELIVERY, MENU, RESTAURANT
 from tiffin.model.spec import LOAD_TIME
-from tiffin.operators.changes import net_changes, select_changes
+from tiffin.operators.changes import feed_breaks, net_changes, select_changes
 from tiffin.plans.feeds import Feed
 from tiffin.queries import CONSUMED_THROUGH
 from tiffin.reports import loads, merges
@@ -37,6 +37,18 @@ def feed_update_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_changes(Dataset(spark, data_dir).menu_feed(), is_update=True)
 
 
+def menu_feed_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits of the menu feed that do not continue from the dimension or from the commit before."""
+    dataset = Dataset(spark, data_dir)
+    current = dataset.stored_menu_dim().where(MENU.dimension.current)
+    return feed_breaks(dataset.menu_feed(), current, MENU.key, MENU.dimension.attributes)
+
+
+def restaurant_catch_up_feed(spark: SparkSession, data_dir: str, since: datetime = CONSUMED_THROUGH) -> DataFrame:
+    """The fewest changes that bring a copy of the restaurants, taken at some moment, up to date."""
+    return merges.net_feed_since(Dataset(spark, data_dir).raw(RESTAURANT), RESTAURANT, since)
+
+
 def address_snapshot_diff(spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 3, 2, 12)) -> DataFrame:
     """The addresses that are new or different since a moment, and the columns that changed."""
     return merges.changes_since(Dataset(spark, data_dir).raw(ADDRESS), ADDRESS, since)

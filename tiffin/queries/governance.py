@@ -36,6 +36,11 @@ def table_lineage_downstream(spark: SparkSession, data_dir: str, table: str = "c
     return lineage.downstream_tables(Dataset(spark, data_dir).lineage_edges(), table)
 
 
+def table_lineage_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every table, the source tables upstream of it, to see which late feed holds it up."""
+    return lineage.origin_tables(Dataset(spark, data_dir).lineage_edges())
+
+
 def column_lineage_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column, all the columns that it is derived from."""
     return lineage.upstream_columns(Dataset(spark, data_dir).lineage_edges())

@@ -84,6 +84,11 @@ def delivery_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame
     return deliveries.status_transitions(Dataset(spark, data_dir).raw(DELIVERY))
 
 
+def delivery_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivery with the time of each stage that it reached."""
+    return deliveries.milestones(Dataset(spark, data_dir).raw(DELIVERY))
+
+
 def addresses_served_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct addresses served each day, and up to that day."""
     return deliveries.addresses_served(Dataset(spark, data_dir).raw(DELIVERY))

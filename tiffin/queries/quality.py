@@ -12,6 +12,11 @@ def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.constraint_report(Dataset(spark, data_dir).raw_tables())
 
 
+def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that are stale or missing in the clean layer because their latest rows were invalid."""
+    return quality.quarantine_backlog(Dataset(spark, data_dir).raw_tables())
+
+
 def lenient_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that lenient conversions silently turn into null."""
     return quality.lenient_cast_losses(Dataset(spark, data_dir).raw_tables())

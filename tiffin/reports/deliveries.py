@@ -16,6 +16,7 @@ from tiffin.operators.newest import current_rows, newest_per_batch
 from tiffin.operators.ordering import ranked_by_count
 from tiffin.operators.relational import aggregate, look_up
 from tiffin.operators.timeline import covers, periods
+from tiffin.operators.validation import valid_rows
 from tiffin.reports.quality import SKETCH_BITS
 
 IS_DELIVERED = "delivery_status = 'Delivered'"
@@ -119,6 +120,29 @@ def status_transitions(raw_delivery: DataFrame) -> DataFrame:
     )
 
 
+def milestones(raw_delivery: DataFrame) -> DataFrame:
+    """When each delivery first reached each stage, on the source's clock, and the minutes in between.
+
+    The clean table overwrites one state with the next, so the stages are read from all valid raw rows.
+    """
+    stages = {"assigned_at": "Assigned", "picked_up_at": "Picked Up", "delivered_at": "Delivered"}
+    reached = aggregate(
+        valid_rows(raw_delivery, DELIVERY),
+        ["delivery_id", "order_id_fk"],
+        created_at="min(created_date)",
+        **{name: f"min(if(delivery_status = '{status}', modified_date, NULL))" for name, status in stages.items()},
+    )
+
+    def minutes(start: str, end: str) -> str:
+        return f"if({start} <= {end}, CAST({seconds_between(start, end)} AS DOUBLE) / 60, NULL)"
+
+    return reached.selectExpr(
+        "*",
+        f"{minutes('created_at', 'picked_up_at')} AS minutes_to_pick_up",
+        f"{minutes('picked_up_at', 'delivered_at')} AS minutes_on_the_road",
+    )
+
+
 def addresses_served(raw_delivery: DataFrame) -> DataFrame:
     """Estimates of the distinct addresses served on each day, and up to that day.
 

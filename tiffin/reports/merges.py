@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tiffin.functions.sqltext import listed, literal, quoted, struct_of, unpivot
 from tiffin.functions.times import as_zoneless
 from tiffin.model.spec import FILE_NAME, LOAD_TIME, Dimension, Entity
-from tiffin.operators.changes import compare_snapshots
+from tiffin.operators.changes import compare_snapshots, snapshot_changes
 from tiffin.operators.newest import current_rows, newest_per_batch
 from tiffin.operators.relational import aggregate, union_all
 from tiffin.operators.validation import is_invalid, typed_rows, valid_rows
@@ -20,7 +20,7 @@ def merge_counts(tables: RawTables) -> DataFrame:
         typed_rows(raw, entity).selectExpr(
             f"{literal(entity.name)} AS entity",
             f"{LOAD_TIME} AS batch_ts",
-            f"if(is_valid, CAST(array({listed(entity.key)}) AS ARRAY<STRING>), NULL) AS valid_key",
+            f"if(is_valid, {entity.key_text}, NULL) AS valid_key",
         )
         for entity, raw in tables
     )
@@ -152,5 +152,12 @@ def changes_since(raw: DataFrame, entity: Entity, moment: datetime) -> DataFrame
     return compared.where("change_type IN ('INSERT', 'UPDATE')").withColumnRenamed(LOAD_TIME, "last_batch_ts")
 
 
+def net_feed_since(raw: DataFrame, entity: Entity, moment: datetime) -> DataFrame:
+    """The change feed that takes a consumer from the tracked columns at a moment to the present ones."""
+    columns = entity.dimension.attributes
+    before = current_rows(raw.where(f"{LOAD_TIME} <= {literal(moment)}"), entity, columns)
+    return snapshot_changes(before, current_rows(raw, entity, columns), entity.key, columns)
+
+
 def _timeline(entity: Entity) -> str:
     return f"(PARTITION BY {listed(entity.key)} ORDER BY batch_ts)"

@@ -6,7 +6,7 @@ from tiffin.functions.parsing import matches
 from tiffin.functions.sqltext import literal, quoted, unpivot
 from tiffin.model.spec import FILE_NAME, LOAD_TIME
 from tiffin.operators.relational import aggregate, union_all
-from tiffin.operators.validation import invalid_rows
+from tiffin.operators.validation import invalid_rows, typed_rows
 from tiffin.reports import RawTables
 
 # A HyperLogLog sketch with 2^14 buckets has a standard error below one percent.
@@ -24,6 +24,33 @@ def constraint_report(tables: RawTables) -> DataFrame:
     return aggregate(broken, ["entity", "batch_ts", "field", "rule"], violations="count(*)")
 
 
+def quarantine_backlog(tables: RawTables) -> DataFrame:
+    """The keys whose latest batch brought only invalid rows, which the source should send again.
+
+    ``last_valid_ts`` is the batch that the clean row is from; it is null if the key never got in.
+    Invalid rows without a readable key cannot be asked for and are left out.
+    """
+    rows = union_all(
+        typed_rows(raw, entity).selectExpr(
+            f"{literal(entity.name)} AS entity", f"{entity.key_text} AS business_key", LOAD_TIME, FILE_NAME, "is_valid"
+        )
+        for entity, raw in tables
+    )
+    keys = aggregate(
+        rows,
+        ["entity", "business_key"],
+        rejected=f"max(if(is_valid OR business_key IS NULL, NULL, struct({LOAD_TIME}, {FILE_NAME})))",
+        last_valid_ts=f"max(if(is_valid, {LOAD_TIME}, NULL))",
+    )
+    return keys.where(f"rejected IS NOT NULL AND (last_valid_ts < rejected.{LOAD_TIME}) IS NOT FALSE").selectExpr(
+        "entity",
+        "business_key",
+        f"rejected.{LOAD_TIME} AS rejected_ts",
+        f"rejected.{FILE_NAME} AS file_name",
+        "last_valid_ts",
+    )
+
+
 def lenient_cast_losses(tables: RawTables) -> DataFrame:
     """For each field that is read leniently, how much text becomes null, and the commonest such text."""
     cells, fields = [], []

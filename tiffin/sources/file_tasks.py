@@ -24,6 +24,8 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import fs
 
+NULL_MARKER = "\\N"
+
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
 _BUFFER_BYTES = 1 << 20
@@ -31,6 +33,9 @@ _ROWS_PER_BATCH = 4096
 _LONGEST_FIELD = (1 << 31) - 1
 _DECOMPRESSORS = {".gz": gzip.open, ".bz2": bz2.open}
 
+# A comma and the field after it, quoted or not.
+_TOKEN = re.compile(r',("(?:[^"]|"")*"|[^,]*)')
+
 # Checksum files that Hadoop's local file system keeps beside the files it writes.
 _SIDE_FILE = re.compile(r"\..+\.crc")
 
@@ -107,11 +112,14 @@ def inspect_file(root: str, fields: int, file_path: str, size_bytes: int, modifi
     yield file_path, size_bytes, _md5(root, file_path), modified_at, records, bad_records, error, is_ordinary
 
 
-def record_texts(root: str, file_path: str) -> Iterator[tuple]:
-    """The text of each record of a decodable file."""
+def read_records(root: str, fields: int, file_path: str) -> Iterator[tuple]:
+    """The records of a decodable file, padded or cut to ``fields`` values and followed by the path."""
     with _open(root, file_path) as stored:
         for _, lines in _records(islice(_lines(file_path, stored), 1, None)):
-            yield file_path, "".join(lines).removesuffix("\n")
+            tokens = _TOKEN.findall("," + "".join(lines).removesuffix("\n"))
+            values = [token[1:-1].replace('""', '"') if token.startswith('"') else token or None for token in tokens]
+            padded = [None if value == NULL_MARKER else value for value in values] + [None] * fields
+            yield *padded[:fields], file_path
 
 
 def find_bad_records(file_path: str, fields: int, content: bytes) -> Iterator[tuple]:

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tiffin.functions.sqltext import any_of, first_match, literal, quoted
-from tiffin.functions.times import as_zoneless
 from tiffin.model.spec import FILE_MD5, FILE_NAME, FILE_TIME, Entity
 from tiffin.operators.relational import look_up
 from tiffin.sources import file_tasks
@@ -30,7 +29,7 @@ CSV_DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": file_tasks.NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -81,7 +80,7 @@ class Landing:
         return self._run(self._spread(files), file_tasks.inspect_file, _INSPECTED, len(entity.fields))
 
     def scan(self, entity: Entity, modified_since: datetime | None = None) -> DataFrame:
-        """The entity's files as Spark's CSV source reads them: text fields and each file's listing row.
+        """The entity's files as Spark's CSV source reads them: the text fields and ``file_path``.
 
         Short records are padded, long ones cut, and broken files give what can be read. ``records``
         narrows this down to the files that an inspection let through.
@@ -91,7 +90,7 @@ class Landing:
             threshold = (modified_since - timedelta(seconds=1)).isoformat(timespec="seconds")
             reader = reader.options(modifiedAfter=threshold, timeZone="UTC")
         folders = [self.folder.child(prefix) for prefix in entity.landing_prefixes if self.folder.exists(prefix)]
-        return self._with_listing(reader.csv(folders))
+        return self._with_path(reader.csv(folders))
 
     def watch(self, entity: Entity) -> DataFrame:
         """``scan`` as a stream that delivers each path once, however old the file is on arrival."""
@@ -99,21 +98,19 @@ class Landing:
             self.folder.make(prefix)
         folders = ",".join(prefix.rstrip("/") for prefix in entity.landing_prefixes)
         reader = self.spark.readStream.schema(_text_schema(entity)).options(**_SCAN_OPTIONS, maxFileAge="36500d")
-        return self._with_listing(reader.csv(self.folder.child(f"{{{folders}}}")))
+        return self._with_path(reader.csv(self.folder.child(f"{{{folders}}}")))
 
     def records(self, files: DataFrame, entity: Entity, scanned: DataFrame, all_ordinary: bool = False) -> DataFrame:
         """The records of inspected ``files`` with their provenance, picked out of ``scanned``.
 
         The rare file that Spark's source would skip or misread, such as one whose name starts with
-        an underscore, is cut into records by a task instead. ``all_ordinary`` says there is none.
+        an underscore, is read by a task instead. ``all_ordinary`` says there is none.
         """
-        rows = scanned.selectExpr("* EXCEPT (size_bytes, modified_at)", "true AS is_ordinary")
+        rows = scanned.selectExpr("*", "true AS is_ordinary")
         if not all_ordinary:
-            others = files.where("NOT is_ordinary").select("file_path")
-            texts = self._run(others, file_tasks.record_texts, "file_path STRING, record STRING")
-            options = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in CSV_DIALECT.items())
-            fields = f"inline(array(from_csv(record, {literal(_text_schema(entity))}, map({options}))))"
-            rows = rows.unionByName(texts.selectExpr(fields, "file_path", "false AS is_ordinary"))
+            others, schema = files.where("NOT is_ordinary").select("file_path"), f"{_text_schema(entity)}, file_path STRING"
+            parsed = self._run(others, file_tasks.read_records, schema, len(entity.fields))
+            rows = rows.unionByName(parsed.selectExpr("*", "false AS is_ordinary"))
         provenance = files.selectExpr("file_path", "is_ordinary", "modified_at", "md5")
         return look_up(rows, provenance, ["file_path", "is_ordinary"], "inner").selectExpr(
             *map(quoted, entity.raw_fields),
@@ -122,15 +119,10 @@ class Landing:
             f"md5 AS {FILE_MD5}",
         )
 
-    def _with_listing(self, rows: DataFrame) -> DataFrame:
+    def _with_path(self, rows: DataFrame) -> DataFrame:
         # The path is URL-encoded, except that a plus sign stands for itself.
         path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-        return rows.selectExpr(
-            "*",
-            f"substring({path}, {len(self.folder.path) + 2}) AS file_path",
-            "_metadata.file_size AS size_bytes",
-            f"{as_zoneless('_metadata.file_modification_time')} AS modified_at",
-        )
+        return rows.selectExpr("*", f"substring({path}, {len(self.folder.path) + 2}) AS file_path")
 
     def _spread(self, files: DataFrame) -> DataFrame:
         """Deal files out to all cores. Spark sees only their short listing rows and would use one."""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tiffin.functions.sqltext import literal, quoted
+from tiffin.operators.relational import look_up
 from tiffin.sources.folders import Folder
 from tiffin.sources.scratch import Written, measured, new_folder
 
@@ -96,10 +97,16 @@ class Store:
         with self.commit():
             pass
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small appends have scattered, into one folder of even files."""
+        with self.commit() as commit:
+            commit.replace(table, self.read(table).hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, for a retention job to expire."""
-        used = {"/".join(part["path"].split("/")[:2]) for name in self._manifest["tables"] for part in self._parts(name)}
-        written = [f"{table}/{name}" for table in self.tables for name in self.folder.names(table)]
+        """Folders of replaced or abandoned writes, for a retention job to expire between runs."""
+        tables = self._manifest["tables"]
+        used = {"/".join(part["path"].split("/")[:2]) for table in tables for part in self._parts(table)}
+        written = [f"{table}/{name}" for table in tables for name in self.folder.names(table)]
         return [self.folder.child(path) for path in written if path not in used]
 
     @contextmanager
@@ -132,24 +139,16 @@ class Commit:
         The metrics always hold ``row_count``. If the store consumes the table as a feed, under the
         table's name, rows behind that position are refused: nothing would ever read them.
         """
-        declared, path = self._store.tables[table], _new_path(table)
-        if declared.time_column:
-            time = quoted(declared.time_column)
-            metrics.update(earliest=f"CAST(min({time}) AS STRING)", latest=f"CAST(max({time}) AS STRING)")
-        observed, observation = measured(rows.to(declared.schema), **metrics)
-        observed.write.parquet(self._store.folder.child(path))
-        values = observation.get
-        earliest, consumed = _time(values.get("earliest")), self._store.position(table)
+        written = self._write(table, rows, metrics)
+        earliest, consumed = _time(written.metrics.get("earliest")), self._store.position(table)
         if earliest and consumed and earliest <= consumed:
             raise LateRowsError(f"{table} is consumed through {consumed}, so it cannot take rows of {earliest}")
-        if values["row_count"]:
-            self._parts(table).append({"path": path, "latest": values.get("latest")})
-        return Written(self._store.scan(table, [path]), values)
+        return written
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Make ``rows`` the table's whole content. They may be computed from the old content."""
         self.clear(table)
-        return self.append(table, rows)
+        return self._write(table, rows, {})
 
     def append_split(self, rows: DataFrame, condition: str, if_true: str, if_false: str) -> None:
         """Add each row to one of two tables of the same schema, in a single pass."""
@@ -166,7 +165,7 @@ class Commit:
         if not self._parts(table):
             return None
         stored = self._store.scan(table, [part["path"] for part in self._parts(table)])
-        marked = stored.join(keys.distinct().selectExpr("*", "true AS _wanted"), keys.columns, "left")
+        marked = look_up(stored, keys.distinct().selectExpr("*", "true AS _wanted"), keys.columns)
         taken, kept = self._write_split(table, marked, "_wanted")
         self._parts(table)[:] = [{"path": path} for path in kept]
         return self._store.scan(table, taken) if taken else None
@@ -188,6 +187,18 @@ class Commit:
     def set_counter(self, name: str, value: int) -> None:
         self._manifest["counters"][name] = value
 
+    def _write(self, table: str, rows: DataFrame, metrics: dict[str, str]) -> Written:
+        declared, path = self._store.tables[table], _new_path(table)
+        if declared.time_column:
+            time = quoted(declared.time_column)
+            metrics = {**metrics, "earliest": f"string(min({time}))", "latest": f"string(max({time}))"}
+        observed, observation = measured(rows.to(declared.schema), **metrics)
+        observed.write.parquet(self._store.folder.child(path))
+        values = observation.get
+        if values["row_count"]:
+            self._parts(table).append({"path": path, "latest": values.get("latest")})
+        return Written(self._store.scan(table, [path]), values)
+
     def _write_split(self, table: str, rows: DataFrame, condition: str) -> tuple[list[str], list[str]]:
         """Write rows into one subfolder per outcome; return the true and false ones that exist."""
         path = _new_path(table)

@@ -27,13 +27,10 @@ from tiffin.streaming.sink import commit_increments
 
 
 class LandingIngest:
-    """Appends each arriving well-formed file to the raw table and logs the malformed ones.
-
-    Spark's file stream knows files by path and skips hidden names. A rewritten or hidden file is
-    picked up by ``RawLayer.load``, which shares the file log and so loads nothing twice.
-    """
+    """Appends each arriving well-formed file to the raw table and logs the malformed ones."""
 
     def __init__(self, store: Store, entity: Entity):
+        self.entity = entity
         self.raw = RawLayer(store, entity)
 
     def read(self) -> DataFrame:
@@ -41,10 +38,15 @@ class LandingIngest:
 
     def writer(self, landing: Landing) -> DataStreamWriter:
         def apply(commit: Commit, rows: DataFrame) -> None:
-            arrived = rows.selectExpr("file_path", "size_bytes", "modified_at").distinct()
-            self.raw.copy(commit, landing, arrived, utc_now(), scanned=rows)
+            arrived = rows.select("file_path").distinct()
+            listed = landing.files(*self.entity.landing_prefixes).join(arrived, "file_path", "left_semi")
+            self.raw.copy(commit, landing, listed, utc_now(), scanned=rows)
+
+        return commit_increments(landing.watch(self.entity), self.raw.store, "ingest", apply)
 
-        return commit_increments(landing.watch(self.raw.entity), self.raw.store, "ingest", apply)
+    def sweep(self, landing: Landing) -> None:
+        """While the stream is stopped, take in what it cannot see: hidden, rewritten and empty files."""
+        self.raw.load(landing, utc_now())
 
 
 class TypedAppend:

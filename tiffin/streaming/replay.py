@@ -67,4 +67,5 @@ def replay_landing(archive: DataFrame, entity: Entity, path: str) -> DataFrame:
         landing.unpack(files.where(arriving))
         job = LandingIngest(Store(spark, f"{path}/tables"), entity)
         drain(job.writer(landing))
+    job.sweep(landing)
     return job.read()
