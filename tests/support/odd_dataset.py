@@ -35,7 +35,7 @@ _DIRTY_BATCHES = BATCHES[1::2]
 
 _BAD_NUMBERS = [None, "", "n/a", "1,5", "\t3", "1e40", "٣", "0x1", "3d"]
 _BAD_TIMES = ["", "n/a", "2023-02-30 10:00:00", "2024-03-01 24:00:00", "2024-3-1 10:00:00", " 2024-03-01"]
-_TEXTS = ["a", "a", "a", "b", "A", "", " a ", "a\t", "é", "😀", "￿", 'x,"y"\nz', "c\\d", "e\rf"]
+_TEXTS = ["a", "a", "a", "b", "A", "", " a ", "a\t", "é", "😀", "\uffff", 'x,"y"\nz', "c\\d", "e\rf"]
 _CHOICES = {
     "state": ["Karnataka", "Delhi", "Delhi", "Jammu and Kashmir", "New Delhi", "560001"],
     "city": ["Bangalore", "Bengaluru", "New Delhi", "Jammu", "Agra"],

@@ -118,9 +118,10 @@ def test_address_files_hold_the_pincode_before_the_state(spark, tmp_path, folder
 
 
 @pytest.mark.parametrize("line_feeds", ["\n", ""])
-def test_any_text_survives_writing_and_loading(spark, folder, landing, raw, line_feeds):
+def test_any_text_survives_writing_and_loading(spark, folder, landing, raw, line_feeds, monkeypatch):
+    monkeypatch.setattr("tiffin.sources.landing.SPLIT_ABOVE_BYTES", 0)
     chance = random.Random(5)
-    alphabet = ' ,""\\\r\t#aN\0é😀￿' + line_feeds
+    alphabet = ' ,""\\\r\t#aN\0é😀\uffff' + line_feeds
 
     def text():
         return chance.choice([None, "".join(chance.choices(alphabet, k=chance.randrange(5)))])
@@ -129,4 +130,7 @@ def test_any_text_survives_writing_and_loading(spark, folder, landing, raw, line
     write_csv(raw_table(spark, MENU, records).coalesce(2), MENU, str(folder / "initial/menu"))
     expected = [{name: None if value == "\\N" else value for name, value in row.items()} for row in records]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        assert_same_rows(rows_of(raw.load(landing, day(0))), expected)
+        loaded = raw.load(landing, day(0))
+    assert_same_rows(rows_of(loaded), expected)
+    was_split = len(loaded.inputFiles()) > 2
+    assert was_split == (not line_feeds)

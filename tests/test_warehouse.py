@@ -45,7 +45,8 @@ def assert_same_tables(one: EntityTables, other: EntityTables) -> None:
     """Both hold the same, apart from surrogate keys and from how the batches were grouped into merges."""
     free = ("is_final", one.entity.upsert.surrogate_key)
     for table in ("raw", "quarantine", "clean", "changes", "dimension", "dimension_closed"):
-        assert_same_rows(*(rows_of(tables.store.read(table).drop(*free)) for tables in (one, other)))
+        first, second = (sorted(map(repr, rows_of(tables.store.read(table).drop(*free)))) for tables in (one, other))
+        assert first == second, table
 
 
 @pytest.mark.parametrize(

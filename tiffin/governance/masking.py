@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.sqltext import is_in, literal, quoted
-from tiffin.model.schemas import TAG_KEY
+from tiffin.model.schemas import TAG_KEY, conformed
 from tiffin.model.spec import ALLOWED_TAGS, Entity
 
 # The text that replaces a tagged value. Where a column has several tags, the first one here wins.
@@ -26,7 +26,7 @@ def with_tags(rows: DataFrame, tags: Mapping[str, str]) -> DataFrame:
     schema = copy.deepcopy(rows.schema)
     for name, tag in tags.items():
         schema[name].metadata[TAG_KEY] = tag
-    return rows.to(schema)
+    return conformed(rows, schema)
 
 
 def declared_tags(entity: Entity) -> dict[str, str]:

@@ -1,7 +1,12 @@
 """Table schemas derived from entity declarations. Comments and tags travel as field metadata."""
 
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tiffin.functions.sqltext import quoted
 from tiffin.model.spec import FILE_MD5, FILE_NAME, FILE_TIME, LOAD_TIME, Derived, Entity, Field
 
 TAG_KEY = "tag"
@@ -13,6 +18,22 @@ def column(name: str, data_type: T.DataType, comment: str | None = None, tag: st
     return T.StructField(name, data_type, metadata=metadata)
 
 
+def bare(fields: Iterable[T.StructField]) -> T.StructType:
+    """Names and types only."""
+    return T.StructType([T.StructField(field.name, field.dataType) for field in fields])
+
+
+def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The schema's columns, picked by name, with its types, comments and tags. Missing ones are null."""
+
+    def described(field: T.StructField) -> Column:
+        # Only metadata that is set on an alias survives optimisation and reaches the written files.
+        value = F.expr(quoted(field.name))
+        return value.alias(field.name, metadata=field.metadata) if field.metadata else value
+
+    return rows.to(bare(schema)).select([described(field) for field in schema])
+
+
 AUDIT_FIELDS = (
     column(FILE_NAME, T.StringType(), "Path of the source file in the landing area"),
     column(FILE_TIME, T.TimestampNTZType(), "Modification time of the source file"),

@@ -11,8 +11,8 @@ from tiffin.model.schemas import column, raw_schema
 from tiffin.model.spec import FILE_MD5, FILE_NAME, FILE_TIME, LOAD_TIME, Entity
 from tiffin.operators.relational import aggregate
 from tiffin.session import concurrently
-from tiffin.sources.landing import WELL_FORMED, Landing
-from tiffin.sources.scratch import Written, materialize
+from tiffin.sources.landing import WELL_FORMED, FileSummary, Landing
+from tiffin.sources.scratch import materialize
 from tiffin.sources.store import Commit, Store, Table
 
 # The landing folder of a file, such as delta/menu.
@@ -29,6 +29,7 @@ _FILE_LOG_SCHEMA = T.StructType(
         column("bad_records", T.LongType(), "Records with the wrong number of fields"),
         column("decoding_error", T.StringType()),
         column("is_ordinary", T.BooleanType(), "Whether Spark's CSV source can read the file"),
+        column("is_line_per_record", T.BooleanType(), "Whether the file can be split at any line feed"),
         column("run_ts", T.TimestampNTZType(), "Time of the load that met the file"),
     ]
 )
@@ -104,16 +105,20 @@ class RawLayer:
     ) -> DataFrame:
         """``load`` for given files, within a commit. A stream passes the rows it has ``scanned``."""
         judged = self._judged(landing, listed)
-        files, found = self._log(commit, _abort_bad_folders(judged) if all_or_nothing else judged, run_time)
-        if not found["new_records"]:
+        if all_or_nothing:
+            judged = _abort_bad_folders(judged)
+        entries = judged.selectExpr("*", f"{literal(run_time)} AS run_ts")
+        files, metrics = commit.append("files", entries, **FileSummary.aggregates(_HAS_NEW_RECORDS))
+        new = FileSummary.of(metrics)
+        if not new.records:
             return self.store.scan("raw", [])
         if scanned is None:
-            scanned = landing.scan(self.entity, modified_since=datetime.fromisoformat(found["oldest"]))
-        records = landing.records(files.where(_HAS_NEW_RECORDS), self.entity, scanned, found["all_ordinary"])
+            scanned = landing.scan(self.entity, new)
+        records = landing.records(files.where(_HAS_NEW_RECORDS), new, self.entity, scanned)
         appended, written = commit.append("raw", records.selectExpr("*", f"{literal(run_time)} AS {LOAD_TIME}"))
-        if written["row_count"] != found["new_records"]:
+        if written["row_count"] != new.records:
             raise LoadError(
-                f"{self.entity.name}: checked {found['new_records']} records but read {written['row_count']}; "
+                f"{self.entity.name}: checked {new.records} records but read {written['row_count']}; "
                 "a file changed or could not be read during the load"
             )
         return appended
@@ -126,22 +131,16 @@ class RawLayer:
         inspected = landing.inspect(unfamiliar, self.entity).join(known, ["file_path", "md5"], "left")
         return inspected.selectExpr("*", f"if(is_known, 'SKIPPED', if({WELL_FORMED}, 'LOADED', 'REJECTED')) AS status")
 
-    @staticmethod
-    def _log(commit: Commit, judged: DataFrame, run_time: datetime) -> Written:
-        return commit.append(
-            "files",
-            judged.selectExpr("*", f"{literal(run_time)} AS run_ts"),
-            new_records=f"sum(if({_HAS_NEW_RECORDS}, records, 0))",
-            oldest=f"CAST(min(if({_HAS_NEW_RECORDS}, modified_at, NULL)) AS STRING)",
-            all_ordinary=f"bool_and(is_ordinary OR NOT ({_HAS_NEW_RECORDS}))",
-        )
-
 
 def query_in_place(landing: Landing, entity: Entity) -> DataFrame:
     """The records of all the entity's decodable files, of any width, without loading them."""
-    inspected = landing.inspect(landing.files(*entity.landing_prefixes), entity).where("records > 0")
-    files, found = materialize(inspected, "inspection", unusual="count_if(NOT is_ordinary)")
-    return landing.records(files, entity, landing.scan(entity), all_ordinary=not found["unusual"])
+    inspected = landing.inspect(landing.files(*entity.landing_prefixes), entity)
+    files, metrics = materialize(
+        inspected, "inspection", doubtful="count_if(NOT is_ordinary)", **FileSummary.aggregates("records > 0")
+    )
+    summary = FileSummary.of(metrics)
+    scanned = landing.scan(entity, summary, skip_broken=metrics["doubtful"] > 0)
+    return landing.records(files.where("records > 0"), summary, entity, scanned)
 
 
 def _abort_bad_folders(judged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tiffin.model.entities import ENTITIES, MENU
-from tiffin.model.schemas import CHANGE_FIELDS, column, dimension_schema, raw_schema
+from tiffin.model.schemas import CHANGE_FIELDS, bare, column, dimension_schema, raw_schema
 from tiffin.model.spec import Entity
 
 
@@ -20,7 +20,7 @@ class Dataset:
 
     def raw(self, entity: Entity) -> DataFrame:
         """The records loaded so far for one entity."""
-        return self._read(f"raw_{entity.name}", _plain(raw_schema(entity)))
+        return self._read(f"raw_{entity.name}", bare(raw_schema(entity)))
 
     def raw_tables(self, entities: Iterable[Entity] = ENTITIES.values()) -> list[tuple[Entity, DataFrame]]:
         """Entities paired with their raw tables."""
@@ -32,13 +32,13 @@ class Dataset:
 
     def stored_menu_dim(self) -> DataFrame:
         """A menu dimension inherited from another system, with whatever damage it has."""
-        return self._read("stored_menu_dim", _plain(dimension_schema(MENU)))
+        return self._read("stored_menu_dim", bare(dimension_schema(MENU)))
 
     def menu_feed(self) -> DataFrame:
         """Changes that wait to be merged into the inherited menu dimension."""
         position = [column("change_id", T.LongType()), column("commit_ts", T.TimestampNTZType())]
         image = [dimension_schema(MENU)[name] for name in (*MENU.key, *MENU.dimension.attributes)]
-        return self._read("menu_feed", _plain([*position, *CHANGE_FIELDS, *image]))
+        return self._read("menu_feed", bare([*position, *CHANGE_FIELDS, *image]))
 
     def lineage_edges(self) -> DataFrame:
         """Declared data flow: each target is computed from its source."""
@@ -52,8 +52,3 @@ class Dataset:
 
     def _read(self, table: str, schema: T.StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
-
-
-def _plain(fields: Iterable[T.StructField]) -> T.StructType:
-    """Exports carry names and types only; comments and tags belong to stored tables."""
-    return T.StructType([T.StructField(field.name, field.dataType) for field in fields])

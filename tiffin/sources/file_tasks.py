@@ -7,6 +7,7 @@ sent to the executors by value.
 """
 
 import bz2
+import codecs
 import csv
 import gzip
 import hashlib
@@ -16,8 +17,11 @@ import posixpath
 import re
 import uuid
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import islice
 from typing import BinaryIO
 
@@ -36,6 +40,10 @@ _DECOMPRESSORS = {".gz": gzip.open, ".bz2": bz2.open}
 # A comma and the field after it, quoted or not.
 _TOKEN = re.compile(r',("(?:[^"]|"")*"|[^,]*)')
 
+# A whole field in quotes that stays within its line, and the bytes that give a file no structure.
+_QUOTED_FIELD = re.compile(rb'"(?<![^,\n]")(?:[^"\n]++|"")*+"(?=,|\r?\n)')
+_NOT_STRUCTURE = bytes(byte for byte in range(256) if byte not in b',"\n')
+
 # Checksum files that Hadoop's local file system keeps beside the files it writes.
 _SIDE_FILE = re.compile(r"\..+\.crc")
 
@@ -96,45 +104,111 @@ def checksum_file(root: str, file_path: str, size_bytes: int, modified_at: datet
 def inspect_file(root: str, fields: int, file_path: str, size_bytes: int, modified_at: datetime) -> Iterator[tuple]:
     """The listing row with the checksum, record counts and decoding error of the file.
 
-    The last value says whether Spark's CSV source would read the file as the format demands.
+    The last two values say whether Spark's CSV source would read the file as the format demands,
+    and whether every line is a record, so that the source may split the file.
     """
-    header, records, bad_records, error = "", 0, 0, None
-    with _open(root, file_path) as stored:
-        try:
-            lines = _lines(file_path, stored)
-            header = next(lines, "")
-            for found, _ in _records(lines):
-                records += 1
-                bad_records += found != fields
-        except UndecodableError as problem:
-            records, bad_records, error = 0, 0, str(problem)
-    is_ordinary = not _AWKWARD_PATH.search(file_path) and _is_one_record(header)
-    yield file_path, size_bytes, _md5(root, file_path), modified_at, records, bad_records, error, is_ordinary
-
-
-def read_records(root: str, fields: int, file_path: str) -> Iterator[tuple]:
-    """The records of a decodable file, padded or cut to ``fields`` values and followed by the path."""
-    with _open(root, file_path) as stored:
-        for _, lines in _records(islice(_lines(file_path, stored), 1, None)):
-            tokens = _TOKEN.findall("," + "".join(lines).removesuffix("\n"))
-            values = [token[1:-1].replace('""', '"') if token.startswith('"') else token or None for token in tokens]
-            padded = [None if value == NULL_MARKER else value for value in values] + [None] * fields
-            yield *padded[:fields], file_path
+    source = _CsvFile(file_path, partial(_open, root, file_path))
+    try:
+        records, bad_records = source.count_plain_records(fields), 0
+        is_line_per_record = records is not None
+        if not is_line_per_record:
+            widths = Counter(width for width, _ in source.records())
+            records, bad_records = widths.total(), widths.total() - widths[fields]
+        is_ordinary = not _AWKWARD_PATH.search(file_path) and source.has_plain_header()
+        verdict = records, bad_records, None, is_ordinary, is_line_per_record
+    except UndecodableError as problem:
+        verdict = 0, 0, str(problem), False, False
+    yield file_path, size_bytes, _md5(root, file_path), modified_at, *verdict
+
+
+def read_records(root: str, fields: int, file_path: str, size_bytes: int) -> Iterator[tuple]:
+    """The records of a decodable file, padded or cut to ``fields`` values, then its path and size."""
+    for _, lines in _CsvFile(file_path, partial(_open, root, file_path)).records():
+        tokens = _TOKEN.findall("," + "".join(lines).removesuffix("\n"))
+        values = [token[1:-1].replace('""', '"') if token.startswith('"') else token or None for token in tokens]
+        padded = [None if value == NULL_MARKER else value for value in values] + [None] * fields
+        yield *padded[:fields], file_path, size_bytes
 
 
 def find_bad_records(file_path: str, fields: int, content: bytes) -> Iterator[tuple]:
     """Number and field count of each record of the wrong width; record 0 for an undecodable file."""
-
-    def widths() -> Iterator[int]:
-        return (found for found, _ in _records(islice(_lines(file_path, io.BytesIO(content)), 1, None)))
-
+    source = _CsvFile(file_path, partial(io.BytesIO, content))
     try:
-        is_well_formed = set(widths()) <= {fields}
+        if source.count_plain_records(fields) is not None or {width for width, _ in source.records()} <= {fields}:
+            return
     except UndecodableError:
         yield file_path, 0, fields, None
         return
-    if not is_well_formed:
-        yield from ((file_path, number, fields, found) for number, found in enumerate(widths(), 1) if found != fields)
+    for number, (width, _) in enumerate(source.records(), 1):
+        if width != fields:
+            yield file_path, number, fields, width
+
+
+class _CsvFile:
+    """A landed file that can be read any number of times."""
+
+    def __init__(self, path: str, open_stored: Callable[[], BinaryIO]):
+        self._open_stored = open_stored
+        self._decompress = _DECOMPRESSORS.get("." + path.rpartition(".")[2], nullcontext)
+
+    def count_plain_records(self, fields: int) -> int | None:
+        """The number of records if each is one line of the right width, else None.
+
+        Most files are like that. Checking whole blocks for the expected pattern of commas and line
+        feeds is many times faster than parsing them.
+        """
+        pattern, count = b"," * (fields - 1) + b"\n", 0
+        with self._content() as content:
+            content.readline().decode()
+            while block := content.read(_BUFFER_BYTES) + content.readline():
+                block.decode()
+                unquoted = _QUOTED_FIELD.sub(b"_", block.removesuffix(b"\n") + b"\n")
+                structure = unquoted.translate(None, _NOT_STRUCTURE)
+                lines = len(structure) // len(pattern)
+                if structure != pattern * lines:
+                    return None
+                count += lines
+        return count
+
+    def records(self) -> Iterator[tuple[int, list[str]]]:
+        """The number of fields and the lines of each record."""
+        with self._content() as content:
+            yield from _split_records(islice(map(bytes.decode, content), 1, None))
+
+    def has_plain_header(self) -> bool:
+        """Whether the first line is a whole record, which is what Spark takes for the header."""
+        with self._content() as content:
+            header = content.readline().removeprefix(codecs.BOM_UTF8)
+        return bool(header.strip()) and b'"' not in _QUOTED_FIELD.sub(b"_", header)
+
+    @contextmanager
+    def _content(self) -> Iterator[BinaryIO]:
+        try:
+            with self._open_stored() as stored, self._decompress(stored) as content:
+                yield content
+        except (UnicodeDecodeError, csv.Error, EOFError, zlib.error, gzip.BadGzipFile) as problem:
+            raise UndecodableError(str(problem)) from problem
+        except OSError as problem:
+            # bz2 has no error class of its own. Any other OSError is the storage's and must fail the task.
+            if problem.args != ("Invalid data stream",):
+                raise
+            raise UndecodableError(str(problem)) from problem
+
+
+def _split_records(lines: Iterable[str]) -> Iterator[tuple[int, list[str]]]:
+    consumed = []
+
+    def without_carriage_returns() -> Iterator[str]:
+        # Only a line feed ends a record, but the csv module would also stop at a carriage return.
+        for line in lines:
+            consumed.append(line)
+            yield line.replace('"\r\n', '"\n').replace("\r", "_") if "\r" in line else line
+
+    csv.field_size_limit(_LONGEST_FIELD)
+    for record in csv.reader(without_carriage_returns(), strict=True):
+        if record:
+            yield len(record), consumed.copy()
+        consumed.clear()
 
 
 def _file_system(root: str) -> tuple[fs.FileSystem, str]:
@@ -156,43 +230,3 @@ def _md5(root: str, file_path: str) -> str:
         while block := stored.read(_BUFFER_BYTES):
             digest.update(block)
     return digest.hexdigest()
-
-
-def _lines(file_path: str, stored: BinaryIO) -> Iterator[str]:
-    decompress = _DECOMPRESSORS.get("." + file_path.rpartition(".")[2])
-    try:
-        yield from io.TextIOWrapper(decompress(stored) if decompress else stored, encoding="utf-8", newline="\n")
-    except (UnicodeDecodeError, EOFError, zlib.error, gzip.BadGzipFile) as problem:
-        raise UndecodableError(str(problem)) from problem
-    except OSError as problem:
-        # bz2 has no error class of its own. Any other OSError is the storage's and must fail the task.
-        if problem.args != ("Invalid data stream",):
-            raise
-        raise UndecodableError(str(problem)) from problem
-
-
-def _records(lines: Iterable[str]) -> Iterator[tuple[int, list[str]]]:
-    """The number of fields and the lines of each record."""
-    consumed = []
-
-    def without_carriage_returns() -> Iterator[str]:
-        # Only a line feed ends a record, but the csv module would also stop at a carriage return.
-        for line in lines:
-            consumed.append(line)
-            yield line.replace('"\r\n', '"\n').replace("\r", "_") if "\r" in line else line
-
-    csv.field_size_limit(_LONGEST_FIELD)
-    try:
-        for record in csv.reader(without_carriage_returns(), strict=True):
-            if record:
-                yield len(record), consumed.copy()
-            consumed.clear()
-    except csv.Error as problem:
-        raise UndecodableError(str(problem)) from problem
-
-
-def _is_one_record(line: str) -> bool:
-    try:
-        return len(list(_records([line.removeprefix("\N{BYTE ORDER MARK}")]))) == 1
-    except UndecodableError:
-        return False

@@ -6,9 +6,11 @@ quotes. ``\\N`` and an unquoted empty field are null, ``""`` is the empty string
 *well-formed* if it decodes that way and every record has the entity's number of fields.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, fields
 from datetime import datetime, timedelta
 from functools import partial
+from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -29,24 +31,52 @@ CSV_DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    # The default is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": file_tasks.NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_SCAN_OPTIONS = {
-    **CSV_DIALECT,
-    "header": "true",
-    "multiLine": "true",
-    "recursiveFileLookup": "true",
-    "ignoreCorruptFiles": "true",
-}
+_SCAN_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+
+# Files up to this size are always read by one task.
+SPLIT_ABOVE_BYTES = 4 << 20
 
 # A condition on the rows of ``Landing.inspect``.
 WELL_FORMED = "decoding_error IS NULL AND bad_records = 0"
 
 _LISTED = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
 _CHECKSUMMED = "file_path STRING, size_bytes BIGINT, md5 STRING, modified_at TIMESTAMP_NTZ"
-_INSPECTED = f"{_CHECKSUMMED}, records BIGINT, bad_records BIGINT, decoding_error STRING, is_ordinary BOOLEAN"
+_INSPECTED = (
+    f"{_CHECKSUMMED}, records BIGINT, bad_records BIGINT, decoding_error STRING, "
+    "is_ordinary BOOLEAN, is_line_per_record BOOLEAN"
+)
+
+
+@dataclass(frozen=True)
+class FileSummary:
+    """The few facts about a set of inspected files that decide how their folders are scanned."""
+
+    records: int
+    oldest: str | None
+    largest: int
+    largest_unsplittable: int
+    unusual_files: int
+
+    @staticmethod
+    def aggregates(wanted: str) -> dict[str, str]:
+        """The aggregates that summarise the files that meet a condition."""
+        return {
+            "records": f"coalesce(sum(if({wanted}, records, 0)), 0)",
+            "oldest": f"string(min(if({wanted}, modified_at, NULL)))",
+            "largest": f"coalesce(max(if({wanted}, size_bytes, 0)), 0)",
+            "largest_unsplittable": f"coalesce(max(if({wanted} AND NOT is_line_per_record, size_bytes, 0)), 0)",
+            "unusual_files": f"count_if({wanted} AND NOT is_ordinary)",
+        }
+
+    @classmethod
+    def of(cls, metrics: Mapping[str, Any]) -> "FileSummary":
+        return cls(**{field.name: metrics[field.name] for field in fields(cls)})
 
 
 class Landing:
@@ -76,53 +106,64 @@ class Landing:
         return self._run(self._spread(files), file_tasks.checksum_file, _CHECKSUMMED)
 
     def inspect(self, files: DataFrame, entity: Entity) -> DataFrame:
-        """Listed files with ``md5``, ``records``, ``bad_records``, ``decoding_error`` and ``is_ordinary``."""
+        """Listed files with ``md5``, ``records``, ``bad_records``, ``decoding_error`` and how to read them."""
         return self._run(self._spread(files), file_tasks.inspect_file, _INSPECTED, len(entity.fields))
 
-    def scan(self, entity: Entity, modified_since: datetime | None = None) -> DataFrame:
-        """The entity's files as Spark's CSV source reads them: the text fields and ``file_path``.
+    def scan(self, entity: Entity, wanted: FileSummary, skip_broken: bool = True) -> DataFrame:
+        """What Spark's CSV source finds in the entity's folders: text fields, file path and file size.
 
-        Short records are padded, long ones cut, and broken files give what can be read. ``records``
-        narrows this down to the files that an inspection let through.
+        Files older than all ``wanted`` ones are not opened, and large ones are split among tasks
+        if no record in them spans lines. Short records are padded and long ones cut. A file that
+        cannot be read to its end gives what can be, or without ``skip_broken`` fails the job.
         """
-        reader = self.spark.read.schema(_text_schema(entity)).options(**_SCAN_OPTIONS)
-        if modified_since is not None:
-            threshold = (modified_since - timedelta(seconds=1)).isoformat(timespec="seconds")
-            reader = reader.options(modifiedAfter=threshold, timeZone="UTC")
+        options = {**_SCAN_OPTIONS, "ignoreCorruptFiles": skip_broken, "timeZone": "UTC"}
+        if wanted.oldest:
+            threshold = datetime.fromisoformat(wanted.oldest) - timedelta(seconds=1)
+            options["modifiedAfter"] = threshold.isoformat(timespec="seconds")
         folders = [self.folder.child(prefix) for prefix in entity.landing_prefixes if self.folder.exists(prefix)]
-        return self._with_path(reader.csv(folders))
+        reader = self.spark.read.schema(_text_schema(entity)).options(**options)
+        whole = self._with_file(reader.csv(folders, multiLine=True))
+        limit = max(wanted.largest_unsplittable, SPLIT_ABOVE_BYTES)
+        if wanted.largest <= limit:
+            return whole
+        split = self._with_file(reader.csv(folders, multiLine=False))
+        return whole.where(f"size_bytes <= {limit}").unionByName(split.where(f"size_bytes > {limit}"))
 
     def watch(self, entity: Entity) -> DataFrame:
         """``scan`` as a stream that delivers each path once, however old the file is on arrival."""
         for prefix in entity.landing_prefixes:
             self.folder.make(prefix)
         folders = ",".join(prefix.rstrip("/") for prefix in entity.landing_prefixes)
-        reader = self.spark.readStream.schema(_text_schema(entity)).options(**_SCAN_OPTIONS, maxFileAge="36500d")
-        return self._with_path(reader.csv(self.folder.child(f"{{{folders}}}")))
+        options = {**_SCAN_OPTIONS, "multiLine": True, "ignoreCorruptFiles": True, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(_text_schema(entity)).options(**options)
+        return self._with_file(reader.csv(self.folder.child(f"{{{folders}}}")))
 
-    def records(self, files: DataFrame, entity: Entity, scanned: DataFrame, all_ordinary: bool = False) -> DataFrame:
+    def records(self, files: DataFrame, summary: FileSummary, entity: Entity, scanned: DataFrame) -> DataFrame:
         """The records of inspected ``files`` with their provenance, picked out of ``scanned``.
 
-        The rare file that Spark's source would skip or misread, such as one whose name starts with
-        an underscore, is read by a task instead. ``all_ordinary`` says there is none.
+        A file whose size has changed since gives none. The rare file that Spark's source would skip
+        or misread, such as one whose name starts with an underscore, is read by a task instead.
         """
         rows = scanned.selectExpr("*", "true AS is_ordinary")
-        if not all_ordinary:
-            others, schema = files.where("NOT is_ordinary").select("file_path"), f"{_text_schema(entity)}, file_path STRING"
-            parsed = self._run(others, file_tasks.read_records, schema, len(entity.fields))
+        if summary.unusual_files:
+            unusual = files.where("NOT is_ordinary").select("file_path", "size_bytes")
+            schema = f"{_text_schema(entity)}, file_path STRING, size_bytes BIGINT"
+            parsed = self._run(self._spread(unusual), file_tasks.read_records, schema, len(entity.fields))
             rows = rows.unionByName(parsed.selectExpr("*", "false AS is_ordinary"))
-        provenance = files.selectExpr("file_path", "is_ordinary", "modified_at", "md5")
-        return look_up(rows, provenance, ["file_path", "is_ordinary"], "inner").selectExpr(
+        identity = ["file_path", "size_bytes", "is_ordinary"]
+        return look_up(rows, files.selectExpr(*identity, "modified_at", "md5"), identity, "inner").selectExpr(
             *map(quoted, entity.raw_fields),
             f"file_path AS {FILE_NAME}",
             f"modified_at AS {FILE_TIME}",
             f"md5 AS {FILE_MD5}",
         )
 
-    def _with_path(self, rows: DataFrame) -> DataFrame:
+    def _with_file(self, rows: DataFrame) -> DataFrame:
         # The path is URL-encoded, except that a plus sign stands for itself.
         path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-        return rows.selectExpr("*", f"substring({path}, {len(self.folder.path) + 2}) AS file_path")
+        return rows.selectExpr(
+            "*", f"substring({path}, {len(self.folder.path) + 2}) AS file_path", "_metadata.file_size AS size_bytes"
+        )
 
     def _spread(self, files: DataFrame) -> DataFrame:
         """Deal files out to all cores. Spark sees only their short listing rows and would use one."""
@@ -140,8 +181,8 @@ def belongs_to(entities: Iterable[Entity]) -> str:
 
 def bad_records(archive: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """The records of archived files that would abort a load, by file and position."""
-    fields = first_match((belongs_to([entity]), str(len(entity.fields))) for entity in entities)
-    files = archive.where(belongs_to(entities)).selectExpr("file_path", f"{fields} AS fields", "content")
+    width = first_match((belongs_to([entity]), str(len(entity.fields))) for entity in entities)
+    files = archive.where(belongs_to(entities)).selectExpr("file_path", f"{width} AS fields", "content")
     return _map_rows(
         files, file_tasks.find_bad_records, "file_path STRING, record_no BIGINT, expected_fields INT, found_fields INT"
     )

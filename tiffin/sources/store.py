@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tiffin.functions.sqltext import literal, quoted
+from tiffin.model.schemas import conformed
 from tiffin.operators.relational import look_up
 from tiffin.sources.folders import Folder
 from tiffin.sources.scratch import Written, measured, new_folder
@@ -192,7 +193,7 @@ class Commit:
         if declared.time_column:
             time = quoted(declared.time_column)
             metrics = {**metrics, "earliest": f"string(min({time}))", "latest": f"string(max({time}))"}
-        observed, observation = measured(rows.to(declared.schema), **metrics)
+        observed, observation = measured(conformed(rows, declared.schema), **metrics)
         observed.write.parquet(self._store.folder.child(path))
         values = observation.get
         if values["row_count"]:
@@ -203,7 +204,7 @@ class Commit:
         """Write rows into one subfolder per outcome; return the true and false ones that exist."""
         path = _new_path(table)
         schema = T.StructType([*self._store.tables[table].schema, T.StructField("side", T.BooleanType())])
-        sided = rows.selectExpr("*", f"({condition}) IS TRUE AS side").to(schema)
+        sided = conformed(rows.selectExpr("*", f"({condition}) IS TRUE AS side"), schema)
         sided.write.partitionBy("side").parquet(self._store.folder.child(path))
         names = self._store.folder.names(path)
         return tuple([f"{path}/{name}"] if name in names else [] for name in ("side=true", "side=false"))

@@ -22,16 +22,18 @@ def commit_increments(
     counts the increments in the same commit as their rows, so a replay is recognised and skipped.
     ``afterwards`` runs after every increment, replayed or not, to let later consumers catch up.
     """
-    counter = f"{name}_increments"
 
     def handle(rows: DataFrame, increment: int) -> None:
-        applied = store.counter(counter)
-        if increment < applied - 1:
-            raise RuntimeError(f"stream {name} lost its checkpoint: it is at increment {increment} of {applied}")
-        if increment >= applied:
+        # A query keeps its id as long as its checkpoint; without that, increments count from 0 again.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        by_any_query, by_this_query = f"{name} increments", f"{name} increments of {query_id}"
+        if store.counter(by_this_query) != store.counter(by_any_query):
+            raise RuntimeError(f"the tables of stream {name} were written under another checkpoint")
+        if increment >= store.counter(by_this_query):
             with store.commit() as commit:
                 apply(commit, rows)
-                commit.set_counter(counter, increment + 1)
+                commit.set_counter(by_any_query, increment + 1)
+                commit.set_counter(by_this_query, increment + 1)
         elif output_mode != "append":
             # A stateful stream saves its state only as the increment is computed.
             rows.write.format("noop").mode("append").save()
