@@ -58,7 +58,7 @@ def parse(path: str, content: bytes) -> list[list[str | None]] | None:
 
 
 def landed_files(database: Database, entity: Entity) -> list[LandedFile]:
-    loaded = {tuple(row.values()) for row in database.run(f"SELECT _stg_file_name, _stg_file_md5 FROM raw_{entity.name}")}
+    loaded = {(row["_stg_file_name"], row["_stg_file_md5"]) for row in database.run(f"FROM raw_{entity.name}")}
     files = []
     for row in database.run("SELECT * FROM landing_files"):
         path, md5 = row["file_path"], hashlib.md5(row["content"]).hexdigest()

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tiffin.functions.parsing import ISO_TIME
 from tiffin.model.entities import ENTITIES
-from tiffin.model.spec import Entity, Field
+from tiffin.model.spec import AUDIT_COLUMNS, Entity, Field
 
 TIME = pa.timestamp("us")
 
@@ -59,8 +59,7 @@ def write(folder: Path, seed: int, rows_per_batch: int = 25) -> None:
     for entity in ENTITIES.values():
         landed = _landed_files(chance, entity) if rows_per_batch else []
         files.extend(landed)
-        columns = dict.fromkeys(entity.raw_fields, pa.string())
-        columns.update(_stg_file_name=pa.string(), _stg_file_load_ts=TIME, _stg_file_md5=pa.string(), _copy_data_ts=TIME)
+        columns = {name: TIME if name.endswith("_ts") else pa.string() for name in (*entity.raw_fields, *AUDIT_COLUMNS)}
         _save(folder, f"raw_{entity.name}", columns, _raw_rows(chance, entity, rows_per_batch, landed))
     _save(folder, "landing_files", {"file_path": pa.string(), "modified_at": TIME, "content": pa.binary()}, files)
     _write_menu_history(folder, chance, rows_per_batch * 8)
@@ -105,8 +104,8 @@ def _value(chance: random.Random, entity: Entity, field: Field, day: str, is_dir
 
 
 def _time_text(chance: random.Random, entity: Entity, field: Field, day: str) -> str | None:
-    clocks = ["12:20:00", "12:59:59", "16:00:00"] if field.raw == "deliverydate" else ["02:30:00", "12:00:00", "12:20:00"]
-    clock = chance.choice(clocks)
+    early, late = ["02:30:00", "12:00:00", "12:20:00"], ["12:20:00", "12:59:59", "16:00:00"]
+    clock = chance.choice(late if field.raw == "deliverydate" else early)
     if not field.required and chance.random() < 0.2:
         return None
     if field.reader is ISO_TIME:
@@ -147,7 +146,8 @@ def _raw_rows(chance: random.Random, entity: Entity, count: int, landed: list[tu
 
 def _landed_files(chance: random.Random, entity: Entity) -> list[tuple]:
     def body() -> bytes:
-        return csv_text(_records(chance, entity, 4, True, [])).replace("\\N", chance.choice(["\\N", "", '"\\N"'])).encode()
+        null = chance.choice(["\\N", "", '"\\N"'])
+        return csv_text(_records(chance, entity, 4, True, [])).replace("\\N", null).encode()
 
     header = b"any,header\n"
     loaded = header + body()
@@ -208,7 +208,8 @@ def _write_menu_history(folder: Path, chance: random.Random, count: int) -> None
         end = chance.choice([None, moment()])
         is_current = (end is None) != (chance.random() < 0.2)
         item = chance.choice([1, chance.randint(2, 50), chance.randint(2, 50)])
-        versions += [(chance.choice([None, 7]), item, *chance.choice(images), moment(), end, is_current)] * chance.choice([1, 1, 2])
+        version = (chance.choice([None, 7]), item, *chance.choice(images), moment(), end, is_current)
+        versions += [version] * chance.choice([1, 1, 2])
         action = chance.choice(["INSERT", "INSERT", "INSERT", "DELETE", "DELETE", "insert"])
         change = (change_id, chance.choice(BATCHES), action, chance.random() < 0.6, chance.randint(30, 60))
         changes += [(*change, *chance.choice(images))] * chance.choice([1, 1, 2])
@@ -230,6 +231,8 @@ def _write_lineage(folder: Path, chance: random.Random, count: int) -> None:
         table, column = chance.choice([(tables[source], "a"), (tables[target], "b"), ("stage.restaurant", "name")])
         tags.append((table, column, chance.choice(["PII", "PRICE", "SENSITIVE", "EMAIL", "pii", None])))
     if count:
+        edges += [("stage.menu", "price", "clean.menu", column) for column in ("price", "cost", None)]
         tags += [("stage.restaurant", "latitude", "PRICE"), ("stage.restaurant", "locality", "SENSITIVE")]
-    _save(folder, "lineage_edges", dict.fromkeys(["source_table", "source_column", "target_table", "target_column"], pa.string()), edges)
+    ends = ["source_table", "source_column", "target_table", "target_column"]
+    _save(folder, "lineage_edges", dict.fromkeys(ends, pa.string()), edges)
     _save(folder, "column_tags", dict.fromkeys(["table_name", "column_name", "tag"], pa.string()), tags)

@@ -99,7 +99,8 @@ def test_place_rules_keep_their_inconsistent_spellings(spark):
 
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
-    moments = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2024, 3, 10, 2, 30), datetime.max]
+    epoch, microsecond = datetime(1970, 1, 1), datetime.resolution
+    moments = [datetime.min, epoch - microsecond, datetime(2024, 3, 10, 2, 30), datetime.max]
     computed = tuples_of(
         frame(spark, "t TIMESTAMP_NTZ", [(moment,) for moment in moments]),
         times.as_zoneless(times.as_instant("t")),
@@ -107,7 +108,7 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
         times.start_of_hour("t"),
     )
     assert computed == [
-        (moment, (moment - datetime(1970, 1, 1)) // datetime.resolution, moment.replace(minute=0, second=0, microsecond=0))
+        (moment, (moment - epoch) // microsecond, moment.replace(minute=0, second=0, microsecond=0))
         for moment in moments
     ]
 

@@ -24,7 +24,8 @@ def data_dir() -> str:
 
 def test_durations_beat_the_line_through_the_estimates(spark, data_dir):
     training = Database(data_dir).query("SELECT * FROM timed_deliveries WHERE is_training")
-    slope, intercept = linear_regression(*([row[name] for row in training] for name in ("estimated_minutes", "actual_minutes")))
+    estimates, actuals = ([row[name] for row in training] for name in ("estimated_minutes", "actual_minutes"))
+    slope, intercept = linear_regression(estimates, actuals)
     held_out = rows_of(delivery_duration_model(spark, data_dir))
 
     def error(predict) -> float:
@@ -63,9 +64,10 @@ def test_categories_are_as_good_as_going_by_the_last_word(spark, data_dir):
 
 
 def test_an_unknown_dish_is_placed_by_its_other_words(spark):
-    labelled = [(1, "Plain Dal", "lentils", "Curries"), (2, "Hot Dal", "lentils", "Curries"), (3, "Korma", "", "Curries")]
+    labelled = [(1, "Dal", "lentils", "Curries"), (2, "Hot Dal", "lentils", "Curries"), (3, "Korma", "", "Curries")]
     labelled += [(4, "Lassi", "a chilled glass", "Drinks"), (5, "Soda", "Chilled!", "Drinks")]
     unlabelled = frame(spark, ITEMS, [(6, "Sherbet", "served chilled", None), (7, "", "", None)])
     rules = categories.fit(frame(spark, ITEMS, labelled))
-    assert tuples_of(categories.predict(unlabelled, rules), "menu_id", "predicted_category") == [(6, "Drinks"), (7, "Curries")]
+    predicted = tuples_of(categories.predict(unlabelled, rules), "menu_id", "predicted_category")
+    assert predicted == [(6, "Drinks"), (7, "Curries")]
     assert tuples_of(categories.predict(unlabelled, rules.limit(0)), "predicted_category") == [(None,), (None,)]

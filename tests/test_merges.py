@@ -84,7 +84,8 @@ def test_a_reassigned_delivery_has_a_row_per_agent(spark):
 
 
 def test_raw_text_breaks_a_tie_within_a_batch(spark):
-    clean, _, _ = merged(spark, MENU, [{"menuid": "1", "price": "10"}, {"menuid": "1", "price": "9"}, {"menuid": "01", "price": "99"}])
+    batch = [{"menuid": "1", "price": "10"}, {"menuid": "1", "price": "9"}, {"menuid": "01", "price": "99"}]
+    clean, _, _ = merged(spark, MENU, batch)
     assert tuples_of(clean, "price") == [(Decimal(9),)]
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from tests.support import graph_model, landing_model, merge_model
 from tests.support.merge_model import grouped, values
-from tests.support.results import assert_same_rows
+from tests.support.results import assert_same_rows, tuples_of
+from tiffin.governance.lineage import warehouse_edges
 from tiffin.model.entities import ADDRESS, ENTITIES, LOCATION, MENU, RESTAURANT
 from tiffin.queries.expected import expected_sql, stated_queries
 
@@ -62,7 +63,7 @@ class TestLanding:
 
     def test_bad_records(self, runs, files):
         expected = [
-            {"file_path": file.path, "record_no": number, "expected_fields": len(file.entity.fields), "found_fields": found}
+            dict(file_path=file.path, record_no=number, expected_fields=len(file.entity.fields), found_fields=found)
             for file in files
             for number, found in ([(0, None)] if file.records is None else enumerate(map(len, file.records), 1))
             if found != len(file.entity.fields)
@@ -138,7 +139,8 @@ class TestWarehouse:
             new_rows, new_versions = tables_by_model(loaded, entity, is_legacy=False)
             expected += reconciled(entity, "clean", old_rows, new_rows, None, entity.clean_columns)
             if dimension := entity.dimension:
-                expected += reconciled(entity, "dimension", old_versions, new_versions, dimension.start, dimension.columns[1:])
+                compared = dimension.columns[1:]
+                expected += reconciled(entity, "dimension", old_versions, new_versions, dimension.start, compared)
         assert_same_rows(runs["warehouse_run_as_written"], expected)
 
 
@@ -170,10 +172,11 @@ def reconciled(entity, layer, old_rows, new_rows, start, columns) -> list[dict]:
     old, new = ({(values(row, entity.key), row.get(start)): row for row in rows} for rows in (old_rows, new_rows))
     report = []
     for identity in old.keys() | new.keys():
-        differing = [name for name in columns if identity in old and identity in new and old[identity][name] != new[identity][name]]
-        verdict = "DIFFERENT" if differing else "SAME"
-        if identity not in old or identity not in new:
-            verdict = "ONLY_LEGACY" if identity in old else "ONLY_MIGRATED"
+        if identity in old and identity in new:
+            differing = [name for name in columns if old[identity][name] != new[identity][name]]
+            verdict = "DIFFERENT" if differing else "SAME"
+        else:
+            differing, verdict = [], "ONLY_LEGACY" if identity in old else "ONLY_MIGRATED"
         report.append(
             {
                 "entity": entity.name,
@@ -229,7 +232,7 @@ class TestHistoryMerges:
 class TestGovernance:
     @pytest.fixture
     def table_edges(self, runs):
-        return [tuple(row.values()) for row in runs.database.run("SELECT source_table, target_table FROM lineage_edges")]
+        return [(row["source_table"], row["target_table"]) for row in runs.database.run("FROM lineage_edges")]
 
     @pytest.fixture
     def column_flow(self, runs):
@@ -286,6 +289,14 @@ class TestGovernance:
             ]
         assert_same_rows(runs["tag_propagation_gaps"], expected)
 
+    def test_catalog_drift(self, runs):
+        into_warehouse = "FROM lineage_edges WHERE regexp_matches(target_table, '^(clean|consumption)[.]')"
+        recorded = {tuple(row.values()) for row in runs.database.run(into_warehouse) if None not in row.values()}
+        actual = set(tuples_of(warehouse_edges(runs.spark, ENTITIES.values()), "*"))
+        assert ("stage.location", "city", "clean.restaurant_location", "capital_city_flag") in actual
+        expected = [(*edge, "MISSING" if edge in actual else "OBSOLETE") for edge in recorded ^ actual]
+        assert sorted(tuple(row.values()) for row in runs["lineage_catalog_drift"]) == sorted(expected)
+
     def test_masks_follow_the_tag_table(self, runs):
         masks = {}
         for tag, mask in (("SENSITIVE", "**PHONE**"), ("EMAIL", "**EMAIL**"), ("PII", "**PII**")):
@@ -305,7 +316,8 @@ class TestGovernance:
         expected = []
         for component in graph_model.components(edges):
             accounts = sorted(name for kind, name in component if kind == "account")
-            expected += [{"customer_id": name, "cluster_id": accounts[0], "cluster_size": len(accounts)} for name in accounts]
+            cluster = {"cluster_id": accounts[0], "cluster_size": len(accounts)}
+            expected += [{"customer_id": name, **cluster} for name in accounts]
         assert_same_rows(runs["customer_identity_clusters"], expected)
 
 

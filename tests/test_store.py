@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tests.support.builders import day, frame, settings
 from tests.support.results import tuples_of
-from tiffin.model.schemas import column
+from tiffin.model.schemas import bare, column
 from tiffin.plans.feeds import Feed
 from tiffin.sources.scratch import materialize
 from tiffin.sources.store import LateRowsError, Store, Table
@@ -27,7 +27,7 @@ def open_store(spark, tmp_path):
 
 def append(store: Store, table: str, *days: int) -> None:
     with store.commit() as commit:
-        commit.append(table, frame(store.spark, "id BIGINT, at TIMESTAMP_NTZ", [(number, day(number)) for number in days]))
+        commit.append(table, frame(store.spark, bare(SCHEMA), [(number, day(number)) for number in days]))
 
 
 def ids(rows) -> list[int]:

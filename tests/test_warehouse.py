@@ -8,7 +8,7 @@ from tests.support.results import assert_same_rows, rows_of, tuples_of
 from tiffin import cli
 from tiffin.functions.sqltext import literal
 from tiffin.governance.masking import tags_of
-from tiffin.model.entities import AGENT, CUSTOMER, DELIVERY, ENTITIES, LOCATION, MENU, RESTAURANT
+from tiffin.model.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, ENTITIES, LOCATION, MENU, RESTAURANT
 from tiffin.model.legacy import LEGACY_ENTITIES
 from tiffin.operators import history
 from tiffin.plans.clean import CleanLayer, ConstraintError, MergeCounts, OnInvalid, screen
@@ -72,7 +72,7 @@ def test_initial_load_and_one_delta(spark, tmp_path, entity, opened, current_ids
 
 @pytest.mark.parametrize(
     "entity",
-    [ENTITIES["location"], ENTITIES["restaurant"], ENTITIES["address"], LEGACY_ENTITIES["location"], LEGACY_ENTITIES["agent"]],
+    [LOCATION, RESTAURANT, ADDRESS, LEGACY_ENTITIES["location"], LEGACY_ENTITIES["agent"]],
     ids=["guard", "default", "insert-only", "legacy guard", "legacy insert"],
 )
 def test_merging_in_steps_equals_merging_at_once(spark, odd_dir, tmp_path, entity):

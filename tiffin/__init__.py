@@ -3,5 +3,3 @@
 CSV files land in a folder, are copied into *raw* tables as text, upserted into typed *clean*
 tables and versioned in *dimensions*. ``tiffin.plans.warehouse`` runs the whole flow.
 """
-
-__version__ = "0.1.0"

@@ -23,7 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     entities = _chosen(options, LEGACY_ENTITIES if options.legacy_rules else ENTITIES)
     on_invalid = OnInvalid(options.on_invalid)
-    run_warehouse(spark, options.landing, options.warehouse, entities, options.run_time, on_invalid).show(truncate=False)
+    counts = run_warehouse(spark, options.landing, options.warehouse, entities, options.run_time, on_invalid)
+    counts.show(truncate=False)
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:

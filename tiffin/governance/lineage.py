@@ -4,18 +4,51 @@
 are null where only the tables are known. Cycles and repeated edges are allowed.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
 
-from tiffin.functions.sqltext import is_in, literal, unpivot
-from tiffin.model.spec import ALLOWED_TAGS
+from pyspark.sql import DataFrame, SparkSession
+
+from tiffin.functions.sqltext import is_in, unpivot
+from tiffin.model.spec import ALLOWED_TAGS, Entity
 from tiffin.operators.graph import longest_distances, shortest_distances
-from tiffin.operators.relational import aggregate, look_up
+from tiffin.operators.relational import aggregate, constant_rows, look_up
+
+# The names of each entity's raw, clean and dimension table in the lineage catalog.
+CATALOG_NAMES = {
+    "location": ("stage.location", "clean.restaurant_location", "consumption.restaurant_location_dim"),
+    "restaurant": ("stage.restaurant", "clean.restaurant", "consumption.restaurant_dim"),
+    "customer": ("stage.customer", "clean.customer", "consumption.customer_dim"),
+    "address": ("stage.customeraddress", "clean.customer_address", "consumption.customer_address_dim"),
+    "menu": ("stage.menu", "clean.menu", "consumption.menu_dim"),
+    "agent": ("stage.deliveryagent", "clean.delivery_agent", "consumption.delivery_agent_dim"),
+    "delivery": ("stage.delivery", "clean.delivery", None),
+}
+
+
+def warehouse_edges(spark: SparkSession, entities: Iterable[Entity]) -> DataFrame:
+    """The edges between the warehouse's own layers, as the entity declarations imply them."""
+    edges = []
+    for entity in entities:
+        raw, clean, history = CATALOG_NAMES[entity.name]
+        edges += [(raw, source, clean, column.name) for column in entity.columns for source in column.inputs]
+        if entity.dimension:
+            edges += [(clean, name, history, name) for name in (*entity.key, *entity.dimension.attributes)]
+    return constant_rows(spark, ["source_table", "source_column", "target_table", "target_column"], edges)
+
+
+def catalog_drift(edges: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """Column edges into the warehouse's tables that are MISSING from the catalog, or OBSOLETE in it."""
+    own_tables = [name for entity in entities for name in CATALOG_NAMES[entity.name][1:] if name]
+    recorded = edges.where(is_in("target_table", own_tables)).dropna().selectExpr("*", "'OBSOLETE' AS status")
+    actual = warehouse_edges(edges.sparkSession, entities).selectExpr("*", "'MISSING' AS status")
+    sides = aggregate(recorded.unionByName(actual), edges.columns, status="min(status)", other="max(status)")
+    return sides.where("status = other").drop("other")
 
 
 def downstream_tables(edges: DataFrame, table: str) -> DataFrame:
     """The table edges that a change to ``table`` travels along; its own edges have distance 1."""
     links = _table_links(edges)
-    start = edges.sparkSession.sql(f"SELECT {literal(table)} AS node")
+    start = constant_rows(edges.sparkSession, ["node"], [(table,)])
     reached = shortest_distances(links, start).withColumnRenamed("node", "source")
     return look_up(links.distinct(), reached, ["source"], "inner").selectExpr(
         "source AS source_table", "target AS target_table", "distance + 1 AS distance"
@@ -69,12 +102,12 @@ def validate_tags(column_tags: DataFrame, edges: DataFrame) -> DataFrame:
         column_tags, column, all_allowed=f"bool_and({is_allowed})", first_tag="min(tag)", last_tag="max(tag)"
     )
     known = edges.selectExpr(unpivot(column, [("source_table", "source_column"), ("target_table", "target_column")]))
-    judged = requests.join(known.distinct().selectExpr("*", "true AS is_known"), column, "left").selectExpr(
+    checked = requests.join(known.distinct().selectExpr("*", "true AS is_known"), column, "left").selectExpr(
         "*",
         """CASE WHEN is_known IS NULL THEN 'UNKNOWN_COLUMN' WHEN NOT all_allowed THEN 'BAD_TAG'
                 WHEN first_tag != last_tag THEN 'CONFLICT' ELSE 'OK' END AS status""",
     )
-    return judged.selectExpr(*column, "status", "if(status = 'OK', first_tag, NULL) AS tag")
+    return checked.selectExpr(*column, "status", "if(status = 'OK', first_tag, NULL) AS tag")
 
 
 def _sources(links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tiffin.functions.parsing import matches
 from tiffin.functions.sqltext import literal, unpivot
 from tiffin.model.entities import AGENT, DELIVERY
 from tiffin.operators.newest import current_rows
-from tiffin.operators.relational import aggregate, look_up, with_group_totals
+from tiffin.operators.relational import aggregate, constant_rows, look_up, with_group_totals
 from tiffin.reports.deliveries import IS_DELIVERED, SECONDS_TAKEN, with_values_at_creation
 from tiffin.sources.scratch import materialize
 from tiffin.sources.store import save_table
@@ -42,12 +42,12 @@ def examples(raw_delivery: DataFrame, raw_agent: DataFrame) -> DataFrame:
 
 def fit(training: DataFrame) -> DataFrame:
     """The model as rows of ``term``, ``level`` and ``weight`` in seconds; the line is null without examples."""
-    intercept, slope = map(literal, _line(training))
-    terms = [("'line'", "'intercept'", f"double({intercept})"), ("'line'", "'slope'", f"double({slope})")]
-    line = training.sparkSession.sql(f"SELECT {unpivot(['term', 'level', 'weight'], terms)}")
+    intercept, slope = _line(training)
+    terms = [("line", "intercept", intercept), ("line", "slope", slope)]
+    line = constant_rows(training.sparkSession, ["term", "level", "weight"], terms)
     residuals = training.selectExpr(
         unpivot(["term", "level"], [(literal(term), level) for term, level in _FACTORS.items()]),
-        f"CAST(seconds - ({intercept} + {slope} * estimated_minutes) AS DECIMAL(12, 3)) AS residual",
+        f"CAST(seconds - ({literal(intercept)} + {literal(slope)} * estimated_minutes) AS DECIMAL(12, 3)) AS residual",
     )
     return line.unionByName(_shrunken_effects(residuals.where("level IS NOT NULL")))
 

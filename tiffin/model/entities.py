@@ -8,10 +8,10 @@ from tiffin.functions.times import as_instant
 from tiffin.model.spec import LOAD_TIME, Derived, Dimension, Entity, Field, UpsertRules
 
 PLACE_COLUMNS = (
-    Derived("state_code", T.StringType(), places.state_code("state")),
-    Derived("is_union_territory", T.BooleanType(), places.is_union_territory("state")),
-    Derived("capital_city_flag", T.BooleanType(), places.is_capital("state", "city")),
-    Derived("city_tier", T.StringType(), places.city_tier("city")),
+    Derived("state_code", T.StringType(), places.state_code, ("state",)),
+    Derived("is_union_territory", T.BooleanType(), places.is_union_territory, ("state",)),
+    Derived("capital_city_flag", T.BooleanType(), places.is_capital, ("state", "city")),
+    Derived("city_tier", T.StringType(), places.city_tier, ("city",)),
 )
 
 LOCATION = Entity(

@@ -4,7 +4,7 @@ An ``Entity`` says everything that differs between two feeds: fields, types, con
 merge rules. Operators and jobs are generic and are driven by these declarations.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -52,6 +52,10 @@ class Field:
     def data_type(self) -> T.DataType:
         return self.reader.data_type
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        return (self.raw,)
+
     @property
     def expression(self) -> str:
         """The typed value, computed from a raw row."""
@@ -70,11 +74,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Derived:
-    """A clean column that is computed from the raw row and not delivered by the source."""
+    """A clean column that the source does not deliver: ``rule`` computes it from the raw ``inputs``."""
 
     name: str
     data_type: T.DataType
-    expression: str
+    rule: Callable[..., str]
+    inputs: tuple[str, ...]
+
+    @property
+    def expression(self) -> str:
+        return self.rule(*map(quoted, self.inputs))
 
 
 @dataclass(frozen=True)

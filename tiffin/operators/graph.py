@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions.sqltext import quoted
+from tiffin.functions.sqltext import quoted, unpivot
 from tiffin.operators.relational import aggregate, look_up, union_all
 from tiffin.sources.scratch import materialize
 
@@ -23,16 +23,17 @@ def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     labels = [name for name in starts.columns if name != "node"]
     moves = _moves(edges)
-    frontier, depth, found = starts.selectExpr("*", "0 AS distance"), 0, []
+    origins = starts.distinct().selectExpr("*", "0 AS distance")
+    frontier, depth, found = origins, 0, []
     while True:
-        reached = _advance(frontier, moves, labels, depth, "min")
+        reached = _advance(frontier, moves, labels, "min")
         depth += HOPS_PER_JOB
         if found:
             reached = reached.join(union_all(found), ["node", *labels], "left_anti")
         new, metrics = materialize(reached, "walk", frontier=f"count_if(distance = {depth})")
         found.append(new)
         if not metrics["frontier"]:
-            return union_all([starts.distinct().selectExpr("*", "0 AS distance"), union_all(found).where("distance > 0")])
+            return origins.unionByName(union_all(found).where("distance > 0"))
         frontier = new.where(f"distance = {depth}")
 
 
@@ -41,7 +42,7 @@ def longest_distances(edges: DataFrame) -> DataFrame:
     moves = _moves(edges)
     frontier, depth, settled = moves.where("cost = 0").selectExpr("node", "0 AS distance"), 0, []
     while True:
-        reached = _advance(frontier, moves, [], depth, "max")
+        reached = _advance(frontier, moves, [], "max")
         depth += HOPS_PER_JOB
         reached, metrics = materialize(
             reached, "walk", frontier=f"count_if(distance = {depth})", just_settled=f"count_if(distance = {depth - 1})"
@@ -92,18 +93,23 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 def _moves(edges: DataFrame) -> DataFrame:
     """Distinct edges at cost 1, and a move of cost 0 that lets each node stay where it is."""
-    moves = edges.selectExpr(
-        "stack(3, source, target, source, source, target, target) AS (node, next_node)"
-    ).distinct()
+    steps = [("source", "target"), ("source", "source"), ("target", "target")]
+    moves = edges.selectExpr(unpivot(["node", "next_node"], steps)).distinct()
     return materialize(moves.selectExpr("*", "if(node = next_node, 0, 1) AS cost"), "moves").rows
 
 
-def _advance(frontier: DataFrame, moves: DataFrame, labels: Sequence[str], depth: int, best: str) -> DataFrame:
-    """Nodes within ``HOPS_PER_JOB`` of a frontier at ``depth``, each with its min or max distance."""
-    reached = frontier
-    for hop in range(depth, depth + HOPS_PER_JOB):
-        moved = look_up(reached, moves, ["node"], "inner", where=f"cost = 0 OR distance = {hop}").selectExpr(
-            *map(quoted, labels), "next_node AS node", "distance + cost AS distance"
+def _advance(frontier: DataFrame, moves: DataFrame, labels: Sequence[str], best: str) -> DataFrame:
+    """The nodes within ``HOPS_PER_JOB`` of a frontier, each with its ``best`` (min or max) distance.
+
+    A node moves on only if the last hop changed its distance.
+    """
+    reached = frontier.selectExpr("*", "true AS is_moving")
+    for _ in range(HOPS_PER_JOB):
+        moved = look_up(reached, moves, ["node"], "inner", where="cost = 0 OR is_moving")
+        reached = aggregate(
+            moved.selectExpr(*map(quoted, labels), "next_node AS node", "distance", "cost"),
+            [*labels, "node"],
+            distance=f"{best}(distance + cost)",
+            is_moving=f"{best}(cost) = 1",
         )
-        reached = aggregate(moved, [*labels, "node"], distance=f"{best}(distance)")
-    return reached
+    return reached.drop("is_moving")

@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.sqltext import all_of, quoted, struct_of, unpacked
+from tiffin.functions.sqltext import all_of, listed, literal, quoted, struct_of, unpacked
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
@@ -14,6 +14,12 @@ def aggregate(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFram
     return rows.groupBy(*map(quoted, by)).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items()))
 
 
+def constant_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
+    """A few fixed rows that live in the plan, so that Spark knows their size and starts no Python worker."""
+    tuples = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
+    return spark.sql(f"VALUES {tuples} AS constants ({listed(names)})")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

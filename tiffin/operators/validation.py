@@ -1,8 +1,10 @@
 """Typing raw rows and checking them against their entity's declaration."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tiffin.functions.sqltext import any_of, first_match, is_in, literal, quoted
+from tiffin.functions.sqltext import all_of, any_of, first_match, is_in, listed, literal, quoted, struct_of
 from tiffin.model.spec import AUDIT_COLUMNS, Entity, Field
 
 
@@ -53,14 +55,18 @@ def typed_rows(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def valid_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """The valid rows among ``typed_rows``."""
-    return _where_flagged(typed_rows(raw, entity), "is_valid")
+    rows = _where_flagged(typed_rows(raw, entity), "is_valid", entity.key)
+    # Joins would add this to some branches of a plan only, and then these could not share a shuffle.
+    return rows.where(all_of(f"{quoted(name)} IS NOT NULL" for name in entity.key))
 
 
-def _where_flagged(rows: DataFrame, flag: str) -> DataFrame:
+def _where_flagged(rows: DataFrame, flag: str, guarded: Sequence[str] = ()) -> DataFrame:
     """Keep the rows in which a computed column is true, and drop that column.
 
     Catalyst would push a plain filter below the projection and so parse every field twice.
-    Generating one row or none has the same effect and stays above it.
+    Generating one row or none has the same effect and stays above it. The ``guarded`` columns come
+    out of the generator, so later filters on them stay above it too.
     """
-    kept = rows.selectExpr("*", f"explode(if({flag}, array(true), NULL)) AS _kept")
-    return kept.selectExpr(f"* EXCEPT ({flag}, _kept)")
+    generated = [*guarded, flag]
+    generator = f"inline(if({flag}, array({struct_of(generated)}), NULL))"
+    return rows.selectExpr(generator, f"* EXCEPT ({listed(generated)})").drop(flag)

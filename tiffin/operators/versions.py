@@ -97,7 +97,8 @@ def merge_history_legacy(stored: DataFrame | None, feed: DataFrame, dimension: D
     versions = look_up(candidates, histories, ["_match"]).where(
         "_inserted_at IS NULL OR _match IS NULL OR _inserted_at = _opened_at"
     )
-    return _closed(versions, dimension, "_closed_at IS NOT NULL AND (_inserted_at IS NULL OR _inserted_at < _closed_at)")
+    existed_then = "_inserted_at IS NULL OR _inserted_at < _closed_at"
+    return _closed(versions, dimension, all_of(["_closed_at IS NOT NULL", existed_then]))
 
 
 def _conformed(feed: DataFrame, dimension: Dimension, time: str) -> DataFrame:

@@ -104,10 +104,10 @@ class RawLayer:
         all_or_nothing: bool = False,
     ) -> DataFrame:
         """``load`` for given files, within a commit. A stream passes the rows it has ``scanned``."""
-        judged = self._judged(landing, listed)
+        checked = self._with_status(landing, listed)
         if all_or_nothing:
-            judged = _abort_bad_folders(judged)
-        entries = judged.selectExpr("*", f"{literal(run_time)} AS run_ts")
+            checked = _abort_bad_folders(checked)
+        entries = checked.selectExpr("*", f"{literal(run_time)} AS run_ts")
         files, metrics = commit.append("files", entries, **FileSummary.aggregates(_HAS_NEW_RECORDS))
         new = FileSummary.of(metrics)
         if not new.records:
@@ -123,7 +123,7 @@ class RawLayer:
             )
         return appended
 
-    def _judged(self, landing: Landing, listed: DataFrame) -> DataFrame:
+    def _with_status(self, landing: Landing, listed: DataFrame) -> DataFrame:
         """Give the files a ``status``. One whose size and time are as logged is not opened again."""
         in_table = self.file_log().where(_IS_IN_TABLE)
         unfamiliar = listed.join(in_table, ["file_path", "size_bytes", "modified_at"], "left_anti")
@@ -143,9 +143,9 @@ def query_in_place(landing: Landing, entity: Entity) -> DataFrame:
     return landing.records(files.where("records > 0"), summary, entity, scanned)
 
 
-def _abort_bad_folders(judged: DataFrame) -> DataFrame:
+def _abort_bad_folders(checked: DataFrame) -> DataFrame:
     """Hold back the files that share one of the entity's two folders with a rejected file."""
     rejecting = f"collect_set(if(status = 'REJECTED', {FOLDER_OF_FILE}, NULL))"
-    files, found = materialize(judged, "inspection", bad_folders=rejecting)
+    files, found = materialize(checked, "inspection", bad_folders=rejecting)
     is_aborted = f"status = 'LOADED' AND {is_in(FOLDER_OF_FILE, found['bad_folders'])}"
     return files.selectExpr("* EXCEPT (status)", f"if({is_aborted}, 'ABORTED', status) AS status")

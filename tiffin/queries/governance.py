@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.governance import lineage
 from tiffin.governance.masking import declared_tags, mask_by_tag, requested_tags, with_tags
-from tiffin.model.entities import CUSTOMER, RESTAURANT
+from tiffin.model.entities import CUSTOMER, ENTITIES, RESTAURANT
 from tiffin.operators.newest import current_rows
 from tiffin.sources.dataset import Dataset
 from tiffin.sources.scratch import new_folder
@@ -32,7 +32,7 @@ def column_tag_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_lineage_downstream(spark: SparkSession, data_dir: str, table: str = "clean.restaurant_location") -> DataFrame:
-    """Everything downstream of a table, with distances, to judge the impact of a change."""
+    """Everything downstream of a table, with distances, to see the impact of a change."""
     return lineage.downstream_tables(Dataset(spark, data_dir).lineage_edges(), table)
 
 
@@ -55,3 +55,8 @@ def tag_propagation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_refresh_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tables in refresh waves, and those that a cycle blocks."""
     return lineage.refresh_order(Dataset(spark, data_dir).lineage_edges())
+
+
+def lineage_catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the lineage catalog disagrees with what the warehouse's jobs really compute."""
+    return lineage.catalog_drift(Dataset(spark, data_dir).lineage_edges(), list(ENTITIES.values()))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tiffin.functions.sqltext import first_match, literal, unpivot
 from tiffin.functions.times import seconds_between
 from tiffin.model.spec import FILE_MD5, FILE_NAME, FILE_TIME, LOAD_TIME, Entity
-from tiffin.operators.relational import aggregate, look_up, union_all, with_group_totals
+from tiffin.operators.relational import aggregate, constant_rows, look_up, union_all, with_group_totals
 from tiffin.operators.validation import valid_rows
 from tiffin.plans.raw import FOLDER_OF_FILE
 from tiffin.reports import RawTables
@@ -48,12 +48,11 @@ def resent_files(tables: RawTables) -> DataFrame:
 def pending_counts(tables: RawTables, consumed_through: datetime) -> DataFrame:
     """Each raw table's size and the backlog of a consumer at the given position."""
     loads = _file_loads(_audit_rows(tables)).selectExpr("*", f"loaded_at > {literal(consumed_through)} AS is_pending")
-    names = ", ".join(literal(entity.name) for entity, _ in tables)
-    every_entity = loads.sparkSession.sql(f"SELECT explode(array({names})) AS entity, 0L AS row_count")
+    every_entity = constant_rows(loads.sparkSession, ["entity"], [(entity.name,) for entity, _ in tables])
     return aggregate(
         union_all([loads, every_entity]),
         ["entity"],
-        table_rows="sum(row_count)",
+        table_rows="coalesce(sum(row_count), 0)",
         pending_rows="sum(if(is_pending, row_count, 0))",
         pending_batches="count(DISTINCT if(is_pending, loaded_at, NULL))",
         pending_files="count(DISTINCT if(is_pending, file_name, NULL))",
@@ -72,9 +71,8 @@ def load_plan(archive: DataFrame, tables: RawTables) -> DataFrame:
 
     match = ["entity", "likeness", "same_path", "same_md5"]
     loads = _file_loads(_audit_rows(tables)).selectExpr("*", likenesses("file_name", "file_md5"))
-    matches = look_up(
-        files.selectExpr("*", likenesses("file_path", "md5")), aggregate(loads, match, loaded_at="max(loaded_at)"), match
-    )
+    last_loads = aggregate(loads, match, loaded_at="max(loaded_at)")
+    matches = look_up(files.selectExpr("*", likenesses("file_path", "md5")), last_loads, match)
     best = aggregate(
         matches, ["file_path", "entity", "md5"], best="min(if(loaded_at IS NULL, NULL, struct(likeness, loaded_at)))"
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from tiffin.functions.parsing import matches
 from tiffin.functions.sqltext import literal, quoted, unpivot
-from tiffin.model.spec import FILE_NAME, LOAD_TIME
-from tiffin.operators.relational import aggregate, union_all
+from tiffin.model.spec import FILE_NAME, LOAD_TIME, Field
+from tiffin.operators.relational import aggregate, constant_rows, union_all
 from tiffin.operators.validation import invalid_rows, typed_rows
 from tiffin.reports import RawTables
 
@@ -53,22 +53,22 @@ def quarantine_backlog(tables: RawTables) -> DataFrame:
 
 def lenient_cast_losses(tables: RawTables) -> DataFrame:
     """For each field that is read leniently, how much text becomes null, and the commonest such text."""
-    cells, fields = [], []
-    for entity, raw in tables:
-        lenient = [field for field in entity.fields if field.is_lenient]
-        readings = [
-            (
-                literal(field.raw),
-                f"{quoted(field.raw)} IS NOT NULL",
-                f"if(({field.expression}) IS NULL, {quoted(field.raw)}, NULL)",
-            )
-            for field in lenient
-        ]
-        if lenient:
-            name = literal(entity.name)
-            cells.append(raw.selectExpr(f"{name} AS entity", unpivot(["field", "is_filled", "lost_text"], readings)))
-            fields.extend((name, literal(field.raw)) for field in lenient)
-    every_field = cells[0].sparkSession.sql(f"SELECT {unpivot(['entity', 'field'], fields)}")
+    lenient = {entity.name: [field for field in entity.fields if field.is_lenient] for entity, _ in tables}
+
+    def reading(field: Field) -> tuple[str, str, str]:
+        text = quoted(field.raw)
+        return literal(field.raw), f"{text} IS NOT NULL", f"if(({field.expression}) IS NULL, {text}, NULL)"
+
+    cells = [
+        raw.selectExpr(
+            f"{literal(entity.name)} AS entity",
+            unpivot(["field", "is_filled", "lost_text"], map(reading, lenient[entity.name])),
+        )
+        for entity, raw in tables
+        if lenient[entity.name]
+    ]
+    names = [(entity, field.raw) for entity, fields in lenient.items() for field in fields]
+    every_field = constant_rows(cells[0].sparkSession, ["entity", "field"], names)
     texts = aggregate(union_all([*cells, every_field]), ["entity", "field", "lost_text"], cells="count_if(is_filled)")
     return aggregate(
         texts,
