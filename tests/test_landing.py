@@ -10,7 +10,7 @@ import pytest
 from tests.support.builders import csv_file, day, frame, land, raw_table, settings
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 from tiffin.model.entities import ADDRESS, MENU
-from tiffin.plans.raw import LoadError, RawLayer
+from tiffin.plans.raw import LoadError, OnMalformed, RawLayer
 from tiffin.sources.landing import Landing, write_csv
 from tiffin.sources.store import Store
 
@@ -87,14 +87,18 @@ def test_an_aborted_folder_stays_new_until_the_bad_file_is_fixed(folder, landing
     land(folder, "initial/menu/a.csv", menu_file(1))
     land(folder, "delta/menu/b.csv", menu_file(2))
     land(folder, "delta/menu/c.csv", menu_file(3) + "too,short\n")
-    assert loaded_ids(raw.load(landing, day(0), all_or_nothing=True)) == [1]
+    with pytest.raises(LoadError, match="c.csv is malformed"):
+        raw.load(landing, day(0), OnMalformed.FAIL)
+    assert raw.store.version == 0
+
+    assert loaded_ids(raw.load(landing, day(0), OnMalformed.ABORT_FOLDER)) == [1]
     assert tuples_of(raw.file_log(), "file_path", "status", "bad_records") == [
         ("delta/menu/b.csv", "ABORTED", 0),
         ("delta/menu/c.csv", "REJECTED", 1),
         ("initial/menu/a.csv", "LOADED", 0),
     ]
     land(folder, "delta/menu/c.csv", menu_file(3))
-    assert loaded_ids(raw.load(landing, day(1), all_or_nothing=True)) == [2, 3]
+    assert loaded_ids(raw.load(landing, day(1), OnMalformed.ABORT_FOLDER)) == [2, 3]
 
 
 def test_a_file_that_changes_during_the_load_fails_it(folder, landing, raw, monkeypatch):

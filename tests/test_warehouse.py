@@ -14,7 +14,7 @@ from tiffin.operators import history
 from tiffin.plans.clean import CleanLayer, ConstraintError, MergeCounts, OnInvalid, screen
 from tiffin.plans.dimension import DimensionLayer
 from tiffin.plans.sequence import KeyRegister
-from tiffin.plans.warehouse import EntityTables, Warehouse, run_warehouse
+from tiffin.plans.warehouse import EntityTables, Tolerance, Warehouse, run_warehouse
 from tiffin.session import concurrently
 from tiffin.sources.dataset import Dataset
 from tiffin.sources.folders import Folder
@@ -129,7 +129,7 @@ def test_one_failing_entity_does_not_hold_up_the_others(spark, tmp_path):
     land(tmp_path, "initial/delivery-agent/a.csv", csv_file(AGENT, {}))
     arguments = (spark, str(tmp_path), str(tmp_path / "warehouse"), [DELIVERY, AGENT])
     with pytest.raises(ConstraintError, match="orderid is unreadable"):
-        run_warehouse(*arguments, day(0), OnInvalid.FAIL)
+        run_warehouse(*arguments, day(0), Tolerance(on_invalid=OnInvalid.FAIL))
     assert tuples_of(run_warehouse(*arguments, day(1)), "* EXCEPT (run_ts)") == [
         ("agent", 1, 0, 1, 0, 1, 1, 1),
         ("delivery", 1, 0, 2, 1, 1, None, None),

@@ -10,7 +10,8 @@ from tiffin.model.entities import ENTITIES
 from tiffin.model.legacy import LEGACY_ENTITIES
 from tiffin.model.spec import Entity
 from tiffin.plans.clean import OnInvalid
-from tiffin.plans.warehouse import EntityTables, Warehouse, run_warehouse
+from tiffin.plans.raw import OnMalformed
+from tiffin.plans.warehouse import EntityTables, Tolerance, Warehouse, run_warehouse
 from tiffin.queries.catalog import QUERIES
 from tiffin.session import build_session
 
@@ -22,8 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     entities = _chosen(options, LEGACY_ENTITIES if options.legacy_rules else ENTITIES)
-    on_invalid = OnInvalid(options.on_invalid)
-    counts = run_warehouse(spark, options.landing, options.warehouse, entities, options.run_time, on_invalid)
+    tolerance = Tolerance(OnMalformed(options.on_malformed), OnInvalid(options.on_invalid), options.unique_keys)
+    counts = run_warehouse(spark, options.landing, options.warehouse, entities, options.run_time, tolerance)
     counts.show(truncate=False)
 
 
@@ -76,7 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     run = warehouse_command("run", _run, "load new files and bring all layers up to date")
     run.add_argument("--landing", required=True, help="folder with initial/ and delta/ in it")
     run.add_argument("--run-time", type=_utc_time, help="ISO time of the batch; UTC unless it has an offset")
+    run.add_argument("--on-malformed", choices=[policy.value for policy in OnMalformed], default="reject-file")
     run.add_argument("--on-invalid", choices=[policy.value for policy in OnInvalid], default="quarantine")
+    run.add_argument("--unique-keys", action="store_true", help="fail if a batch repeats a key")
     run.add_argument("--legacy-rules", action="store_true", help="merge as the legacy SQL warehouse does")
     warehouse_command("status", _status, "show how far each layer has come")
     warehouse_command("reset", _reset, "empty the tables of some entities", needs_entities=True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -37,6 +38,17 @@ _IS_IN_TABLE = "status IN ('LOADED', 'ADOPTED', 'SKIPPED')"
 _HAS_NEW_RECORDS = "status = 'LOADED' AND records > 0"
 
 
+class OnMalformed(Enum):
+    """What a malformed file does to a load."""
+
+    REJECT_FILE = "reject-file"
+    """It is logged as REJECTED and gives no rows."""
+    ABORT_FOLDER = "abort-folder"
+    """It also holds back the other new files of its folder, which are logged as ABORTED and stay new."""
+    FAIL = "fail"
+    """The load raises, and nothing is stored."""
+
+
 class LoadError(RuntimeError):
     """A load was refused, and the raw table is as it was."""
 
@@ -80,33 +92,39 @@ class RawLayer:
             concurrently(self.store.spark, lambda: commit.append("raw", rows), lambda: commit.append("files", files))
 
     def load(
-        self, landing: Landing, run_time: datetime, prefixes: Sequence[str] = (), all_or_nothing: bool = False
+        self,
+        landing: Landing,
+        run_time: datetime,
+        on_malformed: OnMalformed = OnMalformed.REJECT_FILE,
+        prefixes: Sequence[str] = (),
     ) -> DataFrame:
         """Append the new, well-formed files as the batch ``run_time`` and return the appended rows.
 
-        ``prefixes`` narrow the load to some of the entity's files, folders or name prefixes. A
-        malformed file is logged as REJECTED and gives no rows. With ``all_or_nothing`` it also
-        stops the other new files of its landing folder, which are logged as ABORTED and stay new.
+        ``prefixes`` narrow the load to some of the entity's files, folders or name prefixes.
         """
         if strays := [prefix for prefix in prefixes if not prefix.startswith(self.entity.landing_prefixes)]:
             raise ValueError(f"{strays} lie outside the folders of {self.entity.name}")
+        checked = self.check(landing, landing.files(*(prefixes or self.entity.landing_prefixes)))
+        if on_malformed is not OnMalformed.REJECT_FILE:
+            checked = _all_or_nothing(checked, on_malformed)
         with self.store.commit() as commit:
-            listed = landing.files(*(prefixes or self.entity.landing_prefixes))
-            return self.copy(commit, landing, listed, run_time, all_or_nothing=all_or_nothing)
+            return self.copy(commit, landing, checked, run_time)
+
+    def check(self, landing: Landing, listed: DataFrame) -> DataFrame:
+        """Inspect files and give each the ``status`` that loading it would log.
+
+        A loaded file whose size and time are still as logged is left out, and not opened again.
+        """
+        in_table = self.file_log().where(_IS_IN_TABLE)
+        unfamiliar = listed.join(in_table, ["file_path", "size_bytes", "modified_at"], "left_anti")
+        known = in_table.selectExpr("file_path", "md5", "true AS is_known").distinct()
+        inspected = landing.inspect(unfamiliar, self.entity).join(known, ["file_path", "md5"], "left")
+        return inspected.selectExpr("*", f"if(is_known, 'SKIPPED', if({WELL_FORMED}, 'LOADED', 'REJECTED')) AS status")
 
     def copy(
-        self,
-        commit: Commit,
-        landing: Landing,
-        listed: DataFrame,
-        run_time: datetime,
-        scanned: DataFrame | None = None,
-        all_or_nothing: bool = False,
+        self, commit: Commit, landing: Landing, checked: DataFrame, run_time: datetime, scanned: DataFrame | None = None
     ) -> DataFrame:
-        """``load`` for given files, within a commit. A stream passes the rows it has ``scanned``."""
-        checked = self._with_status(landing, listed)
-        if all_or_nothing:
-            checked = _abort_bad_folders(checked)
+        """Log ``checked`` files and append the new ones' records. A stream passes the rows it has ``scanned``."""
         entries = checked.selectExpr("*", f"{literal(run_time)} AS run_ts")
         files, metrics = commit.append("files", entries, **FileSummary.aggregates(_HAS_NEW_RECORDS))
         new = FileSummary.of(metrics)
@@ -123,14 +141,6 @@ class RawLayer:
             )
         return appended
 
-    def _with_status(self, landing: Landing, listed: DataFrame) -> DataFrame:
-        """Give the files a ``status``. One whose size and time are as logged is not opened again."""
-        in_table = self.file_log().where(_IS_IN_TABLE)
-        unfamiliar = listed.join(in_table, ["file_path", "size_bytes", "modified_at"], "left_anti")
-        known = in_table.selectExpr("file_path", "md5", "true AS is_known").distinct()
-        inspected = landing.inspect(unfamiliar, self.entity).join(known, ["file_path", "md5"], "left")
-        return inspected.selectExpr("*", f"if(is_known, 'SKIPPED', if({WELL_FORMED}, 'LOADED', 'REJECTED')) AS status")
-
 
 def query_in_place(landing: Landing, entity: Entity) -> DataFrame:
     """The records of all the entity's decodable files, of any width, without loading them."""
@@ -143,9 +153,15 @@ def query_in_place(landing: Landing, entity: Entity) -> DataFrame:
     return landing.records(files.where("records > 0"), summary, entity, scanned)
 
 
-def _abort_bad_folders(checked: DataFrame) -> DataFrame:
-    """Hold back the files that share one of the entity's two folders with a rejected file."""
-    rejecting = f"collect_set(if(status = 'REJECTED', {FOLDER_OF_FILE}, NULL))"
-    files, found = materialize(checked, "inspection", bad_folders=rejecting)
+def _all_or_nothing(checked: DataFrame, on_malformed: OnMalformed) -> DataFrame:
+    """Fail on a rejected file, or hold back the files that share one of the entity's two folders with it."""
+    files, found = materialize(
+        checked,
+        "inspection",
+        first_bad_file="min(if(status = 'REJECTED', file_path, NULL))",
+        bad_folders=f"collect_set(if(status = 'REJECTED', {FOLDER_OF_FILE}, NULL))",
+    )
+    if found["first_bad_file"] and on_malformed is OnMalformed.FAIL:
+        raise LoadError(f"{found['first_bad_file']} is malformed")
     is_aborted = f"status = 'LOADED' AND {is_in(FOLDER_OF_FILE, found['bad_folders'])}"
     return files.selectExpr("* EXCEPT (status)", f"if({is_aborted}, 'ABORTED', status) AS status")

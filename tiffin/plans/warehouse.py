@@ -5,6 +5,7 @@ simply be started again: it finishes what is pending and repeats nothing.
 """
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -20,7 +21,7 @@ from tiffin.model.spec import LOAD_TIME, Entity
 from tiffin.operators.relational import union_all
 from tiffin.plans.clean import CleanLayer, MergeCounts, OnInvalid
 from tiffin.plans.dimension import DimensionLayer
-from tiffin.plans.raw import RawLayer
+from tiffin.plans.raw import OnMalformed, RawLayer
 from tiffin.session import concurrently
 from tiffin.sources.landing import Landing
 from tiffin.sources.store import Store, Table
@@ -40,15 +41,25 @@ _RUN_LOG_SCHEMA = T.StructType(
 )
 
 
+@dataclass(frozen=True)
+class Tolerance:
+    """What a run does about bad input. By default it sets the input aside and goes on."""
+
+    on_malformed: OnMalformed = OnMalformed.REJECT_FILE
+    on_invalid: OnInvalid = OnInvalid.QUARANTINE
+    unique_keys: bool = False
+
+
 class EntityTables:
     """One entity's layers, in a store of their own under the warehouse folder."""
 
-    def __init__(self, spark: SparkSession, path: str, entity: Entity, on_invalid: OnInvalid = OnInvalid.QUARANTINE):
+    def __init__(self, spark: SparkSession, path: str, entity: Entity, tolerance: Tolerance = Tolerance()):
         self.entity = entity
+        self.tolerance = tolerance
         self.store = Store(spark, f"{path}/{entity.name}")
         self.store.declare(Table("runs", _RUN_LOG_SCHEMA, f"{entity.description}: table sizes after each run"))
         self.raw = RawLayer(self.store, entity)
-        self.clean = CleanLayer(self.store, entity, on_invalid)
+        self.clean = CleanLayer(self.store, entity, tolerance.on_invalid, tolerance.unique_keys)
         self.dimension = DimensionLayer(self.store, entity) if entity.dimension else None
 
     def merge_clean(self, through: datetime | None = None) -> MergeCounts:
@@ -68,7 +79,7 @@ class EntityTables:
     def run(self, landing: Landing, run_time: datetime) -> None:
         """Create missing tables, load the new files as the batch ``run_time`` and merge them."""
         self.store.create_missing()
-        self.raw.load(landing, run_time)
+        self.raw.load(landing, run_time, self.tolerance.on_malformed)
         self.catch_up()
 
     def reset(self) -> None:
@@ -115,10 +126,10 @@ class Warehouse:
         spark: SparkSession,
         path: str,
         entities: Iterable[Entity] = ENTITIES.values(),
-        on_invalid: OnInvalid = OnInvalid.QUARANTINE,
+        tolerance: Tolerance = Tolerance(),
     ):
         self.spark = spark
-        self.entities = {entity.name: EntityTables(spark, path, entity, on_invalid) for entity in entities}
+        self.entities = {entity.name: EntityTables(spark, path, entity, tolerance) for entity in entities}
 
     def __getitem__(self, name: str) -> EntityTables:
         return self.entities[name]
@@ -147,11 +158,11 @@ def run_warehouse(
     warehouse_path: str,
     entities: Iterable[Entity] = ENTITIES.values(),
     run_time: datetime | None = None,
-    on_invalid: OnInvalid = OnInvalid.QUARANTINE,
+    tolerance: Tolerance = Tolerance(),
 ) -> DataFrame:
     """Load a landing folder into a warehouse folder; return one row of counts per entity.
 
     ``run_time`` is UTC and defaults to the clock. It must rise from one load to the next.
     """
-    warehouse = Warehouse(spark, warehouse_path, entities, on_invalid)
+    warehouse = Warehouse(spark, warehouse_path, entities, tolerance)
     return warehouse.run(Landing(spark, landing_path), run_time or utc_now())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model.entities import ADDRESS, CUSTOMER, DELIVERY, ENTITIES, MENU
 from tiffin.operators.relational import union_all
-from tiffin.plans.raw import query_in_place
+from tiffin.plans.raw import OnMalformed, query_in_place
 from tiffin.plans.restore import restore
 from tiffin.plans.warehouse import EntityTables
 from tiffin.queries import NEXT_LOAD
@@ -52,7 +52,7 @@ def raw_copy_or_abort(spark: SparkSession, data_dir: str, run_time: datetime = N
     landing, warehouse = restore(Dataset(spark, data_dir), new_folder(spark, "copy"))
 
     def load_folders(tables: EntityTables) -> DataFrame:
-        tables.raw.load(landing, run_time, all_or_nothing=True)
+        tables.raw.load(landing, run_time, OnMalformed.ABORT_FOLDER)
         return tables.raw.file_log()
 
     return loads.folder_loads(union_all(warehouse.for_each(load_folders)))

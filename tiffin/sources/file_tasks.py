@@ -44,9 +44,6 @@ _TOKEN = re.compile(r',("(?:[^"]|"")*"|[^,]*)')
 _QUOTED_FIELD = re.compile(rb'"(?<![^,\n]")(?:[^"\n]++|"")*+"(?=,|\r?\n)')
 _NOT_STRUCTURE = bytes(byte for byte in range(256) if byte not in b',"\n')
 
-# Checksum files that Hadoop's local file system keeps beside the files it writes.
-_SIDE_FILE = re.compile(r"\..+\.crc")
-
 # Paths that Spark's file sources hide, cannot open, or decompress although the format does not say so.
 _AWKWARD_PATH = re.compile(r"(^|/)[._]|:|\._COPYING_$|\.(?!gz$|bz2$)(?i:gz|gzip|bz2|zstd?|lz4|snappy|deflate)$")
 
@@ -86,9 +83,12 @@ def list_files(root: str, prefix: str) -> Iterator[tuple]:
     files, base = _file_system(root)
     folders = [posixpath.dirname(f"{base}/{prefix}")]
     while folders:
-        for entry in files.get_file_info(fs.FileSelector(folders.pop(), allow_not_found=True)):
+        entries = files.get_file_info(fs.FileSelector(folders.pop(), allow_not_found=True))
+        # Hadoop's local file system keeps a checksum file beside each file that it writes.
+        side_files = {f".{entry.base_name}.crc" for entry in entries}
+        for entry in entries:
             path = entry.path[len(base) + 1 :]
-            if not path.startswith(prefix) or _SIDE_FILE.fullmatch(entry.base_name):
+            if not path.startswith(prefix) or entry.base_name in side_files:
                 continue
             if entry.type == fs.FileType.Directory:
                 folders.append(entry.path)

@@ -40,7 +40,7 @@ class LandingIngest:
         def apply(commit: Commit, rows: DataFrame) -> None:
             arrived = rows.select("file_path").distinct()
             listed = landing.files(*self.entity.landing_prefixes).join(arrived, "file_path", "left_semi")
-            self.raw.copy(commit, landing, listed, utc_now(), scanned=rows)
+            self.raw.copy(commit, landing, self.raw.check(landing, listed), utc_now(), scanned=rows)
 
         return commit_increments(landing.watch(self.entity), self.raw.store, "ingest", apply)
 
