@@ -9,7 +9,7 @@ from tests.support.builders import day, frame, settings
 from tests.support.results import tuples_of
 from tiffin.model.schemas import bare, column
 from tiffin.plans.feeds import Feed
-from tiffin.sources.scratch import materialize
+from tiffin.scratch import materialize
 from tiffin.sources.store import LateRowsError, Store, Table
 
 SCHEMA = T.StructType([column("id", T.LongType(), "Some key", "PII"), column("at", T.TimestampNTZType())])
@@ -52,7 +52,7 @@ def test_a_failed_commit_shows_nothing(spark, open_store):
         assert ids(open_store().read("log")) == [1]
         raise ZeroDivisionError
     store = open_store()
-    assert (ids(store.read("log")), store.position("log"), len(store.unused_folders())) == ([1], None, 1)
+    assert (ids(store.read("log")), store.position("log"), len(store.unused_paths())) == ([1], None, 1)
 
 
 def test_a_stale_writer_cannot_overwrite_a_commit(open_store):
@@ -71,6 +71,24 @@ def test_take_removes_and_returns_the_rows_of_some_keys(spark, open_store):
     assert ids(open_store().read("state")) == [1, 3]
 
 
+@pytest.mark.parametrize(("many", "folders_left"), [(16, 4), (1, 3)])
+def test_take_leaves_folders_without_the_keys_alone(spark, open_store, monkeypatch, many, folders_left):
+    monkeypatch.setattr("tiffin.sources.store.MANY_FOLDERS", many)
+    for number in (1, 3):
+        append(open_store(), "state", number, number + 1)
+    settled = set(open_store().read("state").inputFiles())
+    for number in (5, 8):
+        append(open_store(), "state", number, number + 1, number + 2)
+
+    for keys in ([5, 8], [6, 9]):
+        with open_store().commit() as commit:
+            assert ids(commit.take("state", frame(spark, "id BIGINT", [(key,) for key in keys]))) == keys
+    rows = open_store().read("state")
+    assert ids(rows) == [1, 2, 3, 4, 7, 10]
+    assert settled < set(rows.inputFiles())
+    assert len({Path(file).parent for file in rows.inputFiles()}) == folders_left
+
+
 def test_reading_after_a_time_skips_older_folders(open_store):
     append(open_store(), "log", 1)
     append(open_store(), "log", 2, 3)

@@ -182,6 +182,20 @@ class TestCleanLayer:
         assert tuples_of(clean.refused_batches(), "*") == [(day(1), 1)]
         assert tuples_of(clean.quarantined(), "inline(violations)") == [("createddate", "unreadable")]
 
+    def test_daily_merges_leave_settled_rows_where_they_are(self, spark, store):
+        clean, files = CleanLayer(store, DELIVERY), []
+        for number in range(5):
+            new = [{"deliveryid": str(number), "orderid": order} for order in "12"]
+            finished = [{"deliveryid": str(number - 1), "deliverystatus": "Delivered"}] if number else []
+            clean.merge(raw_table(spark, DELIVERY, new + finished, first_day=number))
+            files.append(tuples_of(clean.read().where("delivery_id = 0"), "input_file_name()"))
+        assert files[2] == files[3] == files[4]
+        assert tuples_of(clean.read(), "delivery_id", "order_id_fk", "delivery_status") == [
+            (number, order, "Delivered" if order == 1 and number < 4 else "Assigned")
+            for number in range(5)
+            for order in (1, 2)
+        ]
+
     def test_repeated_keys_can_be_an_error(self, spark, store):
         with pytest.raises(ConstraintError, match="repeats the key"):
             CleanLayer(store, MENU, unique_keys=True).merge(raw_table(spark, MENU, [{}, {"menuid": "1.0"}]))

@@ -42,8 +42,8 @@ def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     for tables in Warehouse(spark, options.warehouse, _chosen(options)).entities.values():
-        for folder in tables.store.unused_folders():
-            print(folder)
+        for path in tables.store.unused_paths():
+            print(path)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--legacy-rules", action="store_true", help="merge as the legacy SQL warehouse does")
     warehouse_command("status", _status, "show how far each layer has come")
     warehouse_command("reset", _reset, "empty the tables of some entities", needs_entities=True)
-    warehouse_command("unused", _unused, "list the folders that no table uses any more")
+    warehouse_command("unused", _unused, "list the paths that no table uses any more")
 
     query = commands.add_parser("query", help="run a ready-made query on exported tables")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")

@@ -1,9 +1,12 @@
-"""Hash keys for dimension versions."""
+"""Hash keys for dimension versions, and sketches for distinct counts."""
 
 from collections.abc import Iterable
 
 from tiffin.functions.sqltext import quoted
 
+# A HyperLogLog sketch with 2^14 buckets has a standard error below one percent.
+_SKETCH_BITS = 14
+
 
 def row_hash(columns: Iterable[str]) -> str:
     """A 64-bit hash that is never null and tells null from empty and (ab, c) from (a, bc)."""
@@ -15,3 +18,8 @@ def content_digest(columns: Iterable[str]) -> str:
     """The legacy digest: SHA-1 of the values joined without separators, null if any is null."""
     parts = ", ".join(f"CAST({quoted(column)} AS STRING)" for column in columns)
     return f"sha1(concat({parts}))"
+
+
+def distinct_sketch(value: str) -> str:
+    """An aggregate that sketches the distinct non-null values. Unhashed, the empty string would not count."""
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"

@@ -12,7 +12,7 @@ from tiffin.model.entities import MENU
 from tiffin.model.spec import LOAD_TIME
 from tiffin.operators.newest import current_rows
 from tiffin.operators.relational import aggregate, look_up
-from tiffin.sources.scratch import materialize
+from tiffin.scratch import materialize
 from tiffin.sources.store import save_table
 
 # Kinds of clue: being an item at all, any word of the text, the name's last word.

@@ -16,7 +16,7 @@ from tiffin.model.entities import AGENT, DELIVERY
 from tiffin.operators.newest import current_rows
 from tiffin.operators.relational import aggregate, constant_rows, look_up, with_group_totals
 from tiffin.reports.deliveries import IS_DELIVERED, SECONDS_TAKEN, with_values_at_creation
-from tiffin.sources.scratch import materialize
+from tiffin.scratch import materialize
 from tiffin.sources.store import save_table
 
 # Durations beyond this are taken for errors in the data.

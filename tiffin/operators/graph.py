@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.functions.sqltext import quoted, unpivot
 from tiffin.operators.relational import aggregate, look_up, union_all
-from tiffin.sources.scratch import materialize
+from tiffin.scratch import materialize
 
 HOPS_PER_JOB = 6
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.functions.sqltext import listed, quoted
 from tiffin.operators.relational import aggregate, look_up
-from tiffin.sources.scratch import materialize
+from tiffin.scratch import materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33

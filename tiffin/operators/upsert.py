@@ -40,9 +40,11 @@ def upsert_changes(
     overwritten = [name for name in given if name not in rules.insert_only]
     lasting = [name for name in dict.fromkeys([*given, *rules.defaults]) if name not in overwritten]
 
-    identity = f"_lane, {listed(rules.key)}, {surrogate_key}"
-    timeline = f"(PARTITION BY {identity} ORDER BY batch_ts)"
-    rows = _timelines(stored, with_defaults(source, rules.defaults), rules)
+    # A backfilled table may hold a key more than once. Each such row then has a timeline of its own.
+    identity = listed(rules.key if stored is None else [*rules.key, rules.surrogate_key])
+    timeline = f"(PARTITION BY _lane, {identity} ORDER BY batch_ts)"
+    rows = _matched(stored, with_defaults(source, rules.defaults), rules)
+    rows = rows.selectExpr("*", f"pmod(xxhash64({identity}), {LANES}) AS _lane").repartition("_lane")
     if rules.on_insert:
         rows = _with_insert_values(rows, rules, timeline)
     if rules.guard:
@@ -59,7 +61,7 @@ def upsert_changes(
         *(f"first({name}) OVER {timeline} AS {name}" for name in map(quoted, lasting)),
     ).where("batch_ts IS NOT NULL")
 
-    lane = f"(PARTITION BY _lane ORDER BY {listed(rules.key)}, {surrogate_key}, batch_ts ROWS UNBOUNDED PRECEDING)"
+    lane = f"(PARTITION BY _lane ORDER BY {identity}, batch_ts ROWS UNBOUNDED PRECEDING)"
     next_in_lane = f"{last_surrogate_key + 1}L + _lane + (count_if(_old IS NULL) OVER {lane} - 1) * {LANES}"
     numbered = steps.selectExpr("*", f"coalesce({surrogate_key}, {next_in_lane}) AS _number")
     images = numbered.selectExpr("*", "explode(if(_old IS NULL, array(true), array(false, true))) AS _is_new")
@@ -82,14 +84,11 @@ def rows_after(stored: DataFrame | None, changes: DataFrame, rules: UpsertRules)
     return final.unionByName(stored.join(final, rules.surrogate_key, "left_anti"))
 
 
-def _timelines(stored: DataFrame | None, source: DataFrame, rules: UpsertRules) -> DataFrame:
-    """Source rows under the surrogate key they match, behind the stored row, whose batch is null."""
-    identity = [*rules.key, rules.surrogate_key]
+def _matched(stored: DataFrame | None, source: DataFrame, rules: UpsertRules) -> DataFrame:
+    """Source rows under the surrogate key they match, if any, and the stored rows, whose batch is null."""
     if stored is None:
-        rows = source.selectExpr("*", f"CAST(NULL AS BIGINT) AS {quoted(rules.surrogate_key)}")
-    else:
-        rows = union_all([source.join(stored.select(*identity), list(rules.key), "left"), stored])
-    return rows.selectExpr("*", f"pmod(xxhash64({listed(identity)}), {LANES}) AS _lane").repartition("_lane")
+        return source.selectExpr("*", f"CAST(NULL AS BIGINT) AS {quoted(rules.surrogate_key)}")
+    return union_all([source.join(stored.select(*rules.key, rules.surrogate_key), list(rules.key), "left"), stored])
 
 
 def _with_insert_values(rows: DataFrame, rules: UpsertRules, timeline: str) -> DataFrame:

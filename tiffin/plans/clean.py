@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -102,12 +103,14 @@ class CleanLayer:
     def apply(self, commit: Commit, raw: DataFrame) -> MergeCounts:
         """Merge whole batches in time order, within the commit of a caller that keeps its own position."""
         self._check(raw)
-        set_aside, (inserted, updated) = concurrently(
-            raw.sparkSession,
-            lambda: commit.append("quarantine", invalid_rows(raw, self.entity)),
-            lambda: self._upsert(commit, self._accepted_batches(commit, raw)),
-        )
-        return MergeCounts(inserted, updated, set_aside.metrics["row_count"])
+        set_aside = partial(commit.append, "quarantine", invalid_rows(raw, self.entity))
+        if self.on_invalid is OnInvalid.REFUSE_BATCH:
+            invalid = set_aside()
+            refused = commit.append("refused", aggregate(invalid.rows, [LOAD_TIME], invalid_rows="count(*)"))
+            inserted, updated = self._upsert(commit, raw.join(refused.rows, LOAD_TIME, "left_anti"))
+        else:
+            invalid, (inserted, updated) = concurrently(raw.sparkSession, set_aside, partial(self._upsert, commit, raw))
+        return MergeCounts(inserted, updated, invalid.metrics["row_count"])
 
     def backfill(self, raw: DataFrame, read_as: Entity | None = None) -> None:
         """Append every valid row without looking at keys, optionally with other field readers.
@@ -139,12 +142,6 @@ class CleanLayer:
             if row := copies.where("copies > 1").first():
                 raise ConstraintError(f"{self.entity.name}: batch {row[LOAD_TIME]} repeats the key {row[1:-1]}")
 
-    def _accepted_batches(self, commit: Commit, raw: DataFrame) -> DataFrame:
-        if self.on_invalid is not OnInvalid.REFUSE_BATCH:
-            return raw
-        refusals = aggregate(raw.where(is_invalid(self.entity)), [LOAD_TIME], invalid_rows="count(*)")
-        return raw.join(commit.append("refused", refusals).rows, LOAD_TIME, "left_anti")
-
     def _upsert(self, commit: Commit, raw: DataFrame) -> tuple[int, int]:
         entity, rules = self.entity, self.entity.upsert
         keys = raw.selectExpr(*(f"{entity.field(name).expression} AS {quoted(name)}" for name in entity.key))

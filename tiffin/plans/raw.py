@@ -11,14 +11,11 @@ from tiffin.functions.sqltext import is_in, literal
 from tiffin.model.schemas import column, raw_schema
 from tiffin.model.spec import FILE_MD5, FILE_NAME, FILE_TIME, LOAD_TIME, Entity
 from tiffin.operators.relational import aggregate
+from tiffin.scratch import materialize
 from tiffin.session import concurrently
-from tiffin.sources.landing import WELL_FORMED, FileSummary, Landing
-from tiffin.sources.scratch import materialize
+from tiffin.sources.landing import FOLDER_OF_FILE, WELL_FORMED, FileSummary, Landing
 from tiffin.sources.store import Commit, Store, Table
 
-# The landing folder of a file, such as delta/menu.
-FOLDER_OF_FILE = "substring_index(file_path, '/', 2)"
-
 _FILE_LOG_SCHEMA = T.StructType(
     [
         column("file_path", T.StringType(), "Path in the landing area"),

@@ -13,8 +13,8 @@ from tiffin.operators.newest import merge_source
 from tiffin.operators.upsert import upsert_changes
 from tiffin.operators.versions import merge_history_legacy
 from tiffin.plans.dimension import DimensionLayer
+from tiffin.scratch import new_folder
 from tiffin.sources.dataset import Dataset
-from tiffin.sources.scratch import new_folder
 from tiffin.sources.store import new_store, save_table
 
 MONTH_STARTS = (datetime(2024, 1, 1), datetime(2024, 2, 1), datetime(2024, 3, 1))

@@ -6,8 +6,8 @@ from tiffin.governance import lineage
 from tiffin.governance.masking import declared_tags, mask_by_tag, requested_tags, with_tags
 from tiffin.model.entities import CUSTOMER, ENTITIES, RESTAURANT
 from tiffin.operators.newest import current_rows
+from tiffin.scratch import new_folder
 from tiffin.sources.dataset import Dataset
-from tiffin.sources.scratch import new_folder
 from tiffin.sources.store import save_table
 
 

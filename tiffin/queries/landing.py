@@ -11,9 +11,9 @@ from tiffin.plans.restore import restore
 from tiffin.plans.warehouse import EntityTables
 from tiffin.queries import NEXT_LOAD
 from tiffin.reports import loads
+from tiffin.scratch import new_folder
 from tiffin.sources.dataset import Dataset
 from tiffin.sources.landing import Landing, bad_records, belongs_to
-from tiffin.sources.scratch import new_folder
 
 
 def landing_file_list(spark: SparkSession, data_dir: str, prefix: str = "delta/") -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.learning import categories, duration
 from tiffin.model.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, LOCATION, MENU, RESTAURANT
 from tiffin.reports import customers, deliveries, restaurants
+from tiffin.scratch import new_folder
 from tiffin.sources.dataset import Dataset
-from tiffin.sources.scratch import new_folder
 from tiffin.sources.store import save_table
 
 

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model.entities import ADDRESS, AGENT, DELIVERY, MENU, RESTAURANT
+from tiffin.scratch import new_folder
 from tiffin.sources.dataset import Dataset
-from tiffin.sources.scratch import new_folder
 from tiffin.streaming import jobs
 from tiffin.streaming.replay import in_any_order, in_whole_batches, replay, replay_landing
 

@@ -11,7 +11,7 @@ from tiffin.operators.newest import current_rows
 from tiffin.operators.relational import aggregate, look_up, union_all, with_group_totals
 from tiffin.operators.validation import valid_rows
 from tiffin.reports.deliveries import IS_DELIVERED
-from tiffin.sources.scratch import materialize
+from tiffin.scratch import materialize
 
 
 def address_places(raw_address: DataFrame) -> DataFrame:

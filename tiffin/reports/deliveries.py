@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.hashing import distinct_sketch
 from tiffin.functions.times import seconds_between
 from tiffin.model.entities import ADDRESS, AGENT, DELIVERY, LOCATION
 from tiffin.model.spec import LOAD_TIME, Entity
@@ -17,7 +18,6 @@ from tiffin.operators.ordering import ranked_by_count
 from tiffin.operators.relational import aggregate, look_up
 from tiffin.operators.timeline import covers, periods
 from tiffin.operators.validation import valid_rows
-from tiffin.reports.quality import SKETCH_BITS
 
 IS_DELIVERED = "delivery_status = 'Delivered'"
 SECONDS_TAKEN = seconds_between("created_date", "delivery_date")
@@ -154,7 +154,7 @@ def addresses_served(raw_delivery: DataFrame) -> DataFrame:
         served.selectExpr("CAST(delivery_date AS DATE) AS served_on", "customer_address_id_fk"),
         ["served_on"],
         deliveries="count(*)",
-        sketch=f"hll_sketch_agg(customer_address_id_fk, {SKETCH_BITS})",
+        sketch=distinct_sketch("customer_address_id_fk"),
     )
     return days.selectExpr(
         "served_on",

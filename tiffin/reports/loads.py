@@ -9,9 +9,8 @@ from tiffin.functions.times import seconds_between
 from tiffin.model.spec import FILE_MD5, FILE_NAME, FILE_TIME, LOAD_TIME, Entity
 from tiffin.operators.relational import aggregate, constant_rows, look_up, union_all, with_group_totals
 from tiffin.operators.validation import valid_rows
-from tiffin.plans.raw import FOLDER_OF_FILE
 from tiffin.reports import RawTables
-from tiffin.sources.landing import belongs_to
+from tiffin.sources.landing import FOLDER_OF_FILE, belongs_to
 
 # percentile_approx is off by at most one part in this many of the rank.
 _QUANTILE_ACCURACY = 2000

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tiffin.functions.hashing import distinct_sketch
 from tiffin.functions.parsing import matches
 from tiffin.functions.sqltext import literal, quoted, unpivot
 from tiffin.model.spec import FILE_NAME, LOAD_TIME, Field
@@ -9,9 +10,6 @@ from tiffin.operators.relational import aggregate, constant_rows, union_all
 from tiffin.operators.validation import invalid_rows, typed_rows
 from tiffin.reports import RawTables
 
-# A HyperLogLog sketch with 2^14 buckets has a standard error below one percent.
-SKETCH_BITS = 14
-
 
 def constraint_report(tables: RawTables) -> DataFrame:
     """Per entity, batch, field and rule, how many rows break it."""
@@ -93,8 +91,7 @@ def column_profile(tables: RawTables) -> DataFrame:
                 'null_count', count(*) - count({text}),
                 'empty_count', count_if({text} = ''),
                 'max_length', max(length({text})),
-                'approx_distinct',
-                hll_sketch_estimate(hll_sketch_agg(if({text} IS NULL, NULL, xxhash64({text})), {SKETCH_BITS})))"""
+                'approx_distinct', hll_sketch_estimate({distinct_sketch(text)}))"""
             for name, text in zip(entity.raw_fields, map(quoted, entity.raw_fields))
         )
         profiles.append(raw.selectExpr(f"{literal(entity.name)} AS entity", f"array({fields}) AS profiles"))

@@ -1 +1 @@
-"""Reading and writing: the landing folder, stored tables and shared scratch space."""
+"""Reading and writing: the landing folder, stored tables and exports."""

@@ -1,15 +1,14 @@
 """Parquet tables that change together with the feed positions that produced them.
 
 Spark cannot safely overwrite a table that it is reading, and plain Parquet has no transactions.
-So every write goes to a new folder, and a small numbered manifest says which folders make up each
-table. Publishing the manifest is the only visible step: a job that stops earlier has changed
-nothing. A store has one writer at a time and never deletes a file.
+So every write goes to a new folder, and a manifest says which folders make up each table.
+Publishing the manifest is the only visible step: a job that stops earlier has changed nothing.
+A store has one writer at a time and never deletes a file.
 """
 
 import copy
-import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -19,11 +18,15 @@ from pyspark.sql import types as T
 
 from tiffin.functions.sqltext import literal, quoted
 from tiffin.model.schemas import conformed
-from tiffin.operators.relational import look_up
+from tiffin.operators.relational import look_up, union_all
+from tiffin.scratch import Written, measured, new_folder
 from tiffin.sources.folders import Folder
-from tiffin.sources.scratch import Written, measured, new_folder
+from tiffin.sources.manifest import Manifest, published_paths
 
-_MANIFESTS = "_manifests"
+# An update rewrites a table of few folders without first searching them. If it touches many, the
+# table's rows do not settle, and keeping those folders apart would only make small files.
+FEW_FOLDERS = 2
+MANY_FOLDERS = 16
 
 
 class LateRowsError(ValueError):
@@ -47,12 +50,7 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.tables: dict[str, Table] = {}
-        published = [name for name in self.folder.names(_MANIFESTS) if name.endswith(".json")]
-        self._manifest = (
-            json.loads(self.folder.read_text(f"{_MANIFESTS}/{published[-1]}"))
-            if published
-            else {"version": 0, "generation": 0, "tables": {}, "positions": {}, "counters": {}}
-        )
+        self._manifest = Manifest.latest(self.folder)
 
     def declare(self, *tables: Table) -> None:
         """Make tables known. Until something is written to them they read as empty."""
@@ -61,37 +59,41 @@ class Store:
     @property
     def version(self) -> int:
         """The number of commits so far."""
-        return self._manifest["version"]
+        return self._manifest.version
 
     @property
     def generation(self) -> int:
-        """The number of resets so far. Progress that is kept outside the store is tied to it."""
-        return self._manifest["generation"]
+        """The number of resets so far. Progress that is kept outside the manifest is tied to it."""
+        return self._manifest.generation
 
     def position(self, feed: str) -> datetime | None:
         """The time through which the feed of this name has been consumed."""
-        return _time(self._manifest["positions"].get(feed))
+        return self._manifest.positions.get(feed)
 
     def counter(self, name: str) -> int:
         """A number that was stored with the tables; zero until it is set."""
-        return self._manifest["counters"].get(name, 0)
+        return self._manifest.counters.get(name, 0)
 
     def is_empty(self, table: str) -> bool:
-        return not self._parts(table)
+        return not self._folders(table)
 
     def latest_time(self, table: str) -> datetime | None:
         """The greatest value of the table's time column, without reading the table."""
-        return max((_time(part["latest"]) for part in self._parts(table)), default=None)
+        return max(self._folders(table).values(), default=None)
 
     def read(self, table: str, after: datetime | None = None) -> DataFrame:
-        """The table, or its rows later than ``after``; older folders are not even listed."""
-        parts = [part for part in self._parts(table) if after is None or _time(part["latest"]) > after]
-        rows = self.scan(table, [part["path"] for part in parts])
-        return rows if after is None else rows.where(f"{quoted(self.tables[table].time_column)} > {literal(after)}")
+        """The table, or its rows later than ``after``; older folders are then not even listed."""
+        if after is None:
+            return self.scan(table, self._folders(table))
+        rows = self.scan(table, [path for path, latest in self._folders(table).items() if latest > after])
+        return rows.where(f"{quoted(self.tables[table].time_column)} > {literal(after)}")
 
     def scan(self, table: str, paths: Iterable[str]) -> DataFrame:
         """Some of the store's folders, read with a table's declared schema."""
-        return self.spark.read.schema(self.tables[table].schema).parquet(*map(self.folder.child, paths))
+        schema, folders = self.tables[table].schema, [self.folder.child(path) for path in paths]
+        if not folders:
+            return self.spark.sql("SELECT NULL WHERE false").to(schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def create_missing(self) -> None:
         """Publish the declarations of tables that the store does not hold yet."""
@@ -103,34 +105,33 @@ class Store:
         with self.commit() as commit:
             commit.replace(table, self.read(table).hint("rebalance"))
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, for a retention job to expire between runs."""
-        tables = self._manifest["tables"]
-        used = {"/".join(part["path"].split("/")[:2]) for table in tables for part in self._parts(table)}
+    def unused_paths(self) -> list[str]:
+        """Replaced or abandoned writes and old manifests, for a retention job to expire between runs."""
+        tables = self._manifest.folders
+        used = {"/".join(path.split("/")[:2]) for folders in tables.values() for path in folders}
         written = [f"{table}/{name}" for table in tables for name in self.folder.names(table)]
-        return [self.folder.child(path) for path in written if path not in used]
+        return [self.folder.child(path) for path in [*written, *published_paths(self.folder)[:-1]] if path not in used]
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect changes, and publish them together if the block ends without an error."""
         manifest = copy.deepcopy(self._manifest)
         for name, table in self.tables.items():
-            entry = manifest["tables"].setdefault(name, {"parts": []})
-            entry.update(comment=table.comment, schema=table.schema.jsonValue())
+            manifest.declarations[name] = {"comment": table.comment, "schema": table.schema.jsonValue()}
+            manifest.folders.setdefault(name, {})
         yield Commit(self, manifest)
         if manifest != self._manifest:
-            manifest["version"] += 1
-            self.folder.publish_text(f"{_MANIFESTS}/{manifest['version']:010d}.json", json.dumps(manifest))
+            manifest.publish(self.folder)
             self._manifest = manifest
 
-    def _parts(self, table: str) -> list[dict]:
-        return self._manifest["tables"].get(table, {}).get("parts", [])
+    def _folders(self, table: str) -> dict[str, datetime | None]:
+        return self._manifest.folders.get(table, {})
 
 
 class Commit:
-    """Changes to a store that no reader can see yet."""
+    """Changes to a store that no reader can see yet. Different tables may be written concurrently."""
 
-    def __init__(self, store: Store, manifest: dict):
+    def __init__(self, store: Store, manifest: Manifest):
         self._store = store
         self._manifest = manifest
 
@@ -141,52 +142,57 @@ class Commit:
         table's name, rows behind that position are refused: nothing would ever read them.
         """
         written = self._write(table, rows, metrics)
-        earliest, consumed = _time(written.metrics.get("earliest")), self._store.position(table)
-        if earliest and consumed and earliest <= consumed:
+        earliest, consumed = written.metrics.get("earliest"), self._store.position(table)
+        if earliest and consumed and datetime.fromisoformat(earliest) <= consumed:
             raise LateRowsError(f"{table} is consumed through {consumed}, so it cannot take rows of {earliest}")
         return written
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Make ``rows`` the table's whole content. They may be computed from the old content."""
-        self.clear(table)
+        self._manifest.folders[table].clear()
         return self._write(table, rows, {})
 
     def append_split(self, rows: DataFrame, condition: str, if_true: str, if_false: str) -> None:
         """Add each row to one of two tables of the same schema, in a single pass."""
-        true_paths, false_paths = self._write_split(if_true, rows, condition)
-        self._parts(if_true).extend({"path": path} for path in true_paths)
-        self._parts(if_false).extend({"path": path} for path in false_paths)
+        target = f"if({condition}, {literal(if_true)}, {literal(if_false)})"
+        for table, path in self._write_split(if_true, rows, target).items():
+            self._manifest.folders[table][path] = None
 
     def take(self, table: str, keys: DataFrame) -> DataFrame | None:
         """Remove the rows that have one of the keys and return them; None if there are none.
 
-        An update is a ``take`` and an ``append``. The table is scanned once, and is not shuffled
-        if Spark finds the keys small enough to broadcast. Later steps see the taken rows only.
+        An update is a ``take`` and an ``append``, so a table's folders sort its rows by when they
+        last changed. Only folders that hold one of the keys are written anew, each on its own. Rows
+        that have settled, such as last month's deliveries, are then never moved again.
         """
-        if not self._parts(table):
+        folders, wanted = self._manifest.folders[table], keys.distinct().selectExpr("*", "true AS _wanted")
+        touched = list(folders) if len(folders) <= FEW_FOLDERS else self._folders_holding(table, wanted, keys.columns)
+        if not touched:
             return None
-        stored = self._store.scan(table, [part["path"] for part in self._parts(table)])
-        marked = look_up(stored, keys.distinct().selectExpr("*", "true AS _wanted"), keys.columns)
-        taken, kept = self._write_split(table, marked, "_wanted")
-        self._parts(table)[:] = [{"path": path} for path in kept]
-        return self._store.scan(table, taken) if taken else None
-
-    def clear(self, table: str) -> None:
-        """Empty a table and keep its declaration."""
-        self._parts(table).clear()
+        groups = [touched] if len(touched) > MANY_FOLDERS else [[path] for path in touched]
+        stored = union_all(
+            self._store.scan(table, paths).selectExpr("*", f"'kept-{number}' AS _kept")
+            for number, paths in enumerate(groups)
+        )
+        written = self._write_split(table, look_up(stored, wanted, keys.columns), "if(_wanted, 'taken', _kept)")
+        taken = written.pop("taken", None)
+        for path in touched:
+            del folders[path]
+        folders.update(dict.fromkeys(written.values()))
+        return self._store.scan(table, [taken]) if taken else None
 
     def reset(self) -> None:
-        """Empty every table and forget all positions and counters."""
-        for table in self._manifest["tables"]:
-            self.clear(table)
-        self._manifest.update(positions={}, counters={}, generation=self._store.generation + 1)
+        """Empty every table, keeping its declaration, and forget all positions and counters."""
+        for state in (*self._manifest.folders.values(), self._manifest.positions, self._manifest.counters):
+            state.clear()
+        self._manifest.generation += 1
 
     def move(self, feed: str, through: datetime) -> None:
         """Record that a feed has been consumed through this time."""
-        self._manifest["positions"][feed] = through.isoformat()
+        self._manifest.positions[feed] = through
 
     def set_counter(self, name: str, value: int) -> None:
-        self._manifest["counters"][name] = value
+        self._manifest.counters[name] = value
 
     def _write(self, table: str, rows: DataFrame, metrics: dict[str, str]) -> Written:
         declared, path = self._store.tables[table], _new_path(table)
@@ -197,20 +203,25 @@ class Commit:
         observed.write.parquet(self._store.folder.child(path))
         values = observation.get
         if values["row_count"]:
-            self._parts(table).append({"path": path, "latest": values.get("latest")})
+            latest = datetime.fromisoformat(values["latest"]) if declared.time_column else None
+            self._manifest.folders[table][path] = latest
         return Written(self._store.scan(table, [path]), values)
 
-    def _write_split(self, table: str, rows: DataFrame, condition: str) -> tuple[list[str], list[str]]:
-        """Write rows into one subfolder per outcome; return the true and false ones that exist."""
+    def _write_split(self, table: str, rows: DataFrame, label: str) -> dict[str, str]:
+        """Write rows into one subfolder per value of ``label``, and return the paths by value."""
         path = _new_path(table)
-        schema = T.StructType([*self._store.tables[table].schema, T.StructField("side", T.BooleanType())])
-        sided = conformed(rows.selectExpr("*", f"({condition}) IS TRUE AS side"), schema)
-        sided.write.partitionBy("side").parquet(self._store.folder.child(path))
-        names = self._store.folder.names(path)
-        return tuple([f"{path}/{name}"] if name in names else [] for name in ("side=true", "side=false"))
+        schema = T.StructType([*self._store.tables[table].schema, T.StructField("split", T.StringType())])
+        labelled = conformed(rows.selectExpr("*", f"{label} AS split"), schema)
+        labelled.write.partitionBy("split").parquet(self._store.folder.child(path))
+        names = [name for name in self._store.folder.names(path) if name.startswith("split=")]
+        return {name.removeprefix("split="): f"{path}/{name}" for name in names}
 
-    def _parts(self, table: str) -> list[dict]:
-        return self._manifest["tables"][table]["parts"]
+    def _folders_holding(self, table: str, keys: DataFrame, key: Sequence[str]) -> list[str]:
+        """The table's folders that hold one of the keys. Only the key columns are read."""
+        stored = self._store.scan(table, self._manifest.folders[table])
+        found = look_up(stored.selectExpr(*map(quoted, key), "_metadata.file_path AS _file"), keys, key, "inner")
+        folders = found.selectExpr(f"regexp_extract(_file, {literal(f'.*/({table}/.*)/')})").distinct()
+        return sorted(path for (path,) in folders.collect())
 
 
 def new_store(spark: SparkSession, label: str) -> Store:
@@ -228,7 +239,3 @@ def save_table(rows: DataFrame, path: str, name: str, comment: str) -> DataFrame
 
 def _new_path(table: str) -> str:
     return f"{table}/{uuid.uuid4().hex}"
-
-
-def _time(text: str | None) -> datetime | None:
-    return None if text is None else datetime.fromisoformat(text)
