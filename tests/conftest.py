@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from tests.support import odd_dataset
-from tests.support.runs import QueryRuns
 from tiffin.session import build_session
 
 
@@ -37,10 +36,3 @@ def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     odd_dataset.write(folder, seed=1)
     return str(folder)
-
-
-@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
-def runs(request, spark):
-    """The results of all queries on one dataset."""
-    with QueryRuns(spark, request.getfixturevalue(request.param)) as results:
-        yield results

@@ -95,6 +95,7 @@ def test_a_run_that_keeps_stopping_ends_like_one_that_does_not(spark, tmp_path,
     landing, earlier = Landing(spark, str(tmp_path)), raw_table(spark, MENU, [{}, {"menuid": "2"}])
     smooth, bumpy = (EntityTables(spark, str(tmp_path / name), MENU) for name in ("smooth", "bumpy"))
     for tables in (smooth, bumpy):
+        tables.create_missing()
         tables.raw.adopt(earlier)
     smooth.run(landing, day(1))
 
@@ -138,6 +139,17 @@ def test_one_failing_entity_does_not_hold_up_the_others(spark, tmp_path):
     assert tuples_of(log, "run_ts", "entity") == [(day(0), "agent"), (day(1), "agent"), (day(1), "delivery")]
 
 
+def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run_warehouse(spark, str(tmp_path / "mistyped"), str(tmp_path))
+
+
+def test_rules_cannot_be_mixed_in_one_warehouse(spark, tmp_path):
+    EntityTables(spark, str(tmp_path), MENU).clean.merge(raw_table(spark, MENU, [{}]))
+    with pytest.raises(ValueError, match="other rules"):
+        run_warehouse(spark, str(tmp_path), str(tmp_path), [LEGACY_ENTITIES["menu"]])
+
+
 def test_command_line_run_reset_and_status(spark, tmp_path, capsys):
     land(tmp_path, "initial/customer/a.csv", csv_file(CUSTOMER, {}))
     land(tmp_path, "initial/restaurant/a.csv", csv_file(RESTAURANT, {}))
@@ -163,6 +175,17 @@ def test_command_line_run_reset_and_status(spark, tmp_path, capsys):
         assert tags_of(files) == {"mobile": "PII", "email": "EMAIL", "gender": "PII", "dob": "PII"}
 
 
+def test_command_line_sql_sees_pending_rows_masked(spark, tmp_path):
+    tables = EntityTables(spark, str(tmp_path), CUSTOMER)
+    tables.raw.adopt(raw_table(spark, CUSTOMER, [{}], [{"customerid": "2"}]))
+    tables.merge_clean(through=day(0))
+    statement = """SELECT 'raw' AS feed, customerid, email FROM customer_raw_pending
+                   UNION ALL SELECT 'changes', customer_id, email FROM customer_changes_pending"""
+    cli.main(["sql", statement, "--warehouse", str(tmp_path), "--masked", "--output", str(tmp_path / "result")])
+    result = tuples_of(spark.read.parquet(str(tmp_path / "result")), "*")
+    assert result == [("changes", "1", "**EMAIL**"), ("raw", "2", "**EMAIL**")]
+
+
 def test_command_line_query(spark, odd_dir, tmp_path):
     cli.main(["query", "feed_pending_counts", "--data", odd_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == len(ENTITIES)

@@ -4,13 +4,14 @@ import argparse
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model.entities import ENTITIES
 from tiffin.model.legacy import LEGACY_ENTITIES
 from tiffin.model.spec import Entity
 from tiffin.plans.clean import OnInvalid
 from tiffin.plans.raw import OnMalformed
+from tiffin.plans.views import create_views
 from tiffin.plans.warehouse import EntityTables, Tolerance, Warehouse, run_warehouse
 from tiffin.queries.catalog import QUERIES
 from tiffin.session import build_session
@@ -46,10 +47,18 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
             print(path)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    create_views(Warehouse(spark, options.warehouse, _chosen(options)), options.masked)
+    _deliver(spark.sql(options.statement), options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(QUERIES[options.name](spark, options.data), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -85,9 +94,14 @@ def _parser() -> argparse.ArgumentParser:
     warehouse_command("reset", _reset, "empty the tables of some entities", needs_entities=True)
     warehouse_command("unused", _unused, "list the paths that no table uses any more")
 
+    sql = warehouse_command("sql", _sql, "run Spark SQL on views such as menu_raw, menu_clean and menu_dimension")
+    sql.add_argument("statement")
+    sql.add_argument("--masked", action="store_true", help="mask the tagged columns")
+
     query = commands.add_parser("query", help="run a ready-made query on exported tables")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of exported Parquet tables")
-    query.add_argument("--output", help="new folder for the whole result; otherwise its first rows are shown")
     query.set_defaults(action=_query)
+    for command in (sql, query):
+        command.add_argument("--output", help="new folder for the whole result; otherwise its first rows are shown")
     return parser

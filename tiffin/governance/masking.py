@@ -48,6 +48,8 @@ def requested_tags(column_tags: DataFrame, table_name: str, rows: DataFrame) ->
 
 def mask_by_tag(rows: DataFrame, masks: Mapping[str, str] = MASKS) -> DataFrame:
     """Replace every value of a tagged column, null included, with its tag's mask. Tags are kept."""
+    if masks.keys().isdisjoint(tags_of(rows).values()):
+        return rows
     columns = []
     for field in rows.schema:
         mask = masks.get(field.metadata.get(TAG_KEY))

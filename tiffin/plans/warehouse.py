@@ -62,6 +62,14 @@ class EntityTables:
         self.clean = CleanLayer(self.store, entity, tolerance.on_invalid, tolerance.unique_keys)
         self.dimension = DimensionLayer(self.store, entity) if entity.dimension else None
 
+    def create_missing(self) -> None:
+        """Publish the tables' declarations, and make sure that they are kept under one set of rules."""
+        is_legacy = int(bool(self.entity.dimension and self.entity.dimension.legacy))
+        if self.clean.feed.position and self.store.counter("legacy_rules") != is_legacy:
+            raise ValueError(f"{self.entity.name} was merged under other rules; reset it or use another folder")
+        with self.store.commit() as commit:
+            commit.set_counter("legacy_rules", is_legacy)
+
     def merge_clean(self, through: datetime | None = None) -> MergeCounts:
         """Merge the pending raw batches, up to an optional time, into the clean table."""
         return self.clean.follow(self.raw, through)
@@ -78,7 +86,7 @@ class EntityTables:
 
     def run(self, landing: Landing, run_time: datetime) -> None:
         """Create missing tables, load the new files as the batch ``run_time`` and merge them."""
-        self.store.create_missing()
+        self.create_missing()
         self.raw.load(landing, run_time, self.tolerance.on_malformed)
         self.catch_up()
 
@@ -164,5 +172,7 @@ def run_warehouse(
 
     ``run_time`` is UTC and defaults to the clock. It must rise from one load to the next.
     """
-    warehouse = Warehouse(spark, warehouse_path, entities, tolerance)
-    return warehouse.run(Landing(spark, landing_path), run_time or utc_now())
+    landing = Landing(spark, landing_path)
+    if not landing.folder.exists():
+        raise FileNotFoundError(f"there is no landing folder {landing.folder.path}")
+    return Warehouse(spark, warehouse_path, entities, tolerance).run(landing, run_time or utc_now())

@@ -18,7 +18,7 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{relative}"
 
-    def exists(self, relative: str) -> bool:
+    def exists(self, relative: str = "") -> bool:
         return self._files.exists(self._resolve(relative))
 
     def names(self, relative: str) -> list[str]:
@@ -27,8 +27,8 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._resolve(relative)))
 
-    def make(self, relative: str) -> None:
-        """Create a subfolder and its parents."""
+    def make(self, relative: str = "") -> None:
+        """Create the folder, or a subfolder, with its parents."""
         self._files.mkdirs(self._resolve(relative))
 
     def read_text(self, relative: str) -> str:

@@ -94,6 +94,7 @@ class Landing:
 
         Modification times are kept on mounted file systems; other stores set their own.
         """
+        self.folder.make()
         files = archive.selectExpr("file_path", "modified_at", "content")
         self._run(files, file_tasks.put_file, "file_path STRING").write.format("noop").mode("append").save()
 

@@ -53,7 +53,7 @@ class Store:
         self._manifest = Manifest.latest(self.folder)
 
     def declare(self, *tables: Table) -> None:
-        """Make tables known. Until something is written to them they read as empty."""
+        """Make tables known. They read as empty at first, and the next commit publishes them."""
         self.tables.update({table.name: table for table in tables})
 
     @property
@@ -95,11 +95,6 @@ class Store:
             return self.spark.sql("SELECT NULL WHERE false").to(schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def create_missing(self) -> None:
-        """Publish the declarations of tables that the store does not hold yet."""
-        with self.commit():
-            pass
-
     def compact(self, table: str) -> None:
         """Rewrite a table that many small appends have scattered, into one folder of even files."""
         with self.commit() as commit:
