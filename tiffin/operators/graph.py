@@ -57,9 +57,9 @@ def longest_distances(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of an edge between different nodes, with a ``component`` that one member names.
 
-    Edges are taken as undirected. Each step merges every node into its neighbour of lowest hash,
-    which shrinks even a long chain by a constant factor (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    Edges are taken as undirected. Each step renames every node to the one of lowest hash among
+    itself and its neighbours, so even a long chain is gone after logarithmically many steps. This
+    is a variant of Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
     """
     merges = []
     while True:

@@ -5,7 +5,7 @@ source rows that match it form a short timeline, and windows over that timeline
 and every change on the way. The outcome is a change feed; its final images are the new rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -35,7 +35,6 @@ def upsert_changes(
     table's columns. An update is a DELETE of the old image and an INSERT of the new one; the
     images marked ``is_final`` replace the stored rows that have their surrogate key.
     """
-    surrogate_key = quoted(rules.surrogate_key)
     given = [name for name in source.columns if name not in ("batch_ts", *rules.key, *rules.on_insert.values())]
     overwritten = [name for name in given if name not in rules.insert_only]
     lasting = [name for name in dict.fromkeys([*given, *rules.defaults]) if name not in overwritten]
@@ -51,29 +50,14 @@ def upsert_changes(
         rows = _without_unchanged(rows, rules, timeline)
 
     steps = rows.selectExpr(
-        "_lane",
-        "batch_ts",
-        surrogate_key,
-        *map(quoted, rules.key),
-        f"{struct_of(overwritten)} AS _new",
+        *map(quoted, ["_lane", "batch_ts", rules.surrogate_key, *rules.key]),
+        *(f"first({name}) OVER {timeline} AS {name}" for name in map(quoted, lasting)),
         f"lag({struct_of(overwritten)}) OVER {timeline} AS _old",
+        f"{struct_of(overwritten)} AS _new",
         f"lead(batch_ts) OVER {timeline} IS NULL AS _is_last",
-        *(f"first({name}) OVER {timeline} AS {name}" for name in map(quoted, lasting)),
     ).where("batch_ts IS NOT NULL")
-
-    lane = f"(PARTITION BY _lane ORDER BY {identity}, batch_ts ROWS UNBOUNDED PRECEDING)"
-    next_in_lane = f"{last_surrogate_key + 1}L + _lane + (count_if(_old IS NULL) OVER {lane} - 1) * {LANES}"
-    numbered = steps.selectExpr("*", f"coalesce({surrogate_key}, {next_in_lane}) AS _number")
-    images = numbered.selectExpr("*", "explode(if(_old IS NULL, array(true), array(false, true))) AS _is_new")
-    return images.selectExpr(
-        "batch_ts",
-        "if(_is_new, 'INSERT', 'DELETE') AS change_action",
-        "_old IS NOT NULL AS is_update",
-        "_is_new AND _is_last AS is_final",
-        f"_number AS {surrogate_key}",
-        *map(quoted, [*rules.key, *lasting]),
-        *(f"if(_is_new, _new.{name}, _old.{name}) AS {name}" for name in map(quoted, overwritten)),
-    )
+    numbered = _with_surrogate_keys(steps, quoted(rules.surrogate_key), identity, last_surrogate_key)
+    return _images(numbered, [rules.surrogate_key, *rules.key, *lasting], overwritten)
 
 
 def rows_after(stored: DataFrame | None, changes: DataFrame, rules: UpsertRules) -> DataFrame:
@@ -115,3 +99,23 @@ def _without_unchanged(rows: DataFrame, rules: UpsertRules, timeline: str) -> Da
     run_holds_value = f"last(if(_differs, {value} IS NOT NULL, NULL), true) OVER {timeline}"
     held = marked.selectExpr("*", f"if({run_holds_value}, last({value}, true) OVER {timeline}, NULL) AS _held")
     return held.selectExpr("*", f"lag(_held) OVER {timeline} AS _before").where(f"_differs OR {value} != _before")
+
+
+def _with_surrogate_keys(steps: DataFrame, surrogate_key: str, identity: str, last_given: int) -> DataFrame:
+    """Give a new key its lane's next number. The running count of inserts rises once per such key."""
+    inserts = f"count_if(_old IS NULL) OVER (PARTITION BY _lane ORDER BY {identity}, batch_ts ROWS UNBOUNDED PRECEDING)"
+    number = f"{last_given + 1}L + _lane + ({inserts} - 1) * {LANES}"
+    return steps.selectExpr(f"* EXCEPT ({surrogate_key})", f"coalesce({surrogate_key}, {number}) AS {surrogate_key}")
+
+
+def _images(steps: DataFrame, shared: Sequence[str], overwritten: Sequence[str]) -> DataFrame:
+    """One feed row for an insert and two for an update. Both images have the same ``shared`` columns."""
+    sides = steps.selectExpr("*", "explode(if(_old IS NULL, array(true), array(false, true))) AS _is_new")
+    return sides.selectExpr(
+        "batch_ts",
+        "if(_is_new, 'INSERT', 'DELETE') AS change_action",
+        "_old IS NOT NULL AS is_update",
+        "_is_new AND _is_last AS is_final",
+        *map(quoted, shared),
+        *(f"if(_is_new, _new.{name}, _old.{name}) AS {name}" for name in map(quoted, overwritten)),
+    )

@@ -129,7 +129,7 @@ class Landing:
         whole = self._with_file(reader.csv(folders, multiLine=True))
         limit = max(wanted.largest_unsplittable, SPLIT_ABOVE_BYTES)
         if wanted.largest <= limit:
-            return whole
+            return whole.where(f"size_bytes <= {wanted.largest}")
         split = self._with_file(reader.csv(folders, multiLine=False))
         return whole.where(f"size_bytes <= {limit}").unionByName(split.where(f"size_bytes > {limit}"))
 

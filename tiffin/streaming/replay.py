@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.functions.sqltext import literal
@@ -46,7 +46,8 @@ def replay(rows: DataFrame, increment: str, path: str, open_job: Callable[[Store
     folder = Folder(spark, path)
     rows.selectExpr("*", f"{increment} AS increment").write.partitionBy("increment").parquet(folder.child("waiting"))
     folder.make("arrived")
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(folder.child("arrived"))
+    reader = _sized_for_state(spark).readStream.schema(rows.schema)
+    stream = reader.parquet(folder.child("arrived"), recursiveFileLookup=True)
     waiting = [name for name in folder.names("waiting") if name.startswith("increment=")]
     for name in sorted(waiting, key=lambda name: int(name.removeprefix("increment="))):
         folder.rename(f"waiting/{name}", f"arrived/{name}")
@@ -69,3 +70,13 @@ def replay_landing(archive: DataFrame, entity: Entity, path: str) -> DataFrame:
         drain(job.writer(landing))
     job.sweep(landing)
     return job.read()
+
+
+def _sized_for_state(spark: SparkSession) -> SparkSession:
+    """A session with a state store per core, unless a number is set. Spark never coalesces stream state."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None):
+        return spark
+    session = spark.newSession()
+    session.conf.set(setting, spark.sparkContext.defaultParallelism)
+    return session
