@@ -20,6 +20,10 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            # On tiny tables the time goes into compiling, describing plans and clearing memory pages.
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

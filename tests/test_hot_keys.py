@@ -6,7 +6,7 @@ from tests.support.builders import settings
 from tests.support.results import assert_same_rows, rows_of
 from tiffin.operators.ordering import exact_median, numbered, ranked_by_count
 from tiffin.operators.relational import aggregate, with_group_totals
-from tiffin.operators.timeline import periods, sliced_next_time, sliced_periods
+from tiffin.operators.timeline import periods, sliced_periods
 
 # Thresholds at which a small table is treated like a huge one.
 AS_IF_HUGE = {
@@ -37,12 +37,11 @@ def test_a_hot_group_is_joined_to_its_totals_by_several_tasks(rows):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 10, 25, 3600])
+@pytest.mark.parametrize("slice_seconds", [(1, 3600), (4, 12, 60), (25, 100), (10,)], ids=str)
 def test_sliced_timelines(rows, slice_seconds):
-    whole = rows_of(periods(rows, ["key"], "at", ["state"]))
-    assert_same_rows(rows_of(sliced_periods(rows, ["key"], "at", ["state"], slice_seconds)), whole)
-    following = rows_of(rows.selectExpr("*", "lead(at) OVER (PARTITION BY key ORDER BY at) AS next_time"))
-    assert_same_rows(rows_of(sliced_next_time(rows, ["key"], "at", slice_seconds)), following)
+    for attributes, distinct_by in ((["state"], ["state"]), (None, ["id"])):
+        whole = rows_of(periods(rows, ["key"], "at", distinct_by))
+        assert_same_rows(rows_of(sliced_periods(rows, ["key"], "at", attributes, slice_seconds)), whole)
 
 
 def test_numbering_across_ranges(rows):

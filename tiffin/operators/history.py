@@ -14,7 +14,7 @@ from tiffin.functions.times import as_instant
 from tiffin.model.spec import Dimension, Entity
 from tiffin.operators.newest import precedence
 from tiffin.operators.relational import aggregate, greatest_per_key, with_group_totals
-from tiffin.operators.timeline import covers, sliced_next_time, sliced_periods
+from tiffin.operators.timeline import covers, sliced_periods
 from tiffin.operators.validation import valid_rows
 from tiffin.operators.versions import as_versions, version_key
 
@@ -60,15 +60,16 @@ def audit(versions: DataFrame, dimension: Dimension) -> DataFrame:
         flag_conflicts=f"count_if({current} = ({end} IS NOT NULL))",
         last_end=f"if(count({end}) = count(*), max({end}), NULL)",
     )
-    gaps_within = f"reversed_periods - if(last_end < {start}, 1, 0)"
-    overlaps_within = f"versions - bad_periods - if(last_end <= {start}, 0, 1)"
+    followed = sliced_periods(starts, dimension.key, dimension.start).withColumnRenamed("valid_to", "next_start")
+    gaps_within = "reversed_periods - if(last_end < valid_from, 1, 0)"
+    overlaps_within = "versions - bad_periods - if(last_end <= valid_from, 0, 1)"
     findings = aggregate(
-        sliced_next_time(starts, dimension.key, dimension.start),
+        followed,
         dimension.key,
         versions="sum(versions)",
         current_versions="sum(current_versions)",
-        gap_count=f"sum({gaps_within} + if(last_end < next_time, 1, 0))",
-        overlap_count=f"sum({overlaps_within} + if(next_time IS NULL OR last_end <= next_time, 0, 1))",
+        gap_count=f"sum({gaps_within} + if(last_end < next_start, 1, 0))",
+        overlap_count=f"sum({overlaps_within} + if(next_start IS NULL OR last_end <= next_start, 0, 1))",
         bad_periods="sum(bad_periods)",
         flag_conflicts="sum(flag_conflicts)",
     )

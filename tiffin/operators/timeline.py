@@ -1,9 +1,8 @@
 """Turning a key's observations into periods of validity.
 
 All functions expect at most one row per key and time. When the times are batch times a key has few
-rows and ``periods`` does it with one window. When they come from the data, one key may hold a large
-share of the table. The ``sliced_`` functions then work within each clock hour first, and bring
-together only the rows at the edges of those slices.
+rows, and ``periods`` does it with one window. When they come from the data, one key may hold a large
+share of the table, and ``sliced_periods`` gives the same result without gathering that key.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,8 @@ from pyspark.sql import DataFrame
 from tiffin.functions.sqltext import listed, quoted, struct_of
 from tiffin.functions.times import EPOCH, seconds_between
 
-SLICE_SECONDS = 3600
+# A second has room for a million distinct times, and an hour for the edges of 3,600 seconds.
+SLICE_SECONDS = (1, 3600)
 
 
 def periods(rows: DataFrame, key: Sequence[str], time: str, attributes: Sequence[str]) -> DataFrame:
@@ -24,32 +24,35 @@ def periods(rows: DataFrame, key: Sequence[str], time: str, attributes: Sequence
 
 
 def sliced_periods(
-    rows: DataFrame, key: Sequence[str], time: str, attributes: Sequence[str], slice_seconds: int = SLICE_SECONDS
+    rows: DataFrame,
+    key: Sequence[str],
+    time: str,
+    attributes: Sequence[str] | None = None,
+    slice_seconds: Sequence[int] = SLICE_SECONDS,
 ) -> DataFrame:
-    """The same as ``periods``, for timelines of any length."""
-    within, across = _windows(key, "valid_from")
-    sliced = _sliced(rows.withColumnRenamed(time, "valid_from"), "valid_from", slice_seconds)
-    local = _changed(sliced, attributes, within).selectExpr(
-        "*", f"row_number() OVER {within} AS _place", f"lead(valid_from) OVER {within} AS _next"
-    )
-    # A slice's first row may only continue the previous slice; then its second row ends that period.
-    grouped = local.selectExpr("*", "if(_place <= 2 OR _next IS NULL, NULL, _slice) AS _interior")
-    return _changed(grouped, attributes, across, among="_place = 1").selectExpr(
-        "* EXCEPT (_slice, _place, _next, _interior)", f"coalesce(_next, lead(valid_from) OVER {across}) AS valid_to"
-    )
-
-
-def sliced_next_time(rows: DataFrame, key: Sequence[str], time: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """Every row with ``next_time``, the time of its key's next row, for timelines of any length."""
-    within, across = _windows(key, time)
-    local = _sliced(rows, time, slice_seconds).selectExpr(
-        "*", f"row_number() OVER {within} AS _place", f"lead({quoted(time)}) OVER {within} AS _next"
-    )
-    grouped = local.selectExpr("*", "if(_place = 1 OR _next IS NULL, NULL, _slice) AS _interior")
-    return grouped.selectExpr(
-        "* EXCEPT (_slice, _place, _next, _interior)",
-        f"coalesce(_next, lead({quoted(time)}) OVER {across}) AS next_time",
+    """``periods`` for timelines of any length. Without ``attributes`` every row starts a period.
+
+    The timeline is settled within short slices, then within longer ones and at last as a whole; each
+    length is a multiple of the one before. Only three rows of a slice go on to the next level: the
+    last, whose end is still open, the first, which may turn out to continue the slice before, and
+    the second, which would then end that period.
+    """
+    rows = rows.withColumnRenamed(time, "valid_from").selectExpr(
+        "*", "NULL AS valid_to", "NULL AS _slice", "true AS _goes_on", "1 AS _place"
     )
+    window = f"(PARTITION BY {listed(key)}, _slice ORDER BY valid_from)"
+    slices = [*(f"{seconds_between(EPOCH, 'valid_from')} DIV {length}" for length in slice_seconds), "0"]
+    for level, number in enumerate(slices):
+        own_slice = f"({number}) * {len(slices)} + {level}"
+        rows = rows.selectExpr("* EXCEPT (_slice)", f"if(_goes_on, {own_slice}, _slice) AS _slice")
+        if attributes:
+            rows = _changed(rows, attributes, window, among="_goes_on AND _place = 1")
+        rows = rows.selectExpr(
+            "* EXCEPT (valid_to, _place)",
+            f"coalesce(valid_to, lead(valid_from) OVER {window}) AS valid_to",
+            f"row_number() OVER {window} AS _place",
+        ).selectExpr("* EXCEPT (_goes_on)", "_goes_on AND (_place <= 2 OR valid_to IS NULL) AS _goes_on")
+    return rows.drop("_slice", "_goes_on", "_place")
 
 
 def covers(moment: str, start: str = "valid_from", end: str = "valid_to") -> str:
@@ -62,12 +65,3 @@ def _changed(rows: DataFrame, attributes: Sequence[str], window: str, among: str
     image = struct_of(attributes)
     marked = rows.selectExpr("*", f"{among} AND {image} <=> lag({image}) OVER {window} AS _repeats")
     return marked.where("NOT _repeats").drop("_repeats")
-
-
-def _sliced(rows: DataFrame, time: str, slice_seconds: int) -> DataFrame:
-    return rows.selectExpr("*", f"{seconds_between(EPOCH, quoted(time))} DIV {slice_seconds} AS _slice")
-
-
-def _windows(key: Sequence[str], time: str) -> tuple[str, str]:
-    """The window over one slice, and the one in which the edges of all of a key's slices meet."""
-    return tuple(f"(PARTITION BY {listed([*key, part])} ORDER BY {quoted(time)})" for part in ("_slice", "_interior"))

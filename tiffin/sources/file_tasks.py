@@ -2,7 +2,7 @@
 
 They skip empty and hidden files, repair bad UTF-8 without a word and cannot write a file under a
 given name. The functions here run in ``mapInArrow`` tasks, on rows that each name a file. Files are
-streamed, so their size does not matter. The module imports nothing from the package, because it is
+streamed, not held in memory. The module imports nothing from the package, because it is
 sent to the executors by value.
 """
 
