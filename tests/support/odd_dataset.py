@@ -138,6 +138,8 @@ def _raw_rows(chance: random.Random, entity: Entity, count: int, landed: list[tu
     for batch in BATCHES[chance.randrange(2) :]:
         for record in _records(chance, entity, count, batch in _DIRTY_BATCHES, earlier):
             path, checksum = chance.choice(sources)
+            if entity.name == "address" and record[entity.raw_fields.index("state")] == "560001":
+                path = chance.choice([path, "delta/customer-address/swapped.csv"])
             row = [*record, path, batch - timedelta(hours=chance.randrange(2)), checksum, batch]
             rows.extend([row] * chance.choice([1, 1, 1, 2]))
     chance.shuffle(rows)

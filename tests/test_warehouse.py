@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.builders import csv_file, day, land, raw_table
+from tests.support.builders import csv_file, day, frame, land, raw_table
 from tests.support.odd_dataset import BATCHES
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 from tiffin import cli
@@ -13,6 +13,7 @@ from tiffin.model.legacy import LEGACY_ENTITIES
 from tiffin.operators import history
 from tiffin.plans.clean import CleanLayer, ConstraintError, MergeCounts, OnInvalid, screen
 from tiffin.plans.dimension import DimensionLayer
+from tiffin.plans.rollback import withdraw_files
 from tiffin.plans.sequence import KeyRegister
 from tiffin.plans.warehouse import EntityTables, Tolerance, Warehouse, run_warehouse
 from tiffin.session import concurrently
@@ -139,6 +140,34 @@ def test_one_failing_entity_does_not_hold_up_the_others(spark, tmp_path):
     assert tuples_of(log, "run_ts", "entity") == [(day(0), "agent"), (day(1), "agent"), (day(1), "delivery")]
 
 
+def test_withdrawn_files_are_undone_and_can_be_sent_again_corrected(spark, tmp_path):
+    tables = EntityTables(spark, str(tmp_path / "warehouse"), MENU)
+    wrong = [{"price": "1"}, {"menuid": "2", "price": "2"}, {"menuid": "3", "price": "3"}]
+    tables.raw.adopt(raw_table(spark, MENU, [{}], wrong, [{"menuid": "3", "price": "300"}], [{"price": "4"}]))
+    tables.catch_up()
+    numbers = dict(tuples_of(tables.clean.read(), "menu_id", "menu_sk"))
+
+    with pytest.raises(ValueError, match="after the last batch"):
+        withdraw_files(tables, frame(spark, "file_path STRING", []), day(3))
+    for path, time in (("delta/menu/1.csv", day(4)), ("delta/menu/3.csv", day(5))):
+        withdraw_files(tables, frame(spark, "file_path STRING", [(path,)]), time)
+    rows = tuples_of(tables.clean.read(), "menu_id", "menu_sk", "int(price)")
+    assert rows == [(1, numbers[1], 100), (3, numbers[3], 300)]
+
+    land(tmp_path, "delta/menu/1.csv", csv_file(MENU, {"menuid": "2", "price": "200"}))
+    tables.run(Landing(spark, str(tmp_path)), day(6))
+    assert tuples_of(tables.dimension.read(), "menu_id", "eff_start_date", "eff_end_date", "int(price)") == [
+        (1, day(0), day(1), 100),
+        (1, day(1), day(3), 1),
+        (1, day(3), day(5), 4),
+        (1, day(5), None, 100),
+        (2, day(1), day(4), 2),
+        (2, day(6), None, 200),
+        (3, day(1), day(2), 3),
+        (3, day(2), None, 300),
+    ]
+
+
 def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_warehouse(spark, str(tmp_path / "mistyped"), str(tmp_path))

@@ -42,6 +42,11 @@ def invalid_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     return _where_flagged(flagged, "is_invalid").selectExpr("*", f"{violations} AS violations")
 
 
+def typed_keys(entity: Entity) -> list[str]:
+    """Select items that give a raw row's key columns, whether or not the row is valid."""
+    return [f"{entity.field(name).expression} AS {quoted(name)}" for name in entity.key]
+
+
 def typed_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every row with its clean columns, the raw text that breaks ties, and ``is_valid``."""
     values = [f"{column.expression} AS {quoted(column.name)}" for column in (*entity.columns, *entity.helpers)]

@@ -14,7 +14,7 @@ from tiffin.model.spec import LOAD_TIME, Entity
 from tiffin.operators.newest import merge_source
 from tiffin.operators.relational import aggregate
 from tiffin.operators.upsert import rows_after, upsert_changes
-from tiffin.operators.validation import invalid_rows, is_invalid, valid_rows
+from tiffin.operators.validation import invalid_rows, is_invalid, typed_keys, valid_rows
 from tiffin.plans.feeds import Feed
 from tiffin.plans.raw import RawLayer
 from tiffin.session import concurrently
@@ -144,8 +144,7 @@ class CleanLayer:
 
     def _upsert(self, commit: Commit, raw: DataFrame) -> tuple[int, int]:
         entity, rules = self.entity, self.entity.upsert
-        keys = raw.selectExpr(*(f"{entity.field(name).expression} AS {quoted(name)}" for name in entity.key))
-        stored = commit.take("clean", keys)
+        stored = commit.take("clean", raw.selectExpr(*typed_keys(entity)))
         changes, counts = commit.append(
             "changes",
             upsert_changes(stored, merge_source(raw, entity), rules, self.store.counter(_LAST_SURROGATE_KEY)),

@@ -22,7 +22,7 @@ _FILE_LOG_SCHEMA = T.StructType(
         column("md5", T.StringType(), "MD5 of the stored bytes"),
         column("size_bytes", T.LongType()),
         column("modified_at", T.TimestampNTZType()),
-        column("status", T.StringType(), "LOADED, ADOPTED, SKIPPED (loaded before), REJECTED or ABORTED"),
+        column("status", T.StringType(), "LOADED, ADOPTED, SKIPPED (loaded before), REJECTED, ABORTED or WITHDRAWN"),
         column("records", T.LongType()),
         column("bad_records", T.LongType(), "Records with the wrong number of fields"),
         column("decoding_error", T.StringType()),
@@ -138,6 +138,20 @@ class RawLayer:
             )
         return appended
 
+    def withdraw(self, commit: Commit, paths: DataFrame, run_time: datetime) -> tuple[DataFrame, DataFrame]:
+        """Log what was loaded under some paths as WITHDRAWN; return its rows and those that still count.
+
+        A withdrawn file is not loaded again, but a corrected one under the same path is.
+        """
+        log = self.file_log()
+        loaded = log.where(_IS_IN_TABLE).join(paths, "file_path", "left_semi").select("file_path", "md5").distinct()
+        entries = loaded.selectExpr("*", "'WITHDRAWN' AS status", f"{literal(run_time)} AS run_ts")
+        source = [f"file_path AS {FILE_NAME}", f"md5 AS {FILE_MD5}"]
+        now = commit.append("files", entries).rows.selectExpr(*source)
+        earlier = log.where("status = 'WITHDRAWN'").selectExpr(*source)
+        rows, file = self.read(), [FILE_NAME, FILE_MD5]
+        return rows.join(now, file, "left_semi"), rows.join(now.union(earlier), file, "left_anti")
+
 
 def query_in_place(landing: Landing, entity: Entity) -> DataFrame:
     """The records of all the entity's decodable files, of any width, without loading them."""

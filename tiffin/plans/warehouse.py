@@ -60,7 +60,7 @@ class EntityTables:
         self.store.declare(Table("runs", _RUN_LOG_SCHEMA, f"{entity.description}: table sizes after each run"))
         self.raw = RawLayer(self.store, entity)
         self.clean = CleanLayer(self.store, entity, tolerance.on_invalid, tolerance.unique_keys)
-        self.dimension = DimensionLayer(self.store, entity) if entity.dimension else None
+        self.dimension = DimensionLayer(self.store, entity, close_on_delete=True) if entity.dimension else None
 
     def create_missing(self) -> None:
         """Publish the tables' declarations, and make sure that they are kept under one set of rules."""
