@@ -18,6 +18,7 @@ from tiffin.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session if there is one."""
     options = _parser().parse_args(arguments)
     options.action(SparkSession.getActiveSession() or build_session(), options)
 
@@ -98,8 +99,13 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--masked", action="store_true", help="mask the tagged columns")
 
-    query = commands.add_parser("query", help="run a ready-made query on exported tables")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    query = commands.add_parser(
+        "query",
+        help="run a ready-made query on exported tables",
+        epilog="queries:\n" + "\n".join(f"  {name}\n      {QUERIES[name].__doc__}" for name in sorted(QUERIES)),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder of exported Parquet tables")
     query.set_defaults(action=_query)
     for command in (sql, query):

@@ -20,11 +20,6 @@ def struct_of(names: Iterable[str]) -> str:
     return f"struct({listed(names)})"
 
 
-def unpacked(struct: str, names: Iterable[str]) -> list[str]:
-    """Select items that lift the named fields out of a struct column."""
-    return [f"{struct}.{quoted(name)} AS {quoted(name)}" for name in names]
-
-
 def literal(value: str | float | datetime | None) -> str:
     """A string, a double, a zoneless time or null as an SQL literal."""
     if value is None:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.sqltext import all_of, listed, literal, quoted, struct_of, unpacked
+from tiffin.functions.sqltext import all_of, listed, literal, quoted, struct_of
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
@@ -35,7 +35,7 @@ def greatest_per_key(
     """
     carried = [name for name in dict.fromkeys([*order, *columns]) if name not in key]
     grouped = aggregate(rows, key, _greatest=f"max({struct_of(carried)})", **aggregates)
-    picked = [quoted(name) if name in key else unpacked("_greatest", [name])[0] for name in columns]
+    picked = [quoted(name) if name in key else f"_greatest.{quoted(name)} AS {quoted(name)}" for name in columns]
     return grouped.selectExpr(*picked, *map(quoted, aggregates))
 
 

@@ -1,6 +1,7 @@
 """Merging changes into a history dimension (slowly changing dimension, type 2).
 
 Both merges apply any number of commits in one pass, with the result of applying them in order.
+Changes are reduced to one per key and commit before any window, and stored versions are only joined.
 """
 
 from collections.abc import Sequence

@@ -74,6 +74,7 @@ class CleanLayer:
         )
 
     def read(self) -> DataFrame:
+        """The clean table."""
         return self.store.read("clean")
 
     def changes(self, after: datetime | None = None) -> DataFrame:
@@ -81,9 +82,11 @@ class CleanLayer:
         return self.store.read("changes", after)
 
     def quarantined(self) -> DataFrame:
+        """The invalid raw rows met so far, with their ``violations``."""
         return self.store.read("quarantine")
 
     def refused_batches(self) -> DataFrame:
+        """The batches that were left out whole, with their numbers of invalid rows."""
         return self.store.read("refused")
 
     @property

@@ -47,6 +47,7 @@ class DimensionLayer:
         return self.current().unionByName(self.store.read("dimension_closed"))
 
     def current(self) -> DataFrame:
+        """The current versions, without reading the closed ones."""
         return self.store.read("dimension")
 
     def follow(self, clean: CleanLayer, through: datetime | None = None) -> None:

@@ -70,6 +70,7 @@ class RawLayer:
         return self.store.read("raw", after)
 
     def file_log(self) -> DataFrame:
+        """One row for each time that a file was loaded, skipped, rejected or withdrawn."""
         return self.store.read("files")
 
     @property

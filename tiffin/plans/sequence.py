@@ -22,6 +22,7 @@ class KeyRegister:
         store.declare(Table("keys", T.StructType([*identity, first_batch]), f"{entity.description}: numbered keys"))
 
     def read(self) -> DataFrame:
+        """Every key with its number and its first batch."""
         return self.store.read("keys")
 
     def register(self, raw: DataFrame) -> None:

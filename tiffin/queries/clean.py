@@ -1,4 +1,8 @@
-"""Queries that turn raw batches into stored clean tables."""
+"""Queries that turn raw batches into stored clean tables.
+
+Batches are merged in time order into an empty table, and of a key's rows in one batch the newest
+valid one counts (see ``tiffin.operators.newest``). Invalid rows are stored apart with their reasons.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,8 @@
-"""Queries that merge into, read, check and rebuild history dimensions."""
+"""Queries that merge into, read, check and rebuild history dimensions.
+
+Most work on a menu dimension that was inherited from another system, damage included, and on the
+change feed that waits for it. Those named ``as_written`` follow ``tiffin.model.legacy``.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime

@@ -1,4 +1,8 @@
-"""Queries on feeds and on what merging them does."""
+"""Queries on feeds and on what merging them does.
+
+A raw table is an append feed: its consumer has a position, and later batches are pending. A change
+feed describes a keyed table by old and new images of its rows (see ``tiffin.operators.changes``).
+"""
 
 from datetime import datetime
 

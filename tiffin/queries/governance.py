@@ -1,4 +1,8 @@
-"""Queries on tags, masks and lineage."""
+"""Queries on tags, masks and lineage.
+
+Tags say which columns are sensitive, masks hide those in what is published, and lineage shows where
+a column's values go. Walks along the lineage follow chains of any length and stop at cycles.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

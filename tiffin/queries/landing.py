@@ -1,4 +1,7 @@
-"""Queries on landed files and on loading them into raw tables."""
+"""Queries on landed files and on loading them into raw tables.
+
+The export holds the landing area as a table of files. Queries that read a folder unpack it first.
+"""
 
 from datetime import datetime
 

@@ -1,4 +1,8 @@
-"""Business queries on restaurants, customers and deliveries."""
+"""Business queries on restaurants, customers and deliveries.
+
+They derive what they need from the raw tables: a key's current row is its newest valid one, and a
+version holds from its batch time until the next. So they agree with the stored layers.
+"""
 
 from datetime import datetime
 

@@ -1,4 +1,7 @@
-"""Queries on the quality of values and keys."""
+"""Queries on the quality of values and keys.
+
+They read the raw tables and write nothing, so they can show what a merge would meet before it runs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,8 @@
-"""Queries that replay a table through a streaming job, stopping and resuming on the way."""
+"""Queries that replay a table through a streaming job, stopping and resuming on the way.
+
+The table arrives in several increments, and after each the stream starts again from its checkpoint.
+The result is the job's stored table, which does not depend on how the input was cut up.
+"""
 
 from functools import partial
 

@@ -79,6 +79,7 @@ class FileSummary:
 
     @classmethod
     def of(cls, metrics: Mapping[str, Any]) -> "FileSummary":
+        """Pick the summary out of metrics that were measured with ``aggregates``."""
         return cls(**{field.name: metrics[field.name] for field in fields(cls)})
 
 

@@ -1,6 +1,7 @@
-"""Streaming jobs. Each owns tables in a store, and ``writer`` connects a stream to them.
+"""Streaming jobs.
 
-None uses a watermark: a row counts however late it comes.
+Each owns tables in a store. ``writer`` connects a stream to them, and ``read`` returns the main
+table as of the last increment. None uses a watermark: a row counts however late it comes.
 """
 
 from collections.abc import Sequence

@@ -24,7 +24,7 @@ def commit_increments(
     """
 
     def handle(rows: DataFrame, increment: int) -> None:
-        # A query keeps its id as long as its checkpoint; without that, increments count from 0 again.
+        # Under a new checkpoint a query gets a new id and counts its increments from 0 again.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         by_any_query, by_this_query = f"{name} increments", f"{name} increments of {query_id}"
         if store.counter(by_this_query) != store.counter(by_any_query):
