@@ -4,14 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.chunk_dedup import remove_repeated_chunks
+from tiffin.llm.decontamination import flag_contamination
+from tiffin.llm.licenses import scan_licenses
 from tiffin.llm.packing import pack_documents
+from tiffin.llm.quality_model import fit_quality_model, score_quality
 from tiffin.llm.quality_rules import fit_profiles, judge_quality
 from tiffin.llm.simhash import simhash_groups
 from tiffin.llm.suffix_dedup import remove_repeated_substrings
 from tiffin.llm.token_counts import count_tokens
+from tiffin.llm.toxicity import fit_toxicity_model, score_toxicity
 
 TOKEN_LIMIT = 512
 
+# The documents whose labels a classifier never sees, so that its accuracy can be measured on them.
+QUALITY_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
+TOXICITY_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -24,12 +32,33 @@ def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed.selectExpr("doc_id", "kept_text AS text", "n_bytes", "n_chunks", "n_removed", "n_spans")
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from two thirds of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}")
+    model = fit_quality_model(docs, labels.selectExpr("doc_id", "quality AS label"))
+    return _predictions(score_quality(docs, model), QUALITY_HELD_OUT)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, which ones, and how completely."""
+    flagged = flag_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return flagged.selectExpr(
+        "doc_id", "contaminated", "matches.item_id AS item_ids", "coalesce(array_max(matches.overlap), 0) AS overlap"
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its group of near copies."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"))
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and whether it is nothing but a licence."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "licenses", "is_license_text")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 512 tokens."""
     counted = count_tokens(read_table(spark, data_dir, "documents"))
@@ -43,6 +72,14 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs.select("doc_id", "text"), fit_profiles(docs)).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic the worst window of each document is, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {TOXICITY_HELD_OUT}")
+    model = fit_toxicity_model(docs, labels.selectExpr("doc_id", "toxic AS label"))
+    return _predictions(score_toxicity(docs, model), TOXICITY_HELD_OUT)
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"))
@@ -59,3 +96,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "CAST(size(removed_spans) AS BIGINT) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+
+
+def _predictions(scored: DataFrame, held_out: str) -> DataFrame:
+    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", "CAST(score >= 0.5 AS INT) AS predicted")
