@@ -8,6 +8,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from tiffin.operators.relational import aggregate
 CHARACTER_CLASSES = ("n_small", "n_spaces", "n_capitals", "n_digits", "n_symbols", "n_other_marks")
 
 _ROOT_SCALE = 1 << 20
-_WORDS = r"regexp_extract_all(coalesce(text, ''), r'[^\x20\x09-\x0D]+', 0)"
+_SPACED = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(0x09, 0x0E), "coalesce(text, '')")
+_WORDS = f"array_remove(split({_SPACED}, ' '), '')"
 _PROFILES = "ARRAY<STRUCT<lang STRING, classes ARRAY<DOUBLE>, words ARRAY<STRING>, word_shares ARRAY<DOUBLE>>>"
 
 
@@ -130,7 +132,8 @@ def _shares(counts: Sequence[int]) -> list[float]:
 def _computed_once(rows: DataFrame, **columns: str | Column) -> DataFrame:
     """Add columns through a generator, which Spark never inlines into the filters and lambdas that use them."""
     fields = [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
-    return rows.select("*", F.inline_outer(F.array(F.struct(*fields))))
+    boxed = rows.select("*", F.array(F.struct(*fields)).alias("_box"))
+    return boxed.selectExpr("* EXCEPT (_box)", "inline_outer(_box)")
 
 
 def _with_classes(split: DataFrame) -> DataFrame:
@@ -140,7 +143,7 @@ def _with_classes(split: DataFrame) -> DataFrame:
         n_words="CAST(size(words) AS BIGINT)",
         n_characters="CAST(length(coalesce(text, '')) AS BIGINT)",
         word_chars="CAST(length(concat_ws('', words)) AS BIGINT)",
-        marks=r"regexp_replace(coalesce(text, ''), r'[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{M}]+', '')",
+        marks=r"regexp_replace(regexp_replace(coalesce(text, ''), '[a-z ]+', ''), r'[\s\p{Ll}\p{Lo}\p{M}]+', '')",
     )
     return _computed_once(
         stripped,
