@@ -23,7 +23,6 @@ from tiffin.operators.relational import aggregate
 _MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 32
 _STRETCH_BYTES = 4 << 20
-_REMEMBERED_PIECES = 500_000
 _SIZE = "coalesce(octet_length(text), 0) + 1L"
 
 

@@ -18,6 +18,7 @@ from tiffin.operators.relational import aggregate
 
 CHARACTER_CLASSES = ("n_small", "n_spaces", "n_capitals", "n_digits", "n_symbols", "n_other_marks")
 
+_FUNCTION_WORD_LETTERS = 5
 _ROOT_SCALE = 1 << 20
 _SPACED = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(0x09, 0x0E), "coalesce(text, '')")
 _WORDS = f"array_remove(split({_SPACED}, ' '), '')"
@@ -55,8 +56,9 @@ def fit_profiles(
     """A profile per value of ``lang``, from all documents with at least ``min_words`` words.
 
     Null, a missing column, and the languages beyond the ``max_languages`` most frequent share one
-    profile. Common words are the most frequent of those that consist of small letters. Class shares
-    are averaged as square roots, so that a minority of junk hardly moves them.
+    profile. The common words are to be function words rather than topics, so they are the most frequent
+    of those made of up to five small letters. Class shares are averaged as square roots, so that a
+    minority of junk hardly moves them.
     """
     lang = "CAST(lang AS STRING)" if "lang" in docs.columns else "CAST(NULL AS STRING)"
     texts = docs.selectExpr(f"{lang} AS lang", "text")
@@ -67,8 +69,9 @@ def fit_profiles(
 
     roots = {name: f"sum(CAST(sqrt({name} / n_characters) * {_ROOT_SCALE} AS BIGINT))" for name in CHARACTER_CLASSES}
     totals = aggregate(_with_classes(long_enough), ["lang"], n_words="sum(n_words)", **roots).collect()
+    short_words = long_enough.selectExpr("lang", "explode(words) AS word").where(f"length(word) <= {_FUNCTION_WORD_LETTERS}")
     leading = (
-        aggregate(long_enough.selectExpr("lang", "explode(words) AS word"), ["lang", "word"], n="count(*)")
+        aggregate(short_words, ["lang", "word"], n="count(*)")
         .selectExpr("*", r"word RLIKE r'^[\p{Ll}\p{Lo}\p{M}]+$' AS is_plain")
         .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY is_plain DESC, n DESC, word) AS place")
         .where(f"place <= {common_words} AND is_plain")
