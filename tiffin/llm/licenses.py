@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tiffin.llm.frames import ROW_KEY, shielded, with_results
 from tiffin.llm.known_licenses import known_texts
 from tiffin.operators.relational import aggregate, look_up
+from tiffin.scratch import materialize
 
 # Equivalent spellings, as they read without case, spaces and punctuation.
 _SPELLINGS = {
@@ -33,7 +34,7 @@ _LINE_LEAD = r"(?m)^[^\p{L}\p{N}\n]{0,40}?"
 _COPYRIGHT_LINE = r"(?:copyright:? *(?:\(c\)|©|[\d<\[{])|\(c\) *\d{4}|©).*"
 _LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)] "
 _NOTICE_OPENING = (
-    r"(?m)^(?:this(?:work|project|software|file|code|document|content)is)?"
+    r"^(?:this(?:work|project|software|file|code|document|content)is)?"
     r"(?:licensed|released|distributed|published|available)under(?:thetermsof)?(?:the|a(?=c))?"
 )
 
@@ -45,13 +46,17 @@ def builtin_catalog(spark: SparkSession) -> DataFrame:
 
 
 def canonical_lines(text: Column) -> Column:
-    """A text's letters, digits and line feeds, without case, copyright lines, list markers or variant spellings."""
+    """A text's letters, digits and line feeds, without case, copyright lines or list markers."""
     text = F.replace(F.lower(text), F.lit("&"), F.lit("and"))
     text = F.regexp_replace(text, f"{_LINE_LEAD}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})", "")
-    text = F.regexp_replace(text, r"[^a-z\n\p{L}\p{N}]+", "")
+    return F.regexp_replace(text, r"[^a-z\n\p{L}\p{N}]+", "")
+
+
+def digest(unit: Column) -> Column:
+    """The SHA-256 of canonical lines that are joined up, with equivalent spellings made one."""
     for variant, usual in _SPELLINGS.items():
-        text = F.replace(text, F.lit(variant), F.lit(usual))
-    return F.regexp_replace(text, _NOTICE_OPENING, "licensedunder")
+        unit = F.replace(unit, F.lit(variant), F.lit(usual))
+    return F.sha2(F.regexp_replace(unit, _NOTICE_OPENING, "licensedunder"), 256).alias("digest")
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -64,8 +69,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     the results are replaced and the others pass through; an empty table gives an empty result.
     """
     catalog = builtin_catalog(docs.sparkSession) if catalog is None else catalog
-    wordings = catalog.select("license_id", F.replace(canonical_lines(F.col("text")), F.lit("\n")).alias("unit"))
-    digests = wordings.selectExpr("license_id", "sha2(unit, 256) AS digest").distinct()
+    digests = catalog.select("license_id", digest(F.replace(canonical_lines(F.col("text")), F.lit("\n")))).distinct()
 
     # The generator keeps Spark from inlining the canonical form into each of its uses.
     canonical = docs.select(F.expr(ROW_KEY).alias("row_key"), F.explode(F.array(canonical_lines(F.col("text")))))
@@ -73,9 +77,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     units = canonical.selectExpr(
         "row_key", rf"posexplode(array_distinct(concat({joined_up}, split(col, '\n')))) AS (place, unit)"
     )
-    hashed = units.where("unit != ''").selectExpr("row_key", "place", "sha2(unit, 256) AS digest")
+    hashed = units.where("unit != ''").select("row_key", "place", digest(F.col("unit")))
     found = aggregate(
-        look_up(hashed, digests, ["digest"], "inner"),
+        look_up(hashed, materialize(digests, "licenses").rows, ["digest"], "inner"),
         ["row_key"],
         entirely="collect_set(license_id) FILTER (WHERE place = 0)",
         anywhere="collect_set(license_id)",
