@@ -57,7 +57,7 @@ def test_the_temperature_undoes_overconfidence():
 def test_words_with_the_same_neighbours_get_similar_vectors(spark):
     lines = ["a cat sleeps", "a dog sleeps", "on monday we", "on friday we"] * 20
     vectors = fit_word_vectors(frame(spark, list(enumerate(lines))))
-    cat, dog, monday = pooled(vectors, strings(["cat", "dog", "monday"]))[:, :DIMENSIONS]
+    cat, dog, monday = pooled(vectors, strings(["cat", "dog", "monday"]))[:, 1 : 1 + DIMENSIONS]
     assert cat @ dog > 0.8 > 0.4 > cat @ monday
 
 

@@ -34,6 +34,7 @@ _EMBEDDED_SLOTS = 1 << 13
 _EMBEDDING_SIZE = 4
 _EMBEDDING_PENALTY = 0.1
 _EVIDENCE_GAIN = 4.0
+_WORD_DROPOUT = 0.3
 _WINDOWS_AT_ONCE = 256
 _BATCH_SIZE = 64
 
@@ -200,6 +201,9 @@ def _gradients(weights: Weights, evidence: np.ndarray, by_label: tuple, chance:
     """The cross-entropy's gradients on a draw of windows, a quarter of them toxic if there are both kinds."""
     sizes = [size * bool(len(windows)) for size, windows in zip((3 * _BATCH_SIZE // 4, _BATCH_SIZE // 4), by_label)]
     drawn = [chance.choice(windows, size) for windows, size in zip(by_label, sizes)]
+    # Some windows lose their whole-word inputs, so that the characters alone learn to tell a new form.
+    for windows in drawn:
+        windows[chance.random(len(windows)) < _WORD_DROPOUT, :, 0] = 0
     features = np.concatenate(drawn)
     inputs = _word_inputs(weights, features, np.concatenate([_word_evidence(*pair) for pair in zip(evidence, drawn)]))
 
