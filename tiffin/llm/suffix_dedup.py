@@ -3,6 +3,8 @@
 Each window of ``match_bytes`` has a seed: the one of its half-length substrings with the least
 hash. Equal windows have equal seeds, which lets the corpus be sorted in independent shards.
 
+Whole copies of an earlier text lose everything and add nothing, so they are set aside first. Then:
+
 1. Seeds are matched across documents. A window whose seed no other document has is not repeated,
    and is left out of the sort. What remains is highly repetitive, as prefix-free parsing likes it.
 2. The remaining windows go to shards by seed, neighbours together as one piece of text. Windows
@@ -37,7 +39,8 @@ from tiffin.llm.arrays import (
 from tiffin.llm.frames import Batches, attach_by_id, identified, per_row, shielded, text_bytes, with_results
 from tiffin.llm.prefix_free import suffix_order
 from tiffin.llm.texts import Texts, is_continuation, sliced
-from tiffin.operators.relational import aggregate
+from tiffin.operators.relational import aggregate, with_group_totals
+from tiffin.scratch import materialize
 
 _BUNDLE_BYTES = 8 << 20
 _SCAN_BYTES = 1 << 15
@@ -66,10 +69,13 @@ def remove_repeated_substrings(
         raise ValueError("match_bytes must be positive")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     search = _Search(match_bytes, max(4 * partitions, text_bytes(docs) // shard_bytes), common_seed_docs)
-    rows = shielded(docs)
+    rows, copies = shielded(docs), _whole_copies(docs, match_bytes)
 
+    # Texts are blanked rather than filtered, so that all three joins reuse one shuffle of the rows.
+    is_searched = "doc_id IS NOT NULL AND array_contains(copied, hash(text)) IS NOT TRUE"
     shared_seeds = (
-        identified(docs)
+        attach_by_id(rows, aggregate(copies, ["doc_id"], copied="collect_set(text_key)"))
+        .selectExpr("coalesce(doc_id, 0L) AS doc_id", f"if({is_searched}, text, '') AS text")
         .mapInArrow(search.deal_seeds, "key BIGINT, tag ARRAY<INT>, doc_id ARRAY<BIGINT>")
         .groupBy("key")
         .applyInArrow(lambda bundles: search.match_seeds(bundles), "doc_id BIGINT, tag INT")
@@ -84,6 +90,7 @@ def remove_repeated_substrings(
         )
         .groupBy("key")
         .applyInArrow(lambda bundles: search.sort_shard(bundles), "doc_id BIGINT, text_key INT, start INT, end INT")
+        .unionByName(copies)
     )
     trimmed = per_row(
         attach_by_id(rows, aggregate(repeats, ["doc_id"], repeats="collect_list(struct(text_key, start, end))")),
@@ -95,6 +102,16 @@ def remove_repeated_substrings(
     return with_results(docs, trimmed, "kept_bytes", "kept_text", "n_bytes", "n_removed", "removed_spans")
 
 
+def _whole_copies(docs: DataFrame, match_bytes: int) -> DataFrame:
+    """The full byte range of each text that is long enough to match, and equal to that of an earlier document."""
+    digests = identified(docs).selectExpr(
+        "doc_id", "hash(text) AS text_key", "0 AS start", "octet_length(text) AS end", "unhex(sha2(text, 256)) AS digest"
+    )
+    digests = materialize(digests.where(f"end >= {match_bytes}"), "digests").rows
+    copies = with_group_totals(digests, ["digest"], original="min(doc_id)").where("original < doc_id")
+    return materialize(copies.drop("digest", "original"), "copies").rows
+
+
 @dataclass(frozen=True)
 class _Search:
     """The tasks of the three steps.
