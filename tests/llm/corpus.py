@@ -33,7 +33,8 @@ def prose(seed: int, words: int) -> str:
         invented = "".join(chance.choices(SYLLABLES, k=chance.randint(2, 4)))
         word = chance.choice(COMMON_WORDS) if chance.random() < 0.35 else invented
         opens = not parts or "." in parts[-1]
-        parts.append((word.capitalize() if opens else word) + chance.choices([" ", ", ", ". ", ".\n"], [85, 5, 7, 3])[0])
+        (gap,) = chance.choices([" ", ", ", ". ", ".\n"], [85, 5, 7, 3])
+        parts.append((word.capitalize() if opens else word) + gap)
     return "".join(parts).strip()
 
 

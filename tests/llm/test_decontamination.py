@@ -84,7 +84,8 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     benchmark = frame(spark, [(1, question, answer)], f"{BENCHMARK}, answer STRING")
     words = question.split()
     loose = " ".join([*words[:30], *(f"other{place}" for place in range(30, len(words)))])
-    rows = [(1, embedded(f"{loose} {answer}", 1)), (2, embedded(loose, 2)), *((n, prose(n, 300)) for n in range(10, 60))]
+    rows = [(1, embedded(f"{loose} {answer}", 1)), (2, embedded(loose, 2))]
+    rows += [(n, prose(n, 300)) for n in range(10, 60)]
     assert found_items(flag_contamination(frame(spark, rows), benchmark)) == [(1, [1])]
 
 
@@ -99,4 +100,5 @@ def test_query_on_the_sample_against_substring_search(spark, larger_dir):
         for doc_id, text in sample_rows(larger_dir, "documents", "doc_id", "text")
     }
     assert any(expected.values())
-    assert {row.doc_id: row.item_ids for row in queries.benchmark_decontamination(spark, larger_dir).collect()} == expected
+    found = queries.benchmark_decontamination(spark, larger_dir).collect()
+    assert {row.doc_id: row.item_ids for row in found} == expected

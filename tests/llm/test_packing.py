@@ -49,8 +49,9 @@ def test_pieces_give_back_every_document_in_order(spark, length):
     for piece in pieces:
         if piece.start == 0:
             documents.append((piece.doc_id, piece.doc_tokens, []))
-        assert (piece.doc_id, piece.start, piece.length) == (documents[-1][0], len(documents[-1][2]), len(ids_of(piece)))
-        documents[-1][2].extend(ids_of(piece))
+        doc_id, _, ids = documents[-1]
+        assert (piece.doc_id, piece.start, piece.length) == (doc_id, len(ids), len(ids_of(piece)))
+        ids.extend(ids_of(piece))
     expected = [(doc_id, (*library.encode(text or "", add_special_tokens=False).ids, 0)) for doc_id, text in rows]
     assert Counter((doc_id, tuple(ids)) for doc_id, _, ids in documents) == Counter(expected)
     assert all(total == len(ids) for _, total, ids in documents)

@@ -71,7 +71,7 @@ def test_index_connects_what_all_pairs_connect(spark, page_size, count, distance
         values.add(chance.choice(sorted(values)) ^ some_bits(range(64), chance.randint(3, 6)))
     crowded_bucket = {some_bits([bit for bit in range(25) if bit % 5], 8) for _ in range(150)}
     signed = [value - 2**63 for value in values | crowded_bucket]
-    links = spanning_links(frame(spark, [(value,) for value in signed], "fingerprint BIGINT"), count, distance, page_size)
+    links = spanning_links(frame(spark, list(zip(signed)), "fingerprint BIGINT"), count, distance, page_size)
     assert components(signed, links.collect()) == close_components(signed, distance)
 
 
@@ -88,7 +88,8 @@ def test_exactly_the_first_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(frame(spark, rows)).collect()
     members = brute_force(rows)
     groups = close_components([value for _, value, _ in members])
-    assert Counter(row.doc_id for row in kept) == Counter({groups[value]: first for _, value, first in members}.values())
+    firsts = {groups[value]: first for _, value, first in members}
+    assert Counter(row.doc_id for row in kept) == Counter(firsts.values())
     assert set(map(tuple, kept)) <= set(rows)
 
 

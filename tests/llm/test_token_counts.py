@@ -41,7 +41,8 @@ def test_any_text(compiled, library, texts):
 
 def test_dense_mixtures_of_character_classes(compiled, library):
     chance = random.Random(1)
-    assert_same_tokens(compiled, library, ["".join(chance.choices(TRICKY, k=chance.randrange(12))) for _ in range(20_000)])
+    texts = ["".join(chance.choices(TRICKY, k=chance.randrange(12))) for _ in range(20_000)]
+    assert_same_tokens(compiled, library, texts)
 
 
 def test_tokens_run_together_and_long_runs(compiled, library):

@@ -90,9 +90,8 @@ def pack_documents(
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """Join the pieces of each ``sequence_id`` into its ``token_ids``, with their ``length`` and ``doc_ids``."""
-    grouped = aggregate(
-        pieces, ["sequence_id"], length="sum(length)", parts="sort_array(collect_list(struct(offset, doc_id, token_ids)))"
-    )
+    parts = "sort_array(collect_list(struct(offset, doc_id, token_ids)))"
+    grouped = aggregate(pieces, ["sequence_id"], length="sum(length)", parts=parts)
     joined = "aggregate(parts.token_ids, X'', (ids, part) -> concat(ids, part)) AS token_ids"
     return grouped.selectExpr("sequence_id", "length", "parts.doc_id AS doc_ids", joined)
 

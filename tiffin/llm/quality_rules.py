@@ -69,9 +69,9 @@ def fit_profiles(
 
     roots = {name: f"sum(CAST(sqrt({name} / n_characters) * {_ROOT_SCALE} AS BIGINT))" for name in CHARACTER_CLASSES}
     totals = aggregate(_with_classes(long_enough), ["lang"], n_words="sum(n_words)", **roots).collect()
-    short_words = long_enough.selectExpr("lang", "explode(words) AS word").where(f"length(word) <= {_FUNCTION_WORD_LETTERS}")
+    words = long_enough.selectExpr("lang", "explode(words) AS word")
     leading = (
-        aggregate(short_words, ["lang", "word"], n="count(*)")
+        aggregate(words.where(f"length(word) <= {_FUNCTION_WORD_LETTERS}"), ["lang", "word"], n="count(*)")
         .selectExpr("*", r"word RLIKE r'^[\p{Ll}\p{Lo}\p{M}]+$' AS is_plain")
         .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY is_plain DESC, n DESC, word) AS place")
         .where(f"place <= {common_words} AND is_plain")

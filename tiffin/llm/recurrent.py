@@ -74,9 +74,10 @@ def backward(weights: Weights, run: Pass, of_logits: np.ndarray) -> tuple[Weight
     for step, (before, reset, update, candidate, carried) in reversed(list(enumerate(run.steps))):
         of_state = of_state + np.stack([of_outputs[step, :units], of_outputs[-1 - step, units:]])
         of_candidate = of_state * (1 - update) * (1 - candidate**2)
-        of_gates = [of_candidate * carried * reset * (1 - reset), of_state * (before - candidate) * update * (1 - update)]
-        of_fresh = np.concatenate([*of_gates, of_candidate], axis=1)
-        of_carried = np.concatenate([*of_gates, of_candidate * reset], axis=1)
+        of_reset = of_candidate * carried * reset * (1 - reset)
+        of_update = of_state * (before - candidate) * update * (1 - update)
+        of_fresh = np.concatenate([of_reset, of_update, of_candidate], axis=1)
+        of_carried = np.concatenate([of_reset, of_update, of_candidate * reset], axis=1)
         gradients["input"] += of_fresh @ run.inputs[step].mT
         gradients["recurrent"] += of_carried @ before.mT
         gradients["gate_bias"] += of_fresh.sum(axis=2, keepdims=True)

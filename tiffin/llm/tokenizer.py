@@ -66,7 +66,8 @@ class CompiledTokenizer:
         counts, special, transitions = self._merge(pieces.dictionary)
         is_special = np.repeat(special.is_valid(), counts)
         ids = np.empty(len(is_special), "<u4")
-        ids[is_special], ids[~is_special] = self._special_ids[special.drop_null()], self._merger.emitted_ids(transitions)
+        ids[is_special] = self._special_ids[special.drop_null()]
+        ids[~is_special] = self._merger.emitted_ids(transitions)
         spread = Texts.of(binary_array(ids.view(np.uint8), 4 * offsets_of(counts)).take(pieces.indices))
         return Encoded(spread.data.view("<u4"), byte_offsets, spread.offsets // 4)
 

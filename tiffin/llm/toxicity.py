@@ -142,7 +142,7 @@ def _features(hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths:
     lanes = words_at_every_byte(data)
     head = lanes[starts] & FIRST_BYTES[np.minimum(lengths, 8)]
     grams = [head & FIRST_BYTES[size] for size in _PREFIXES]
-    grams += [lanes[starts + np.maximum(lengths - size, 0)] & FIRST_BYTES[np.minimum(lengths, size)] for size in _SUFFIXES]
+    grams += [lanes[starts + lengths - size] & FIRST_BYTES[size] for size in np.minimum.outer(_SUFFIXES, lengths)]
     grams += [head >> 8 * offset & FIRST_BYTES[4] for offset in _INNER]
     slots = np.zeros((len(hashes) + 1, _FEATURES), np.int32)
     for column, (values, salt) in enumerate(zip([hashes, *grams], mixed(np.arange(_FEATURES)))):
