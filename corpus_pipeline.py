@@ -40,8 +40,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays, even if nothing is left of its text. A row that loses nothing is unchanged.
     """
-    trimmed = remove_repeated_substrings(shielded(docs)).withColumn("text", F.expr("if(n_removed > 0, kept_text, text)"))
-    for hidden, (name, kind) in zip(shielded(docs).columns, docs.dtypes):
+    rows = shielded(docs)
+    trimmed = remove_repeated_substrings(rows).withColumn("text", F.expr("if(n_removed > 0, kept_text, text)"))
+    for hidden, (name, kind) in zip(rows.columns, docs.dtypes):
         if name == "n_chars":
             trimmed = trimmed.withColumn(hidden, F.expr(f"if(n_removed > 0, CAST(length(text) AS {kind}), {hidden})"))
     return with_results(docs, trimmed)
