@@ -4,6 +4,7 @@ import bz2
 import gzip
 import hashlib
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -28,30 +29,27 @@ def folder(tmp_path_factory):
         yield tmp_path_factory.mktemp("landing")
 
 
-def inspected(folder, name: str, content: bytes) -> tuple:
-    """Checksum, records, bad records and decoding error."""
+def inspected(folder, name: str, content: bytes) -> dict:
     (folder / name).write_bytes(content)
-    (row,) = file_tasks.inspect_file(f"file:{folder}", FIELDS, name, len(content), datetime.min)
-    return row[2], *row[4:7]
+    (row,) = file_tasks.inspect_file(f"file:{folder}", f"file:{folder}/copies", name, len(content), datetime.min)
+    return dict(zip(["md5", "time", "error", "source", "is_copy", "is_line_per_record", "bytes", "line"], row[2:]))
 
 
 @settings(max_examples=600, deadline=None, database=None)
 @given(body=bodies, is_packed=st.booleans())
-def test_every_task_reads_a_file_as_the_model_does(folder, body, is_packed):
+def test_the_facts_about_a_file_agree_with_the_model(folder, body, is_packed):
     text = f"header\n{body}".encode()
     name, content = ("a.csv.gz", gzip.compress(text)) if is_packed else ("a.csv", text)
-    records = parse(name, content)
-    md5, count, bad_count, error = inspected(folder, name, content)
-    reported = [(number, found) for _, number, _, found in file_tasks.find_bad_records(name, FIELDS, content)]
+    facts, records = inspected(folder, name, content), parse(name, content)
 
-    assert md5 == hashlib.md5(content).hexdigest()
-    if records is None:
-        assert error and reported == [(0, None)]
-        return
-    assert reported == [(number, len(record)) for number, record in enumerate(records, 1) if len(record) != FIELDS]
-    assert (count, bad_count, error) == (len(records), len(reported), None)
-    read = [list(row[:FIELDS]) for row in file_tasks.read_records(f"file:{folder}", FIELDS, name, len(content))]
-    assert read == [[*record, None][:FIELDS] for record in records]
+    assert (facts["md5"], facts["error"]) == (hashlib.md5(content).hexdigest(), None)
+    assert facts["bytes"] == len(body.encode())
+    assert facts["line"] == max(map(len, body.encode().split(b"\n"))) + bool(body)
+    assert facts["is_copy"] == (body.count('"') % 2 == 1)
+    if facts["is_copy"]:
+        assert Path(facts["source"].removeprefix("file:")).read_bytes() == text + f"\n{facts['md5']}\n".encode()
+    if records is not None and body == csv_text(records):
+        assert facts["is_line_per_record"] == (len(records) == body.count("\n"))
 
 
 @pytest.mark.parametrize(
@@ -66,10 +64,10 @@ def test_every_task_reads_a_file_as_the_model_does(folder, body, is_packed):
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_undecodable_files(folder, name, content):
-    _, count, _, error = inspected(folder, name, content)
-    assert error and count == 0
+    facts = inspected(folder, name, content)
+    assert facts["error"] and facts["md5"] == hashlib.md5(content).hexdigest()
 
 
 def test_a_storage_error_is_not_taken_for_a_bad_file(folder):
     with pytest.raises(FileNotFoundError):
-        list(file_tasks.inspect_file(f"file:{folder}", FIELDS, "gone.csv", 0, datetime.min))
+        list(file_tasks.inspect_file(f"file:{folder}", f"file:{folder}", "gone.csv", 0, datetime.min))

@@ -6,11 +6,14 @@ import os
 import random
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.support.builders import csv_file, day, frame, land, raw_table, settings
+from tests.support.landing_model import parse
+from tests.support.odd_dataset import csv_text
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 from tiffin.model.entities import ADDRESS, MENU
-from tiffin.plans.raw import LoadError, OnMalformed, RawLayer
+from tiffin.plans.raw import Loaded, LoadError, OnMalformed, RawLayer, query_in_place
 from tiffin.sources.landing import Landing, write_csv
 from tiffin.sources.store import Store
 
@@ -35,11 +38,11 @@ def menu_file(*ids: int) -> str:
 
 
 def loaded_ids(rows) -> list[int]:
-    return [number for (number,) in tuples_of(rows, "int(menuid)")]
+    return [number for (number,) in tuples_of(rows.rows if isinstance(rows, Loaded) else rows, "int(menuid)")]
 
 
 def test_listing_by_file_folder_and_name_prefix(folder, landing):
-    paths = ["delta/menu/a.csv", "delta/menu/ab/c.csv", "delta/menu/b.csv", "delta/menus.txt"]
+    paths = ["delta/menu/a.csv", "delta/menu/ab/c/d/e.csv", "delta/menu/b.csv", "delta/menus.txt"]
     for path in paths:
         land(folder, path, "")
 
@@ -97,33 +100,103 @@ def test_an_aborted_folder_stays_new_until_the_bad_file_is_fixed(folder, landing
         ("delta/menu/c.csv", "REJECTED", 1),
         ("initial/menu/a.csv", "LOADED", 0),
     ]
+    assert loaded_ids(raw.load(landing, day(1), OnMalformed.ABORT_FOLDER)) == []
+    assert raw.file_log().where("status = 'REJECTED'").count() == 1
     land(folder, "delta/menu/c.csv", menu_file(3))
     assert loaded_ids(raw.load(landing, day(1), OnMalformed.ABORT_FOLDER)) == [2, 3]
 
 
-def test_a_file_that_changes_during_the_load_fails_it(folder, landing, raw, monkeypatch):
+@pytest.mark.parametrize(
+    ("content", "error"),
+    [(menu_file(22), "changed while it was read"), (None, "PATH_NOT_FOUND"), ("", "checked 1 records but read 0")],
+    ids=["rewritten", "gone", "emptied"],
+)
+def test_a_file_that_changes_during_the_load_fails_it(folder, landing, raw, monkeypatch, content, error):
     land(folder, "delta/menu/a.csv", menu_file(1))
-    scan = landing.scan
+    records = landing.records
 
-    def rewrite_then_scan(*arguments, **options):
-        land(folder, "delta/menu/a.csv", menu_file(22))
-        return scan(*arguments, **options)
+    def change_then_read(*arguments):
+        (folder / "delta/menu/a.csv").unlink() if content is None else land(folder, "delta/menu/a.csv", content)
+        return records(*arguments)
 
-    monkeypatch.setattr(landing, "scan", rewrite_then_scan)
-    with pytest.raises(LoadError):
+    monkeypatch.setattr(landing, "records", change_then_read)
+    with pytest.raises(Exception, match=error):
         raw.load(landing, day(0))
     assert raw.store.is_empty("raw") and raw.store.is_empty("files")
 
 
+def test_a_very_wide_record_is_read_beside_a_broken_file(folder, landing):
+    land(folder, "delta/menu/wide.csv", menu_file(1, 2, 3) + "4" + ",x" * 21_009 + "\n")
+    land(folder, "delta/menu/wide and tall.csv", "header\n5" + ',"\n"' * 30_000 + "\n")
+    land(folder, "delta/menu/cut.csv.gz", gzip.compress(menu_file(6).encode())[:-9])
+    assert loaded_ids(query_in_place(landing, MENU)) == [1, 2, 3, 4, 5]
+    assert tuples_of(landing.bad_records([MENU]), "record_no", "found_fields") == [(0, None), (1, 30_001), (4, 21_010)]
+
+
+def test_a_read_error_fails_the_job_whatever_the_session_tolerates(spark, folder, landing):
+    packed = gzip.compress(menu_file(1).encode())
+    land(folder, "delta/menu/a.csv.gz", packed)
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        rows = query_in_place(landing, MENU)
+        land(folder, "delta/menu/a.csv.gz", bytes(len(packed)))
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            rows.collect()
+
+
+def test_only_the_chosen_file_is_opened_however_old_it_is(folder, landing, raw, monkeypatch):
+    for number in range(5):
+        land(folder, f"delta/menu/{number}.csv", menu_file(number))
+    os.utime(folder / "delta/menu/3.csv", (0, 0))
+    read, opened = DataFrameReader.csv, set()
+
+    def noting_files(*arguments):
+        rows = read(*arguments)
+        opened.update(file.rpartition("/")[2] for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "csv", noting_files)
+    assert loaded_ids(raw.load(landing, day(0), prefixes=["delta/menu/3.csv"])) == [3]
+    assert opened == {"3.csv"} and raw.file_log().count() == 1
+
+
+def test_arbitrary_files_are_read_as_the_format_says(folder, landing):
+    chance, files = random.Random(7), {}
+
+    def record():
+        width = chance.choice([10] * 12 + [1, 2, 9, 11])
+        return [chance.choice([None, "".join(chance.choices(alphabet, k=chance.randrange(4)))]) for _ in range(width)]
+
+    for number in range(150):
+        alphabet = chance.choice([' ,"\\N\né', ' ,"\\Né', "a#"])
+        lines = [chance.choice([csv_text([record()])] * 9 + ["\n", "\n\n", " \n"]) for _ in range(chance.randrange(6))]
+        ending = chance.choice([""] * 6 + ["," * 9 + '"left open\n' + "," * 9, "," * 9 + '12" wide', "," * 9])
+        text = (chance.choice(["header\n"] * 4 + ["\n", '"a,b\n', "\ufeffa\n"]) + "".join(lines) + ending).encode()
+        path = f"delta/menu/{chance.choice(['', '', '_', '{a,b}*'])}{number}.csv{chance.choice(['', '.gz'])}"
+        land(folder, path, content := gzip.compress(text) if path.endswith(".gz") else text)
+        files[path] = parse(path, content)
+
+    assert tuples_of(landing.bad_records([MENU]), "file_path", "record_no", "found_fields") == [
+        (path, number, width)
+        for path, records in sorted(files.items())
+        for number, width in ([(0, None)] if records is None else enumerate(map(len, records), 1))
+        if width != 10
+    ]
+    expected = [
+        {"_stg_file_name": path, **dict(zip(MENU.raw_fields, [*values, *[None] * 10]))}
+        for path, records in files.items()
+        for values in records or []
+    ]
+    assert_same_rows(rows_of(query_in_place(landing, MENU)), expected)
+
+
 def test_address_files_hold_the_pincode_before_the_state(spark, tmp_path, folder, landing):
     land(folder, "initial/customer-address/a.csv", "header\n" + ",".join(map(str, range(1, 17))))
-    rows = RawLayer(Store(spark, str(tmp_path / "store")), ADDRESS).load(landing, day(0))
+    rows = RawLayer(Store(spark, str(tmp_path / "store")), ADDRESS).load(landing, day(0)).rows
     assert tuples_of(rows, "city", "pincode", "state", "coordinates") == [("9", "10", "11", "12")]
 
 
 @pytest.mark.parametrize("line_feeds", ["\n", ""])
-def test_any_text_survives_writing_and_loading(spark, folder, landing, raw, line_feeds, monkeypatch):
-    monkeypatch.setattr("tiffin.sources.landing.SPLIT_ABOVE_BYTES", 0)
+def test_any_text_survives_writing_and_loading(spark, folder, landing, raw, line_feeds):
     chance = random.Random(5)
     alphabet = ' ,""\\\r\t#aN\0é😀\uffff' + line_feeds
 
@@ -134,7 +207,7 @@ def test_any_text_survives_writing_and_loading(spark, folder, landing, raw, line
     write_csv(raw_table(spark, MENU, records).coalesce(2), MENU, str(folder / "initial/menu"))
     expected = [{name: None if value == "\\N" else value for name, value in row.items()} for row in records]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        loaded = raw.load(landing, day(0))
+        loaded = raw.load(landing, day(0)).rows
     assert_same_rows(rows_of(loaded), expected)
     was_split = len(loaded.inputFiles()) > 2
     assert was_split == (not line_feeds)

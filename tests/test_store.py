@@ -10,6 +10,7 @@ from tests.support.results import tuples_of
 from tiffin.model.schemas import bare, column
 from tiffin.plans.feeds import Feed
 from tiffin.scratch import materialize
+from tiffin.sources.folders import Folder
 from tiffin.sources.store import LateRowsError, Store, Table
 
 SCHEMA = T.StructType([column("id", T.LongType(), "Some key", "PII"), column("at", T.TimestampNTZType())])
@@ -71,22 +72,26 @@ def test_take_removes_and_returns_the_rows_of_some_keys(spark, open_store):
     assert ids(open_store().read("state")) == [1, 3]
 
 
-@pytest.mark.parametrize(("many", "folders_left"), [(16, 4), (1, 3)])
-def test_take_leaves_folders_without_the_keys_alone(spark, open_store, monkeypatch, many, folders_left):
-    monkeypatch.setattr("tiffin.sources.store.MANY_FOLDERS", many)
-    for number in (1, 3):
-        append(open_store(), "state", number, number + 1)
-    settled = set(open_store().read("state").inputFiles())
-    for number in (5, 8):
-        append(open_store(), "state", number, number + 1, number + 2)
+def test_take_leaves_files_without_the_keys_alone(spark, open_store):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "3"}), open_store().commit() as commit:
+        commit.append("state", spark.range(0, 12, 1, 1))
+    before = set(open_store().read("state").inputFiles())
+    with open_store().commit() as commit:
+        assert ids(commit.take("state", frame(spark, "id BIGINT", [(4,)]))) == [4]
+    store = open_store()
+    assert ids(store.read("state")) == [number for number in range(12) if number != 4]
+    (replaced,) = before - set(store.read("state").inputFiles())
+    assert {Path(path).name for path in store.unused_paths()} == {Path(replaced).name, "split=taken", "0000000001.json"}
 
-    for keys in ([5, 8], [6, 9]):
-        with open_store().commit() as commit:
-            assert ids(commit.take("state", frame(spark, "id BIGINT", [(key,) for key in keys]))) == keys
-    rows = open_store().read("state")
-    assert ids(rows) == [1, 2, 3, 4, 7, 10]
-    assert settled < set(rows.inputFiles())
-    assert len({Path(file).parent for file in rows.inputFiles()}) == folders_left
+
+def test_the_newest_manifest_is_found_without_listing_them_all(open_store, monkeypatch):
+    store = open_store()
+    for number in range(1, 203):
+        with store.commit() as commit:
+            commit.set_counter("steps", number)
+    names, listed = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda *arguments: listed.extend(names(*arguments)) or names(*arguments))
+    assert open_store().counter("steps") == 202 and len(listed) < 10
 
 
 def test_reading_after_a_time_skips_older_folders(open_store):
@@ -101,7 +106,7 @@ def test_compaction_keeps_rows_and_positions(open_store):
     for number in (1, 2, 3):
         append(open_store(), "log", number)
     Feed(open_store(), "log", "at").skip(day(2))
-    open_store().compact("log")
+    open_store().compact()
     store = open_store()
     assert len(store.read("log").inputFiles()) == 1
     assert ids(store.read("log")) == [1, 2, 3]

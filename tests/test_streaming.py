@@ -1,5 +1,6 @@
 """Streams that fail, replay an increment, lose their checkpoint or run without stopping."""
 
+import time
 from functools import partial
 
 import pytest
@@ -13,6 +14,7 @@ from tiffin.sources.folders import Folder
 from tiffin.sources.landing import Landing
 from tiffin.sources.store import Store
 from tiffin.streaming import jobs
+from tiffin.streaming.replay import replay
 from tiffin.streaming.sink import drain
 
 CHEAP, DEAR = ({"price": price, "modifieddate": "2024-01-01"} for price in ("1", "2"))
@@ -82,22 +84,80 @@ def test_a_batch_that_arrives_out_of_order_stops_the_history(spark, tmp_path):
     assert tuples_of(pipe.job().clean.read(), "int(price)") == [(2,)]
 
 
+def wait_for_files(query, job, count: int) -> None:
+    deadline = time.monotonic() + 120
+    while job.raw.file_log().count() < count:
+        assert not query.awaitTermination(1) and time.monotonic() < deadline
+
+
 def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
-    land(tmp_path, "initial/menu/a+b c.csv", csv_file(MENU, CHEAP))
-    land(tmp_path, "waiting/good.csv", csv_file(MENU, DEAR))
+    land(tmp_path, "initial/menu/first.csv", csv_file(MENU, CHEAP))
+    land(tmp_path, "waiting/a+b c.csv", csv_file(MENU, DEAR))
     # A malformed file, made up for the test.
     land(tmp_path, "waiting/bad.csv", csv_file(MENU, DEAR) + "too,short\n")
     job = jobs.LandingIngest(Store(spark, str(tmp_path / "tables")), MENU)
     query = job.writer(Landing(spark, str(tmp_path))).start()
     try:
-        query.processAllAvailable()
+        wait_for_files(query, job, 1)
         (tmp_path / "waiting").rename(tmp_path / "delta/menu/day-01")
-        query.processAllAvailable()
+        wait_for_files(query, job, 3)
     finally:
         query.stop()
     drain(job.writer(Landing(spark, str(tmp_path))))
     assert tuples_of(job.read(), "price", "_stg_file_name") == [
-        ("1", "initial/menu/a+b c.csv"),
-        ("2", "delta/menu/day-01/good.csv"),
+        ("1", "initial/menu/first.csv"),
+        ("2", "delta/menu/day-01/a+b c.csv"),
     ]
     assert tuples_of(job.raw.file_log().where("status = 'REJECTED'"), "file_path") == [("delta/menu/day-01/bad.csv",)]
+
+
+def test_a_running_stream_loads_or_rejects_what_the_file_source_does_not_announce(spark, tmp_path):
+    land(tmp_path, "delta/menu/rewritten.csv", csv_file(MENU, CHEAP))
+    job = jobs.LandingIngest(Store(spark, str(tmp_path / "tables")), MENU, relist_seconds=0)
+    # The broken files are made up for the test.
+    arrivals = {
+        "_under.csv": (csv_file(MENU, CHEAP), "LOADED"),
+        "cut.csv.gz": (b"\x1f\x8b\x08", "REJECTED"),
+        "empty.csv": ("", "LOADED"),
+        "open header.csv": ('"' + csv_file(MENU, CHEAP), "LOADED"),
+        "rewritten.csv": (csv_file(MENU, DEAR, DEAR), "LOADED"),
+    }
+    query = job.writer(Landing(spark, str(tmp_path))).start()
+    try:
+        wait_for_files(query, job, 1)
+        for name, (content, _) in arrivals.items():
+            land(tmp_path, "draft", content)
+            (tmp_path / "draft").replace(tmp_path / "delta/menu" / name)
+        wait_for_files(query, job, 6)
+    finally:
+        query.stop()
+    logged = tuples_of(job.raw.file_log(), "substring_index(file_path, '/', -1)", "status")
+    assert logged == [*((name, status) for name, (_, status) in arrivals.items()), ("rewritten.csv", "LOADED")]
+    assert tuples_of(job.read(), "int(price)") == [(1,), (1,), (1,), (2,), (2,)]
+
+
+def test_many_increments_leave_few_folders_and_keep_state_off_the_heap(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tiffin.sources.store.COMMITS_PER_COMPACTION", 3)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    pipe = Pipe(session, tmp_path, jobs.ResendFilter)
+    for number in range(10):
+        pipe.send(number, CHEAP, {"menuid": str(number)})
+    stream = session.readStream.schema(raw_schema(MENU)).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "raw"))
+    query = pipe.job().writer(stream).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    records = pipe.job().read()
+    assert records.count() == 11 and len({file.rpartition("/")[0] for file in records.inputFiles()}) <= 3
+
+
+def test_a_replay_keeps_the_settings_of_its_caller(spark, tmp_path):
+    class Observed(jobs.ResendFilter):
+        def writer(self, raw):
+            assert raw.sparkSession.conf.get("spark.sql.shuffle.partitions") == "2"
+            return super().writer(raw)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    assert replay(raw_table(session, MENU, [CHEAP]), "0", str(tmp_path), partial(Observed, entity=MENU)).count() == 1
+    assert session.conf.get(jobs.STATE_PROVIDER, None) is None

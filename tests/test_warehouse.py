@@ -1,8 +1,11 @@
 """Stored warehouses over several runs: increments, reruns, stops, resets and policies."""
 
+from collections import Counter
+from functools import partial
+
 import pytest
 
-from tests.support.builders import csv_file, day, frame, land, raw_table
+from tests.support.builders import csv_file, day, frame, land, raw_table, settings
 from tests.support.odd_dataset import BATCHES
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 from tiffin import cli
@@ -11,8 +14,10 @@ from tiffin.governance.masking import tags_of
 from tiffin.model.entities import ADDRESS, AGENT, CUSTOMER, DELIVERY, ENTITIES, LOCATION, MENU, RESTAURANT
 from tiffin.model.legacy import LEGACY_ENTITIES
 from tiffin.operators import history
-from tiffin.plans.clean import CleanLayer, ConstraintError, MergeCounts, OnInvalid, screen
-from tiffin.plans.dimension import DimensionLayer
+from tiffin.plans.clean import CleanLayer, ConstraintError, MergeCounts, OnInvalid, batch_times, screen
+from tiffin.plans.dimension import DimensionLayer, HistoryCounts
+from tiffin.plans.migration import reconcile_with_legacy
+from tiffin.plans.release import release_quarantine
 from tiffin.plans.rollback import withdraw_files
 from tiffin.plans.sequence import KeyRegister
 from tiffin.plans.warehouse import EntityTables, Tolerance, Warehouse, run_warehouse
@@ -43,10 +48,9 @@ NEXT_LOCATIONS = """locationid,city,state,zipcode,activeflag,createddate,modifie
 
 
 def assert_same_tables(one: EntityTables, other: EntityTables) -> None:
-    """Both hold the same, apart from surrogate keys and from how the batches were grouped into merges."""
-    free = ("is_final", one.entity.upsert.surrogate_key)
+    """Both hold the same in every column, generated keys included."""
     for table in ("raw", "quarantine", "clean", "changes", "dimension", "dimension_closed"):
-        first, second = (sorted(map(repr, rows_of(tables.store.read(table).drop(*free)))) for tables in (one, other))
+        first, second = (sorted(map(repr, rows_of(tables.store.read(table)))) for tables in (one, other))
         assert first == second, table
 
 
@@ -61,11 +65,11 @@ def test_initial_load_and_one_delta(spark, tmp_path, entity, opened, current_ids
     tables.run(landing, day(0))
 
     land(tmp_path, "delta/location/day-01.csv", NEXT_LOCATIONS)
-    assert tables.raw.load(landing, day(1)).count() == 7
+    assert tables.raw.load(landing, day(1)).row_count == 7
     assert tables.merge_clean() == MergeCounts(inserted=3, updated=4)
     assert tables.dimension.feed.pending(tables.clean.changes()).count() == 11
 
-    tables.merge_dimension()
+    assert tables.merge_dimension() == HistoryCounts(opened, closed=4)
     starts, ends = zip(*tuples_of(tables.dimension.read(), "eff_start_dt", "eff_end_dt"))
     assert (starts.count(day(1)), ends.count(day(1))) == (opened, 4)
     assert tuples_of(tables.dimension.current(), "location_id") == [(number,) for number in current_ids]
@@ -91,6 +95,79 @@ def test_merging_in_steps_equals_merging_at_once(spark, odd_dir, tmp_path, entit
     assert len(numbered) == len(dict(numbered)) == in_steps.clean.read().count()
 
 
+def test_a_stop_after_any_batch_leaves_no_trace(spark, sample_dir, tmp_path):
+    raw = Dataset(spark, sample_dir).raw(MENU)
+
+    def stopped_after(number: int, stop) -> EntityTables:
+        interrupted = EntityTables(spark, str(tmp_path / str(number)), MENU)
+        interrupted.raw.adopt(raw)
+        interrupted.merge_clean(through=stop)
+        resumed = EntityTables(spark, str(tmp_path / str(number)), MENU)
+        resumed.catch_up()
+        return resumed
+
+    *stopped, unbroken = concurrently(spark, *(partial(stopped_after, *stop) for stop in enumerate(batch_times(raw))))
+    for tables in stopped:
+        assert_same_tables(tables, unbroken)
+
+
+def test_released_rows_never_replace_newer_ones_and_leave_the_quarantine_once(spark, tmp_path):
+    tables = EntityTables(spark, str(tmp_path), MENU)
+    first = [{}, {"menuid": "2", "price": "₹2"}, {"menuid": "3", "price": "$3"}, {"price": "₹9", "itemname": None}]
+    second = [{"price": "₹7"}, {"price": "₹7"}, {"menuid": "2"}, {"menuid": "3", "price": "₹4"}]
+    tables.raw.adopt(raw_table(spark, MENU, first, second))
+    tables.catch_up()
+    numbers, raw = set(tuples_of(tables.clean.read(), "menu_id", "menu_sk")), rows_of(tables.raw.read())
+
+    release_quarantine(tables, {"price": "replace(price, '₹')"}, day(2))
+    version = tables.store.version
+    release_quarantine(tables, {"price": "replace(price, '₹')"}, day(2))
+    assert tables.store.version == version
+    release_quarantine(tables, {"price": "translate(price, '₹$', '')"}, day(3))
+    assert tuples_of(tables.clean.released(), "price", "outcome", "version_opened") == [
+        ("$3", "SUPERSEDED", False),
+        ("₹2", "SUPERSEDED", False),
+        ("₹4", "INSERTED", True),
+        ("₹7", "SUPERSEDED", False),
+        ("₹7", "UPDATED", True),
+    ]
+    assert tuples_of(tables.clean.quarantined(), "price", "inline(violations)") == [("₹9", "itemname", "missing")]
+    assert tuples_of(tables.dimension.current(), "menu_id", "int(price)") == [(1, 7), (2, 100), (3, 4)]
+    assert numbers < set(tuples_of(tables.clean.read(), "menu_id", "menu_sk"))
+    assert_same_rows(rows_of(tables.raw.read()), raw)
+
+    withdraw_files(tables, frame(spark, "file_path STRING", [("delta/menu/0.csv",)]), day(4))
+    assert tuples_of(tables.clean.read(), "menu_id", "int(price)") == [(1, 7), (2, 100), (3, 4)]
+
+
+def test_each_quirk_of_the_legacy_run_shows_in_the_reconciliation(spark, tmp_path):
+    batches = {
+        "address": [[{}, {}], [{"addressid": "2"}], [{"addressid": "2"}, {"addressid": "2", "city": "Goa"}]],
+        "location": [[{}, {"locationid": "2", "state": "Nowhere"}]],
+        "menu": [[{}, {"menuid": "2", "restaurantid": "n/a"}]],
+        "restaurant": [[{"restaurantid": "n/a"}], [{"restaurantid": "n/a"}]],
+        "customer": [[{"createddate": "2024-01-01 09:00:00"}, {"customerid": "2"}, {"customerid": "2"}]],
+    }
+    warehouse = Warehouse(spark, str(tmp_path), [ENTITIES[name] for name in batches])
+    warehouse.for_each(lambda tables: tables.raw.adopt(raw_table(spark, tables.entity, *batches[tables.entity.name])))
+    report = reconcile_with_legacy(warehouse).where("layer = 'clean' OR entity = 'menu'")
+    assert tuples_of(report, "entity", "layer", "business_key", "verdict", "legacy_rows") == [
+        ("address", "clean", None, "FAILED_ON_REPEATED_KEY", None),
+        ("address", "clean", "1", "REPEATED_IN_LEGACY", 2),
+        ("address", "clean", "2", "DIFFERENT", 1),
+        ("customer", "clean", None, "FAILED_ON_REPEATED_KEY", None),
+        ("customer", "clean", "1", "DIFFERENT", 1),
+        ("customer", "clean", "2", "REPEATED_IN_LEGACY", 2),
+        ("location", "clean", None, "FAILED_ON_INVALID_ROW", None),
+        ("location", "clean", "1", "ONLY_MIGRATED", 0),
+        ("menu", "clean", "1", "SAME", 1),
+        ("menu", "clean", "2", "ONLY_LEGACY", 1),
+        ("menu", "dimension", None, "FAILED_ON_INVALID_ROW", None),
+        ("menu", "dimension", "1", "ONLY_MIGRATED", 0),
+        ("restaurant", "clean", None, "ONLY_LEGACY", 2),
+    ]
+
+
 def test_a_run_that_keeps_stopping_ends_like_one_that_does_not(spark, tmp_path, monkeypatch):
     land(tmp_path, "delta/menu/a.csv", csv_file(MENU, {"price": "120"}, {"menuid": "3"}, {"price": "ask"}))
     landing, earlier = Landing(spark, str(tmp_path)), raw_table(spark, MENU, [{}, {"menuid": "2"}])
@@ -132,9 +209,9 @@ def test_one_failing_entity_does_not_hold_up_the_others(spark, tmp_path):
     arguments = (spark, str(tmp_path), str(tmp_path / "warehouse"), [DELIVERY, AGENT])
     with pytest.raises(ConstraintError, match="orderid is unreadable"):
         run_warehouse(*arguments, day(0), Tolerance(on_invalid=OnInvalid.FAIL))
-    assert tuples_of(run_warehouse(*arguments, day(1)), "* EXCEPT (run_ts)") == [
-        ("agent", 1, 0, 1, 0, 1, 1, 1),
-        ("delivery", 1, 0, 2, 1, 1, None, None),
+    assert tuples_of(run_warehouse(*arguments, day(1)), "* EXCEPT (run_ts, seconds)") == [
+        ("agent", 1, 0, 1, 0, 1, 1, 1, 0, 0, 0, 0, 0, 0, 0, 0, 0),
+        ("delivery", 1, 0, 2, 1, 1, None, None, 0, 0, 0, 1, 1, 0, 1, None, None),
     ]
     log = Warehouse(spark, str(tmp_path / "warehouse")).run_log()
     assert tuples_of(log, "run_ts", "entity") == [(day(0), "agent"), (day(1), "agent"), (day(1), "delivery")]
@@ -204,6 +281,17 @@ def test_command_line_run_reset_and_status(spark, tmp_path, capsys):
         assert tags_of(files) == {"mobile": "PII", "email": "EMAIL", "gender": "PII", "dob": "PII"}
 
 
+def test_command_line_run_of_one_named_file(spark, tmp_path):
+    for path in ("delta/menu/a.csv", "delta/menu/b.csv", "delta/customer/a.csv"):
+        land(tmp_path, path, csv_file(ENTITIES[path.split("/")[1]], {}))
+    run = ["run", "--warehouse", str(tmp_path), "--landing", str(tmp_path), "--entities", "menu", "customer"]
+    cli.main([*run, "--prefixes", "delta/menu/b.csv", "initial/"])
+    log = Warehouse(spark, str(tmp_path)).run_log()
+    assert tuples_of(log, "entity", "rows_loaded") == [("customer", 0), ("menu", 1)]
+    with pytest.raises(ValueError, match="outside"):
+        cli.main([*run, "--prefixes", "delta/menus/"])
+
+
 def test_command_line_sql_sees_pending_rows_masked(spark, tmp_path):
     tables = EntityTables(spark, str(tmp_path), CUSTOMER)
     tables.raw.adopt(raw_table(spark, CUSTOMER, [{}], [{"customerid": "2"}]))
@@ -263,7 +351,40 @@ class TestCleanLayer:
         assert tuples_of(clean.read(), "customer_sk", "name") == [(*number, "Renamed") for number in numbers]
         dimension = DimensionLayer(store, CUSTOMER)
         dimension.follow(clean)
-        assert tuples_of(dimension.read(), "is_current", "name") == [(False, "Test Customer"), (True, "Renamed")]
+        assert tuples_of(dimension.read(), "is_current", "name") == [(True, "Renamed")]
+        assert Counter(tuples_of(clean.changes(), "change_action", "is_update")) == {
+            ("INSERT", False): 3,
+            ("DELETE", True): 2,
+            ("INSERT", True): 2,
+        }
+
+    def test_a_backfill_reaches_the_dimension_and_quarantines_once(self, spark, store):
+        raw = raw_table(spark, CUSTOMER, [{}, {}, {"name": None}], [{"name": "Renamed"}], [{"name": "Third"}])
+        clean, dimension = CleanLayer(store, CUSTOMER), DimensionLayer(store, CUSTOMER)
+        clean.backfill(raw.where("name IS DISTINCT FROM 'Third'"))
+        assert dimension.follow(clean) == HistoryCounts(opened=1)
+        assert clean.merge(raw) == MergeCounts(updated=3)
+        assert dimension.follow(clean) == HistoryCounts(opened=1, closed=1)
+        assert tuples_of(dimension.read(), "is_current", "name") == [(False, "Renamed"), (True, "Third")]
+        assert clean.quarantined().count() == 1
+        with pytest.raises(ValueError, match="never filled"):
+            clean.backfill(raw)
+
+    def test_a_merge_rewrites_only_the_files_of_the_keys_that_it_changes(self, spark, store):
+        clean, dimension = CleanLayer(store, MENU), DimensionLayer(store, MENU)
+
+        def files_after(number: int, records: list[dict]) -> list[set[str]]:
+            clean.merge(raw_table(spark, MENU, records, first_day=number))
+            dimension.follow(clean)
+            return [set(rows.inputFiles()) for rows in (clean.read(), dimension.current())]
+
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            loaded = files_after(0, [{"menuid": str(key)} for key in range(400)])
+        updated = files_after(1, [{"menuid": str(key), "price": "1"} for key in range(10)])
+        inserted = files_after(2, [{"menuid": "-5"}, {"menuid": "900"}])
+        for first, second, third in zip(loaded, updated, inserted):
+            assert len(first) == 8 and len(first - second) == 1 and second < third
+        assert clean.read().count() == dimension.current().count() == 402
 
     def test_screening_loses_no_row(self, spark, store, odd_dir):
         raw = Dataset(spark, odd_dir).raw(MENU)

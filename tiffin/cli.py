@@ -26,8 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     entities = _chosen(options, LEGACY_ENTITIES if options.legacy_rules else ENTITIES)
     tolerance = Tolerance(OnMalformed(options.on_malformed), OnInvalid(options.on_invalid), options.unique_keys)
-    counts = run_warehouse(spark, options.landing, options.warehouse, entities, options.run_time, tolerance)
-    counts.show(truncate=False)
+    places = options.landing, options.warehouse
+    run_warehouse(spark, *places, entities, options.run_time, tolerance, options.prefixes).show(truncate=False)
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = warehouse_command("run", _run, "load new files and bring all layers up to date")
     run.add_argument("--landing", required=True, help="folder with initial/ and delta/ in it")
+    run.add_argument("--prefixes", nargs="+", default=[""], help="load only these files, folders or name prefixes")
     run.add_argument("--run-time", type=_utc_time, help="ISO time of the batch; UTC unless it has an offset")
     run.add_argument("--on-malformed", choices=[policy.value for policy in OnMalformed], default="reject-file")
     run.add_argument("--on-invalid", choices=[policy.value for policy in OnInvalid], default="quarantine")

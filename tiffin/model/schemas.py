@@ -72,6 +72,19 @@ def quarantine_schema(entity: Entity) -> T.StructType:
     return T.StructType([*raw_schema(entity), violations])
 
 
+def release_schema(entity: Entity) -> T.StructType:
+    """A quarantined row that a repair made valid, and what became of it."""
+    return T.StructType(
+        [
+            *raw_schema(entity),
+            column("repaired", bare(raw_schema(entity)), "The row after the repair"),
+            column("outcome", T.StringType(), "INSERTED, UPDATED, or SUPERSEDED by a newer row"),
+            column("version_opened", T.BooleanType(), "Whether the row starts a version in the dimension"),
+            column("run_ts", T.TimestampNTZType(), "Time of the release"),
+        ]
+    )
+
+
 def typed_schema(entity: Entity) -> T.StructType:
     """The typed and derived columns, then the audit columns."""
     return T.StructType([*(_typed_field(entity, source) for source in entity.columns), *AUDIT_FIELDS])
@@ -86,8 +99,7 @@ def clean_schema(entity: Entity) -> T.StructType:
 def change_schema(entity: Entity) -> T.StructType:
     """An image of a clean row, and the change that it belongs to."""
     batch_time = column("batch_ts", T.TimestampNTZType(), "Time of the batch that made the change")
-    is_final = column("is_final", T.BooleanType(), "True on the image that the merge left in the table")
-    return T.StructType([batch_time, *CHANGE_FIELDS, is_final, *clean_schema(entity)])
+    return T.StructType([batch_time, *CHANGE_FIELDS, *clean_schema(entity)])
 
 
 def dimension_schema(entity: Entity) -> T.StructType:

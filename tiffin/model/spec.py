@@ -4,7 +4,7 @@ An ``Entity`` says everything that differs between two feeds: fields, types, con
 merge rules. Operators and jobs are generic and are driven by these declarations.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -189,6 +189,15 @@ class Entity:
         """The clean table's columns, apart from its surrogate key."""
         return (*(column.name for column in self.columns), *AUDIT_COLUMNS)
 
+    @property
+    def merged_columns(self) -> tuple[str, ...]:
+        """The clean columns that a merge takes from its source."""
+        return tuple(name for name in self.clean_columns if name not in self.omitted)
+
+    @property
+    def merge_inputs(self) -> tuple[str, ...]:
+        return (*self.merged_columns, *(helper.name for helper in self.helpers))
+
     @property
     def landing_prefixes(self) -> tuple[str, ...]:
         """The folders of the landing area that hold the entity's files."""
@@ -205,6 +214,11 @@ class Entity:
         is_instant = self.field(self.modified).data_type == T.TimestampType()
         return as_zoneless(quoted(self.modified)) if is_instant else quoted(self.modified)
 
+    def narrowed(self, prefixes: Sequence[str]) -> list[str]:
+        """The prefixes of the paths that start with one of ``prefixes`` and lie in the entity's folders."""
+        pairs = [sorted((prefix, folder), key=len) for prefix in prefixes for folder in self.landing_prefixes]
+        return [longer for shorter, longer in pairs if longer.startswith(shorter)]
+
     def field(self, name: str) -> Field:
         """The source field with this clean name."""
         return {source.name: source for source in self.fields}[name]

@@ -33,21 +33,27 @@ def precedence(entity: Entity, columns: Sequence[str]) -> list[str]:
     return [*order, FILE_MD5] if FILE_MD5 in columns else order
 
 
-def newest_per_batch(raw: DataFrame, entity: Entity, columns: Sequence[str]) -> DataFrame:
+def newness(entity: Entity) -> str:
+    """The same order as one value of a raw row, valid or not."""
+    modified = entity.field(entity.modified).expression
+    tie_breakers = listed([FILE_TIME, FILE_NAME, *entity.raw_fields, FILE_MD5])
+    return f"struct({LOAD_TIME}, {modified} AS _modified, {tie_breakers})"
+
+
+def newest_per_batch(raw: DataFrame, entity: Entity, columns: Sequence[str], batch: str = LOAD_TIME) -> DataFrame:
     """What each batch says about each key: the key, ``batch_ts`` and ``columns``.
 
     A key keeps at most one row per batch however hot it is, so later windows by key are bounded
-    by the number of loads.
+    by the number of loads. The expression ``batch`` can put several loads into one batch.
     """
-    rows = valid_rows(raw, entity).selectExpr("*", f"{LOAD_TIME} AS batch_ts")
+    rows = valid_rows(raw, entity).selectExpr("*", f"{batch} AS batch_ts")
     group = [*entity.key, "batch_ts"]
     return greatest_per_key(rows, group, precedence(entity, columns), list(dict.fromkeys([*group, *columns])))
 
 
-def merge_source(raw: DataFrame, entity: Entity) -> DataFrame:
+def merge_source(raw: DataFrame, entity: Entity, batch: str = LOAD_TIME) -> DataFrame:
     """``newest_per_batch`` with the columns that the entity's upsert takes."""
-    columns = [name for name in entity.clean_columns if name not in entity.omitted]
-    return newest_per_batch(raw, entity, [*columns, *(helper.name for helper in entity.helpers)])
+    return newest_per_batch(raw, entity, entity.merge_inputs, batch)
 
 
 def current_rows(raw: DataFrame, entity: Entity, columns: Sequence[str], **aggregates: str) -> DataFrame:

@@ -6,15 +6,18 @@ and every change on the way. The outcome is a change feed; its final images are
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions.sqltext import listed, quoted, struct_of
+from tiffin.functions.sqltext import listed, literal, quoted, struct_of
 from tiffin.model.spec import UpsertRules
 from tiffin.operators.relational import union_all
 
-# Rows are dealt into this many lanes by hash. Lane n hands out the surrogate keys n, n + LANES, ...
-# so numbering needs neither a global order nor a counting pass, and a retried task repeats itself.
+# Each batch has a block of surrogate keys, and its new rows are dealt into lanes by hash. Lane n hands
+# out the block's keys n, n + LANES, ... so numbering needs neither a global order nor a counting pass,
+# and a key's number depends on its first batch alone, not on which batches are merged together.
+KEYS_PER_BATCH = 1 << 38
 LANES = 1 << 16
 
 
@@ -26,14 +29,15 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
 
 
 def upsert_changes(
-    stored: DataFrame | None, source: DataFrame, rules: UpsertRules, last_surrogate_key: int = 0
+    stored: DataFrame | None, source: DataFrame, rules: UpsertRules, key_blocks: Mapping[datetime, int] | None = None
 ) -> DataFrame:
     """The changes that merging ``source`` makes, batch after batch.
 
     ``source`` has at most one row per key and ``batch_ts``. ``stored`` holds the table's rows with
     those keys. The result has ``batch_ts``, ``change_action``, ``is_update``, ``is_final`` and the
     table's columns. An update is a DELETE of the old image and an INSERT of the new one; the
-    images marked ``is_final`` replace the stored rows that have their surrogate key.
+    images marked ``is_final`` are those that the table is left with. ``key_blocks`` gives each batch
+    the number of an unused block of surrogate keys; without it new rows get none.
     """
     given = [name for name in source.columns if name not in ("batch_ts", *rules.key, *rules.on_insert.values())]
     overwritten = [name for name in given if name not in rules.insert_only]
@@ -55,17 +59,19 @@ def upsert_changes(
         f"lag({struct_of(overwritten)}) OVER {timeline} AS _old",
         f"{struct_of(overwritten)} AS _new",
         f"lead(batch_ts) OVER {timeline} IS NULL AS _is_last",
+        f"first(batch_ts) OVER {timeline} AS _first_batch",
     ).where("batch_ts IS NOT NULL")
-    numbered = _with_surrogate_keys(steps, quoted(rules.surrogate_key), identity, last_surrogate_key)
+    numbered = _with_surrogate_keys(steps, quoted(rules.surrogate_key), identity, key_blocks or {})
     return _images(numbered, [rules.surrogate_key, *rules.key, *lasting], overwritten)
 
 
 def rows_after(stored: DataFrame | None, changes: DataFrame, rules: UpsertRules) -> DataFrame:
-    """What ``stored`` holds once the result of ``upsert_changes`` is applied to it."""
-    final = changes.where("is_final").selectExpr("* EXCEPT (batch_ts, change_action, is_update, is_final)")
-    if stored is None:
-        return final
-    return final.unionByName(stored.join(final, rules.surrogate_key, "left_anti"))
+    """What ``stored`` holds once changes from ``upsert_changes`` are applied to it, in ranges of the key."""
+    images = changes.where("change_action = 'INSERT'").drop("change_action", "is_update", "is_final")
+    identity = [*rules.key, rules.surrogate_key]
+    ranged = (images if stored is None else union_all([images, stored])).repartitionByRange(*identity)
+    is_last = f"lead(batch_ts) OVER (PARTITION BY {listed(identity)} ORDER BY batch_ts) IS NULL AS _is_last"
+    return ranged.selectExpr("*", is_last).where("_is_last").drop("batch_ts", "_is_last")
 
 
 def _matched(stored: DataFrame | None, source: DataFrame, rules: UpsertRules) -> DataFrame:
@@ -101,10 +107,15 @@ def _without_unchanged(rows: DataFrame, rules: UpsertRules, timeline: str) -> Da
     return held.selectExpr("*", f"lag(_held) OVER {timeline} AS _before").where(f"_differs OR {value} != _before")
 
 
-def _with_surrogate_keys(steps: DataFrame, surrogate_key: str, identity: str, last_given: int) -> DataFrame:
+def _with_surrogate_keys(
+    steps: DataFrame, surrogate_key: str, identity: str, key_blocks: Mapping[datetime, int]
+) -> DataFrame:
     """Give a new key its lane's next number. The running count of inserts rises once per such key."""
-    inserts = f"count_if(_old IS NULL) OVER (PARTITION BY _lane ORDER BY {identity}, batch_ts ROWS UNBOUNDED PRECEDING)"
-    number = f"{last_given + 1}L + _lane + ({inserts} - 1) * {LANES}"
+    if not key_blocks:
+        return steps
+    lane = f"(PARTITION BY _lane, _first_batch ORDER BY {identity}, batch_ts ROWS UNBOUNDED PRECEDING)"
+    block = f"map({', '.join(f'{literal(time)}, {number}L' for time, number in key_blocks.items())})[_first_batch]"
+    number = f"{block} * {KEYS_PER_BATCH} + 1 + _lane + (count_if(_old IS NULL) OVER {lane} - 1) * {LANES}"
     return steps.selectExpr(f"* EXCEPT ({surrogate_key})", f"coalesce({surrogate_key}, {number}) AS {surrogate_key}")
 
 

@@ -24,22 +24,27 @@ def _broken_rules(field: Field) -> list[tuple[str, str]]:
     return rules
 
 
-def is_invalid(entity: Entity) -> str:
-    """Whether a raw row breaks any rule."""
-    return any_of(condition for field in entity.fields for condition, _ in _broken_rules(field))
+def is_invalid(entity: Entity, unchecked: Sequence[str] = ()) -> str:
+    """Whether a raw row breaks any rule, apart from those of the ``unchecked`` fields."""
+    checked = [field for field in entity.fields if field.name not in unchecked]
+    return any_of(condition for field in checked for condition, _ in _broken_rules(field))
 
 
-def invalid_rows(raw: DataFrame, entity: Entity) -> DataFrame:
-    """The invalid rows, unchanged, with ``violations``: the first rule that each field breaks."""
+def violations(entity: Entity) -> str:
+    """The first rule that each field of a raw row breaks."""
     verdicts = [
         f"named_struct('field', {literal(field.raw)}, "
         f"'rule', {first_match((condition, literal(rule)) for condition, rule in rules)})"
         for field in entity.fields
         if (rules := _broken_rules(field))
     ]
-    violations = f"filter(array({', '.join(verdicts)}), verdict -> verdict.rule IS NOT NULL)"
+    return f"filter(array({', '.join(verdicts)}), verdict -> verdict.rule IS NOT NULL)"
+
+
+def invalid_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The invalid rows, unchanged, with their ``violations``."""
     flagged = raw.selectExpr("*", f"{is_invalid(entity)} AS is_invalid")
-    return _where_flagged(flagged, "is_invalid").selectExpr("*", f"{violations} AS violations")
+    return _where_flagged(flagged, "is_invalid").selectExpr("*", f"{violations(entity)} AS violations")
 
 
 def typed_keys(entity: Entity) -> list[str]:
@@ -47,7 +52,7 @@ def typed_keys(entity: Entity) -> list[str]:
     return [f"{entity.field(name).expression} AS {quoted(name)}" for name in entity.key]
 
 
-def typed_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+def typed_rows(raw: DataFrame, entity: Entity, unchecked: Sequence[str] = ()) -> DataFrame:
     """Every row with its clean columns, the raw text that breaks ties, and ``is_valid``."""
     values = [f"{column.expression} AS {quoted(column.name)}" for column in (*entity.columns, *entity.helpers)]
     texts = [
@@ -55,7 +60,7 @@ def typed_rows(raw: DataFrame, entity: Entity) -> DataFrame:
         for field in entity.fields
         if field.text_column != field.name
     ]
-    return raw.selectExpr(*values, *AUDIT_COLUMNS, *texts, f"NOT {is_invalid(entity)} AS is_valid")
+    return raw.selectExpr(*values, *AUDIT_COLUMNS, *texts, f"NOT {is_invalid(entity, unchecked)} AS is_valid")
 
 
 def valid_rows(raw: DataFrame, entity: Entity) -> DataFrame:

@@ -1,26 +1,33 @@
 """The clean layer: the latest typed row per key, its change feed, and the rows kept out of it."""
 
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tiffin.functions.sqltext import quoted
-from tiffin.model.schemas import change_schema, clean_schema, column, quarantine_schema, raw_schema
-from tiffin.model.spec import LOAD_TIME, Entity
+from tiffin.functions.sqltext import literal, quoted
+from tiffin.model.schemas import change_schema, clean_schema, column, quarantine_schema, raw_schema, release_schema
+from tiffin.model.spec import LOAD_TIME, Entity, UpsertRules
 from tiffin.operators.newest import merge_source
 from tiffin.operators.relational import aggregate
-from tiffin.operators.upsert import rows_after, upsert_changes
+from tiffin.operators.upsert import KEYS_PER_BATCH, rows_after, upsert_changes
 from tiffin.operators.validation import invalid_rows, is_invalid, typed_keys, valid_rows
 from tiffin.plans.feeds import Feed
 from tiffin.plans.raw import RawLayer
+from tiffin.scratch import Written
 from tiffin.session import concurrently
 from tiffin.sources.store import Commit, Store, Table
 
 _LAST_SURROGATE_KEY = "last_surrogate_key"
+_BACKFILLED, _BACKFILL_MERGED = "backfilled", "backfill merged"
+
+# A backfill numbers rows by task, 2^33 apart. This many blocks of keys have room for two million tasks.
+_BACKFILL_BLOCKS = 1 << 16
+
 _REFUSAL_SCHEMA = T.StructType(
     [column(LOAD_TIME, T.TimestampNTZType(), "Time of the batch"), column("invalid_rows", T.LongType())]
 )
@@ -70,6 +77,7 @@ class CleanLayer:
             Table("clean", clean_schema(entity), f"{entity.description}: the latest typed row per key"),
             Table("changes", change_schema(entity), f"{entity.description}: changes to the clean table", "batch_ts"),
             Table("refused", _REFUSAL_SCHEMA, f"{entity.description}: batches that were refused whole"),
+            Table("released", release_schema(entity), f"{entity.description}: rows that left the quarantine"),
             quarantine_table(entity),
         )
 
@@ -85,6 +93,10 @@ class CleanLayer:
         """The invalid raw rows met so far, with their ``violations``."""
         return self.store.read("quarantine")
 
+    def released(self) -> DataFrame:
+        """The rows that a repair has made valid: as delivered, as ``repaired``, and what became of them."""
+        return self.store.read("released")
+
     def refused_batches(self) -> DataFrame:
         """The batches that were left out whole, with their numbers of invalid rows."""
         return self.store.read("refused")
@@ -93,48 +105,88 @@ class CleanLayer:
     def latest_change(self) -> datetime | None:
         return self.store.latest_time("changes")
 
+    @property
+    def backfilled_through(self) -> datetime | None:
+        """The last batch of a backfill. After one, the table may hold a key any number of times."""
+        return self.store.position(_BACKFILLED)
+
+    @property
+    def backfill_merged_at(self) -> datetime | None:
+        """The time of the first merge after a backfill."""
+        return self.store.position(_BACKFILL_MERGED)
+
     def follow(self, raw: RawLayer, through: datetime | None = None) -> MergeCounts:
         """Merge a stored raw table's pending batches, up to an optional time."""
         stop = self.feed.next_stop(raw.latest_batch, through)
-        return self._consume(raw.read(after=self.feed.position), stop) if stop else MergeCounts()
+        return self.merge(raw.read(after=self.feed.position), stop) if stop else MergeCounts()
 
-    def merge(self, raw: DataFrame) -> MergeCounts:
+    def merge(self, raw: DataFrame, through: datetime | None = None) -> MergeCounts:
         """Merge the batches of any raw rows that are later than those merged before."""
-        stop = self.feed.latest_pending(raw)
-        return self._consume(raw, stop) if stop else MergeCounts()
+        batches = batch_times(self.feed.pending(raw, through))
+        if not batches:
+            return MergeCounts()
+        with self.feed.consume(raw, batches[-1]) as (commit, pending):
+            return self.apply(commit, pending, batches)
 
-    def apply(self, commit: Commit, raw: DataFrame) -> MergeCounts:
+    def apply(self, commit: Commit, raw: DataFrame, batches: Sequence[datetime] | None = None) -> MergeCounts:
         """Merge whole batches in time order, within the commit of a caller that keeps its own position."""
         self._check(raw)
-        set_aside = partial(commit.append, "quarantine", invalid_rows(raw, self.entity))
+        merge_batches = partial(self._merge_batches, commit, batches or batch_times(raw))
+        unseen = Feed(self.store, _BACKFILLED, LOAD_TIME).pending(raw)
+        set_aside = partial(commit.append, "quarantine", invalid_rows(unseen, self.entity))
         if self.on_invalid is OnInvalid.REFUSE_BATCH:
             invalid = set_aside()
             refused = commit.append("refused", aggregate(invalid.rows, [LOAD_TIME], invalid_rows="count(*)"))
-            inserted, updated = self._upsert(commit, raw.join(refused.rows, LOAD_TIME, "left_anti"))
+            changes = merge_batches(raw.join(refused.rows, LOAD_TIME, "left_anti"))
         else:
-            invalid, (inserted, updated) = concurrently(raw.sparkSession, set_aside, partial(self._upsert, commit, raw))
-        return MergeCounts(inserted, updated, invalid.metrics["row_count"])
+            invalid, changes = concurrently(raw.sparkSession, set_aside, partial(merge_batches, raw))
+        return MergeCounts(changes.metrics["inserted"], changes.metrics["updated"], invalid.metrics["row_count"])
+
+    def upsert(
+        self,
+        commit: Commit,
+        raw: DataFrame,
+        batches: Sequence[datetime],
+        batch: str = LOAD_TIME,
+        rules: UpsertRules | None = None,
+    ) -> Written:
+        """Upsert the valid rows, each at its time ``batch`` out of ``batches``, and return the changes."""
+        rules = rules or self.entity.upsert
+        stored = commit.take("clean", raw.selectExpr(*typed_keys(self.entity)))
+        blocks = dict(zip(batches, self._reserve_key_blocks(commit, len(batches))))
+        changes = commit.append(
+            "changes",
+            upsert_changes(stored, merge_source(raw, self.entity, batch), rules, blocks),
+            inserted="count_if(NOT is_update)",
+            updated="count_if(change_action = 'DELETE')",
+        )
+        commit.append("clean", rows_after(stored, changes.rows, rules))
+        return changes
 
     def backfill(self, raw: DataFrame, read_as: Entity | None = None) -> None:
-        """Append every valid row without looking at keys, optionally with other field readers.
+        """Fill the empty table with every valid row without looking at keys, optionally with other field readers.
 
-        No feed is consumed or written. When the same rows are merged later, each updates all the
-        clean rows with its key, and those updates reach the dimension.
+        The rows enter the change feed as inserts just before the first batch. The raw feed stays where
+        it is, so the next merge meets the same rows again. It takes all its batches at once, and each
+        key's newest row updates every clean row with that key. Nothing is quarantined twice.
         """
+        if self.feed.position or self.backfilled_through:
+            raise ValueError(f"{self.entity.name}: only a table that was never filled can be backfilled")
+        if not (batches := batch_times(raw)):
+            return
         entity, surrogate_key = read_as or self.entity, quoted(self.entity.upsert.surrogate_key)
-        first = self.store.counter(_LAST_SURROGATE_KEY) + 1
-        rows = valid_rows(raw, entity).selectExpr("*", f"{first}L + monotonically_increasing_id() AS {surrogate_key}")
         with self.store.commit() as commit:
+            first = self._reserve_key_blocks(commit, _BACKFILL_BLOCKS)[0] * KEYS_PER_BATCH + 1
+            number = f"{first}L + monotonically_increasing_id() AS {surrogate_key}"
             _, appended = concurrently(
                 raw.sparkSession,
                 lambda: commit.append("quarantine", invalid_rows(raw, entity)),
-                lambda: commit.append("clean", rows, last_key=f"max({surrogate_key})"),
+                lambda: commit.append("clean", valid_rows(raw, entity).selectExpr("*", number)),
             )
-            self._reserve_keys(commit, appended.metrics["last_key"])
-
-    def _consume(self, raw: DataFrame, stop: datetime) -> MergeCounts:
-        with self.feed.consume(raw, stop) as (commit, pending):
-            return self.apply(commit, pending)
+            time = literal(batches[0] - timedelta(microseconds=1))
+            marks = f"{time} AS batch_ts", "'INSERT' AS change_action", "false AS is_update"
+            commit.append("changes", appended.rows.selectExpr("*", *marks))
+            commit.move(_BACKFILLED, batches[-1])
 
     def _check(self, raw: DataFrame) -> None:
         if self.on_invalid is OnInvalid.FAIL and (row := invalid_rows(raw, self.entity).first()):
@@ -145,22 +197,23 @@ class CleanLayer:
             if row := copies.where("copies > 1").first():
                 raise ConstraintError(f"{self.entity.name}: batch {row[LOAD_TIME]} repeats the key {row[1:-1]}")
 
-    def _upsert(self, commit: Commit, raw: DataFrame) -> tuple[int, int]:
-        entity, rules = self.entity, self.entity.upsert
-        stored = commit.take("clean", raw.selectExpr(*typed_keys(entity)))
-        changes, counts = commit.append(
-            "changes",
-            upsert_changes(stored, merge_source(raw, entity), rules, self.store.counter(_LAST_SURROGATE_KEY)),
-            inserted="count_if(NOT is_update)",
-            updated="count_if(change_action = 'DELETE')",
-            last_key=f"max({quoted(rules.surrogate_key)})",
-        )
-        commit.append("clean", rows_after(stored, changes, rules))
-        self._reserve_keys(commit, counts["last_key"])
-        return counts["inserted"], counts["updated"]
+    def _merge_batches(self, commit: Commit, batches: Sequence[datetime], raw: DataFrame) -> Written:
+        if not (batches and self.backfilled_through) or self.backfill_merged_at:
+            return self.upsert(commit, raw, batches)
+        commit.move(_BACKFILL_MERGED, batches[-1])
+        rules = self.entity.upsert
+        only_if_different = replace(rules, guard=rules.guard or self.entity.merged_columns)
+        return self.upsert(commit, raw, batches[-1:], literal(batches[-1]), only_if_different)
+
+    def _reserve_key_blocks(self, commit: Commit, count: int) -> range:
+        first = -(-self.store.counter(_LAST_SURROGATE_KEY) // KEYS_PER_BATCH)
+        commit.set_counter(_LAST_SURROGATE_KEY, (first + count) * KEYS_PER_BATCH)
+        return range(first, first + count)
+
 
-    def _reserve_keys(self, commit: Commit, last_key: int | None) -> None:
-        commit.set_counter(_LAST_SURROGATE_KEY, max(last_key or 0, self.store.counter(_LAST_SURROGATE_KEY)))
+def batch_times(raw: DataFrame) -> list[datetime]:
+    """The times of the loads that some raw rows came with, in order."""
+    return sorted(time for (time,) in raw.select(LOAD_TIME).distinct().collect())
 
 
 def screen(store: Store, raw: DataFrame, entity: Entity) -> DataFrame:

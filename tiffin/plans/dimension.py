@@ -1,13 +1,15 @@
 """The dimension layer: a stored history that follows a change feed."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions.sqltext import quoted
+from tiffin.functions.sqltext import literal, quoted
+from tiffin.functions.times import as_zoneless
 from tiffin.model.schemas import dimension_schema
-from tiffin.model.spec import Entity
+from tiffin.model.spec import LOAD_TIME, Entity
 from tiffin.operators.relational import union_all
 from tiffin.operators.versions import merge_history, merge_history_legacy
 from tiffin.plans.clean import CleanLayer
@@ -15,6 +17,14 @@ from tiffin.plans.feeds import Feed
 from tiffin.sources.store import Store, Table
 
 
+@dataclass(frozen=True)
+class HistoryCounts:
+    """The versions that one history merge opened and closed."""
+
+    opened: int = 0
+    closed: int = 0
+
+
 class DimensionLayer:
     """An entity's dimension, and how far it has followed a feed whose commits are at ``time``.
 
@@ -50,10 +60,23 @@ class DimensionLayer:
         """The current versions, without reading the closed ones."""
         return self.store.read("dimension")
 
-    def follow(self, clean: CleanLayer, through: datetime | None = None) -> None:
-        """Merge a clean table's pending changes, up to an optional time."""
-        if stop := self.feed.next_stop(clean.latest_change, through):
-            self._apply(clean.changes(after=self.feed.position), stop)
+    def follow(self, clean: CleanLayer, through: datetime | None = None) -> HistoryCounts:
+        """Merge a clean table's pending changes, up to an optional time.
+
+        A backfill and the merge after it count as one net change if both are pending. The copies of a
+        key that a backfill leaves are reduced to the newest before they reach any window.
+        """
+        stop, order = self.feed.next_stop(clean.latest_change, through), self.order
+        if not stop:
+            return HistoryCounts()
+        changes = clean.changes(after=self.feed.position)
+        if clean.backfilled_through:
+            net_time = literal(min(stop, clean.backfill_merged_at or stop))
+            changes = changes.selectExpr(
+                "* EXCEPT (batch_ts)", "batch_ts AS _written_at", f"greatest(batch_ts, {net_time}) AS batch_ts"
+            )
+            order = ["_written_at", LOAD_TIME, clean.entity.modified]
+        return self._apply(changes, stop, order)
 
     def merge(self, changes: DataFrame, inherited: DataFrame | None = None) -> None:
         """Merge the commits of any change feed that are still pending.
@@ -63,20 +86,35 @@ class DimensionLayer:
         is_empty = self.store.is_empty("dimension") and self.store.is_empty("dimension_closed")
         stop = self.feed.latest_pending(changes)
         if stop or is_empty:
-            self._apply(changes, stop, inherited if is_empty else None)
+            self._apply(changes, stop, self.order, inherited if is_empty else None)
 
-    def _apply(self, changes: DataFrame, stop: datetime | None, inherited: DataFrame | None = None) -> None:
+    def _apply(
+        self, changes: DataFrame, stop: datetime | None, order: Sequence[str], inherited: DataFrame | None = None
+    ) -> HistoryCounts:
+        dimension = self.dimension
         # Only the legacy merge ever changes a closed version.
-        tables = ("dimension", "dimension_closed") if self.dimension.legacy else ("dimension",)
+        tables = ("dimension", "dimension_closed") if dimension.legacy else ("dimension",)
         with self.feed.consume(changes, stop) as (commit, pending):
-            keys = pending.selectExpr(*map(quoted, self.dimension.key))
+            keys = pending.selectExpr(*map(quoted, dimension.key))
             found = [inherited, *(commit.take(table, keys) for table in tables)]
             stored = [versions for versions in found if versions is not None]
-            merged = self._merged(union_all(stored) if stored else None, pending)
-            commit.append_split(merged, quoted(self.dimension.current), "dimension", "dimension_closed")
+            merged = self._merged(union_all(stored) if stored else None, pending, order)
+            counts = commit.append_split(
+                merged.repartitionByRange(*dimension.key),
+                quoted(dimension.current),
+                *("dimension", "dimension_closed"),
+                opened=self._count_pending(dimension.start),
+                closed=self._count_pending(dimension.end),
+            )
+        return HistoryCounts(counts["opened"], counts["closed"])
+
+    def _count_pending(self, edge: str) -> str:
+        """Counts the versions that start or end, as ``edge`` says, after the feed's position."""
+        time = as_zoneless(quoted(edge)) if self.dimension.zoned else quoted(edge)
+        return f"count_if({time} > {literal(self.feed.position)})" if self.feed.position else f"count({quoted(edge)})"
 
-    def _merged(self, stored: DataFrame | None, pending: DataFrame) -> DataFrame:
+    def _merged(self, stored: DataFrame | None, pending: DataFrame, order: Sequence[str]) -> DataFrame:
         time = self.feed.time_column
         if self.dimension.legacy:
-            return merge_history_legacy(stored, pending.distinct() if self.order else pending, self.dimension, time)
-        return merge_history(stored, pending, self.dimension, time, self.order, self.close_on_delete)
+            return merge_history_legacy(stored, pending.distinct() if order else pending, self.dimension, time)
+        return merge_history(stored, pending, self.dimension, time, order, self.close_on_delete)

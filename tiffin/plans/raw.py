@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -10,10 +11,10 @@ from pyspark.sql import types as T
 from tiffin.functions.sqltext import is_in, literal
 from tiffin.model.schemas import column, raw_schema
 from tiffin.model.spec import FILE_MD5, FILE_NAME, FILE_TIME, LOAD_TIME, Entity
-from tiffin.operators.relational import aggregate
-from tiffin.scratch import materialize
+from tiffin.operators.relational import aggregate, union_all
+from tiffin.scratch import Written, materialize
 from tiffin.session import concurrently
-from tiffin.sources.landing import FOLDER_OF_FILE, WELL_FORMED, FileSummary, Landing
+from tiffin.sources.landing import FOLDER_OF_FILE, WELL_FORMED, Landing
 from tiffin.sources.store import Commit, Store, Table
 
 _FILE_LOG_SCHEMA = T.StructType(
@@ -26,13 +27,17 @@ _FILE_LOG_SCHEMA = T.StructType(
         column("records", T.LongType()),
         column("bad_records", T.LongType(), "Records with the wrong number of fields"),
         column("decoding_error", T.StringType()),
-        column("is_ordinary", T.BooleanType(), "Whether Spark's CSV source can read the file"),
-        column("is_line_per_record", T.BooleanType(), "Whether the file can be split at any line feed"),
         column("run_ts", T.TimestampNTZType(), "Time of the load that met the file"),
     ]
 )
 _IS_IN_TABLE = "status IN ('LOADED', 'ADOPTED', 'SKIPPED')"
-_HAS_NEW_RECORDS = "status = 'LOADED' AND records > 0"
+_LISTING = ["file_path", "size_bytes", "modified_at"]
+_AS_PROVENANCE = [f"file_path AS {FILE_NAME}", f"md5 AS {FILE_MD5}"]
+_FILE_COUNTS = {
+    "loaded": "count_if(status = 'LOADED')",
+    "rejected": "count_if(status = 'REJECTED')",
+    "records": "coalesce(sum(if(status = 'LOADED', records, 0)), 0)",
+}
 
 
 class OnMalformed(Enum):
@@ -50,6 +55,15 @@ class LoadError(RuntimeError):
     """A load was refused, and the raw table is as it was."""
 
 
+class Loaded(NamedTuple):
+    """The rows that one load appended, and its counts."""
+
+    rows: DataFrame
+    files_loaded: int = 0
+    files_rejected: int = 0
+    row_count: int = 0
+
+
 class RawLayer:
     """An entity's raw table and the log of the files that were offered to it.
 
@@ -95,49 +109,52 @@ class RawLayer:
         run_time: datetime,
         on_malformed: OnMalformed = OnMalformed.REJECT_FILE,
         prefixes: Sequence[str] = (),
-    ) -> DataFrame:
-        """Append the new, well-formed files as the batch ``run_time`` and return the appended rows.
+    ) -> Loaded:
+        """Append the new, well-formed files as the batch ``run_time``.
 
         ``prefixes`` narrow the load to some of the entity's files, folders or name prefixes.
         """
         if strays := [prefix for prefix in prefixes if not prefix.startswith(self.entity.landing_prefixes)]:
             raise ValueError(f"{strays} lie outside the folders of {self.entity.name}")
-        checked = self.check(landing, landing.files(*(prefixes or self.entity.landing_prefixes)))
-        if on_malformed is not OnMalformed.REJECT_FILE:
-            checked = _all_or_nothing(checked, on_malformed)
-        with self.store.commit() as commit:
-            return self.copy(commit, landing, checked, run_time)
+        listed = landing.files(*(prefixes or self.entity.landing_prefixes))
+        return self.load_listed(landing, listed, run_time, on_malformed)
 
-    def check(self, landing: Landing, listed: DataFrame) -> DataFrame:
-        """Inspect files and give each the ``status`` that loading it would log.
+    def load_listed(
+        self,
+        landing: Landing,
+        listed: DataFrame,
+        run_time: datetime,
+        on_malformed: OnMalformed = OnMalformed.REJECT_FILE,
+    ) -> Loaded:
+        """The same for the files of a listing.
 
-        A loaded file whose size and time are still as logged is left out, and not opened again.
+        A loaded or rejected file whose size and time are still as logged is neither opened nor logged
+        again, though a rejected one still counts against its folder.
         """
-        in_table = self.file_log().where(_IS_IN_TABLE)
-        unfamiliar = listed.join(in_table, ["file_path", "size_bytes", "modified_at"], "left_anti")
-        known = in_table.selectExpr("file_path", "md5", "true AS is_known").distinct()
-        inspected = landing.inspect(unfamiliar, self.entity).join(known, ["file_path", "md5"], "left")
-        return inspected.selectExpr("*", f"if(is_known, 'SKIPPED', if({WELL_FORMED}, 'LOADED', 'REJECTED')) AS status")
-
-    def copy(
-        self, commit: Commit, landing: Landing, checked: DataFrame, run_time: datetime, scanned: DataFrame | None = None
-    ) -> DataFrame:
-        """Log ``checked`` files and append the new ones' records. A stream passes the rows it has ``scanned``."""
-        entries = checked.selectExpr("*", f"{literal(run_time)} AS run_ts")
-        files, metrics = commit.append("files", entries, **FileSummary.aggregates(_HAS_NEW_RECORDS))
-        new = FileSummary.of(metrics)
-        if not new.records:
-            return self.store.scan("raw", [])
-        if scanned is None:
-            scanned = landing.scan(self.entity, new)
-        records = landing.records(files.where(_HAS_NEW_RECORDS), new, self.entity, scanned)
-        appended, written = commit.append("raw", records.selectExpr("*", f"{literal(run_time)} AS {LOAD_TIME}"))
-        if written["row_count"] != new.records:
-            raise LoadError(
-                f"{self.entity.name}: checked {new.records} records but read {written['row_count']}; "
-                "a file changed or could not be read during the load"
+        log = self.file_log()
+        unfamiliar = listed.join(log.where(f"{_IS_IN_TABLE} OR status = 'REJECTED'"), _LISTING, "left_anti")
+        known = log.where(_IS_IN_TABLE).selectExpr("file_path", "md5", "true AS is_known").distinct()
+        inspected = landing.inspect(unfamiliar).join(known, ["file_path", "md5"], "left")
+        status = f"if(is_known, 'SKIPPED', if({WELL_FORMED}, 'LOADED', 'REJECTED')) AS status"
+        counted = landing.counted(materialize(inspected, "inspection").rows, self.entity, wanted="is_known IS NULL")
+        files = materialize(counted.selectExpr("*", status, f"{literal(run_time)} AS run_ts"), "verdicts").rows
+        if on_malformed is not OnMalformed.REJECT_FILE:
+            files = _all_or_nothing(files, log.join(listed, _LISTING, "left_semi"), on_malformed)
+
+        def append_records() -> Written:
+            records = landing.records(files.where("status = 'LOADED'"), self.entity)
+            return commit.append("raw", records.selectExpr("*", f"{literal(run_time)} AS {LOAD_TIME}"))
+
+        with self.store.commit() as commit:
+            (_, logged), (rows, written) = concurrently(
+                self.store.spark, lambda: commit.append("files", files, **_FILE_COUNTS), append_records
             )
-        return appended
+            if written["row_count"] != logged["records"]:
+                raise LoadError(
+                    f"{self.entity.name}: checked {logged['records']} records but read {written['row_count']}; "
+                    "a file changed during the load"
+                )
+        return Loaded(rows, logged["loaded"], logged["rejected"], logged["records"])
 
     def withdraw(self, commit: Commit, paths: DataFrame, run_time: datetime) -> tuple[DataFrame, DataFrame]:
         """Log what was loaded under some paths as WITHDRAWN; return its rows and those that still count.
@@ -147,33 +164,27 @@ class RawLayer:
         log = self.file_log()
         loaded = log.where(_IS_IN_TABLE).join(paths, "file_path", "left_semi").select("file_path", "md5").distinct()
         entries = loaded.selectExpr("*", "'WITHDRAWN' AS status", f"{literal(run_time)} AS run_ts")
-        source = [f"file_path AS {FILE_NAME}", f"md5 AS {FILE_MD5}"]
-        now = commit.append("files", entries).rows.selectExpr(*source)
-        earlier = log.where("status = 'WITHDRAWN'").selectExpr(*source)
-        rows, file = self.read(), [FILE_NAME, FILE_MD5]
-        return rows.join(now, file, "left_semi"), rows.join(now.union(earlier), file, "left_anti")
+        now, rows = commit.append("files", entries).rows.selectExpr(*_AS_PROVENANCE), self.read()
+        return rows.join(now, now.columns, "left_semi"), self.not_withdrawn(rows.join(now, now.columns, "left_anti"))
+
+    def not_withdrawn(self, rows: DataFrame) -> DataFrame:
+        """Raw rows without those of withdrawn files."""
+        withdrawn = self.file_log().where("status = 'WITHDRAWN'").selectExpr(*_AS_PROVENANCE)
+        return rows.join(withdrawn, withdrawn.columns, "left_anti")
 
 
 def query_in_place(landing: Landing, entity: Entity) -> DataFrame:
     """The records of all the entity's decodable files, of any width, without loading them."""
-    inspected = landing.inspect(landing.files(*entity.landing_prefixes), entity)
-    files, metrics = materialize(
-        inspected, "inspection", doubtful="count_if(NOT is_ordinary)", **FileSummary.aggregates("records > 0")
-    )
-    summary = FileSummary.of(metrics)
-    scanned = landing.scan(entity, summary, skip_broken=metrics["doubtful"] > 0)
-    return landing.records(files.where("records > 0"), summary, entity, scanned)
+    inspected = materialize(landing.inspect(landing.files(*entity.landing_prefixes)), "inspection").rows
+    return landing.records(materialize(landing.counted(inspected, entity), "verdicts").rows, entity)
 
 
-def _all_or_nothing(checked: DataFrame, on_malformed: OnMalformed) -> DataFrame:
+def _all_or_nothing(files: DataFrame, still_as_logged: DataFrame, on_malformed: OnMalformed) -> DataFrame:
     """Fail on a rejected file, or hold back the files that share one of the entity's two folders with it."""
-    files, found = materialize(
-        checked,
-        "inspection",
-        first_bad_file="min(if(status = 'REJECTED', file_path, NULL))",
-        bad_folders=f"collect_set(if(status = 'REJECTED', {FOLDER_OF_FILE}, NULL))",
-    )
-    if found["first_bad_file"] and on_malformed is OnMalformed.FAIL:
-        raise LoadError(f"{found['first_bad_file']} is malformed")
-    is_aborted = f"status = 'LOADED' AND {is_in(FOLDER_OF_FILE, found['bad_folders'])}"
+    rejected = union_all([files, still_as_logged]).where("status = 'REJECTED'")
+    placed = rejected.selectExpr("file_path", f"{FOLDER_OF_FILE} AS folder")
+    first_bad_files = dict(aggregate(placed, ["folder"], first="min(file_path)").collect())
+    if first_bad_files and on_malformed is OnMalformed.FAIL:
+        raise LoadError(f"{min(first_bad_files.values())} is malformed")
+    is_aborted = f"status = 'LOADED' AND {is_in(FOLDER_OF_FILE, first_bad_files)}"
     return files.selectExpr("* EXCEPT (status)", f"if({is_aborted}, 'ABORTED', status) AS status")

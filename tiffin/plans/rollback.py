@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tiffin.functions.sqltext import literal, quoted, struct_of
-from tiffin.model.spec import LOAD_TIME
+from tiffin.model.spec import FILE_MD5, FILE_NAME, LOAD_TIME
 from tiffin.operators.changes import snapshot_changes
 from tiffin.operators.newest import merge_source
 from tiffin.operators.relational import look_up
@@ -29,10 +29,10 @@ def withdraw_files(tables: EntityTables, paths: DataFrame, run_time: datetime) -
         withdrawn, remaining = tables.raw.withdraw(commit, paths, run_time)
         before = commit.take("clean", withdrawn.selectExpr(*typed_keys(tables.entity)))
         if before is not None:
-            after = commit.append("clean", _rebuilt(tables, before, remaining)).rows
+            released = tables.clean.released().select("repaired.*").join(remaining, [FILE_NAME, FILE_MD5], "left_semi")
+            after = commit.append("clean", _rebuilt(tables, before, remaining.unionByName(released))).rows
             changes = snapshot_changes(before, after, [rules.surrogate_key], tables.entity.clean_columns)
-            marks = [f"{literal(run_time)} AS batch_ts", "change_action = 'INSERT' AS is_final"]
-            commit.append("changes", changes.selectExpr("*", *marks))
+            commit.append("changes", changes.selectExpr("*", f"{literal(run_time)} AS batch_ts"))
         commit.move(feed.name, run_time)
     tables.merge_dimension()
 

@@ -4,7 +4,8 @@ Each step is one commit that stores its output with its feed position. A run tha
 simply be started again: it finishes what is pending and repeats nothing.
 """
 
-from collections.abc import Callable, Iterable
+import time
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -20,7 +21,7 @@ from tiffin.model.schemas import column
 from tiffin.model.spec import LOAD_TIME, Entity
 from tiffin.operators.relational import union_all
 from tiffin.plans.clean import CleanLayer, MergeCounts, OnInvalid
-from tiffin.plans.dimension import DimensionLayer
+from tiffin.plans.dimension import DimensionLayer, HistoryCounts
 from tiffin.plans.raw import OnMalformed, RawLayer
 from tiffin.session import concurrently
 from tiffin.sources.landing import Landing
@@ -37,6 +38,16 @@ _RUN_LOG_SCHEMA = T.StructType(
         column("clean_rows", T.LongType()),
         column("dimension_rows", T.LongType(), "Null without a dimension"),
         column("current_rows", T.LongType(), "Current versions; equals clean_rows when the layers agree"),
+        column("run_files_loaded", T.LongType(), "Files that this run loaded"),
+        column("run_files_rejected", T.LongType(), "Malformed files that this run was the first to meet"),
+        column("rows_loaded", T.LongType()),
+        column("rows_quarantined", T.LongType()),
+        column("clean_inserted", T.LongType()),
+        column("clean_updated", T.LongType()),
+        column("change_rows", T.LongType(), "Images recorded: one per insert, two per update"),
+        column("versions_opened", T.LongType(), "Null without a dimension"),
+        column("versions_closed", T.LongType(), "Null without a dimension"),
+        column("seconds", T.DoubleType(), "How long the load and the merges took"),
     ]
 )
 
@@ -57,7 +68,7 @@ class EntityTables:
         self.entity = entity
         self.tolerance = tolerance
         self.store = Store(spark, f"{path}/{entity.name}")
-        self.store.declare(Table("runs", _RUN_LOG_SCHEMA, f"{entity.description}: table sizes after each run"))
+        self.store.declare(Table("runs", _RUN_LOG_SCHEMA, f"{entity.description}: the counts of each run"))
         self.raw = RawLayer(self.store, entity)
         self.clean = CleanLayer(self.store, entity, tolerance.on_invalid, tolerance.unique_keys)
         self.dimension = DimensionLayer(self.store, entity, close_on_delete=True) if entity.dimension else None
@@ -74,21 +85,31 @@ class EntityTables:
         """Merge the pending raw batches, up to an optional time, into the clean table."""
         return self.clean.follow(self.raw, through)
 
-    def merge_dimension(self, through: datetime | None = None) -> None:
-        """Merge the clean table's pending changes, up to an optional time, into the dimension."""
-        if self.dimension:
-            self.dimension.follow(self.clean, through)
+    def merge_dimension(self, through: datetime | None = None) -> HistoryCounts | None:
+        """Merge the clean table's pending changes, up to an optional time, into the dimension if there is one."""
+        return self.dimension and self.dimension.follow(self.clean, through)
 
-    def catch_up(self) -> None:
+    def catch_up(self) -> tuple[MergeCounts, HistoryCounts | None]:
         """Bring the clean table and the dimension up to date with the raw table."""
-        self.merge_clean()
-        self.merge_dimension()
+        return self.merge_clean(), self.merge_dimension()
 
-    def run(self, landing: Landing, run_time: datetime) -> None:
-        """Create missing tables, load the new files as the batch ``run_time`` and merge them."""
+    def run(self, landing: Landing, run_time: datetime, prefixes: Sequence[str] = ("",)) -> dict[str, float | None]:
+        """Load the new files under ``prefixes`` as the batch ``run_time``, merge them, and return the run's figures."""
+        began, chosen = time.monotonic(), self.entity.narrowed(prefixes)
         self.create_missing()
-        self.raw.load(landing, run_time, self.tolerance.on_malformed)
-        self.catch_up()
+        self.store.compact_if_due()
+        loaded = self.raw.load(landing, run_time, self.tolerance.on_malformed, chosen)[1:] if chosen else (0, 0, 0)
+        merged, history = self.catch_up()
+        return {
+            **dict(zip(("run_files_loaded", "run_files_rejected", "rows_loaded"), loaded)),
+            "rows_quarantined": merged.quarantined,
+            "clean_inserted": merged.inserted,
+            "clean_updated": merged.updated,
+            "change_rows": merged.inserted + 2 * merged.updated,
+            "versions_opened": history and history.opened,
+            "versions_closed": history and history.closed,
+            "seconds": round(time.monotonic() - began, 3),
+        }
 
     def reset(self) -> None:
         """Empty all layers and forget feed positions and loaded files, keeping the declarations."""
@@ -101,8 +122,8 @@ class EntityTables:
         self.raw.adopt(raw.selectExpr(f"* EXCEPT ({LOAD_TIME})", f"{literal(run_time)} AS {LOAD_TIME}"))
         self.catch_up()
 
-    def log_run(self, run_time: datetime) -> DataFrame:
-        """Count what the layers hold, add the counts to the run log and return that row."""
+    def log_run(self, run_time: datetime, figures: dict[str, float | None]) -> DataFrame:
+        """Add a run's figures and what the layers hold now to the run log, and return that row."""
         files = self.raw.file_log().selectExpr("file_path", "md5", "status").distinct()
         tables = ["raw", "quarantine", "clean", *(["dimension", "dimension_closed"] if self.dimension else [])]
         items = union_all(
@@ -121,6 +142,7 @@ class EntityTables:
         if self.dimension:
             counts.append("count_if(item IN ('dimension', 'dimension_closed')) AS dimension_rows")
             counts.append("count_if(item = 'dimension') AS current_rows")
+        counts += [f"{value} AS {name}" for name, value in figures.items() if value is not None]
         entry = items.selectExpr(f"{literal(run_time)} AS run_ts", f"{literal(self.entity.name)} AS entity", *counts)
         with self.store.commit() as commit:
             return commit.append("runs", entry).rows
@@ -146,12 +168,14 @@ class Warehouse:
         """Run a step for all entities at once. One entity's failure does not stop the others."""
         return concurrently(self.spark, *(partial(step, tables) for tables in self.entities.values()))
 
-    def run(self, landing: Landing, run_time: datetime) -> DataFrame:
+    def run(self, landing: Landing, run_time: datetime, prefixes: Sequence[str] = ("",)) -> DataFrame:
         """Run every entity from files to its last layer and return the new rows of the run log."""
+        entities = [tables.entity for tables in self.entities.values()]
+        if strays := [prefix for prefix in prefixes if not any(entity.narrowed([prefix]) for entity in entities)]:
+            raise ValueError(f"{strays} lie outside the folders of {list(self.entities)}")
 
         def run_entity(tables: EntityTables) -> DataFrame:
-            tables.run(landing, run_time)
-            return tables.log_run(run_time)
+            return tables.log_run(run_time, tables.run(landing, run_time, prefixes))
 
         return union_all(self.for_each(run_entity))
 
@@ -167,12 +191,14 @@ def run_warehouse(
     entities: Iterable[Entity] = ENTITIES.values(),
     run_time: datetime | None = None,
     tolerance: Tolerance = Tolerance(),
+    prefixes: Sequence[str] = ("",),
 ) -> DataFrame:
     """Load a landing folder into a warehouse folder; return one row of counts per entity.
 
     ``run_time`` is UTC and defaults to the clock. It must rise from one load to the next.
+    ``prefixes`` narrow the load to some files, folders or beginnings of names; no other file is opened.
     """
     landing = Landing(spark, landing_path)
     if not landing.folder.exists():
         raise FileNotFoundError(f"there is no landing folder {landing.folder.path}")
-    return Warehouse(spark, warehouse_path, entities, tolerance).run(landing, run_time or utc_now())
+    return Warehouse(spark, warehouse_path, entities, tolerance).run(landing, run_time or utc_now(), prefixes)

@@ -54,7 +54,7 @@ def delivery_strict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored changes to the clean customer table, an update being an old and a new image."""
-    return _merged(spark, data_dir, CUSTOMER).changes().drop("is_final", CUSTOMER.upsert.surrogate_key)
+    return _merged(spark, data_dir, CUSTOMER).changes().drop(CUSTOMER.upsert.surrogate_key)
 
 
 def customer_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

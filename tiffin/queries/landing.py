@@ -16,7 +16,7 @@ from tiffin.queries import NEXT_LOAD
 from tiffin.reports import loads
 from tiffin.scratch import new_folder
 from tiffin.sources.dataset import Dataset
-from tiffin.sources.landing import Landing, bad_records, belongs_to
+from tiffin.sources.landing import Landing, belongs_to
 
 
 def landing_file_list(spark: SparkSession, data_dir: str, prefix: str = "delta/") -> DataFrame:
@@ -35,7 +35,9 @@ def landing_query_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that would abort a load, by file and position."""
-    return bad_records(Dataset(spark, data_dir).landing_files(), list(ENTITIES.values()))
+    landing = Landing(spark, new_folder(spark, "landing"))
+    landing.unpack(Dataset(spark, data_dir).landing_files().where(belongs_to(ENTITIES.values())))
+    return landing.bad_records(list(ENTITIES.values()))
 
 
 def landing_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def landing_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_copy_new_files(spark: SparkSession, data_dir: str, run_time: datetime = NEXT_LOAD) -> DataFrame:
     """Append the new, well-formed address files to the raw table and return the appended rows."""
     landing, warehouse = restore(Dataset(spark, data_dir), new_folder(spark, "copy"), [ADDRESS])
-    return warehouse["address"].raw.load(landing, run_time)
+    return warehouse["address"].raw.load(landing, run_time).rows
 
 
 def raw_copy_or_abort(spark: SparkSession, data_dir: str, run_time: datetime = NEXT_LOAD) -> DataFrame:

@@ -1,14 +1,13 @@
 """The per-file work on a landing folder that Spark's own file sources cannot do.
 
 They skip empty and hidden files, repair bad UTF-8 without a word and cannot write a file under a
-given name. The functions here run in ``mapInArrow`` tasks, on rows that each name a file. Files are
-streamed, not held in memory. The module imports nothing from the package, because it is
-sent to the executors by value.
+given name. The functions here run in ``mapInArrow`` tasks, on rows that each name a file. They stream
+bytes and parse no records. The module imports nothing from the package, because it is sent to the
+executors by value.
 """
 
 import bz2
 import codecs
-import csv
 import gzip
 import hashlib
 import io
@@ -17,41 +16,30 @@ import posixpath
 import re
 import uuid
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import nullcontext
+from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
 from itertools import islice
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-NULL_MARKER = "\\N"
-
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
 _BUFFER_BYTES = 1 << 20
 _ROWS_PER_BATCH = 4096
-_LONGEST_FIELD = (1 << 31) - 1
 _DECOMPRESSORS = {".gz": gzip.open, ".bz2": bz2.open}
 
-# A comma and the field after it, quoted or not.
-_TOKEN = re.compile(r',("(?:[^"]|"")*"|[^,]*)')
-
-# A whole field in quotes that stays within its line, and the bytes that give a file no structure.
-_QUOTED_FIELD = re.compile(rb'"(?<![^,\n]")(?:[^"\n]++|"")*+"(?=,|\r?\n)')
-_NOT_STRUCTURE = bytes(byte for byte in range(256) if byte not in b',"\n')
+_ALL_BUT_QUOTES_AND_LINE_FEEDS = bytes(byte for byte in range(256) if byte not in b'"\n')
+_BLANK_LINE = re.compile(rb"\n[\x00-\x09\x0b-\x20]+\n")
 
 # Paths that Spark's file sources hide, cannot open, or decompress although the format does not say so.
 _AWKWARD_PATH = re.compile(r"(^|/)[._]|:|\._COPYING_$|\.(?!gz$|bz2$)(?i:gz|gzip|bz2|zstd?|lz4|snappy|deflate)$")
 
 
-class UndecodableError(ValueError):
-    """The bytes are not UTF-8 CSV, compressed as the file's name says."""
-
-
 def per_row(
     task: Callable[..., Iterable[tuple]], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -78,137 +66,150 @@ def put_file(root: str, file_path: str, modified_at: datetime, content: bytes) -
     yield (file_path,)
 
 
-def list_files(root: str, prefix: str) -> Iterator[tuple]:
-    """Path, size and modification time of every file whose relative path starts with the prefix."""
+def list_entries(
+    root: str, recursive: bool, file_path: str, size_bytes: int | None = None, modified_at: datetime | None = None
+) -> Iterator[tuple]:
+    """Path, size and modification time of the files whose relative path starts with ``file_path``.
+
+    Unless ``recursive``, a subfolder is left to a later step as a row without a size. A row that has
+    a size is a file that an earlier step found, and is passed on.
+    """
+    if size_bytes is not None:
+        yield file_path, size_bytes, modified_at
+        return
     files, base = _file_system(root)
-    folders = [posixpath.dirname(f"{base}/{prefix}")]
-    while folders:
-        entries = files.get_file_info(fs.FileSelector(folders.pop(), allow_not_found=True))
-        # Hadoop's local file system keeps a checksum file beside each file that it writes.
-        side_files = {f".{entry.base_name}.crc" for entry in entries}
-        for entry in entries:
-            path = entry.path[len(base) + 1 :]
-            if not path.startswith(prefix) or entry.base_name in side_files:
-                continue
-            if entry.type == fs.FileType.Directory:
-                folders.append(entry.path)
-            elif entry.is_file:
-                yield path, entry.size, _EPOCH + entry.mtime_ns // 1000 * _MICROSECOND
+    entries = files.get_file_info(fs.FileSelector(posixpath.dirname(f"{base}/{file_path}"), allow_not_found=True))
+    # Hadoop's local file system keeps a checksum file beside each file that it writes.
+    side_files = {f".{entry.base_name}.crc" for entry in entries}
+    for entry in entries:
+        path = entry.path[len(base) + 1 :]
+        if not path.startswith(file_path) or entry.base_name in side_files:
+            continue
+        if entry.is_file:
+            yield _listed(path, entry)
+        elif entry.type == fs.FileType.Directory:
+            yield from list_entries(root, True, f"{path}/") if recursive else [(f"{path}/", None, None)]
+
+
+def describe_file(root: str, file_path: str) -> Iterator[tuple]:
+    """The listing row of one file, if it is still there."""
+    files, base = _file_system(root)
+    if (entry := files.get_file_info(f"{base}/{file_path}")).is_file:
+        yield _listed(file_path, entry)
 
 
 def checksum_file(root: str, file_path: str, size_bytes: int, modified_at: datetime) -> Iterator[tuple]:
     """The listing row with the MD5 of the file's stored bytes."""
-    yield file_path, size_bytes, _md5(root, file_path), modified_at
+    with _Checksummed(root, file_path) as stored:
+        yield file_path, size_bytes, stored.md5(), modified_at
 
 
-def inspect_file(root: str, fields: int, file_path: str, size_bytes: int, modified_at: datetime) -> Iterator[tuple]:
-    """The listing row with the checksum, record counts and decoding error of the file.
+def inspect_file(root: str, scratch: str, file_path: str, size_bytes: int, modified_at: datetime) -> Iterator[tuple]:
+    """The listing row with the checksum and decoding error of the file, and how Spark is to read it.
 
-    The last two values say whether Spark's CSV source would read the file as the format demands,
-    and whether every line is a record, so that the source may split the file.
+    That is: from which path, whether that is a copy, whether every line is a record, the bytes after
+    the header, and the longest line. A copy is made under ``scratch`` of the rare file that Spark
+    would skip for its name or misread for its header, or in which a quote may be left open. It has a
+    plain header and the checksum as its last line, which only an open quote can swallow.
     """
-    source = _CsvFile(file_path, partial(_open, root, file_path))
-    try:
-        records, bad_records = source.count_plain_records(fields), 0
-        is_line_per_record = records is not None
-        if not is_line_per_record:
-            widths = Counter(width for width, _ in source.records())
-            records, bad_records = widths.total(), widths.total() - widths[fields]
-        is_ordinary = not _AWKWARD_PATH.search(file_path) and source.has_plain_header()
-        verdict = records, bad_records, None, is_ordinary, is_line_per_record
-    except UndecodableError as problem:
-        verdict = 0, 0, str(problem), False, False
-    yield file_path, size_bytes, _md5(root, file_path), modified_at, *verdict
-
-
-def read_records(root: str, fields: int, file_path: str, size_bytes: int) -> Iterator[tuple]:
-    """The records of a decodable file, padded or cut to ``fields`` values, then its path and size."""
-    for _, lines in _CsvFile(file_path, partial(_open, root, file_path)).records():
-        tokens = _TOKEN.findall("," + "".join(lines).removesuffix("\n"))
-        values = [token[1:-1].replace('""', '"') if token.startswith('"') else token or None for token in tokens]
-        padded = [None if value == NULL_MARKER else value for value in values] + [None] * fields
-        yield *padded[:fields], file_path, size_bytes
-
-
-def find_bad_records(file_path: str, fields: int, content: bytes) -> Iterator[tuple]:
-    """Number and field count of each record of the wrong width; record 0 for an undecodable file."""
-    source = _CsvFile(file_path, partial(io.BytesIO, content))
-    try:
-        if source.count_plain_records(fields) is not None or {width for width, _ in source.records()} <= {fields}:
-            return
-    except UndecodableError:
-        yield file_path, 0, fields, None
-        return
-    for number, (width, _) in enumerate(source.records(), 1):
-        if width != fields:
-            yield file_path, number, fields, width
-
-
-class _CsvFile:
-    """A landed file that can be read any number of times."""
-
-    def __init__(self, path: str, open_stored: Callable[[], BinaryIO]):
-        self._open_stored = open_stored
-        self._decompress = _DECOMPRESSORS.get("." + path.rpartition(".")[2], nullcontext)
-
-    def count_plain_records(self, fields: int) -> int | None:
-        """The number of records if each is one line of the right width, else None.
-
-        Most files are like that. Checking whole blocks for the expected pattern of commas and line
-        feeds is many times faster than parsing them.
-        """
-        pattern, count = b"," * (fields - 1) + b"\n", 0
-        with self._content() as content:
-            content.readline().decode()
-            while block := content.read(_BUFFER_BYTES) + content.readline():
-                block.decode()
-                unquoted = _QUOTED_FIELD.sub(b"_", block.removesuffix(b"\n") + b"\n")
-                structure = unquoted.translate(None, _NOT_STRUCTURE)
-                lines = len(structure) // len(pattern)
-                if structure != pattern * lines:
-                    return None
-                count += lines
-        return count
-
-    def records(self) -> Iterator[tuple[int, list[str]]]:
-        """The number of fields and the lines of each record."""
-        with self._content() as content:
-            yield from _split_records(islice(map(bytes.decode, content), 1, None))
-
-    def has_plain_header(self) -> bool:
-        """Whether the first line is a whole record, which is what Spark takes for the header."""
-        with self._content() as content:
-            header = content.readline().removeprefix(codecs.BOM_UTF8)
-        return bool(header.strip()) and b'"' not in _QUOTED_FIELD.sub(b"_", header)
-
-    @contextmanager
-    def _content(self) -> Iterator[BinaryIO]:
+    facts, source = _read_through(root, file_path), f"{root}/{file_path}"
+    is_doubtful = _AWKWARD_PATH.search(file_path) or not facts.has_plain_header or facts.unpaired_quotes % 2
+    is_copy = bool(is_doubtful and facts.body_bytes and not facts.error)
+    if is_copy:
+        (files, base), name = _file_system(scratch), f"{uuid.uuid4().hex}.csv"
+        files.create_dir(base)
+        with files.open_output_stream(f"{base}/{name}", compression=None) as copy:
+            copy.write(b"header\n")
+            facts, source = _read_through(root, file_path, copy), f"{scratch}/{name}"
+            copy.write(f"\n{facts.md5}\n".encode())
+    is_line_per_record = not (facts.unpaired_quotes or facts.has_blank_line)
+    reading = source, is_copy, is_line_per_record, facts.body_bytes, facts.longest_line
+    yield file_path, size_bytes, facts.md5, modified_at, facts.error, *reading
+
+
+@dataclass
+class _Facts:
+    """What one pass over a file's bytes shows."""
+
+    md5: str = ""
+    error: str | None = None
+    has_plain_header: bool = True
+    has_blank_line: bool = False
+    unpaired_quotes: int = 0
+    body_bytes: int = 0
+    longest_line: int = 0
+
+    def add(self, lines: bytes) -> None:
+        """Take in a block of whole lines."""
+        framed = b"\n" + lines + b"\n"
+        line_lengths = np.diff(np.flatnonzero(np.frombuffer(framed, np.uint8) == ord("\n")))
+        self.longest_line = max(self.longest_line, int(line_lengths.max()))
+        self.has_blank_line |= bool(_BLANK_LINE.search(framed))
+        self.unpaired_quotes += _lines_with_odd_quotes(lines)
+        self.body_bytes += len(lines)
+
+
+class _Checksummed(io.RawIOBase):
+    """A stored file that is hashed as it is read."""
+
+    _stream = None
+
+    def __init__(self, root: str, file_path: str):
+        files, base = _file_system(root)
+        self._stream = files.open_input_stream(f"{base}/{file_path}", compression=None)
+        self._digest = hashlib.md5(usedforsecurity=False)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self._stream.read(len(buffer))
+        self._digest.update(data)
+        buffer[: len(data)] = data
+        return len(data)
+
+    def md5(self) -> str:
+        """The checksum, once what is left has been read too."""
+        while self.read(_BUFFER_BYTES):
+            pass
+        return self._digest.hexdigest()
+
+    def close(self) -> None:
+        if self._stream:
+            self._stream.close()
+
+
+def _read_through(root: str, file_path: str, copy: BinaryIO | None = None) -> _Facts:
+    """Hash, decompress and decode a file in one pass, and optionally copy what follows its header."""
+    facts, decompress = _Facts(), _DECOMPRESSORS.get("." + file_path.rpartition(".")[2], nullcontext)
+    stored = _Checksummed(root, file_path)
+    with io.BufferedReader(stored, _BUFFER_BYTES) as buffered:
         try:
-            with self._open_stored() as stored, self._decompress(stored) as content:
-                yield content
-        except (UnicodeDecodeError, csv.Error, EOFError, zlib.error, gzip.BadGzipFile) as problem:
-            raise UndecodableError(str(problem)) from problem
+            with decompress(buffered) as content:
+                header = content.readline().removeprefix(codecs.BOM_UTF8)
+                facts.has_plain_header = max(header.decode(), default="") > " " and not _lines_with_odd_quotes(header)
+                while lines := content.read(_BUFFER_BYTES) + content.readline():
+                    lines.decode()
+                    facts.add(lines)
+                    if copy:
+                        copy.write(lines)
+        except (UnicodeDecodeError, EOFError, zlib.error, gzip.BadGzipFile) as problem:
+            facts.error = str(problem)
         except OSError as problem:
             # bz2 has no error class of its own. Any other OSError is the storage's and must fail the task.
             if problem.args != ("Invalid data stream",):
                 raise
-            raise UndecodableError(str(problem)) from problem
+            facts.error = str(problem)
+        facts.md5 = stored.md5()
+    return facts
 
 
-def _split_records(lines: Iterable[str]) -> Iterator[tuple[int, list[str]]]:
-    consumed = []
+def _lines_with_odd_quotes(lines: bytes) -> int:
+    return lines.translate(None, _ALL_BUT_QUOTES_AND_LINE_FEEDS).replace(b'""', b"").count(b'"')
 
-    def without_carriage_returns() -> Iterator[str]:
-        # Only a line feed ends a record, but the csv module would also stop at a carriage return.
-        for line in lines:
-            consumed.append(line)
-            yield line.replace('"\r\n', '"\n').replace("\r", "_") if "\r" in line else line
 
-    csv.field_size_limit(_LONGEST_FIELD)
-    for record in csv.reader(without_carriage_returns(), strict=True):
-        if record:
-            yield len(record), consumed.copy()
-        consumed.clear()
+def _listed(path: str, entry: fs.FileInfo) -> tuple:
+    return path, entry.size, _EPOCH + entry.mtime_ns // 1000 * _MICROSECOND
 
 
 def _file_system(root: str) -> tuple[fs.FileSystem, str]:
@@ -217,16 +218,3 @@ def _file_system(root: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + path.lstrip("/")
     return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else root)
-
-
-def _open(root: str, file_path: str) -> BinaryIO:
-    files, base = _file_system(root)
-    return io.BufferedReader(files.open_input_stream(f"{base}/{file_path}", compression=None), _BUFFER_BYTES)
-
-
-def _md5(root: str, file_path: str) -> str:
-    digest = hashlib.md5(usedforsecurity=False)
-    with _open(root, file_path) as stored:
-        while block := stored.read(_BUFFER_BYTES):
-            digest.update(block)
-    return digest.hexdigest()

@@ -27,6 +27,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._resolve(relative)))
 
+    def visible(self, relative: str) -> list[str]:
+        """The relative paths of a subfolder's entries, without the markers and checksums that Spark hides."""
+        return [f"{relative}/{name}" for name in self.names(relative) if not name.startswith((".", "_"))]
+
     def make(self, relative: str = "") -> None:
         """Create the folder, or a subfolder, with its parents."""
         self._files.mkdirs(self._resolve(relative))

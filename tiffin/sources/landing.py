@@ -4,22 +4,27 @@ A file is UTF-8, compressed if its name ends in ``.gz`` or ``.bz2``. Line feeds
 line is a header and is ignored, as are empty lines. Fields bind by position and may stand in double
 quotes. ``\\N`` and an unquoted empty field are null, ``""`` is the empty string. A file is
 *well-formed* if it decodes that way and every record has the entity's number of fields.
+
+Records are parsed and counted by Spark's CSV source alone, which is given exactly the chosen files and
+is never told to skip what it cannot read.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, fields
-from datetime import datetime, timedelta
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tiffin.functions.sqltext import any_of, first_match, literal, quoted
+from tiffin.functions.sqltext import any_of, literal, quoted
 from tiffin.model.spec import FILE_MD5, FILE_NAME, FILE_TIME, Entity
-from tiffin.operators.relational import look_up
+from tiffin.operators.relational import aggregate, look_up, union_all
+from tiffin.scratch import materialize, new_folder
+from tiffin.session import concurrently
 from tiffin.sources import file_tasks
 from tiffin.sources.folders import Folder
 
@@ -33,54 +38,50 @@ CSV_DIALECT = {
     "escape": '"',
     # The default is the NUL character, which would then vanish from quoted fields.
     "charToEscapeQuoteEscaping": '"',
-    "nullValue": file_tasks.NULL_MARKER,
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_SCAN_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+_SCAN_OPTIONS = {
+    **CSV_DIALECT,
+    "header": "true",
+    "recursiveFileLookup": "true",
+    "ignoreCorruptFiles": "false",
+    "ignoreMissingFiles": "false",
+    # With pruning, Spark would not notice that a record has the wrong number of fields.
+    "columnPruning": "false",
+    "columnNameOfCorruptRecord": "_misfit",
+}
+
+# Spark's parser reserves room for the widest record. No line has more fields than bytes. A record
+# of several lines gets room for this many fields more, and one that is wider still fails the job.
+_SPARE_FIELDS = 1 << 20
 
-# Files up to this size are always read by one task.
-SPLIT_ABOVE_BYTES = 4 << 20
+# Folders down to this depth, such as delta/menu/2024-03-08, are dealt out to tasks of their own.
+_LISTING_DEPTH = 3
+
+# A task hashes about this many bytes at most, and opening a file costs as much as reading so many.
+_TASK_BYTES = 128 << 20
+_OPENING_BYTES = 32 << 10
 
 # The landing folder of a file, such as delta/menu.
 FOLDER_OF_FILE = "substring_index(file_path, '/', 2)"
 
-# A condition on the rows of ``Landing.inspect``.
+# A condition on the rows of ``Landing.counted``.
 WELL_FORMED = "decoding_error IS NULL AND bad_records = 0"
 
 _LISTED = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
 _CHECKSUMMED = "file_path STRING, size_bytes BIGINT, md5 STRING, modified_at TIMESTAMP_NTZ"
 _INSPECTED = (
-    f"{_CHECKSUMMED}, records BIGINT, bad_records BIGINT, decoding_error STRING, "
-    "is_ordinary BOOLEAN, is_line_per_record BOOLEAN"
+    f"{_CHECKSUMMED}, decoding_error STRING, "
+    "source STRING, is_copy BOOLEAN, is_line_per_record BOOLEAN, body_bytes BIGINT, longest_line BIGINT"
 )
 
+# The path is URL-encoded, except that a plus sign stands for itself.
+_SCANNED_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
-@dataclass(frozen=True)
-class FileSummary:
-    """The few facts about a set of inspected files that decide how their folders are scanned."""
-
-    records: int
-    oldest: str | None
-    largest: int
-    largest_unsplittable: int
-    unusual_files: int
-
-    @staticmethod
-    def aggregates(wanted: str) -> dict[str, str]:
-        """The aggregates that summarise the files that meet a condition."""
-        return {
-            "records": f"coalesce(sum(if({wanted}, records, 0)), 0)",
-            "oldest": f"string(min(if({wanted}, modified_at, NULL)))",
-            "largest": f"coalesce(max(if({wanted}, size_bytes, 0)), 0)",
-            "largest_unsplittable": f"coalesce(max(if({wanted} AND NOT is_line_per_record, size_bytes, 0)), 0)",
-            "unusual_files": f"count_if({wanted} AND NOT is_ordinary)",
-        }
-
-    @classmethod
-    def of(cls, metrics: Mapping[str, Any]) -> "FileSummary":
-        """Pick the summary out of metrics that were measured with ``aggregates``."""
-        return cls(**{field.name: metrics[field.name] for field in fields(cls)})
+# What is left of a record of the wrong width without its quoted fields.
+_UNQUOTED = r"""regexp_replace(ltrim('\n', _misfit), r'(?<![^,])"(?:[^"]++|"")*+"', '')"""
 
 
 class Landing:
@@ -103,76 +104,127 @@ class Landing:
         """Path, size and time of the files under prefixes, each a file, a folder or the start of a name."""
         outermost = {prefix for prefix in prefixes if not prefix.startswith(tuple(set(prefixes) - {prefix}))}
         choices = ", ".join(map(literal, sorted(outermost)))
-        tasks = self.spark.range(0, len(outermost), 1, len(outermost)).selectExpr(f"array({choices})[id] AS prefix")
-        return self._run(tasks, file_tasks.list_files, _LISTED)
+        tasks = self.spark.range(len(outermost), numPartitions=len(outermost))
+        entries = tasks.selectExpr(f"array({choices})[id] AS file_path")
+        for _ in range(max(1, _LISTING_DEPTH - min(prefix.count("/") for prefix in outermost))):
+            found = self._run(entries, file_tasks.list_entries, _LISTED, False)
+            entries = found.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        return self._run(entries, file_tasks.list_entries, _LISTED, True)
+
+    def described(self, paths: DataFrame) -> DataFrame:
+        """The same for the files named in ``file_path``, without listing any folder."""
+        return self._run(paths.select("file_path"), file_tasks.describe_file, _LISTED)
 
     def checksums(self, files: DataFrame) -> DataFrame:
         """Listed files with the ``md5`` of their stored bytes."""
         return self._run(self._spread(files), file_tasks.checksum_file, _CHECKSUMMED)
 
-    def inspect(self, files: DataFrame, entity: Entity) -> DataFrame:
-        """Listed files with ``md5``, ``records``, ``bad_records``, ``decoding_error`` and how to read them."""
-        return self._run(self._spread(files), file_tasks.inspect_file, _INSPECTED, len(entity.fields))
+    def inspect(self, files: DataFrame) -> DataFrame:
+        """Listed files with ``md5``, ``decoding_error`` and how to read them. Store the result before using it."""
+        scratch = Folder(self.spark, new_folder(self.spark, "copies")).path
+        return self._run(self._spread(files), file_tasks.inspect_file, _INSPECTED, scratch)
 
-    def scan(self, entity: Entity, wanted: FileSummary, skip_broken: bool = True) -> DataFrame:
-        """What Spark's CSV source finds in the entity's folders: text fields, file path and file size.
+    def counted(self, files: DataFrame, entity: Entity, wanted: str = "true") -> DataFrame:
+        """Inspected files with their ``records`` and ``bad_records``; only the ``wanted`` ones are read.
 
-        Files older than all ``wanted`` ones are not opened, and large ones are split among tasks
-        if no record in them spans lines. Short records are padded and long ones cut. A file that
-        cannot be read to its end gives what can be, or without ``skip_broken`` fails the job.
+        A quote that is never closed becomes the file's ``decoding_error``.
         """
-        options = {**_SCAN_OPTIONS, "ignoreCorruptFiles": skip_broken, "timeZone": "UTC"}
-        if wanted.oldest:
-            threshold = datetime.fromisoformat(wanted.oldest) - timedelta(seconds=1)
-            options["modifiedAfter"] = threshold.isoformat(timespec="seconds")
-        folders = [self.folder.child(prefix) for prefix in entity.landing_prefixes if self.folder.exists(prefix)]
-        reader = self.spark.read.schema(_text_schema(entity)).options(**options)
-        whole = self._with_file(reader.csv(folders, multiLine=True))
-        limit = max(wanted.largest_unsplittable, SPLIT_ABOVE_BYTES)
-        if wanted.largest <= limit:
-            return whole.where(f"size_bytes <= {wanted.largest}")
-        split = self._with_file(reader.csv(folders, multiLine=False))
-        return whole.where(f"size_bytes <= {limit}").unionByName(split.where(f"size_bytes > {limit}"))
-
-    def watch(self, entity: Entity) -> DataFrame:
-        """``scan`` as a stream that delivers each path once, however old the file is on arrival."""
+        counts = aggregate(
+            self._scan(files.where(wanted), entity),
+            ["file_path"],
+            scanned="count_if(NOT _is_end_mark)",
+            misfits="count_if(_misfit IS NOT NULL AND NOT _is_end_mark)",
+            is_left_open="bool_or(is_copy) AND NOT bool_or(_is_end_mark)",
+        )
+        return files.join(counts, "file_path", "left").selectExpr(
+            "* EXCEPT (decoding_error, scanned, misfits, is_left_open)",
+            "if(is_left_open, 'a quote is never closed', decoding_error) AS decoding_error",
+            "if(NOT is_left_open, scanned, 0) AS records",
+            "if(NOT is_left_open, misfits, 0) AS bad_records",
+        )
+
+    def records(self, files: DataFrame, entity: Entity) -> DataFrame:
+        """The records of counted files with their provenance. Short records are padded and long ones cut."""
+        rows = self._scan(files.where("records > 0"), entity).where("NOT _is_end_mark")
+        provenance = f"file_path AS {FILE_NAME}", f"modified_at AS {FILE_TIME}", f"md5 AS {FILE_MD5}"
+        return rows.selectExpr(*map(quoted, entity.raw_fields), *provenance)
+
+    def bad_records(self, entities: Sequence[Entity]) -> DataFrame:
+        """The records that would abort a load, by file and position; record 0 stands for an undecodable file."""
+        listed = self.files(*(prefix for entity in entities for prefix in entity.landing_prefixes))
+        inspected = materialize(self.inspect(listed), "inspection").rows
+        steps = [partial(self._bad_records, inspected.where(belongs_to([entity])), entity) for entity in entities]
+        return union_all(concurrently(self.spark, *steps))
+
+    def arrivals(self, entity: Entity) -> DataFrame:
+        """A stream of the ``file_path`` of each file that Spark's file source sees arrive. It opens none."""
         for prefix in entity.landing_prefixes:
             self.folder.make(prefix)
         folders = ",".join(prefix.rstrip("/") for prefix in entity.landing_prefixes)
-        options = {**_SCAN_OPTIONS, "multiLine": True, "ignoreCorruptFiles": True, "maxFileAge": "36500d"}
-        reader = self.spark.readStream.schema(_text_schema(entity)).options(**options)
-        return self._with_file(reader.csv(self.folder.child(f"{{{folders}}}")))
+        schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+        reader = self.spark.readStream.format("binaryFile").schema(schema).option("maxFileAge", "36500d")
+        files = reader.load(f"{_escaped(self.folder.path)}/{{{folders}}}", recursiveFileLookup=True)
+        return files.selectExpr(f"substring({_SCANNED_PATH}, {len(self.folder.path) + 2}) AS file_path")
 
-    def records(self, files: DataFrame, summary: FileSummary, entity: Entity, scanned: DataFrame) -> DataFrame:
-        """The records of inspected ``files`` with their provenance, picked out of ``scanned``.
+    def _bad_records(self, files: DataFrame, entity: Entity) -> DataFrame:
+        """Malformed files are read again unsplit, so that their records have consecutive ids.
 
-        A file whose size has changed since gives none. The rare file that Spark's source would skip
-        or misread, such as one whose name starts with an underscore, is read by a task instead.
+        The good records of a file fold into one row before the shuffle; they only mark where it starts.
         """
-        rows = scanned.selectExpr("*", "true AS is_ordinary")
-        if summary.unusual_files:
-            unusual = files.where("NOT is_ordinary").select("file_path", "size_bytes")
-            schema = f"{_text_schema(entity)}, file_path STRING, size_bytes BIGINT"
-            parsed = self._run(self._spread(unusual), file_tasks.read_records, schema, len(entity.fields))
-            rows = rows.unionByName(parsed.selectExpr("*", "false AS is_ordinary"))
-        identity = ["file_path", "size_bytes", "is_ordinary"]
-        return look_up(rows, files.selectExpr(*identity, "modified_at", "md5"), identity, "inner").selectExpr(
-            *map(quoted, entity.raw_fields),
-            f"file_path AS {FILE_NAME}",
-            f"modified_at AS {FILE_TIME}",
-            f"md5 AS {FILE_MD5}",
+        malformed = materialize(self.counted(files, entity).where(f"NOT ({WELL_FORMED})"), "malformed").rows
+        rows = self._scan(malformed.withColumn("is_line_per_record", F.lit(False)), entity).where("NOT _is_end_mark")
+        widths = rows.selectExpr(
+            "*", "if(_misfit IS NULL, NULL, _row) AS bad_row", f"regexp_count({_UNQUOTED}, ',') + 1 AS found_fields"
+        )
+        numbered = aggregate(widths, ["file_path", "bad_row", "found_fields"], first_row="min(_row)").selectExpr(
+            "*", "bad_row - min(first_row) OVER (PARTITION BY file_path) + 1 AS record_no"
+        )
+        undecodable = malformed.where("decoding_error IS NOT NULL").selectExpr("file_path", "0L AS record_no")
+        return union_all([numbered.where("record_no > 0"), undecodable]).selectExpr(
+            "file_path", "record_no", f"{len(entity.fields)} AS expected_fields", "found_fields"
         )
 
-    def _with_file(self, rows: DataFrame) -> DataFrame:
-        # The path is URL-encoded, except that a plus sign stands for itself.
-        path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-        return rows.selectExpr(
-            "*", f"substring({path}, {len(self.folder.path) + 2}) AS file_path", "_metadata.file_size AS size_bytes"
+    def _scan(self, files: DataFrame, entity: Entity) -> DataFrame:
+        """The text fields of inspected, decodable files, and the whole text of a record of the wrong width.
+
+        Only the paths are collected, as Spark's file index needs them. A file whose lines are its
+        records may be split among tasks. One whose size has changed since fails the job.
+        """
+        readable, by_mode = files.where("decoding_error IS NULL AND body_bytes > 0"), defaultdict(dict)
+        room = f"least(body_bytes, longest_line + if(is_line_per_record, 0, {_SPARE_FIELDS})) + {len(entity.fields)}"
+        for source, spans_lines, width in readable.selectExpr("source", "NOT is_line_per_record", room).collect():
+            by_mode[spans_lines][_escaped(source)] = width
+
+        schema = ", ".join(f"{quoted(name)} STRING" for name in (*entity.file_fields, "_misfit"))
+        place = f"{_SCANNED_PATH} AS source", "_metadata.file_size AS _size", "monotonically_increasing_id() AS _row"
+        scans = [
+            self.spark.read.options(**_SCAN_OPTIONS, multiLine=spans_lines, maxColumns=max(widths.values()))
+            .csv(list(widths), schema)
+            .selectExpr("*", *place)
+            for spans_lines, widths in by_mode.items()
+        ]
+        if not scans:
+            columns = T.StructType.fromDDL(f"{schema}, source STRING, _size BIGINT, _row BIGINT")
+            scans = [self.spark.sql("SELECT NULL WHERE false").to(columns)]
+        about = readable.select("source", "file_path", "size_bytes", "modified_at", "md5", "is_copy")
+        unchanged = "if(is_copy OR _size = size_bytes, file_path, raise_error(source || ' changed while it was read'))"
+        return look_up(union_all(scans), about, ["source"]).selectExpr(
+            "* EXCEPT (file_path)",
+            f"{unchanged} AS file_path",
+            f"is_copy IS TRUE AND {quoted(entity.file_fields[0])} <=> md5 AS _is_end_mark",
         )
 
     def _spread(self, files: DataFrame) -> DataFrame:
-        """Deal files out to all cores. Spark sees only their short listing rows and would use one."""
-        return files.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        """Deal files in turn, largest first, to as many tasks as their bytes call for.
+
+        The listing is written first, so that a retried task deals the same files even if more have landed.
+        """
+        listed, sizes = materialize(files, "listing", work=f"coalesce(sum(size_bytes + {_OPENING_BYTES}), 0)")
+        per_task = min(max(sizes["work"] // self.spark.sparkContext.defaultParallelism, 1 << 20), _TASK_BYTES)
+        tasks = max(1, min(sizes["work"] // per_task, sizes["row_count"]))
+        turn = f"CAST(((monotonically_increasing_id() & 4294967295) + spark_partition_id()) % {tasks} AS INT) AS _turn"
+        ordered = listed.sortWithinPartitions(F.desc("size_bytes"), "file_path").selectExpr("*", turn)
+        return ordered.repartitionById(tasks, "_turn").drop("_turn")
 
     def _run(self, rows: DataFrame, task: Callable, schema: str, *arguments) -> DataFrame:
         return _map_rows(rows, partial(task, self.folder.path, *arguments), schema)
@@ -184,23 +236,15 @@ def belongs_to(entities: Iterable[Entity]) -> str:
     return any_of(f"startswith(file_path, {literal(prefix)})" for prefix in prefixes)
 
 
-def bad_records(archive: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """The records of archived files that would abort a load, by file and position."""
-    width = first_match((belongs_to([entity]), str(len(entity.fields))) for entity in entities)
-    files = archive.where(belongs_to(entities)).selectExpr("file_path", f"{width} AS fields", "content")
-    return _map_rows(
-        files, file_tasks.find_bad_records, "file_path STRING, record_no BIGINT, expected_fields INT, found_fields INT"
-    )
-
-
 def write_csv(rows: DataFrame, entity: Entity, path: str, compression: str = "none") -> None:
     """Write the entity's source fields to a new folder of files in the landing format."""
     fields = rows.selectExpr(*map(quoted, entity.file_fields))
     fields.write.options(**CSV_DIALECT, header="true", compression=compression).csv(path)
 
 
-def _text_schema(entity: Entity) -> str:
-    return ", ".join(f"{quoted(name)} STRING" for name in entity.file_fields)
+def _escaped(path: str) -> str:
+    """A path in which Spark's readers see no pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
 def _map_rows(rows: DataFrame, task: Callable, schema: str) -> DataFrame:

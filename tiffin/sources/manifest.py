@@ -1,6 +1,7 @@
 """The small numbered file that says which folders make up a store's tables."""
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
@@ -13,7 +14,8 @@ _SUBFOLDER = "_manifests"
 class Manifest:
     """One state of a store.
 
-    ``folders`` maps each table to its folders, and each folder of a feed to its latest time.
+    ``folders`` maps each table to its folders, and each folder of a feed to its latest time. A
+    folder of which some files were replaced gives way to the files that remain.
     ``version`` counts commits and ``generation`` counts resets.
     """
 
@@ -27,10 +29,10 @@ class Manifest:
     @classmethod
     def latest(cls, root: Folder) -> "Manifest":
         """The last published manifest, or that of an empty store."""
-        paths = published_paths(root)
-        if not paths:
+        newest = next(published_paths(root), None)
+        if newest is None:
             return cls()
-        manifest = cls(**json.loads(root.read_text(paths[-1])))
+        manifest = cls(**json.loads(root.read_text(newest)))
         manifest.folders = {table: _with_times(folders) for table, folders in manifest.folders.items()}
         manifest.positions = _with_times(manifest.positions)
         return manifest
@@ -39,12 +41,19 @@ class Manifest:
         """Become the next version. This fails if another writer has published that one."""
         self.version += 1
         text = json.dumps(asdict(self), default=datetime.isoformat)
-        root.publish_text(f"{_SUBFOLDER}/{self.version:010d}.json", text)
+        number = f"{self.version:010d}"
+        root.publish_text(f"{_SUBFOLDER}/{number[:6]}/{number[6:8]}/{number}.json", text)
 
 
-def published_paths(root: Folder) -> list[str]:
-    """The paths of a store's manifests, oldest first."""
-    return [f"{_SUBFOLDER}/{name}" for name in root.names(_SUBFOLDER) if name.endswith(".json")]
+def published_paths(root: Folder, within: str = _SUBFOLDER) -> Iterator[str]:
+    """The paths of a store's manifests, newest first.
+
+    They are filed by the hundred, so finding the newest takes three short listings.
+    """
+    names = root.names(within)[::-1]
+    for subfolder in filter(str.isdigit, names):
+        yield from published_paths(root, f"{within}/{subfolder}")
+    yield from (f"{within}/{name}" for name in names if name.endswith(".json"))
 
 
 def _with_times(texts: dict[str, str | None]) -> dict[str, datetime | None]:

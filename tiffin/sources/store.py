@@ -8,25 +8,27 @@ A store has one writer at a time and never deletes a file.
 
 import copy
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tiffin.functions.sqltext import literal, quoted
 from tiffin.model.schemas import conformed
-from tiffin.operators.relational import look_up, union_all
+from tiffin.operators.relational import look_up
 from tiffin.scratch import Written, measured, new_folder
+from tiffin.session import concurrently
 from tiffin.sources.folders import Folder
 from tiffin.sources.manifest import Manifest, published_paths
 
-# An update rewrites a table of few folders without first searching them. If it touches many, the
-# table's rows do not settle, and keeping those folders apart would only make small files.
-FEW_FOLDERS = 2
-MANY_FOLDERS = 16
+SMALL_FILE_BYTES = 16 << 20
+COMMITS_PER_COMPACTION = 24
 
 
 class LateRowsError(ValueError):
@@ -95,17 +97,24 @@ class Store:
             return self.spark.sql("SELECT NULL WHERE false").to(schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many small appends have scattered, into one folder of even files."""
+    def compact(self) -> None:
+        """Gather the small files that appends and updates have left in each table. Large files stay as they are."""
         with self.commit() as commit:
-            commit.replace(table, self.read(table).hint("rebalance"))
+            concurrently(self.spark, *(partial(commit.gather_small_files, table) for table in self.tables))
+            commit.set_counter("compacted_at", self.version + 1)
+
+    def compact_if_due(self) -> None:
+        """What a recurring job calls after each step, so that its tables' files grow with data and not with time."""
+        if self.version - self.counter("compacted_at") >= COMMITS_PER_COMPACTION:
+            self.compact()
 
     def unused_paths(self) -> list[str]:
         """Replaced or abandoned writes and old manifests, for a retention job to expire between runs."""
         tables = self._manifest.folders
-        used = {"/".join(path.split("/")[:2]) for folders in tables.values() for path in folders}
-        written = [f"{table}/{name}" for table in tables for name in self.folder.names(table)]
-        return [self.folder.child(path) for path in [*written, *published_paths(self.folder)[:-1]] if path not in used]
+        used = {path for paths in tables.values() for path in paths}
+        parents = {*tables, *(str(parent) for path in used for parent in PurePosixPath(path).parents[:-1])}
+        unused = {entry for parent in parents for entry in self.folder.visible(parent)} - used - parents
+        return [self.folder.child(path) for path in [*sorted(unused), *list(published_paths(self.folder))[1:]]]
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -147,34 +156,39 @@ class Commit:
         self._manifest.folders[table].clear()
         return self._write(table, rows, {})
 
-    def append_split(self, rows: DataFrame, condition: str, if_true: str, if_false: str) -> None:
-        """Add each row to one of two tables of the same schema, in a single pass."""
+    def append_split(self, rows: DataFrame, condition: str, if_true: str, if_false: str, **metrics: str) -> dict:
+        """Add each row to one of two tables of the same schema in a single pass, and return its metrics."""
+        observed, observation = measured(rows, **metrics)
         target = f"if({condition}, {literal(if_true)}, {literal(if_false)})"
-        for table, path in self._write_split(if_true, rows, target).items():
+        for table, path in self._write_split(if_true, observed, target).items():
             self._manifest.folders[table][path] = None
+        return observation.get
 
     def take(self, table: str, keys: DataFrame) -> DataFrame | None:
         """Remove the rows that have one of the keys and return them; None if there are none.
 
-        An update is a ``take`` and an ``append``, so a table's folders sort its rows by when they
-        last changed. Only folders that hold one of the keys are written anew, each on its own. Rows
-        that have settled, such as last month's deliveries, are then never moved again.
+        An update is a ``take`` and an ``append``. Only the files that hold one of the keys are written
+        anew, and to find them only the key columns are read. Callers append in ranges of the key, so
+        that related keys share files and rows that have settled are never moved again.
         """
-        folders, wanted = self._manifest.folders[table], keys.distinct().selectExpr("*", "true AS _wanted")
-        touched = list(folders) if len(folders) <= FEW_FOLDERS else self._folders_holding(table, wanted, keys.columns)
+        if not self._manifest.folders[table]:
+            return None
+        wanted = keys.distinct().selectExpr("*", "true AS _wanted")
+        touched = self._files_of(look_up(self._with_files(table), wanted, keys.columns, "left_semi"))
         if not touched:
             return None
-        groups = [touched] if len(touched) > MANY_FOLDERS else [[path] for path in touched]
-        stored = union_all(
-            self._store.scan(table, paths).selectExpr("*", f"'kept-{number}' AS _kept")
-            for number, paths in enumerate(groups)
-        )
-        written = self._write_split(table, look_up(stored, wanted, keys.columns), "if(_wanted, 'taken', _kept)")
-        taken = written.pop("taken", None)
-        for path in touched:
-            del folders[path]
-        folders.update(dict.fromkeys(written.values()))
-        return self._store.scan(table, [taken]) if taken else None
+        marked = look_up(self._detach(table, touched), wanted, keys.columns).repartitionByRange(*keys.columns)
+        written = self._write_split(table, marked, "if(_wanted, 'taken', 'kept')")
+        if "kept" in written:
+            self._manifest.folders[table][written["kept"]] = None
+        return self._store.scan(table, [written["taken"]])
+
+    def gather_small_files(self, table: str) -> None:
+        """Rewrite a table's small files, if it has several, into one folder of even ones."""
+        if self._manifest.folders[table]:
+            small = self._files_of(self._with_files(table).where(f"_file_bytes < {SMALL_FILE_BYTES}"))
+            if len(small) > 1:
+                self._write(table, self._detach(table, small).hint("rebalance"), {})
 
     def reset(self) -> None:
         """Empty every table, keeping its declaration, and forget all positions and counters."""
@@ -211,12 +225,23 @@ class Commit:
         names = [name for name in self._store.folder.names(path) if name.startswith("split=")]
         return {name.removeprefix("split="): f"{path}/{name}" for name in names}
 
-    def _folders_holding(self, table: str, keys: DataFrame, key: Sequence[str]) -> list[str]:
-        """The table's folders that hold one of the keys. Only the key columns are read."""
+    def _with_files(self, table: str) -> DataFrame:
         stored = self._store.scan(table, self._manifest.folders[table])
-        found = look_up(stored.selectExpr(*map(quoted, key), "_metadata.file_path AS _file"), keys, key, "inner")
-        folders = found.selectExpr(f"regexp_extract(_file, {literal(f'.*/({table}/.*)/')})").distinct()
-        return sorted(path for (path,) in folders.collect())
+        return stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_size AS _file_bytes")
+
+    def _files_of(self, rows: DataFrame) -> set[str]:
+        """The files that some rows of ``_with_files`` come from, relative to the store."""
+        files = rows.select("_file").distinct().collect()
+        return {unquote(path).removeprefix(self._store.folder.child("")) for (path,) in files}
+
+    def _detach(self, table: str, files: set[str]) -> DataFrame:
+        """Take some files out of a table, leaving the others of their folders in it, and return their rows."""
+        paths = self._manifest.folders[table]
+        for folder in {file.rpartition("/")[0] for file in files} & paths.keys():
+            paths.update(dict.fromkeys(self._store.folder.visible(folder), paths.pop(folder)))
+        for file in files:
+            del paths[file]
+        return self._store.scan(table, sorted(files))
 
 
 def new_store(spark: SparkSession, label: str) -> Store:

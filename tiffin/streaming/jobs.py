@@ -4,6 +4,7 @@ Each owns tables in a store. ``writer`` connects a stream to them, and ``read``
 table as of the last increment. None uses a watermark: a row counts however late it comes.
 """
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -24,30 +25,44 @@ from tiffin.plans.raw import RawLayer
 from tiffin.session import concurrently
 from tiffin.sources.landing import Landing
 from tiffin.sources.store import Commit, Store, Table
-from tiffin.streaming.sink import commit_increments
+from tiffin.streaming.sink import checkpoint_of, commit_increments
+
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class LandingIngest:
-    """Appends each arriving well-formed file to the raw table and logs the malformed ones."""
+    """Appends each arriving well-formed file to the raw table and logs the malformed ones.
 
-    def __init__(self, store: Store, entity: Entity):
+    Spark's file source announces new paths, and the file log decides what is loaded, so a replayed
+    increment repeats nothing. That source never announces hidden, empty or rewritten files. The job
+    therefore lists the folders itself when it starts, and again after every ``relist_seconds``.
+    """
+
+    def __init__(self, store: Store, entity: Entity, relist_seconds: float = 300):
         self.entity = entity
         self.raw = RawLayer(store, entity)
+        self.relist_seconds = relist_seconds
 
     def read(self) -> DataFrame:
         return self.raw.read()
 
     def writer(self, landing: Landing) -> DataStreamWriter:
-        def apply(commit: Commit, rows: DataFrame) -> None:
-            arrived = rows.select("file_path").distinct()
-            listed = landing.files(*self.entity.landing_prefixes).join(arrived, "file_path", "left_semi")
-            self.raw.copy(commit, landing, self.raw.check(landing, listed), utc_now(), scanned=rows)
+        next_listing = time.monotonic()
 
-        return commit_increments(landing.watch(self.entity), self.raw.store, "ingest", apply)
+        def load(increment: DataFrame, _: int) -> None:
+            nonlocal next_listing
+            if time.monotonic() >= next_listing:
+                next_listing = time.monotonic() + self.relist_seconds
+                self.raw.load(landing, utc_now())
+            elif not (announced := increment.dropna()).isEmpty():
+                self.raw.load_listed(landing, landing.described(announced), utc_now())
+            self.raw.store.compact_if_due()
 
-    def sweep(self, landing: Landing) -> None:
-        """While the stream is stopped, take in what it cannot see: hidden, rewritten and empty files."""
-        self.raw.load(landing, utc_now())
+        # The clock makes an increment even while the file source has nothing to announce.
+        clock = landing.spark.readStream.load(format="rate", numPartitions=1).selectExpr("NULL AS file_path")
+        writer = landing.arrivals(self.entity).union(clock).writeStream.foreachBatch(load)
+        return writer.option("checkpointLocation", checkpoint_of(self.raw.store, "arrivals"))
 
 
 class TypedAppend:
@@ -153,7 +168,8 @@ class FeedReplica:
 class ResendFilter:
     """Passes each distinct source record once, however much later and in whatever file it returns.
 
-    The stream's state grows with the distinct records, so give it the RocksDB state store.
+    The stream's state grows with the distinct records, so it must not live on the heap. Unless the
+    stream's session names a state store, ``writer`` sets it to RocksDB.
     """
 
     def __init__(self, store: Store, entity: Entity):
@@ -166,6 +182,8 @@ class ResendFilter:
         return self.store.read("records")
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
+        if not raw.sparkSession.conf.get(STATE_PROVIDER, None):
+            raw.sparkSession.conf.set(STATE_PROVIDER, _ROCKSDB)
         # Unlike dropDuplicates, an aggregate folds the copies of a record before the shuffle. The
         # clock stands still during an increment and is restored on replay, so it names the increment.
         stamped = raw.selectExpr(f"{struct_of(self.entity.raw_fields)} AS record", "current_timestamp() AS seen_at")
@@ -217,4 +235,4 @@ def _keep_greatest(commit: Commit, table: Table, arrived: DataFrame, key: Sequen
     """Upsert so that each key keeps its greatest row. Only stored rows of arriving keys are ranked."""
     stored = commit.take(table.name, arrived.selectExpr(*map(quoted, key)))
     candidates = arrived if stored is None else arrived.unionByName(stored)
-    commit.append(table.name, greatest_per_key(candidates, key, order, table.schema.names))
+    commit.append(table.name, greatest_per_key(candidates, key, order, table.schema.names).repartitionByRange(*key))

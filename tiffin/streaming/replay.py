@@ -46,7 +46,7 @@ def replay(rows: DataFrame, increment: str, path: str, open_job: Callable[[Store
     folder = Folder(spark, path)
     rows.selectExpr("*", f"{increment} AS increment").write.partitionBy("increment").parquet(folder.child("waiting"))
     folder.make("arrived")
-    reader = _sized_for_state(spark).readStream.schema(rows.schema)
+    reader = _streaming_session(spark).readStream.schema(rows.schema)
     stream = reader.parquet(folder.child("arrived"), recursiveFileLookup=True)
     waiting = [name for name in folder.names("waiting") if name.startswith("increment=")]
     for name in sorted(waiting, key=lambda name: int(name.removeprefix("increment="))):
@@ -68,15 +68,15 @@ def replay_landing(archive: DataFrame, entity: Entity, path: str) -> DataFrame:
         landing.unpack(files.where(arriving))
         job = LandingIngest(Store(spark, f"{path}/tables"), entity)
         drain(job.writer(landing))
-    job.sweep(landing)
     return job.read()
 
 
-def _sized_for_state(spark: SparkSession) -> SparkSession:
-    """A session with a state store per core, unless a number is set. Spark never coalesces stream state."""
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None):
-        return spark
-    session = spark.newSession()
-    session.conf.set(setting, spark.sparkContext.defaultParallelism)
+def _streaming_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings, which a job may change without affecting the caller.
+
+    It has a state store per core unless a number is set, since Spark never coalesces stream state.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    if not session.conf.get(partitions := "spark.sql.shuffle.partitions", None):
+        session.conf.set(partitions, spark.sparkContext.defaultParallelism)
     return session

@@ -39,9 +39,15 @@ def commit_increments(
             rows.write.format("noop").mode("append").save()
         if afterwards:
             afterwards()
+        store.compact_if_due()
 
-    checkpoint = store.folder.child(f"_checkpoints/{name}-{store.generation}")
-    return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return writer.option("checkpointLocation", checkpoint_of(store, name))
+
+
+def checkpoint_of(store: Store, name: str) -> str:
+    """Where a stream keeps its progress. A reset of the store starts it afresh."""
+    return store.folder.child(f"_checkpoints/{name}-{store.generation}")
 
 
 def drain(writer: DataStreamWriter) -> None:
