@@ -8,8 +8,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.functions.sqltext import is_in, unpivot
-from tiffin.model.spec import ALLOWED_TAGS, Entity
+from tiffin.functions.sqltext import is_in, literal, unpivot
+from tiffin.model.spec import ALLOWED_TAGS, AUDIT_COLUMNS, Entity
 from tiffin.operators.graph import longest_distances, shortest_distances
 from tiffin.operators.relational import aggregate, constant_rows, look_up
 
@@ -26,13 +26,18 @@ CATALOG_NAMES = {
 
 
 def warehouse_edges(spark: SparkSession, entities: Iterable[Entity]) -> DataFrame:
-    """The edges between the warehouse's own layers, as the entity declarations imply them."""
+    """The edges between the warehouse's own layers, as the entity declarations imply them.
+
+    An edge says that a value flows. A version's period comes from the time of the merge, not a column.
+    """
     edges = []
     for entity in entities:
         raw, clean, history = CATALOG_NAMES[entity.name]
         edges += [(raw, source, clean, column.name) for column in entity.columns for source in column.inputs]
-        if entity.dimension:
-            edges += [(clean, name, history, name) for name in (*entity.key, *entity.dimension.attributes)]
+        edges += [(raw, name, clean, name) for name in AUDIT_COLUMNS]
+        if dimension := entity.dimension:
+            tracked = (*dimension.key, *dimension.attributes)
+            edges += [(clean, name, history, target) for name in tracked for target in (name, dimension.hash_key)]
     return constant_rows(spark, ["source_table", "source_column", "target_table", "target_column"], edges)
 
 
@@ -80,6 +85,26 @@ def upstream_columns(edges: DataFrame) -> DataFrame:
     )
 
 
+def column_trace(edges: DataFrame, table: str) -> DataFrame:
+    """For each column of one table, the edges UPSTREAM and DOWNSTREAM of it; its own edges have distance 1.
+
+    Both directions are one walk, over the edges and their reverses. It visits nothing else in the catalog.
+    """
+    ways = [("'DOWNSTREAM'", "source", "target"), ("'UPSTREAM'", "target", "source")]
+    links = _column_links(edges).distinct().selectExpr("struct(*) AS edge", unpivot(["direction", "near", "far"], ways))
+    links = links.selectExpr("edge", "struct(direction, near.*) AS source", "struct(direction, far.*) AS target")
+    starts = links.where(f"source.table_name = {literal(table)}").selectExpr(
+        "source AS node", "source.column_name AS start_column"
+    )
+    reached = shortest_distances(links, starts).withColumnRenamed("node", "source")
+    return look_up(links, reached, ["source"], "inner").selectExpr(
+        "start_column",
+        "source.direction",
+        *(f"edge.{end}.{part}_name AS {end}_{part}" for end in ("source", "target") for part in ("table", "column")),
+        "distance + 1 AS distance",
+    )
+
+
 def refresh_order(edges: DataFrame) -> DataFrame:
     """Each table's refresh ``wave``, one after its last parent's; a cycle leaves it ``blocked``."""
     waves = longest_distances(edges.selectExpr("source_table AS source", "target_table AS target"))

@@ -50,6 +50,11 @@ def column_lineage_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.upstream_columns(Dataset(spark, data_dir).lineage_edges())
 
 
+def table_column_trace(spark: SparkSession, data_dir: str, table: str = "clean.restaurant_location") -> DataFrame:
+    """Each column of one table, traced edge by edge back to its sources and on to all that is computed from it."""
+    return lineage.column_trace(Dataset(spark, data_dir).lineage_edges(), table)
+
+
 def tag_propagation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derived columns that lack a sensitivity tag of their sources."""
     dataset = Dataset(spark, data_dir)
