@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tiffin.model.entities import MENU
 from tiffin.model.spec import LOAD_TIME
 from tiffin.operators.newest import current_rows
-from tiffin.operators.relational import aggregate, look_up
+from tiffin.operators.relational import aggregate, look_up, union_all
 from tiffin.scratch import materialize
 from tiffin.sources.store import save_table
 
@@ -47,7 +47,14 @@ def fit(labelled: DataFrame) -> DataFrame:
 
 def predict(items: DataFrame, rules: DataFrame) -> DataFrame:
     """Each item's id, label and ``predicted_category``, which is null only if there are no rules."""
-    fitting = look_up(_clues(items), rules, ["kind", "clue"])
+    # The rule for any item is attached as a scalar. Joined, its one key would hold every item.
+    fallback = rules.where(f"kind = {_ANY_ITEM}").selectExpr("struct(kind, suggestion, reliability)").scalar()
+    fitting = union_all(
+        [
+            look_up(_clues(items).where(f"kind != {_ANY_ITEM}"), rules, ["kind", "clue"], "inner"),
+            items.withColumn("rule", fallback).select("menu_id", "category", "rule.*"),
+        ]
+    )
     best = f"min_by(suggestion, struct(suggestion IS NULL, kind != {_LAST_WORD}, -reliability, suggestion))"
     return aggregate(fitting, ["menu_id", "category"], predicted_category=best)
 

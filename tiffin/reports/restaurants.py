@@ -8,6 +8,7 @@ from tiffin.operators.newest import current_rows, newest_per_batch
 from tiffin.operators.ordering import exact_median
 from tiffin.operators.relational import aggregate, look_up
 from tiffin.operators.timeline import periods
+from tiffin.scratch import materialize
 
 _PLACE = ("city", "state_code", "city_tier", "zip_code")
 
@@ -19,7 +20,8 @@ _PRICE_BAND = 1000
 def menu_summary(raw_restaurant: DataFrame, raw_menu: DataFrame) -> DataFrame:
     """Each restaurant's current menu: its size, availability, categories and prices."""
     items = current_rows(raw_menu, MENU, ["restaurant_id_fk", "price", "category", "availability"])
-    items = items.withColumnRenamed("restaurant_id_fk", "restaurant_id")
+    # Counts and median read the items three times between them, so these few columns are written once.
+    items = materialize(items.drop("menu_id").withColumnRenamed("restaurant_id_fk", "restaurant_id"), "items").rows
     menus = aggregate(
         items,
         ["restaurant_id"],
