@@ -68,17 +68,17 @@ def landed_files(database: Database, entity: Entity) -> list[LandedFile]:
     return files
 
 
-def appended_rows(database: Database, entity: Entity) -> list[dict]:
-    """The rows that the next load adds to the entity's raw table."""
+def appended_rows(database: Database, entity: Entity, load_time=lambda path: NEXT_LOAD) -> list[dict]:
+    """The rows that the new files add to the entity's raw table."""
     files = [file for file in landed_files(database, entity) if file.is_new and file.is_well_formed]
-    return [row for file in files for row in file.rows(_copy_data_ts=NEXT_LOAD)]
+    return [row for file in files for row in file.rows(_copy_data_ts=load_time(file.path))]
 
 
-def after_next_load(folder: str) -> Database:
+def after_next_load(folder: str, load_time=lambda path: NEXT_LOAD) -> Database:
     """The dataset with the new files appended to every raw table."""
     database = Database(folder)
     for entity in ENTITIES.values():
-        if rows := appended_rows(database, entity):
+        if rows := appended_rows(database, entity, load_time):
             database.connection.register("appended", pa.Table.from_pylist(rows))
             database.connection.execute(
                 f"""CREATE TABLE loaded_{entity.name} AS FROM raw_{entity.name};

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 
+from tests.support.results import nulls_first
 from tiffin.model.spec import Dimension
 
 
@@ -11,7 +12,7 @@ def grouped(rows: Iterable[dict], *names: str) -> dict[tuple, list[dict]]:
     groups = defaultdict(list)
     for row in rows:
         groups[values(row, names)].append(row)
-    return dict(sorted(groups.items()))
+    return dict(sorted(groups.items(), key=lambda group: nulls_first(group[0])))
 
 
 def values(row: dict, names: Iterable[str]) -> tuple:

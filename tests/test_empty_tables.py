@@ -9,7 +9,14 @@ from tiffin.model.entities import ENTITIES
 from tiffin.queries.catalog import QUERIES
 
 # These have a row per entity or field, whatever the tables hold.
-FIXED_ROWS = {"warehouse_run_all": 7, "feed_pending_counts": 7, "lenient_cast_losses": 18, "raw_column_profile": 78}
+FIXED_ROWS = {
+    "warehouse_run_all": 7,
+    "warehouse_daily_increment": 14,
+    "feed_pending_counts": 7,
+    "lenient_cast_losses": 18,
+    "raw_column_profile": 78,
+}
+LABELS = ("entity", "field", "batch_ts")
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +30,7 @@ def runs(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "lineage_catalog_drift"])
 def test_result_is_empty_or_counts_nothing(runs, name):
     assert len(runs[name]) == FIXED_ROWS.get(name, 0)
-    assert not any(value for row in runs[name] for column, value in row.items() if column not in ("entity", "field"))
+    assert not any(value for row in runs[name] for column, value in row.items() if column not in LABELS)
 
 
 def test_an_empty_catalog_lacks_every_edge_of_the_warehouse(runs):

@@ -1,7 +1,6 @@
 """Held-out accuracy of the models against simple baselines, and their behaviour without data."""
 
 import math
-import os
 from collections import Counter
 from pathlib import Path
 from statistics import fmean, linear_regression
@@ -18,8 +17,8 @@ ITEMS = "menu_id INT, item_name STRING, description STRING, category STRING"
 
 
 @pytest.fixture(scope="module")
-def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_dir(sample_dir) -> str:
+    return str(Path(sample_dir).with_name("sf0.01"))
 
 
 def test_durations_beat_the_line_through_the_estimates(spark, data_dir):

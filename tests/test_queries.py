@@ -1,17 +1,20 @@
 """Every ready-made query against its SQL statement or a brute-force model, on two datasets."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
-from tests.support import graph_model, landing_model, merge_model
+from tests.support import graph_model, landing_model, legacy_model, merge_model
 from tests.support.merge_model import grouped, values
 from tests.support.results import assert_same_rows, tuples_of
 from tests.support.runs import QueryRuns
 from tiffin.governance.lineage import warehouse_edges
-from tiffin.model.entities import ADDRESS, ENTITIES, LOCATION, MENU, RESTAURANT
+from tiffin.model.entities import ADDRESS, CUSTOMER, ENTITIES, LOCATION, MENU, RESTAURANT
+from tiffin.queries import NEXT_LOAD
 from tiffin.queries.expected import expected_sql, stated_queries
 
 VERSIONED = [name for name, entity in ENTITIES.items() if entity.dimension]
@@ -140,10 +143,60 @@ class TestWarehouse:
             )
         assert_same_rows(runs["warehouse_run_all"], expected)
 
+    def test_daily_increments(self, runs, files):
+        def load_time(path: str):
+            return NEXT_LOAD - timedelta(days=bool(re.match("delta/[^/]*/day-06-", path)))
+
+        database, expected = landing_model.after_next_load(runs.folder, load_time), []
+        for name, entity in ENTITIES.items():
+            raw = database.query(f"SELECT is_valid, _copy_data_ts FROM typed_{name}")
+            applied = database.query(f"SELECT * FROM {'applied' if entity.upsert.guard else 'merged'}_{name}")
+            arrivals = [sorted(row["_copy_data_ts"] for row in rows) for rows in grouped(applied, *entity.key).values()]
+            versions, dimension = tables_by_model(database, entity, is_legacy=False)[1], entity.dimension
+            for time in (NEXT_LOAD - timedelta(days=1), NEXT_LOAD):
+                new = [file for file in files if file.entity is entity and file.is_new and load_time(file.path) == time]
+                validity = [row["is_valid"] for row in raw if row["_copy_data_ts"] == time]
+                inserted = sum(time == times[0] for times in arrivals)
+                updated = sum(time in times[1:] for times in arrivals)
+                expected.append(
+                    {
+                        "entity": name,
+                        "batch_ts": time,
+                        "files_loaded": sum(file.is_well_formed for file in new),
+                        "files_rejected": sum(not file.is_well_formed for file in new),
+                        "rows_loaded": len(validity),
+                        "quarantined_rows": validity.count(False),
+                        "clean_inserted": inserted,
+                        "clean_updated": updated,
+                        "change_rows": inserted + 2 * updated,
+                        "versions_opened": dimension and sum(row[dimension.start] == time for row in versions),
+                        "versions_closed": dimension and sum(row[dimension.end] == time for row in versions),
+                        "clean_rows": sum(times[0] <= time for times in arrivals),
+                        "dimension_rows": dimension and sum(row[dimension.start] <= time for row in versions),
+                    }
+                )
+        assert_same_rows(runs["warehouse_daily_increment"], expected)
+
+    def test_a_merge_overwrites_every_backfilled_copy(self, runs, loaded):
+        backfilled = grouped(runs.database.run(expected_sql("customer_backfill")), "customer_id")
+        names = {"batch_ts": "_copy_data_ts", "created_dt": "created_dt", "modified_dt": "modified_dt"}
+        expected = [
+            {name: row[name] for name in CUSTOMER.clean_columns}
+            | {f"backfill_{name}": copy.get(old) for name, old in names.items()}
+            for row in loaded.query("SELECT * FROM current_customer")
+            for copy in backfilled.get((row["customer_id"],), [{}])
+        ]
+        rows = runs["customer_backfill_then_merge"]
+        assert_same_rows(rows, expected)
+        assert len({row["customer_sk"] for row in rows if row["customer_sk"] > 0}) == len(rows)
+
     def test_reconciliation_with_the_legacy_rules(self, runs, loaded):
         expected = []
         for name, entity in ENTITIES.items():
-            old_rows, old_versions = tables_by_model(loaded, entity, is_legacy=True)
+            old_rows, old_versions, failures = legacy_model.run(loaded, entity)
+            unfilled = dict.fromkeys(["business_key", "legacy_rows", "migrated_rows", "differing_columns"])
+            for layer, time, verdict in failures:
+                expected.append({"entity": name, "layer": layer, "version_start": time, "verdict": verdict, **unfilled})
             new_rows, new_versions = tables_by_model(loaded, entity, is_legacy=False)
             expected += reconciled(entity, "clean", old_rows, new_rows, None, entity.clean_columns)
             if dimension := entity.dimension:
@@ -177,20 +230,25 @@ def tables_by_model(database, entity, is_legacy: bool) -> tuple[list[dict], list
 
 
 def reconciled(entity, layer, old_rows, new_rows, start, columns) -> list[dict]:
-    old, new = ({(values(row, entity.key), row.get(start)): row for row in rows} for rows in (old_rows, new_rows))
+    sides = [
+        {**row, "start": row.get(start), "is_old": rows is old_rows} for rows in (old_rows, new_rows) for row in rows
+    ]
     report = []
-    for identity in old.keys() | new.keys():
-        if identity in old and identity in new:
-            differing = [name for name in columns if old[identity][name] != new[identity][name]]
-            verdict = "DIFFERENT" if differing else "SAME"
+    for (*key, version_start), rows in grouped(sides, *entity.key, "start").items():
+        old = sum(row["is_old"] for row in rows)
+        differing = [name for name in columns if len({row[name] for row in rows}) > 1]
+        if old in (0, len(rows)):
+            verdict = "ONLY_LEGACY" if old else "ONLY_MIGRATED"
         else:
-            differing, verdict = [], "ONLY_LEGACY" if identity in old else "ONLY_MIGRATED"
+            verdict = "REPEATED_IN_LEGACY" if old > 1 else "DIFFERENT" if differing else "SAME"
         report.append(
             {
                 "entity": entity.name,
                 "layer": layer,
-                "business_key": "/".join(map(str, identity[0])),
-                "version_start": identity[1],
+                "business_key": None if None in key else "/".join(map(str, key)),
+                "version_start": version_start,
+                "legacy_rows": old,
+                "migrated_rows": len(rows) - old,
                 "verdict": verdict,
                 "differing_columns": ",".join(differing) or None,
             }
@@ -285,6 +343,18 @@ class TestGovernance:
         ]
         assert_same_rows(runs["column_lineage_upstream"], expected)
 
+    def test_column_trace(self, runs, column_flow):
+        backwards = graph_model.successors((far, near) for near, targets in column_flow.items() for far in targets)
+        expected = [
+            (start[1], direction, *(near + far if flow is column_flow else far + near), distance + 1)
+            for direction, flow in (("DOWNSTREAM", column_flow), ("UPSTREAM", backwards))
+            for start in flow
+            if start[0] == "clean.restaurant_location"
+            for near, distance in graph_model.distances(flow, [start]).items()
+            for far in flow.get(near, ())
+        ]
+        assert sorted(tuple(row.values()) for row in runs["table_column_trace"]) == sorted(expected)
+
     def test_tag_gaps(self, runs, column_flow):
         tags = runs.database.run("FROM column_tags WHERE tag IN ('PII', 'PRICE', 'SENSITIVE', 'EMAIL')")
         expected = []
