@@ -99,4 +99,5 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(scored: DataFrame, held_out: str) -> DataFrame:
+    """A row without an id is scored too, but belongs to no fold: its ``held_out`` is null."""
     return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", "CAST(score >= 0.5 AS INT) AS predicted")
