@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions.sqltext import quoted, unpivot
+from tiffin.functions.sqltext import quoted
 from tiffin.operators.relational import aggregate, look_up, union_all
 from tiffin.scratch import materialize
 
@@ -40,7 +40,8 @@ def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
 def longest_distances(edges: DataFrame) -> DataFrame:
     """Every ``node`` with the length of the longest path into it; null on or behind a cycle."""
     moves = _moves(edges)
-    frontier, depth, settled = moves.where("cost = 0").selectExpr("node", "0 AS distance"), 0, []
+    nodes = edges.selectExpr("explode(array(source, target)) AS node").dropna().distinct()
+    frontier, depth, settled = nodes.selectExpr("node", "0 AS distance"), 0, []
     while True:
         reached = _advance(frontier, moves, [], "max")
         depth += HOPS_PER_JOB
@@ -92,24 +93,18 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame) -> DataFrame:
-    """Distinct edges at cost 1, and a move of cost 0 that lets each node stay where it is."""
-    steps = [("source", "target"), ("source", "source"), ("target", "target")]
-    moves = edges.selectExpr(unpivot(["node", "next_node"], steps)).distinct()
-    return materialize(moves.selectExpr("*", "if(node = next_node, 0, 1) AS cost"), "moves").rows
+    """The distinct edges between different nodes."""
+    moves = edges.where("source != target").selectExpr("source AS node", "target AS next_node")
+    return materialize(moves.distinct(), "moves").rows
 
 
 def _advance(frontier: DataFrame, moves: DataFrame, labels: Sequence[str], best: str) -> DataFrame:
     """The nodes within ``HOPS_PER_JOB`` of a frontier, each with its ``best`` (min or max) distance.
 
-    A node moves on only if the last hop changed its distance.
+    Each hop moves only what the hop before it reached, and reuses that hop's shuffle.
     """
-    reached = frontier.selectExpr("*", "true AS is_moving")
+    hops = [frontier.select(*map(quoted, labels), "node", "distance")]
     for _ in range(HOPS_PER_JOB):
-        moved = look_up(reached, moves, ["node"], "inner", where="cost = 0 OR is_moving")
-        reached = aggregate(
-            moved.selectExpr(*map(quoted, labels), "next_node AS node", "distance", "cost"),
-            [*labels, "node"],
-            distance=f"{best}(distance + cost)",
-            is_moving=f"{best}(cost) = 1",
-        )
-    return reached.drop("is_moving")
+        moved = look_up(hops[-1], moves, ["node"], "inner")
+        hops.append(moved.selectExpr(*map(quoted, labels), "next_node AS node", "distance + 1 AS distance").distinct())
+    return aggregate(union_all(hops), [*labels, "node"], distance=f"{best}(distance)")
