@@ -100,7 +100,7 @@ class DimensionLayer:
             stored = [versions for versions in found if versions is not None]
             merged = self._merged(union_all(stored) if stored else None, pending, order)
             counts = commit.append_split(
-                merged.repartitionByRange(*dimension.key),
+                merged,
                 quoted(dimension.current),
                 *("dimension", "dimension_closed"),
                 opened=self._count_pending(dimension.start),
@@ -114,7 +114,13 @@ class DimensionLayer:
         return f"count_if({time} > {literal(self.feed.position)})" if self.feed.position else f"count({quoted(edge)})"
 
     def _merged(self, stored: DataFrame | None, pending: DataFrame, order: Sequence[str]) -> DataFrame:
-        time = self.feed.time_column
+        """The versions of the changed keys, in ranges of the key."""
+        time, key = self.feed.time_column, self.dimension.key
         if self.dimension.legacy:
-            return merge_history_legacy(stored, pending.distinct() if order else pending, self.dimension, time)
-        return merge_history(stored, pending, self.dimension, time, order, self.close_on_delete)
+            merged = merge_history_legacy(stored, pending.distinct() if order else pending, self.dimension, time)
+        elif stored is None and not order:
+            # New keys take one window by key, which the ranges serve without a second shuffle.
+            return merge_history(None, pending.repartitionByRange(*key), self.dimension, time, (), self.close_on_delete)
+        else:
+            merged = merge_history(stored, pending, self.dimension, time, order, self.close_on_delete)
+        return merged.repartitionByRange(*key)
