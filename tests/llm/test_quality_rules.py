@@ -66,6 +66,12 @@ def test_distances_and_verdicts(spark):
         assert row.word_distance == pytest.approx(distance([*common, row.n_words - sum(common)], profile.word_shares))
 
 
+def test_much_spam_does_not_become_the_language(spark):
+    docs = frame(spark, [*CLEAN, *((100 + copy, "buy now " * 2000) for copy in range(20))])
+    kept = judge_quality(docs, fit_profiles(docs)).where("kept")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(40))
+
+
 def test_the_nearest_language_counts_whatever_the_label(spark):
     def backwards(text):
         return re.sub(r"\b[a-z]+\b", lambda word: word[0][::-1] + "x", text)

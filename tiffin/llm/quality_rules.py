@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.frames import shielded, with_results
 from tiffin.operators.relational import aggregate
+from tiffin.scratch import materialize
 
 CHARACTER_CLASSES = ("n_small", "n_spaces", "n_capitals", "n_digits", "n_symbols", "n_other_marks")
 
@@ -58,20 +59,29 @@ def fit_profiles(
     Null, a missing column, and the languages beyond the ``max_languages`` most frequent share one
     profile. The common words are to be function words rather than topics, so they are the most frequent
     of those made of up to five small letters. Class shares are averaged as square roots, so that a
-    minority of junk hardly moves them.
+    minority of junk hardly moves them, and a text with far fewer distinct words than any prose of its
+    length is no evidence of a language.
     """
     lang = "CAST(lang AS STRING)" if "lang" in docs.columns else "CAST(NULL AS STRING)"
     texts = docs.selectExpr(f"{lang} AS lang", "text")
     largest = aggregate(texts.dropna(subset="lang"), ["lang"], n="count(*)").orderBy(F.desc("n"), "lang")
     named = F.col("lang").isin([row.lang for row in largest.take(max_languages)])
     split = _computed_once(texts.withColumn("lang", F.when(named, F.col("lang"))), words=_WORDS)
-    long_enough = split.where(f"size(words) >= {max(min_words, 1)}")
-
-    roots = {name: f"sum(CAST(sqrt({name} / n_characters) * {_ROOT_SCALE} AS BIGINT))" for name in CHARACTER_CLASSES}
-    totals = aggregate(_with_classes(long_enough), ["lang"], n_words="sum(n_words)", **roots).collect()
-    words = long_enough.selectExpr("lang", "explode(words) AS word")
+    varied = split.where(f"size(words) >= {max(min_words, 1)} AND size(array_distinct(words)) >= 2 * sqrt(size(words))")
+
+    # One scan feeds both histograms: a text's class shares are booked with its first word.
+    roots = [f"CAST(sqrt({name} / n_characters) * {_ROOT_SCALE} AS BIGINT) AS {name}" for name in CHARACTER_CLASSES]
+    words = _with_classes(varied).selectExpr("lang", "words", *roots).selectExpr("*", "posexplode(words)")
+    counts = aggregate(
+        words.selectExpr("*", f"if(length(col) <= {_FUNCTION_WORD_LETTERS}, col, '') AS word"),
+        ["lang", "word"],
+        n="count(*)",
+        **{name: f"sum({name}) FILTER (WHERE pos = 0)" for name in CHARACTER_CLASSES},
+    )
+    counts = materialize(counts, "words").rows
+    totals = aggregate(counts, ["lang"], **{name: f"sum({name})" for name in ("n", *CHARACTER_CLASSES)}).collect()
     leading = (
-        aggregate(words.where(f"length(word) <= {_FUNCTION_WORD_LETTERS}"), ["lang", "word"], n="count(*)")
+        counts.select("lang", "word", "n")
         .selectExpr("*", r"word RLIKE r'^[\p{Ll}\p{Lo}\p{M}]+$' AS is_plain")
         .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY is_plain DESC, n DESC, word) AS place")
         .where(f"place <= {common_words} AND is_plain")
@@ -81,7 +91,7 @@ def fit_profiles(
     for total in sorted(totals, key=lambda row: (row.lang is not None, row.lang)):
         common = {row.word: row.n for row in sorted(leading, key=lambda row: row.place) if row.lang == total.lang}
         classes = _shares([total[name] ** 2 for name in CHARACTER_CLASSES])
-        word_shares = _shares([*common.values(), total.n_words - sum(common.values())])
+        word_shares = _shares([*common.values(), total.n - sum(common.values())])
         profiles.append(LanguageProfile(total.lang, classes, list(common), word_shares))
     return profiles
 
