@@ -2,7 +2,9 @@
 
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +19,8 @@ from tiffin.llm.transducers import Merger, Splitter
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+_MERGE_BYTES = 1 << 18
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON of a ``tokenizers`` file, by default from ``$TOKENIZER_DIR``. Only plain byte-level BPE is accepted."""
@@ -57,31 +61,36 @@ class CompiledTokenizer:
     def count(self, texts: Texts) -> np.ndarray:
         """The number of tokens in each text, summed from the transitions without making any token."""
         pieces, offsets = self._splitter.pieces(texts)
-        counts = self._merge(pieces.dictionary)[0]
+        counts = np.concatenate([counts for counts, _, _ in self._merge(pieces.dictionary)])
         return run_sums(counts[pieces.indices], np.diff(np.searchsorted(offsets, texts.offsets)))
 
     def encode(self, texts: Texts) -> Encoded:
         """The tokens themselves."""
         pieces, byte_offsets = self._splitter.pieces(texts)
-        counts, special, transitions = self._merge(pieces.dictionary)
+        distinct = pa.concat_arrays([self._ids(*merged) for merged in self._merge(pieces.dictionary)])
+        spread = Texts.of(distinct.take(pieces.indices))
+        return Encoded(spread.data.view("<u4"), byte_offsets, spread.offsets // 4)
+
+    def _merge(self, distinct: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+        """For some pieces at a time: their numbers of tokens, which are special tokens, and the others' transitions."""
+        edges = np.flatnonzero(np.diff(Texts.of(distinct).offsets // _MERGE_BYTES)) + 1
+        for start, end in pairwise([0, *edges, len(distinct)]):
+            if len(self._merger) > self._max_transitions:
+                self._rules.forget()
+                self._merger = Merger(self._rules)
+            special = pc.index_in(distinct[start:end], self._special_pieces)
+            ordinary = Texts.of(distinct[start:end].filter(special.is_null()))
+            transitions = self._merger.run(ordinary)
+            counts = np.ones(end - start, np.int64)
+            counts[special.is_null()] = run_sums(self._merger.emitted_counts(transitions), ordinary.lengths + 1)
+            yield counts, special, transitions
+
+    def _ids(self, counts: np.ndarray, special: pa.Array, transitions: np.ndarray) -> pa.Array:
         is_special = np.repeat(special.is_valid(), counts)
         ids = np.empty(len(is_special), "<u4")
         ids[is_special] = self._special_ids[special.drop_null()]
         ids[~is_special] = self._merger.emitted_ids(transitions)
-        spread = Texts.of(binary_array(ids.view(np.uint8), 4 * offsets_of(counts)).take(pieces.indices))
-        return Encoded(spread.data.view("<u4"), byte_offsets, spread.offsets // 4)
-
-    def _merge(self, distinct: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-        """Each piece's number of tokens, which special token it is if any, and the others' transitions."""
-        if len(self._merger) > self._max_transitions:
-            self._rules.forget()
-            self._merger = Merger(self._rules)
-        special = pc.index_in(distinct, self._special_pieces)
-        ordinary = Texts.of(distinct.filter(special.is_null()))
-        transitions = self._merger.run(ordinary)
-        counts = np.ones(len(distinct), np.int64)
-        counts[special.is_null()] = run_sums(self._merger.emitted_counts(transitions), ordinary.lengths + 1)
-        return counts, special, transitions
+        return binary_array(ids.view(np.uint8), 4 * offsets_of(counts))
 
 
 class SharedTokenizer:
