@@ -5,7 +5,7 @@ import pytest
 from tests.support.builders import settings
 from tests.support.results import assert_same_rows, rows_of
 from tiffin.operators.ordering import exact_median, numbered, ranked_by_count
-from tiffin.operators.relational import aggregate, with_group_totals
+from tiffin.operators.relational import aggregate, look_up, with_group_totals
 from tiffin.operators.timeline import periods, sliced_periods
 
 # Thresholds at which a small table is treated like a huge one.
@@ -37,6 +37,15 @@ def test_a_hot_group_is_joined_to_its_totals_by_several_tasks(rows):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_null_keys_are_spread_without_adaptive_execution(spark, rows):
+    mostly_null = rows.selectExpr("id", "nullif(key, 0) AS key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = look_up(mostly_null, aggregate(mostly_null, ["key"], size="count(*)"), ["key"], spread_nulls_by=["id"])
+        found = rows_of(joined.selectExpr("*", "spark_partition_id() AS task"))
+    assert len(found) == 6000 and all((row["key"] is None) == (row["size"] is None) for row in found)
+    assert len({row["task"] for row in found if row["key"] is None}) == 8
+
+
 @pytest.mark.parametrize("slice_seconds", [(1, 3600), (4, 12, 60), (25, 100), (10,)], ids=str)
 def test_sliced_timelines(rows, slice_seconds):
     for attributes, distinct_by in ((["state"], ["state"]), (None, ["id"])):

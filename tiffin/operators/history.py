@@ -13,7 +13,7 @@ from tiffin.functions.sqltext import any_of, listed, literal, quoted
 from tiffin.functions.times import as_instant
 from tiffin.model.spec import Dimension, Entity
 from tiffin.operators.newest import precedence
-from tiffin.operators.relational import aggregate, greatest_per_key, with_group_totals
+from tiffin.operators.relational import aggregate, greatest_per_key, look_up, with_group_totals
 from tiffin.operators.timeline import covers, sliced_periods
 from tiffin.operators.validation import valid_rows
 from tiffin.operators.versions import as_versions, version_key
@@ -38,7 +38,8 @@ def hash_keys(versions: DataFrame, dimension: Dimension) -> DataFrame:
         f"{content_digest([*dimension.key, *dimension.attributes])} AS content_sha1",
         f"{version_key(dimension)} AS version_hk",
     )
-    shared = with_group_totals(digests, ["content_sha1"], rows_sharing="count(*)")
+    totals = aggregate(digests, ["content_sha1"], rows_sharing="count(*)")
+    shared = look_up(digests, totals, ["content_sha1"], spread_nulls_by=["version_hk"])
     return shared.selectExpr("* EXCEPT (version_hk)", "version_hk")
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.sqltext import all_of, listed, literal, quoted, struct_of
+from tiffin.functions.sqltext import all_of, any_of, listed, literal, quoted, struct_of
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
@@ -39,18 +39,29 @@ def greatest_per_key(
     return grouped.selectExpr(*picked, *map(quoted, aggregates))
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    where: str = "true",
+    spread_nulls_by: Sequence[str] = (),
+) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named columns, where a key may be hot on one side.
 
     Null keys match nothing, and ``where`` may restrict the matches further. Spark broadcasts
     ``table`` only if it measures small, and otherwise splits hot partitions. It can split them
     only if both inputs come straight from a shuffle that no later step relies on, which is not so
     when ``table`` was just grouped by the key. Null-safe equality gives the join its own shuffle.
+    Where many keys are null, ``spread_nulls_by`` names columns that deal those rows to all partitions.
     """
     aliases = {name: f"_lookup_{position}" for position, name in enumerate(on)}
     keyed = table.where(all_of(f"{quoted(name)} IS NOT NULL" for name in on)).withColumnsRenamed(aliases)
-    condition = all_of([*(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items()), where])
-    joined = rows.join(keyed, F.expr(condition), how)
+    conditions = [*(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items()), where]
+    if spread_nulls_by:
+        unkeyed, never = (any_of(f"{quoted(name)} IS NULL" for name in names) for names in (on, aliases.values()))
+        conditions.append(f"if({unkeyed}, hash({listed(spread_nulls_by)}), 0) = if({never}, 1, 0)")
+    joined = rows.join(keyed, F.expr(all_of(conditions)), how)
     return joined.drop(*aliases.values())
 
 

@@ -95,7 +95,7 @@ def merge_history_legacy(stored: DataFrame | None, feed: DataFrame, dimension: D
         _opened_at="if(bool_or(_is_stored), NULL, min(_inserted_at))",
         _closed_at="max(_closing_at)",
     )
-    versions = look_up(candidates, histories, ["_match"]).where(
+    versions = look_up(candidates, histories, ["_match"], spread_nulls_by=[*dimension.key, dimension.start]).where(
         "_inserted_at IS NULL OR _match IS NULL OR _inserted_at = _opened_at"
     )
     existed_then = "_inserted_at IS NULL OR _inserted_at < _closed_at"
