@@ -1,7 +1,7 @@
 """Exact removal of repeated byte strings, found in suffix arrays that prefix-free parsing builds.
 
-Each window of ``match_bytes`` has a seed: the one of its half-length substrings with the least
-hash. Equal windows have equal seeds, which lets the corpus be sorted in independent shards.
+Each window of ``match_bytes`` has a seed: of its substrings of about half that length, the one with
+the least hash. Equal windows have equal seeds, so the corpus can be sorted in independent shards.
 
 Whole copies of an earlier text lose everything and add nothing, so they are set aside first. Then:
 
@@ -15,9 +15,11 @@ Whole copies of an earlier text lose everything and add nothing, so they are set
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from tiffin.llm.arrays import (
@@ -45,6 +47,8 @@ from tiffin.scratch import materialize
 _BUNDLE_BYTES = 8 << 20
 _SCAN_BYTES = 1 << 15
 _PIECE_WINDOWS = 256
+_PIECES_AT_ONCE = 1 << 16
+_LONGEST_MATCH = 1 << 14
 
 
 def remove_repeated_substrings(
@@ -65,8 +69,8 @@ def remove_repeated_substrings(
     megabytes of input hold it in ``common_seed_docs`` documents, or the corpus in the square of that
     number. Neither setting changes the result.
     """
-    if match_bytes < 1:
-        raise ValueError("match_bytes must be positive")
+    if not 0 < match_bytes <= _LONGEST_MATCH:
+        raise ValueError(f"match_bytes must be between 1 and {_LONGEST_MATCH}")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     search = _Search(match_bytes, max(4 * partitions, text_bytes(docs) // shard_bytes), common_seed_docs)
     rows, copies = shielded(docs), _whole_copies(docs, match_bytes)
@@ -85,8 +89,8 @@ def remove_repeated_substrings(
         .selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text", "hash(text) AS text_key", "tags")
         .mapInArrow(
             search.deal_pieces,
-            "key BIGINT, piece ARRAY<BINARY>, doc_id ARRAY<BIGINT>, text_key ARRAY<INT>, start ARRAY<INT>, "
-            "windows ARRAY<INT>",
+            "key BIGINT, doc_id ARRAY<BIGINT>, text_key ARRAY<INT>, start ARRAY<INT>, windows ARRAY<SMALLINT>, "
+            "length ARRAY<SMALLINT>, packed BINARY",
         )
         .groupBy("key")
         .applyInArrow(lambda bundles: search.sort_shard(bundles), "doc_id BIGINT, text_key INT, start INT, end INT")
@@ -105,7 +109,8 @@ def remove_repeated_substrings(
 def _whole_copies(docs: DataFrame, match_bytes: int) -> DataFrame:
     """The full byte range of each text that is long enough to match, and equal to that of an earlier document."""
     digests = identified(docs).selectExpr(
-        "doc_id", "hash(text) AS text_key", "0 AS start", "octet_length(text) AS end", "unhex(sha2(text, 256)) AS digest"
+        *("doc_id", "hash(text) AS text_key", "0 AS start", "octet_length(text) AS end"),
+        "unhex(sha2(text, 256)) AS digest",
     )
     digests = materialize(digests.where(f"end >= {match_bytes}"), "digests").rows
     copies = with_group_totals(digests, ["digest"], original="min(doc_id)").where("original < doc_id")
@@ -126,7 +131,7 @@ class _Search:
 
     def pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Runs of windows with one seed: where each starts in the buffer, its windows, and its seed."""
-        seed_bytes = max(1, self.match_bytes // 2 - 1)
+        seed_bytes = max(1, self.match_bytes * 5 // 9)
         choices = self.match_bytes - seed_bytes + 1
         fits = np.ones(len(texts.data), bool)
         overhang = np.minimum(texts.lengths, self.match_bytes - 1)
@@ -189,9 +194,10 @@ class _Search:
             told = batch["tags"].value_parent_indices().to_numpy() << 32 | batch["tags"].flatten().to_numpy().view("u4")
             tagged = texts.rows_at(starts) << 32 | _tags(seeds).view("u4")
             for is_common in (False, True):
-                chosen = is_among(tagged | is_common, told)
-                if chosen.any():
-                    yield from self._dealt(batch, texts, starts[chosen], windows[chosen], seeds[chosen], is_common)
+                chosen = np.flatnonzero(is_among(tagged | is_common, told))
+                for first in range(0, len(chosen), _PIECES_AT_ONCE):
+                    some = chosen[first : first + _PIECES_AT_ONCE]
+                    yield from self._dealt(batch, texts, starts[some], windows[some], seeds[some], is_common)
 
     def _dealt(
         self,
@@ -202,42 +208,44 @@ class _Search:
         seeds: np.ndarray,
         one_by_one: bool,
     ) -> Iterator[pa.RecordBatch]:
-        def cut_out(starts: np.ndarray, windows: np.ndarray) -> pa.Array:
-            lengths = windows + self.match_bytes - 1
+        def cut_out(starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
             return binary_array(texts.data[ranges(starts, lengths)], offsets_of(lengths))
 
-        def bundle(hashes: np.ndarray, pieces: pa.Array, starts: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
-            rows = texts.rows_at(starts)
-            return bundled(
+        def bundle(hashes: np.ndarray, starts: np.ndarray, windows: np.ndarray, with_bytes: bool) -> pa.RecordBatch:
+            rows, lengths = texts.rows_at(starts), (windows + self.match_bytes - 1) * with_bytes
+            bundles = bundled(
                 self.shard_of(hashes),
-                piece=pieces,
                 doc_id=batch["doc_id"].take(rows),
                 text_key=batch["text_key"].take(rows),
                 start=(starts - texts.offsets[rows]).astype(np.int32),
-                windows=windows.astype(np.int32),
+                windows=windows.astype(np.int16),
+                length=lengths.astype(np.int16),
+                piece=cut_out(starts, lengths),
             )
+            return bundles.drop_columns("piece").append_column("packed", _compressed(bundles["piece"]))
 
-        doc_ids, pieces = batch["doc_id"].to_numpy()[texts.rows_at(starts)], cut_out(starts, windows)
-        copy_of = pieces.dictionary_encode().indices.to_numpy()
+        doc_ids = batch["doc_id"].to_numpy()[texts.rows_at(starts)]
+        copy_of = cut_out(starts, windows + self.match_bytes - 1).dictionary_encode().indices.to_numpy()
         known = least_in_group(copy_of, doc_ids)[copy_of] < doc_ids
-        yield bundle(mixed(doc_ids[known]), pa.nulls(known.sum(), pa.binary()), starts[known], windows[known])
+        yield bundle(mixed(doc_ids[known]), starts[known], windows[known], with_bytes=False)
         if not one_by_one:
-            yield bundle(seeds[~known], pieces.filter(~known), starts[~known], windows[~known])
+            yield bundle(seeds[~known], starts[~known], windows[~known], with_bytes=True)
             return
         lanes, singles = words_at_every_byte(texts.data), ranges(starts[~known], windows[~known])
-        for some in np.array_split(singles, 1 + len(singles) * self.match_bytes // _BUNDLE_BYTES):
+        for some in np.array_split(singles, 1 + 2 * len(singles) * self.match_bytes // _BUNDLE_BYTES):
             contents = mixed(_hashed(lambda depth: lanes[some + depth], self.match_bytes))
-            yield bundle(contents, cut_out(some, np.ones_like(some)), some, np.ones_like(some))
+            yield bundle(contents, some, np.ones_like(some), with_bytes=True)
 
     def sort_shard(self, bundles: pa.Table) -> pa.Table:
         """The byte ranges of a shard's windows that an earlier document has too."""
-        doc_ids, text_keys, starts, windows = (
-            unbundled(bundles, name).to_numpy() for name in ("doc_id", "text_key", "start", "windows")
+        doc_ids, text_keys, starts, windows, sizes = (
+            unbundled(bundles, name).to_numpy() for name in ("doc_id", "text_key", "start", "windows", "length")
         )
-        pieces = unbundled(bundles, "piece").dictionary_encode()
-        distinct = Texts.of(pieces.dictionary)
+        data = b"".join(map(zstandard.ZstdDecompressor().decompress, bundles["packed"].to_pylist()))
+        was_sent = sizes > 0
+        pieces = binary_array(np.frombuffer(data, np.uint8), offsets_of(sizes[was_sent])).dictionary_encode()
+        distinct, copy_of = Texts.of(pieces.dictionary), pieces.indices.to_numpy()
         distinct_windows = distinct.lengths - self.match_bytes + 1
-        was_sent, copy_of = np.asarray(pieces.is_valid()), pieces.indices.drop_null().to_numpy()
         earliest = self._earliest_holders(
             distinct,
             ranges(distinct.offsets[:-1], distinct_windows),
@@ -290,6 +298,13 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _compressed(lists: pa.ListArray) -> pa.Array:
+    """Each list of byte strings as one compressed string. Spark's own fast codec gains little on short pieces."""
+    pieces, compress = Texts.of(lists.values), zstandard.ZstdCompressor(level=1).compress
+    edges = pieces.offsets[lists.offsets].tolist()
+    return pa.array([compress(pieces.data[start:end]) for start, end in pairwise(edges)], pa.binary())
+
+
 def _tags(seeds: np.ndarray) -> np.ndarray:
     return seeds.astype(np.int32) & ~1
 
