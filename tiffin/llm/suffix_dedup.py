@@ -85,7 +85,7 @@ def remove_repeated_substrings(
         .applyInArrow(lambda bundles: search.match_seeds(bundles), "doc_id BIGINT, tag INT")
     )
     repeats = (
-        attach_by_id(rows, aggregate(shared_seeds, ["doc_id"], tags="collect_list(tag)"))
+        attach_by_id(rows, aggregate(shared_seeds, ["doc_id"], tags="collect_set(tag)"))
         .selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text", "hash(text) AS text_key", "tags")
         .mapInArrow(
             search.deal_pieces,
@@ -97,7 +97,7 @@ def remove_repeated_substrings(
         .unionByName(copies)
     )
     trimmed = per_row(
-        attach_by_id(rows, aggregate(repeats, ["doc_id"], repeats="collect_list(struct(text_key, start, end))")),
+        attach_by_id(rows, aggregate(repeats, ["doc_id"], repeats="collect_set(struct(text_key, start, end))")),
         lambda batches: map(_trim, batches),
         "kept_bytes BINARY, n_bytes BIGINT, n_removed BIGINT, removed_spans ARRAY<STRUCT<start BIGINT, end BIGINT>>, "
         "mended STRING",
@@ -188,7 +188,7 @@ class _Search:
         A piece that an earlier document of the same slice has is known to be repeated. It travels
         without its bytes, to a shard picked by its document.
         """
-        for batch in sliced((batch.filter(batch["tags"].is_valid()) for batch in batches), _BUNDLE_BYTES // 2):
+        for batch in sliced(map(_suspects, batches), _BUNDLE_BYTES // 2):
             texts = Texts.of(batch["text"])
             starts, windows, seeds = self.pieces(texts)
             told = batch["tags"].value_parent_indices().to_numpy() << 32 | batch["tags"].flatten().to_numpy().view("u4")
@@ -280,6 +280,13 @@ class _Search:
         return least_in_group(groups, doc_ids)[groups]
 
 
+def _suspects(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows that have a shared seed, a repeated row only once."""
+    rows = np.flatnonzero(batch["tags"].is_valid())
+    identities = np.column_stack([batch[name].take(rows) for name in ("doc_id", "text_key")])
+    return batch.take(rows[np.unique(identities, axis=0, return_index=True)[1]])
+
+
 def _hashed(lanes_at: Callable[[int], np.ndarray], length: int) -> np.ndarray:
     """Hashes of strings of one length, given their 64-bit words at each depth."""
     hashes = np.uint64(length)
