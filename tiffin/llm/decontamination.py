@@ -65,7 +65,8 @@ def flag_contamination(
     texts = docs.selectExpr(f"{ROW_KEY} AS row_key", "make_valid_utf8(text) AS text")
     found = [_search(texts, items, criteria, rank) for items in _blocks(benchmark, block_bytes)]
     matches = union_all([spark.createDataFrame(_MATCH.empty_table()), *found])
-    listed = aggregate(matches, ["row_key"], found="sort_array(collect_set(struct(item_id, cosine, overlap, answered)))")
+    match = "struct(item_id, cosine, overlap, answered)"
+    listed = aggregate(matches, ["row_key"], found=f"sort_array(collect_set({match}))")
     flagged = look_up(shielded(docs).selectExpr("*", f"{ROW_KEY} AS row_key"), listed, ["row_key"]).selectExpr(
         "*", "found IS NOT NULL AS contaminated", "coalesce(found, array()) AS matches"
     )
@@ -167,10 +168,19 @@ class _Matcher:
         criteria, idf, terms, answer = self._criteria, self._weights.idf, self._terms[item], self._answers[item]
         slack = PASSAGE_WORDS + len(terms) // 4
         region = text[max(start - slack, 0) : max(start + len(terms) + len(answer) + slack, 0)]
-        shared = common_subsequence_weight(terms, idf[terms], region)
-        overlap = round(shared / idf[terms].sum(dtype=np.float64), 3)
-        by_chance = shared < criteria.min_rare_words * self._rarest and overlap < criteria.nearly_whole
-        if by_chance or overlap < criteria.min_overlap_with_answer:
+        weights, whole = idf[terms], idf[terms].sum(dtype=np.float64)
+        beyond_chance = min(criteria.min_rare_words * self._rarest, criteria.nearly_whole * whole)
+        needed = max(criteria.min_overlap_with_answer * whole, beyond_chance)
+        # Most candidates lack the words in any order, which is quicker to see.
+        if weights @ self._occur(terms, region) < needed:
             return 0.0, False
+        if (shared := common_subsequence_weight(terms, weights, region)) < needed:
+            return 0.0, False
+        overlap = round(shared / whole, 3)
         answered = common_subsequence_weight(answer, idf[answer], region) >= criteria.min_overlap * idf[answer].sum()
         return (overlap, answered) if answered or overlap >= criteria.min_overlap else (0.0, False)
+
+    def _occur(self, terms: np.ndarray, region: np.ndarray) -> np.ndarray:
+        present = np.zeros(len(self._basis), bool)
+        present[self._weights.columns[region]] = True
+        return present[self._weights.columns[terms]]
