@@ -8,7 +8,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,9 @@ from tiffin.scratch import materialize
 CHARACTER_CLASSES = ("n_small", "n_spaces", "n_capitals", "n_digits", "n_symbols", "n_other_marks")
 
 _FUNCTION_WORD_LETTERS = 5
+_PLACE = (1 << 31) - 1
 _ROOT_SCALE = 1 << 20
-_SPACED = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(0x09, 0x0E), "coalesce(text, '')")
-_WORDS = f"array_remove(split({_SPACED}, ' '), '')"
+_WORDS = r"array_remove(split(coalesce(text, ''), r'[ \t\n\x0B\f\r]'), '')"
 _PROFILES = "ARRAY<STRUCT<lang STRING, classes ARRAY<DOUBLE>, words ARRAY<STRING>, word_shares ARRAY<DOUBLE>>>"
 
 
@@ -151,12 +151,13 @@ def _computed_once(rows: DataFrame, **columns: str | Column) -> DataFrame:
 
 def _with_classes(split: DataFrame) -> DataFrame:
     """Count words and character classes. Small letters go first, so that the other passes read little."""
+    without_ascii = F.regexp_replace(F.coalesce("text", F.lit("")), f"[{ascii_lowercase} ]+", "")
     stripped = _computed_once(
         split,
         n_words="CAST(size(words) AS BIGINT)",
         n_characters="CAST(length(coalesce(text, '')) AS BIGINT)",
         word_chars="CAST(length(concat_ws('', words)) AS BIGINT)",
-        marks=r"regexp_replace(regexp_replace(coalesce(text, ''), '[a-z ]+', ''), r'[\s\p{Ll}\p{Lo}\p{M}]+', '')",
+        marks=F.regexp_replace(without_ascii, r"[\s\p{Ll}\p{Lo}\p{M}]+", ""),
     )
     return _computed_once(
         stripped,
@@ -175,23 +176,24 @@ def _with_repeats(split: DataFrame) -> DataFrame:
     with a neighbour are sorted again and compared as text.
     """
 
-    def beside_an_equal(items: str, value: str) -> str:
-        neighbours = [value.format(f"get({items}, at {step})") for step in ("- 1", "+ 1")]
-        return f"filter({items}, (item, at) -> {value.format('item')} IN ({', '.join(neighbours)}))"
+    def alike_neighbours(items: str, are_alike: str, kept: str) -> str:
+        pairs = f"zip_with({items}, slice({items}, 2, size({items})), (a, b) -> if({are_alike}, {kept}, array()))"
+        return f"array_distinct(flatten({pairs}))"
 
     window = "words[at], words[at + 1], words[at + 2]"
-    places = "slice(sequence(0, size(words)), 1, greatest(size(words) - 2, 0))"
+    places = "if(size(words) < 3, array(), sequence(0, size(words) - 3))"
     rows = _computed_once(
         split,
         lines=r"filter(split(coalesce(text, ''), '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')",
-        hashed=f"sort_array(transform({places}, at -> shiftleft(xxhash64({window}), 31) + at))",
+        hashed=f"sort_array(transform({places}, at -> shiftleft(xxhash64({window}), 31) | at))",
     )
-    suspects = f"transform({beside_an_equal('hashed', 'shiftright({}, 31)')}, item -> CAST(item & 2147483647 AS INT))"
+    suspects = alike_neighbours("hashed", f"(a ^ b) <= {_PLACE}", f"array(int(a & {_PLACE}), int(b & {_PLACE}))")
     rows = _computed_once(
         rows, windows=f"sort_array(transform({suspects}, at -> struct(concat_ws(' ', {window}) AS words, at)))"
     )
-    covered = f"transform({beside_an_equal('windows', '{}.words')}, item -> array(item.at, item.at + 1, item.at + 2))"
-    return _computed_once(rows, n_repeat_words=f"CAST(size(array_distinct(flatten({covered}))) AS BIGINT)")
+    covered = "array(a.at, a.at + 1, a.at + 2, b.at, b.at + 1, b.at + 2)"
+    repeated = alike_neighbours("windows", "a.words = b.words", covered)
+    return _computed_once(rows, n_repeat_words=f"CAST(size({repeated}) AS BIGINT)")
 
 
 def _with_nearest(measured: DataFrame, profiles: Sequence[LanguageProfile]) -> DataFrame:
@@ -225,10 +227,10 @@ def _with_nearest(measured: DataFrame, profiles: Sequence[LanguageProfile]) -> D
 def _divergence(first: Column, second: Column) -> Column:
     """The Jensen-Shannon divergence of two distributions, in bits. Its root is the distance."""
 
-    def part(own: Column, other: Column) -> Column:
-        return F.when(own > 0, own * F.log2(2 * own / (own + other)) / 2).otherwise(0.0)
+    def twice_the_term(p: Column, q: Column) -> Column:
+        return F.when(p * q > 0, p + q + p * F.log2(p / (p + q)) + q * F.log2(q / (p + q))).otherwise(p + q)
 
-    return F.greatest(_sum(F.zip_with(first, second, lambda p, q: part(p, q) + part(q, p))), F.lit(0.0))
+    return F.greatest(_sum(F.zip_with(first, second, twice_the_term)) / 2, F.lit(0.0))
 
 
 def _sum(values: Column) -> Column:
