@@ -41,7 +41,7 @@ _BATCH_SIZE = 64
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted network, and for each hashed feature the clean and the toxic examples that have it.
+    """A fitted network, and a count-min sketch of the clean and the toxic examples that have each feature.
 
     Its size is fixed, at about 17 megabytes.
     """
@@ -75,11 +75,13 @@ class _Windows:
         features = _features(hashes, words.data, words.starts[example], words.lengths[example])
         return cls(features, np.append(entries, len(hashes))[places], counts)
 
-    def logits(self, weights: Weights, evidence: np.ndarray) -> np.ndarray:
+    def logits(self, weights: Weights, counts: np.ndarray, own_label: int | None = None) -> np.ndarray:
         """The network's verdict on each window."""
-        table = _word_inputs(weights, self.features, _word_evidence(evidence, self.features))
-        batches = np.split(self.words, range(_WINDOWS_AT_ONCE, len(self.words), _WINDOWS_AT_ONCE))
-        return np.concatenate([recurrent.forward(weights, table.take(words.T, axis=0).mT).logits for words in batches])
+        table = _word_inputs(weights, self.features, _evidence(counts, self.features, own_label))
+        # Batches are filled up to one size, so that rounding does not depend on where a window stands.
+        batches = np.resize(self.words, (-(-len(self.words) // _WINDOWS_AT_ONCE), _WINDOWS_AT_ONCE, WINDOW_WORDS))
+        logits = [recurrent.forward(weights, table.take(words.T, axis=0).mT).logits for words in batches]
+        return np.concatenate(logits)[: len(self.words)]
 
 
 def fit_toxicity_model(
@@ -92,11 +94,8 @@ def fit_toxicity_model(
     """
     context = docs.sparkSession.sparkContext
     sample = labelled_sample(docs, labels, max_examples)
-    counts = array_sum(sample, _count_features, (2, _COUNTED_SLOTS), np.int32)
-
-    # An example does not count as evidence for itself, so it looks to the network as a new text will.
-    evidence = np.stack([_evidence(counts[0] - 1, counts[1]), _evidence(counts[0], counts[1] - 1)])
-    shared = context.broadcast(evidence)
+    counts = array_sum(sample, _count_features, (_COUNTED_SLOTS, 2), np.int32)
+    shared = context.broadcast(counts)
     chance = np.random.default_rng(0)
     weights = recurrent.initial_weights(2 * _EMBEDDING_SIZE + 2, units, chance)
     weights["embeddings"] = np.zeros((_EMBEDDED_SLOTS, _EMBEDDING_SIZE), np.float32)
@@ -115,7 +114,7 @@ def fit_toxicity_model(
         windows = np.frombuffer(b"".join(examples["window"].to_pylist()), np.int32).reshape(-1, *clean.shape[1:])
         is_toxic = examples["label"].to_numpy() == 1
         clean, toxic = np.concatenate([clean, windows[~is_toxic]]), windows[is_toxic]
-        descend(weights, partial(_gradients, weights, evidence, (clean, toxic), chance), steps, rate=0.03, decay=0.01)
+        descend(weights, partial(_gradients, weights, counts, (clean, toxic), chance), steps, rate=0.03, decay=0.01)
     return ToxicityModel(counts, weights)
 
 
@@ -126,7 +125,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     scored. Rows are scored alone and without a shuffle, so null ids and repeated rows need no care. An
     input column named ``score`` is replaced and the others pass through; an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.weights, _evidence(*model.counts)))
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.counts))
 
     def score(batches: Batches) -> Iterator[dict]:
         for batch in batches:
@@ -138,16 +137,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _features(hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The slots of each word and of its n-grams, and a last row of zeros for the blank."""
+    """The 31-bit hashes of each word and of its n-grams, and a last row of zeros for the blank."""
     lanes = words_at_every_byte(data)
     head = lanes[starts] & FIRST_BYTES[np.minimum(lengths, 8)]
     grams = [head & FIRST_BYTES[size] for size in _PREFIXES]
     grams += [lanes[starts + lengths - size] & FIRST_BYTES[size] for size in np.minimum.outer(_SUFFIXES, lengths)]
     grams += [head >> 8 * offset & FIRST_BYTES[4] for offset in _INNER]
-    slots = np.zeros((len(hashes) + 1, _FEATURES), np.int32)
+    features = np.zeros((len(hashes) + 1, _FEATURES), np.int32)
     for column, (values, salt) in enumerate(zip([hashes, *grams], mixed(np.arange(_FEATURES)))):
-        slots[:-1, column] = mixed(values ^ salt) & (_COUNTED_SLOTS - 1)
-    return slots
+        features[:-1, column] = mixed(values ^ salt) >> 33
+    return features
+
+
+def _sketch_slots(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A feature is counted in two places, so that one collision does not make a harmless word look toxic."""
+    return features % _COUNTED_SLOTS, features // ((1 << 31) // _COUNTED_SLOTS)
 
 
 def _count_features(counts: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -159,21 +163,20 @@ def _count_features(counts: np.ndarray, batch: pa.RecordBatch) -> None:
 
     windows = _Windows.of(batch["text"])
     rows, words = distinct(owners(windows.counts), windows.words)
-    rows, slots = distinct(rows, windows.features[words])
-    np.add.at(counts.ravel(), batch["label"].to_numpy()[rows] * _COUNTED_SLOTS + slots, np.int32(1))
+    rows, slots = distinct(rows, np.hstack(_sketch_slots(windows.features))[words])
+    np.add.at(counts.ravel(), 2 * slots + batch["label"].to_numpy()[rows], np.int32(1))
 
 
-def _evidence(clean: np.ndarray, toxic: np.ndarray, deviations: float = 2.0) -> np.ndarray:
-    """Wilson's lower bound on the toxic share of the documents that have a feature."""
-    clean, toxic = (np.maximum(counts, 0).astype(np.float32) for counts in (clean, toxic))
-    spread = deviations * np.sqrt(clean * toxic / np.maximum(clean + toxic, 1) + deviations**2 / 4)
-    return (toxic + deviations**2 / 2 - spread) / (clean + toxic + deviations**2)
+def _evidence(counts: np.ndarray, features: np.ndarray, own_label: int | None, deviations: float = 2.0) -> np.ndarray:
+    """For each word itself and for its most telling n-gram, Wilson's lower bound on the toxic share of examples.
 
-
-def _word_evidence(evidence: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The evidence of each word itself, and the strongest among its n-grams."""
-    each = evidence.take(np.moveaxis(features, -1, 0))
-    return np.stack([each[0], each[1:].max(axis=0)], axis=-1)
+    An example is not counted as evidence for itself, so it looks to the network as a new text will.
+    """
+    seen = np.minimum(*(counts.take(slots, axis=0) for slots in _sketch_slots(np.moveaxis(features, -1, 0))))
+    clean, toxic = (np.maximum(seen[..., label] - (label == own_label), 0).astype(np.float32) for label in (0, 1))
+    spread = deviations * np.sqrt(clean * toxic / np.maximum(clean + toxic, 1) + deviations**2 / 4)
+    bounds = (toxic + deviations**2 / 2 - spread) / (clean + toxic + deviations**2)
+    return np.stack([bounds[0], bounds[1:].max(axis=0)], axis=-1)
 
 
 def _word_inputs(weights: Weights, features: np.ndarray, evidence: np.ndarray) -> np.ndarray:
@@ -181,7 +184,7 @@ def _word_inputs(weights: Weights, features: np.ndarray, evidence: np.ndarray) -
     return np.concatenate([embedded[0], embedded[1:].mean(axis=0), _EVIDENCE_GAIN * evidence], axis=-1)
 
 
-def _worst_windows(weights: Weights | None, evidence: np.ndarray, batches: Batches) -> Iterator[dict]:
+def _worst_windows(weights: Weights | None, counts: np.ndarray, batches: Batches) -> Iterator[dict]:
     """The features of each example's worst window; before any training, of that with the strongest evidence."""
     for batch in batches:
         picked = np.empty((len(batch), WINDOW_WORDS, _FEATURES), np.int32)
@@ -189,15 +192,15 @@ def _worst_windows(weights: Weights | None, evidence: np.ndarray, batches: Batch
             rows = np.asarray(batch["label"]) == label
             windows = _Windows.of(batch["text"].filter(rows))
             if weights:
-                scores = windows.logits(weights, evidence[label])
+                scores = windows.logits(weights, counts, label)
             else:
-                scores = (evidence[label][windows.features].max(axis=1) ** 4)[windows.words].sum(axis=1)
+                scores = (_evidence(counts, windows.features, label).max(axis=1) ** 4)[windows.words].sum(axis=1)
             worst = np.lexsort((-scores, owners(windows.counts)))[offsets_of(windows.counts)[:-1]]
             picked[rows] = windows.features[windows.words[worst]]
         yield {"window": pa.array([window.tobytes() for window in picked])}
 
 
-def _gradients(weights: Weights, evidence: np.ndarray, by_label: tuple, chance: np.random.Generator) -> Weights:
+def _gradients(weights: Weights, counts: np.ndarray, by_label: tuple, chance: np.random.Generator) -> Weights:
     """The cross-entropy's gradients on a draw of windows, a quarter of them toxic if there are both kinds."""
     sizes = [size * bool(len(windows)) for size, windows in zip((3 * _BATCH_SIZE // 4, _BATCH_SIZE // 4), by_label)]
     drawn = [chance.choice(windows, size) for windows, size in zip(by_label, sizes)]
@@ -205,7 +208,8 @@ def _gradients(weights: Weights, evidence: np.ndarray, by_label: tuple, chance:
     for windows in drawn:
         windows[chance.random(len(windows)) < _WORD_DROPOUT, :, 0] = 0
     features = np.concatenate(drawn)
-    inputs = _word_inputs(weights, features, np.concatenate([_word_evidence(*pair) for pair in zip(evidence, drawn)]))
+    evidence = np.concatenate([_evidence(counts, windows, label) for label, windows in enumerate(drawn)])
+    inputs = _word_inputs(weights, features, evidence)
 
     run = recurrent.forward(weights, inputs.transpose(1, 2, 0))
     targets = np.repeat(np.array([0, 1], np.float32), sizes)
