@@ -3,6 +3,7 @@
 import bz2
 import gzip
 import hashlib
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -49,7 +50,8 @@ def test_the_facts_about_a_file_agree_with_the_model(folder, body, is_packed):
     if facts["is_copy"]:
         assert Path(facts["source"].removeprefix("file:")).read_bytes() == text + f"\n{facts['md5']}\n".encode()
     if records is not None and body == csv_text(records):
-        assert facts["is_line_per_record"] == (len(records) == body.count("\n"))
+        # A record of spaces alone also rules out reading by lines, because Spark would drop it there.
+        assert facts["is_line_per_record"] == (len(records) == body.count("\n") and not re.search("(?m)^ +$", body))
 
 
 @pytest.mark.parametrize(
