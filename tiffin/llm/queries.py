@@ -89,7 +89,7 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document loses to 50-byte strings of earlier documents, and a digest of the rest."""
-    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).selectExpr(
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",

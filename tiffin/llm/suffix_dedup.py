@@ -52,7 +52,7 @@ _LONGEST_MATCH = 1 << 14
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, match_bytes: int = 50, shard_bytes: int = 2 << 20, common_seed_docs: int = 32
+    docs: DataFrame, match_bytes: int = 50, shard_bytes: int = 4 << 20, common_seed_docs: int = 4096
 ) -> DataFrame:
     """Remove every byte covered by a ``match_bytes`` string that a document with a smaller id also has.
 
@@ -65,14 +65,16 @@ def remove_repeated_substrings(
     repeated rows included, take nothing from each other. A row with a null id neither loses bytes nor
     causes a loss. An empty table gives an empty result.
 
-    There is a shard for every ``shard_bytes`` of the corpus. A seed counts as common once a few
-    megabytes of input hold it in ``common_seed_docs`` documents, or the corpus in the square of that
-    number. Neither setting changes the result.
+    There is a shard for every ``shard_bytes`` of the corpus. A seed counts as common once
+    ``common_seed_docs`` documents hold it, or a slice of the input holds its share of that many and
+    at least two. Neither setting changes the result.
     """
     if not 0 < match_bytes <= _LONGEST_MATCH:
         raise ValueError(f"match_bytes must be between 1 and {_LONGEST_MATCH}")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    search = _Search(match_bytes, max(4 * partitions, text_bytes(docs) // shard_bytes), common_seed_docs)
+    total = max(text_bytes(docs), 1)
+    common_in_slice = max(2, common_seed_docs * _BUNDLE_BYTES // total)
+    search = _Search(match_bytes, max(partitions, total // shard_bytes), common_seed_docs, common_in_slice)
     rows, copies = shielded(docs), _whole_copies(docs, match_bytes)
 
     # Texts are blanked rather than filtered, so that all three joins reuse one shuffle of the rows.
@@ -127,7 +129,8 @@ class _Search:
 
     match_bytes: int
     shards: int
-    common_seed_docs: int
+    common_in_corpus: int
+    common_in_slice: int
 
     def pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Runs of windows with one seed: where each starts in the buffer, its windows, and its seed."""
@@ -169,7 +172,7 @@ class _Search:
             once = np.unique(rows << 32 | numbers, return_index=True)[1]
             seeds, numbers, doc_ids = seeds[once], numbers[once], batch["doc_id"].to_numpy()[rows[once]]
 
-            is_common = np.bincount(numbers)[numbers] >= self.common_seed_docs
+            is_common = np.bincount(numbers)[numbers] >= self.common_in_slice
             places = np.arange(len(seeds))
             goes_home = ~is_common | (least_in_group(numbers, places)[numbers] == places)
             shards = self.shard_of(np.where(goes_home, seeds, mixed(seeds ^ mixed(doc_ids))))
@@ -179,7 +182,7 @@ class _Search:
         """Tell documents which of their seeds are shared. All holders of a seed learn if it is common."""
         tags, doc_ids = (unbundled(bundles, name).to_numpy() for name in ("tag", "doc_id"))
         _, seed, holders = np.unique(tags >> 1, return_inverse=True, return_counts=True)
-        is_common = ((np.bincount(seed, tags & 1) > 0) | (holders >= self.common_seed_docs**2))[seed]
+        is_common = ((np.bincount(seed, tags & 1) > 0) | (holders >= self.common_in_corpus))[seed]
         return pa.table({"doc_id": doc_ids, "tag": tags | is_common}).filter(is_common | (holders[seed] > 1))
 
     def deal_pieces(self, batches: Batches) -> Iterator[pa.RecordBatch]:
