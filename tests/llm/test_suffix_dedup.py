@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, frame, odd_rows, prose, sample_rows
+from tests.support.builders import settings as session_settings
 from tiffin.llm import queries
 from tiffin.llm.prefix_free import Parse, suffix_order
 from tiffin.llm.suffix_dedup import remove_repeated_substrings
@@ -78,17 +79,31 @@ def test_odd_rows_and_matches_around_the_limit(spark):
     assert_exact(spark, rows)
 
 
-@pytest.mark.parametrize(("match_bytes", "common_seed_docs"), [(50, 2), (50, 5), (7, 3), (1, 32)])
-def test_common_seeds_are_split_without_loss(spark, match_bytes, common_seed_docs):
+@pytest.mark.parametrize(("match_bytes", "common_seed_docs"), [(50, 2), (50, 40), (7, 30), (1, 32)])
+def test_common_seeds_are_split_without_loss(spark, match_bytes, common_seed_docs, monkeypatch):
+    monkeypatch.setattr("tiffin.llm.suffix_dedup._BUNDLE_BYTES", 4096)
     chance = random.Random(match_bytes)
     parts = [prose(seed, chance.randint(2, 14)) for seed in range(25)]
     rows = [(chance.randrange(400), " ".join(chance.choices(parts, range(1, 26), k=5))) for _ in range(200)]
     assert_exact(spark, rows, match_bytes, common_seed_docs=common_seed_docs, shard_bytes=500)
 
 
+def test_texts_are_shuffled_once(spark, sample_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with_all_columns = remove_repeated_substrings(queries.read_table(spark, sample_dir, "documents"))
+        for result in (with_all_columns, queries.suffix_array_dedup(spark, sample_dir)):
+            result.collect()
+            assert result._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
+
+
 def test_query_on_the_sample(spark, sample_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(sample_rows(sample_dir, "documents", "doc_id", "text"))
     ]
     assert Counter(map(tuple, queries.suffix_array_dedup(spark, sample_dir).collect())) == Counter(expected)
+
+
+def test_a_row_that_is_repeated_many_times(spark):
+    passage = prose(1, 60)
+    assert_exact(spark, [(1, passage), *[(2, f"{prose(2, 30)} {passage}")] * 500, (3, prose(2, 40))])

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import (
     FIRST_BYTES,
@@ -67,7 +68,8 @@ def remove_repeated_substrings(
 
     There is a shard for every ``shard_bytes`` of the corpus. A seed counts as common once
     ``common_seed_docs`` documents hold it, or a slice of the input holds its share of that many and
-    at least two. Neither setting changes the result.
+    at least two. Neither setting changes the result. Drop unwanted columns before the call rather than
+    after it, or the texts are shuffled twice.
     """
     if not 0 < match_bytes <= _LONGEST_MATCH:
         raise ValueError(f"match_bytes must be between 1 and {_LONGEST_MATCH}")
@@ -77,18 +79,18 @@ def remove_repeated_substrings(
     search = _Search(match_bytes, max(partitions, total // shard_bytes), common_seed_docs, common_in_slice)
     rows, copies = shielded(docs), _whole_copies(docs, match_bytes)
 
-    # Texts are blanked rather than filtered, so that all three joins reuse one shuffle of the rows.
+    # No step filters the rows or drops their other columns, so all three joins reuse one shuffle of them.
     is_searched = "doc_id IS NOT NULL AND array_contains(copied, hash(text)) IS NOT TRUE"
     shared_seeds = (
         attach_by_id(rows, aggregate(copies, ["doc_id"], copied="collect_set(text_key)"))
-        .selectExpr("coalesce(doc_id, 0L) AS doc_id", f"if({is_searched}, text, '') AS text")
+        .withColumns({"doc_id": F.expr("coalesce(doc_id, 0L)"), "text": F.expr(f"if({is_searched}, text, '')")})
         .mapInArrow(search.deal_seeds, "key BIGINT, tag ARRAY<INT>, doc_id ARRAY<BIGINT>")
         .groupBy("key")
         .applyInArrow(lambda bundles: search.match_seeds(bundles), "doc_id BIGINT, tag INT")
     )
     repeats = (
         attach_by_id(rows, aggregate(shared_seeds, ["doc_id"], tags="collect_set(tag)"))
-        .selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text", "hash(text) AS text_key", "tags")
+        .withColumns({"doc_id": F.col("doc_id").cast("BIGINT"), "text_key": F.hash("text")})
         .mapInArrow(
             search.deal_pieces,
             "key BIGINT, doc_id ARRAY<BIGINT>, text_key ARRAY<INT>, start ARRAY<INT>, windows ARRAY<SMALLINT>, "
