@@ -89,6 +89,18 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert found_items(flag_contamination(frame(spark, rows), benchmark)) == [(1, [1])]
 
 
+@pytest.mark.parametrize(("n_fillers", "n_copies"), [(0, 0), (30_000, 0), (30_000, 10_000)])
+def test_a_paraphrase_stays_flagged_among_filler_rows_and_copies(spark, n_fillers, n_copies):
+    item, text = ITEMS[2]
+    words = text.split()
+    changed = [f"other{place}" if place % 3 else word for place, word in enumerate(words[:-5])]
+    leaks = [(1, embedded(" ".join([*changed, *words[-5:]]), 1)), *((100_000 + n, text) for n in range(n_copies))]
+    clean = [(2, embedded(" ".join(words[-3:]), 2)), *((n, prose(n, 300)) for n in range(10, 60))]
+    clean += [(n, prose(n, 20)) for n in range(10_000, 10_000 + n_fillers)]
+    found = found_items(flag_contamination(frame(spark, [*leaks, *clean]), frame(spark, ITEMS, BENCHMARK)))
+    assert sorted(found) == [(doc_id, [item]) for doc_id, _ in leaks]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert not found_items(flag_contamination(frame(spark, [(1, prose(1, 50))]), frame(spark, [], BENCHMARK)))
 

@@ -75,6 +75,14 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every ``width`` consecutive integers."""
+    values, hashes = values.astype(np.uint64, copy=False), np.zeros(max(len(values) - width + 1, 0), np.uint64)
+    for step in range(width):
+        hashes = mixed(hashes + values[step : step + len(hashes)])
+    return hashes
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A buffer cut at the given offsets, as Arrow byte strings."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]

@@ -33,7 +33,7 @@ class Criteria:
     A passage is a candidate from ``min_cosine`` on, or proportionally less for a short item. The
     overlap is the share of the item's weight in the common subsequence. It must reach ``min_overlap``,
     or ``min_overlap_with_answer`` if the answer reaches ``min_overlap``. To rule out chance it must also
-    weigh as much as ``min_rare_words`` unseen words, unless it is nearly the whole item. Items of fewer
+    have ``min_matched_words`` words that stand close together, unless it is nearly the whole item. Items of fewer
     than ``min_item_words`` cannot be told from ordinary text and are not searched. Where an item has no
     answer, its last ``closing_words`` stand for it.
     """
@@ -41,7 +41,7 @@ class Criteria:
     min_cosine: float = 0.35
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.35
-    min_rare_words: float = 3.0
+    min_matched_words: int = 6
     nearly_whole: float = 0.9
     min_item_words: int = 5
     closing_words: int = 5
@@ -119,7 +119,6 @@ class _Matcher:
     def __init__(self, criteria: Criteria, items: pa.RecordBatch, weights: dict, basis: np.ndarray) -> None:
         self._criteria, self._weights = criteria, TermWeights(**weights)
         self._item_ids, self._basis = items["item_id"].to_pylist(), basis * self._weights.column_idf[:, None]
-        self._rarest = self._weights.idf.max()
         queries, answers = Passages.of(items["text"]), Passages.of(items["answer"])
         self._query_items, self._query_starts = queries.rows, queries.starts
         self._terms = [np.trim_zeros(queries.text(item)) for item in range(len(items))]
@@ -169,17 +168,24 @@ class _Matcher:
         slack = PASSAGE_WORDS + len(terms) // 4
         region = text[max(start - slack, 0) : max(start + len(terms) + len(answer) + slack, 0)]
         weights, whole = idf[terms], idf[terms].sum(dtype=np.float64)
-        beyond_chance = min(criteria.min_rare_words * self._rarest, criteria.nearly_whole * whole)
-        needed = max(criteria.min_overlap_with_answer * whole, beyond_chance)
+        needed = criteria.min_overlap_with_answer * whole
         # Most candidates lack the words in any order, which is quicker to see.
         if weights @ self._occur(terms, region) < needed:
             return 0.0, False
         if (shared := common_subsequence_weight(terms, weights, region)) < needed:
             return 0.0, False
         overlap = round(shared / whole, 3)
+        if overlap < criteria.nearly_whole and not self._beyond_chance(terms, region):
+            return 0.0, False
         answered = common_subsequence_weight(answer, idf[answer], region) >= criteria.min_overlap * idf[answer].sum()
         return (overlap, answered) if answered or overlap >= criteria.min_overlap else (0.0, False)
 
+    def _beyond_chance(self, terms: np.ndarray, region: np.ndarray) -> bool:
+        """Whether enough of the item's words stand in order within one and a half times its length."""
+        stretches = (region[first : first + 3 * len(terms) // 2] for first in np.flatnonzero(np.isin(region, terms)))
+        matched = (common_subsequence_weight(terms, np.ones(len(terms)), stretch) for stretch in stretches)
+        return any(n_words >= self._criteria.min_matched_words for n_words in matched)
+
     def _occur(self, terms: np.ndarray, region: np.ndarray) -> np.ndarray:
         present = np.zeros(len(self._basis), bool)
         present[self._weights.columns[region]] = True

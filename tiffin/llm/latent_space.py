@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tiffin.llm.arrays import offsets_of, owners, ranges
+from tiffin.llm.arrays import is_among, offsets_of, owners, ranges, window_hashes
 from tiffin.llm.frames import array_sum
 from tiffin.llm.texts import Words
 
@@ -19,6 +19,8 @@ STRIDE_WORDS = 16
 PASSAGE_WORDS = 2 * STRIDE_WORDS
 
 _TERM_BITS = 20
+_RAREST_SHARE = 1e-4
+_QUOTE_WORDS = 5
 _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 512
 
@@ -51,6 +53,13 @@ class Passages:
         """The terms of one text, with its padding."""
         return self.blocks[self.block_offsets[row] : self.block_offsets[row + 1]].ravel()
 
+    def phrases(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the hash of every run of ``width`` words."""
+        terms, rows = self.blocks.ravel(), owners(STRIDE_WORDS * np.diff(self.block_offsets))
+        hashes, last_rows = window_hashes(terms, width), rows[width - 1 :]
+        within_text = (rows[: len(hashes)] == last_rows) & (terms[width - 1 :] != 0)
+        return last_rows[within_text], hashes[within_text]
+
     def sorted_terms(self) -> np.ndarray:
         """The terms of each passage, equal ones together."""
         return np.sort(self.blocks.take(self.first_blocks[:, None] + [0, 1], axis=0).reshape(-1, PASSAGE_WORDS))
@@ -92,24 +101,33 @@ class TermWeights:
 
 
 def fit_term_weights(texts: DataFrame, queries: Passages) -> tuple[TermWeights, int]:
-    """Weights from all passages of ``texts``, and the number of those passages.
+    """Weights from the passages of ``texts``, and the number of all those passages.
+
+    Terms in less than a fixed share of the passages weigh alike, so weights do not drift apart as the
+    corpus grows. A text that quotes a query is no evidence of how common a term is: otherwise the words
+    of a much-copied query would look like function words, and hide it.
 
     Only the queries' terms get a column: no other term can add to a cosine with a query, though each
     still counts towards the length of its passage.
     """
+    quotes = np.unique(queries.phrases(_QUOTE_WORDS)[1])
 
     def add_frequencies(frequencies: np.ndarray, batch: pa.RecordBatch) -> None:
-        terms = Passages.of(batch["text"]).sorted_terms()
+        passages = Passages.of(batch["text"])
+        rows, phrases = passages.phrases(_QUOTE_WORDS)
+        terms = passages.sorted_terms()[~np.isin(passages.rows, rows[is_among(phrases, quotes)])]
         np.add.at(frequencies, terms[np.diff(terms, prepend=0) != 0], 1)
         frequencies[0] += len(terms)
+        frequencies[-1] += len(passages.rows)
 
-    frequencies = array_sum(texts, add_frequencies, (1 << _TERM_BITS,), np.int64)
-    idf = (1 + np.log((1 + frequencies[0]) / (1 + frequencies))).astype(np.float32)
+    frequencies = array_sum(texts, add_frequencies, ((1 << _TERM_BITS) + 1,), np.int64)
+    shares = (1 + frequencies[:-1]) / (1 + frequencies[0])
+    idf = (1 - np.log(np.maximum(shares, _RAREST_SHARE))).astype(np.float32)
     idf[0] = 0
     vocabulary = np.union1d(queries.blocks, [0])
     columns = np.zeros(len(idf), np.int32)
     columns[vocabulary] = np.arange(len(vocabulary))
-    return TermWeights(idf, columns, idf[vocabulary]), int(frequencies[0])
+    return TermWeights(idf, columns, idf[vocabulary]), int(frequencies[-1])
 
 
 def randomized_svd(texts: DataFrame, n_passages: int, queries: Passages, weights: TermWeights, rank: int) -> np.ndarray:
