@@ -83,7 +83,7 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question, answer = ITEMS[15][1], "forty-two zorkmids"
     benchmark = frame(spark, [(1, question, answer)], f"{BENCHMARK}, answer STRING")
     words = question.split()
-    loose = " ".join([*words[:30], *(f"other{place}" for place in range(30, len(words)))])
+    loose = " ".join(word if place % 20 < 10 else f"other{place}" for place, word in enumerate(words))
     rows = [(1, embedded(f"{loose} {answer}", 1)), (2, embedded(loose, 2))]
     rows += [(n, prose(n, 300)) for n in range(10, 60)]
     assert found_items(flag_contamination(frame(spark, rows), benchmark)) == [(1, [1])]
@@ -101,6 +101,17 @@ def test_a_paraphrase_stays_flagged_among_filler_rows_and_copies(spark, n_filler
     assert sorted(found) == [(doc_id, [item]) for doc_id, _ in leaks]
 
 
+def test_a_long_excerpt_counts_whatever_the_length_of_its_item(spark):
+    items = [(1, prose(7001, 200)), (2, prose(7002, 55)), ITEMS[15]]
+    long, short, other = (text.split() for _, text in items)
+    edited = [*long[64:80], "changed", *long[81:96]]
+    excerpts = [(long[:100], 1), (long[41:62], 1), (edited, 1), (short[:25], 2), (other[:30], 15)]
+    rows = [(n, embedded(" ".join(words), n)) for n, (words, _) in enumerate(excerpts)]
+    rows += [(9, embedded(" ".join(long[:12]), 9)), *((n, prose(n, 300)) for n in range(10, 60))]
+    found = found_items(flag_contamination(frame(spark, rows), frame(spark, items, BENCHMARK)))
+    assert sorted(found) == [(n, [item]) for n, (_, item) in enumerate(excerpts)]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert not found_items(flag_contamination(frame(spark, [(1, prose(1, 50))]), frame(spark, [], BENCHMARK)))
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tiffin.llm.arrays import is_among, window_hashes
 from tiffin.llm.frames import ROW_KEY, Batches, shielded, with_results
 from tiffin.llm.latent_space import PASSAGE_WORDS, Passages, TermWeights, fit_term_weights, randomized_svd
 from tiffin.llm.texts import sliced
@@ -24,6 +25,8 @@ _MATCH = pa.schema(
 )
 _MATCH_COLUMNS = "row_key STRING, item_id BIGINT, cosine DOUBLE, overlap DOUBLE, answered BOOLEAN"
 _PASSAGES_AT_ONCE = 1024
+# An excerpt of a very long item must not be rounded to no overlap at all.
+_LEAST_OVERLAP = 0.001
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,9 @@ class Criteria:
     have ``min_matched_words`` words that stand close together, unless it is nearly the whole item. Items of fewer
     than ``min_item_words`` cannot be told from ordinary text and are not searched. Where an item has no
     answer, its last ``closing_words`` stand for it.
+
+    An excerpt counts whatever share of the item it is: nearly the whole of one of the item's passages,
+    or ``excerpt_words`` in a row.
     """
 
     min_cosine: float = 0.35
@@ -45,6 +51,7 @@ class Criteria:
     nearly_whole: float = 0.9
     min_item_words: int = 5
     closing_words: int = 5
+    excerpt_words: int = 20
 
 
 def flag_contamination(
@@ -130,6 +137,7 @@ class _Matcher:
         # A query is scaled by how much of it the space holds, so that its cosine with itself is one.
         projected = self._projected(queries)
         self._queries = (projected / np.maximum(np.sum(projected**2, axis=1, keepdims=True), 1e-12)).T
+        self._nearly_whole = criteria.nearly_whole * self._weights.idf[queries.sorted_terms()].sum(axis=1)
         filled = np.count_nonzero(queries.sorted_terms(), axis=1)
         thresholds = criteria.min_cosine * np.sqrt(filled / PASSAGE_WORDS)
         long_enough = np.array([len(self._terms[item]) >= criteria.min_item_words for item in queries.rows])
@@ -143,7 +151,7 @@ class _Matcher:
             pair = row, item = passages.rows[passage], self._query_items[query]
             known = best[pair]["overlap"] if pair in best else 0
             if known < 1:
-                overlap, answered = self._check(item, passages.text(row), starts[passage] - self._query_starts[query])
+                overlap, answered = self._check(query, passages.text(row), starts[passage] - self._query_starts[query])
                 if overlap > known:
                     best[pair] = {"cosine": round(min(cosine, 1.0), 3), "overlap": overlap, "answered": answered}
         return [
@@ -162,15 +170,18 @@ class _Matcher:
             passage, query = np.divmod(close, cosines.shape[1])
             yield from zip(cosines.take(close).tolist(), (start + passage).tolist(), query.tolist())
 
-    def _check(self, item: int, text: np.ndarray, start: int) -> tuple[float, bool]:
-        """The overlap with an item that would begin near word ``start``, or zero if it is not confirmed."""
+    def _check(self, query: int, text: np.ndarray, start: int) -> tuple[float, bool]:
+        """The overlap with a query's item that would begin near word ``start``, or zero if it is not confirmed."""
+        item = self._query_items[query]
         criteria, idf, terms, answer = self._criteria, self._weights.idf, self._terms[item], self._answers[item]
         slack = PASSAGE_WORDS + len(terms) // 4
         region = text[max(start - slack, 0) : max(start + len(terms) + len(answer) + slack, 0)]
         weights, whole = idf[terms], idf[terms].sum(dtype=np.float64)
-        needed = criteria.min_overlap_with_answer * whole
+        occur = self._occur(terms, region)
+        excerpted = self._has_excerpt(query, weights, occur, region)
+        needed = 0 if excerpted else criteria.min_overlap_with_answer * whole
         # Most candidates lack the words in any order, which is quicker to see.
-        if weights @ self._occur(terms, region) < needed:
+        if weights @ occur < needed:
             return 0.0, False
         if (shared := common_subsequence_weight(terms, weights, region)) < needed:
             return 0.0, False
@@ -178,8 +189,21 @@ class _Matcher:
         if overlap < criteria.nearly_whole and not self._beyond_chance(terms, region):
             return 0.0, False
         answered = common_subsequence_weight(answer, idf[answer], region) >= criteria.min_overlap * idf[answer].sum()
+        if excerpted:
+            return max(overlap, _LEAST_OVERLAP), answered
         return (overlap, answered) if answered or overlap >= criteria.min_overlap else (0.0, False)
 
+    def _has_excerpt(self, query: int, weights: np.ndarray, occur: np.ndarray, region: np.ndarray) -> bool:
+        """Whether the region has a long run of the item's words, or nearly all of the query's passage."""
+        terms, width = self._terms[self._query_items[query]], self._criteria.excerpt_words
+        may_have_run = b"\x01" * width in occur.tobytes()
+        if may_have_run and is_among(window_hashes(terms, width), window_hashes(region, width)).any():
+            return True
+        part = slice(self._query_starts[query], self._query_starts[query] + PASSAGE_WORDS)
+        if weights[part] @ occur[part] < (needed := self._nearly_whole[query]):
+            return False
+        return common_subsequence_weight(terms[part], weights[part], region) >= needed
+
     def _beyond_chance(self, terms: np.ndarray, region: np.ndarray) -> bool:
         """Whether enough of the item's words stand in order within one and a half times its length."""
         stretches = (region[first : first + 3 * len(terms) // 2] for first in np.flatnonzero(np.isin(region, terms)))
