@@ -112,6 +112,18 @@ def test_a_long_excerpt_counts_whatever_the_length_of_its_item(spark):
     assert sorted(found) == [(n, [item]) for n, (_, item) in enumerate(excerpts)]
 
 
+def test_short_items_are_searched_with_their_answers_or_word_for_word(spark):
+    # The questions and answers are made up for the test.
+    answer = prose(7003, 30)
+    items = [(1, "Define zorkmid.", answer), (2, "Who rules Quendor?", None), (3, "Frobozz?", "Yes")]
+    rows = [(1, embedded(f"Define zorkmid. {answer}", 1)), (2, embedded("who RULES quendor", 2)), (3, "Frobozz: yes!")]
+    rows += [(4, embedded("Define zorkmid.", 4)), (5, "Quendor: who rules"), (6, "Quendor"), (7, "Frobozz yes and no")]
+    docs = frame(spark, [*rows, *((n, prose(n, 300)) for n in range(10, 60)), *odd_rows()])
+    with pytest.warns(UserWarning, match=r"items \[3\] are too short"):
+        flagged = flag_contamination(docs, frame(spark, items, f"{BENCHMARK}, answer STRING"))
+        assert sorted(found_items(flagged)) == [(1, [1]), (2, [2]), (3, [3])]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert not found_items(flag_contamination(frame(spark, [(1, prose(1, 50))]), frame(spark, [], BENCHMARK)))
 

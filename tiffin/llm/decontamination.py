@@ -6,17 +6,19 @@ item, and by whether the item's answer is there too. Words count by their rarity
 function words prove nothing.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tiffin.llm.arrays import is_among, window_hashes
+from tiffin.llm.arrays import is_among, offsets_of, owners, window_hashes
 from tiffin.llm.frames import ROW_KEY, Batches, shielded, with_results
 from tiffin.llm.latent_space import PASSAGE_WORDS, Passages, TermWeights, fit_term_weights, randomized_svd
-from tiffin.llm.texts import sliced
+from tiffin.llm.texts import Words, sliced
 from tiffin.operators.relational import aggregate, look_up, union_all
 from tiffin.scratch import materialize
 
@@ -36,10 +38,13 @@ class Criteria:
     A passage is a candidate from ``min_cosine`` on, or proportionally less for a short item. The
     overlap is the share of the item's weight in the common subsequence. It must reach ``min_overlap``,
     or ``min_overlap_with_answer`` if the answer reaches ``min_overlap``. To rule out chance it must also
-    have ``min_matched_words`` words that stand close together, unless it is nearly the whole item. Items of fewer
-    than ``min_item_words`` cannot be told from ordinary text and are not searched. Where an item has no
+    have ``min_matched_words`` words that stand close together, unless it is nearly the whole item. Where an item has no
     answer, its last ``closing_words`` stand for it.
 
+    A question of fewer than ``min_item_words`` is searched together with its answer. If that is still
+    too short to tell a paraphrase from ordinary text, it is matched word for word: anywhere in a text
+    from ``min_phrase_words`` on, and otherwise only as a whole text, which a warning reports.
+
     An excerpt counts whatever share of the item it is: nearly the whole of one of the item's passages,
     or ``excerpt_words`` in a row.
     """
@@ -50,6 +55,7 @@ class Criteria:
     min_matched_words: int = 6
     nearly_whole: float = 0.9
     min_item_words: int = 5
+    min_phrase_words: int = 3
     closing_words: int = 5
     excerpt_words: int = 20
 
@@ -103,8 +109,19 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
         yield from chosen.combine_chunks().to_batches()
 
 
+def _completed(items: pa.RecordBatch, criteria: Criteria) -> pa.RecordBatch:
+    """The items, with each short question followed by its answer. Those that stay very short are reported."""
+    asked, answered = (Words.folded(items[name]).counts for name in ("text", "answer"))
+    if tiny := items["item_id"].filter((asked > 0) & (asked + answered < criteria.min_phrase_words)).to_pylist():
+        warnings.warn(f"items {tiny} are too short to search within texts, and match only texts that equal them")
+    joined = pc.binary_join_element_wise(items["text"], items["answer"], pa.scalar(" ", items["text"].type))
+    texts = pc.if_else((asked > 0) & (asked < criteria.min_item_words) & (answered > 0), joined, items["text"])
+    return pa.record_batch({"item_id": items["item_id"], "text": texts, "answer": items["answer"]})
+
+
 def _search(texts: DataFrame, items: pa.RecordBatch, criteria: Criteria, rank: int) -> DataFrame:
     """The confirmed matches with one block of items."""
+    items = _completed(items, criteria)
     spark, queries = texts.sparkSession, Passages.of(items["text"])
     if not len(queries.rows):
         return spark.createDataFrame(_MATCH.empty_table())
@@ -143,9 +160,16 @@ class _Matcher:
         long_enough = np.array([len(self._terms[item]) >= criteria.min_item_words for item in queries.rows])
         self._thresholds = np.where(long_enough, thresholds, np.inf).astype(np.float32)
 
+        # The items that are matched word for word, by their length and their hash.
+        words, self._short = Words.folded(items["text"]), {}
+        for item, hashes in enumerate(np.split(words.hashes(), offsets_of(words.counts)[1:-1])):
+            if 0 < (width := len(hashes)) < criteria.min_item_words:
+                self._short.setdefault(width, {}).setdefault(window_hashes(hashes, width)[0], []).append(item)
+
     def matches(self, batch: pa.RecordBatch) -> list[dict]:
         """The best confirmed match of each text with each item."""
-        passages, best = Passages.of(batch["text"]), {}
+        passages = Passages.of(batch["text"])
+        best = {pair: {"cosine": 1.0, "overlap": 1.0, "answered": True} for pair in self._exact(batch["text"])}
         starts = passages.starts
         for cosine, passage, query in sorted(self._candidates(passages), reverse=True):
             pair = row, item = passages.rows[passage], self._query_items[query]
@@ -159,6 +183,18 @@ class _Matcher:
             for (row, item), match in best.items()
         ]
 
+    def _exact(self, strings: pa.Array) -> Iterator[tuple[int, int]]:
+        """Each text with each short item that it has word for word."""
+        if not self._short:
+            return
+        words = Words.folded(strings)
+        hashes, rows = words.hashes(), owners(words.counts)
+        for width, items in self._short.items():
+            phrases, anywhere = window_hashes(hashes, width), width >= self._criteria.min_phrase_words
+            for place in np.flatnonzero(is_among(phrases, np.fromiter(items, np.uint64))):
+                if (row := rows[place]) == rows[place + width - 1] and (anywhere or words.counts[row] == width):
+                    yield from ((row, item) for item in items[phrases[place]])
+
     def _projected(self, passages: Passages) -> np.ndarray:
         return self._weights.product(passages, self._basis) / passages.norms(self._weights.idf)[:, None]
 
