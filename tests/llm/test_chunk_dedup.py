@@ -29,8 +29,9 @@ def brute_force(rows):
     first = {chunk: doc_id for doc_id, chunks in latest_first for chunk in chunks}
     for doc_id, chunks in chunked:
         runs = groupby(chunks, lambda chunk: doc_id is not None and first[chunk] < doc_id)
-        parts = [(part := b"".join(run), repeated and len(part) >= 96) for repeated, run in runs]
-        kept, size = b"".join(part for part, gone in parts if not gone), sum(map(len, chunks))
+        size = sum(map(len, chunks))
+        parts = [(part := b"".join(run), repeated and len(part) >= min(96, size)) for repeated, run in runs]
+        kept = b"".join(part for part, gone in parts if not gone)
         yield doc_id, kept.decode(), size, len(chunks), size - len(kept), sum(gone for _, gone in parts)
 
 
@@ -50,6 +51,14 @@ def test_a_shifted_passage_stays_only_in_its_first_document(spark):
             assert row.kept_text == row.text
 
 
+def test_a_short_copy_goes_whole_but_stays_within_a_longer_text(spark):
+    short = prose(3, 9)
+    assert len(short.encode()) < 96
+    rows = [(1, short), (2, short), (3, longer := f"{short} {prose(4, 40)}")]
+    found = remove_repeated_chunks(frame(spark, rows)).select("doc_id", "kept_text", "n_removed", "n_spans").collect()
+    assert sorted(map(tuple, found)) == [(1, short, 0, 0), (2, "", len(short.encode()), 1), (3, longer, 0, 0)]
+
+
 def test_an_insertion_changes_only_the_chunks_around_it():
     text = prose(1, 2000)
     assert len(set(plain_chunks(text)) - set(plain_chunks(f"{text[:700]} inserted {text[700:]}"))) <= 4

@@ -62,9 +62,9 @@ class Chunker:
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_span_bytes: int = 96) -> DataFrame:
     """Cut from each text the chunks that a document with a smaller ``doc_id`` also has.
 
-    Only runs of such chunks that reach ``min_span_bytes`` go, so stock phrases stay. Every row is
-    returned with ``kept_text``, ``n_bytes``, ``n_chunks``, ``n_removed`` (bytes) and ``n_spans``;
-    these replace input columns of the same names, and other columns pass through.
+    Only runs of such chunks that reach ``min_span_bytes`` or cover the whole text go, so stock phrases
+    stay. Every row is returned with ``kept_text``, ``n_bytes``, ``n_chunks``, ``n_removed`` (bytes) and
+    ``n_spans``; these replace input columns of the same names, and other columns pass through.
 
     A null text counts as empty, and a text of any length is chunked whole. Rows that share an id,
     repeated rows included, take nothing from each other. A row with a null id neither loses text nor
@@ -101,7 +101,7 @@ def _digest_rows(chunker: Chunker, batches: Batches) -> Iterator[pa.RecordBatch]
 
 
 def _trim(chunker: Chunker, min_span_bytes: int, batch: pa.RecordBatch) -> dict:
-    """Drop the long runs of chunks that are not among those a document was the first to have."""
+    """Drop the long or whole-text runs of chunks that are not among those a document was the first to have."""
     texts = Texts.of(batch["text"])
     cuts = chunker.cuts(texts)
     sizes, rows = np.diff(cuts), texts.rows_at(cuts[:-1])
@@ -109,7 +109,7 @@ def _trim(chunker: Chunker, min_span_bytes: int, batch: pa.RecordBatch) -> dict:
     repeated = ~is_among(_digests(texts, cuts)[1] ^ rows, owned) & np.asarray(batch["has_id"])[rows]
 
     starts, lengths = runs(starts_run(rows, repeated))
-    is_span = repeated[starts] & (run_sums(sizes, lengths) >= min_span_bytes)
+    is_span = repeated[starts] & (run_sums(sizes, lengths) >= np.minimum(min_span_bytes, texts.lengths[rows[starts]]))
     removed = np.repeat(is_span, lengths)
     n_chunks = np.bincount(rows, minlength=len(batch))
     n_removed = run_sums(sizes * removed, n_chunks)
