@@ -61,6 +61,17 @@ def test_words_with_the_same_neighbours_get_similar_vectors(spark):
     assert cat @ dog > 0.8 > 0.4 > cat @ monday
 
 
+def test_unseen_words_do_not_take_the_vectors_of_frequent_ones(spark):
+    lines = [f"a common{n} sleeps" for n in range(3000)] * 20
+    lines += [" ".join(f"rare{line}x{n}" for n in range(1000)) for line in range(300)]
+    vectors = fit_word_vectors(frame(spark, list(enumerate(lines))))
+    common, unseen = (
+        np.linalg.norm(pooled(vectors, strings([f"{stem}{n}" for n in range(3000)]))[:, 1 : 1 + DIMENSIONS], axis=1)
+        for stem in ("common", "unseen")
+    )
+    assert common.min() > 0.8 > unseen.max() and unseen.mean() < 0.15
+
+
 def test_the_sample_is_bounded_and_has_only_clear_labels(spark):
     docs = frame(spark, [(1, "a"), (1, "a"), (2, None), (3, "c"), (4, "d"), (5, "e"), (None, "f")])
     labels = frame(spark, [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (5, 7), (None, 1)], LABELS)

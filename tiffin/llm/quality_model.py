@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.llm.frames import Batches, per_row, shielded, with_results
 from tiffin.llm.training import Weights, descend, labelled_sample, sigmoid
-from tiffin.llm.word_vectors import POOLED_SIZE, fit_word_vectors, pooled
+from tiffin.llm.word_vectors import POOLED_SIZE, WordVectors, fit_word_vectors, pooled
 
 _BATCH_SIZE = 128
 _CALIBRATION_SHARE = 5
@@ -16,9 +16,9 @@ _CALIBRATION_SHARE = 5
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted classifier. Its size is fixed, at about five megabytes."""
+    """A fitted classifier. Its size is fixed, at about nine megabytes."""
 
-    vectors: np.ndarray
+    vectors: WordVectors
     centre: np.ndarray
     scale: np.ndarray
     weights: Weights

@@ -1,25 +1,34 @@
 """Word vectors by random indexing (Kanerva et al., 2000), and their pooling into document vectors.
 
 Each term has a fixed sparse random index vector. Its meaning is the sum of the index vectors of its
-neighbours throughout the corpus. A word counts as two terms: itself, hashed into a fixed number of
-slots, and its shape, which still says something about a word that was never seen before.
+neighbours throughout the corpus. A word counts as two terms: itself, and its shape, which still says
+something about a word that was never seen before. The most frequent words have a slot each; the
+others are hashed into shared slots.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import mixed, owners, run_sums, runs, starts_run
-from tiffin.llm.frames import array_sum
-from tiffin.llm.texts import Words
+from tiffin.llm.frames import Batches, array_sum
+from tiffin.llm.texts import Words, sliced
+from tiffin.operators.relational import aggregate
+from tiffin.scratch import materialize
 
 DIMENSIONS = 32
 POOLED_SIZE = 2 * (DIMENSIONS + 2) + 1
 
-_WORD_SLOTS = 1 << 15
+_OWN_SLOTS = 1 << 15
+_SHARED_SLOTS = 1 << 15
+_WORD_SLOTS = _OWN_SLOTS + _SHARED_SLOTS
 _SHAPE_SLOTS = 1 << 12
 _NONZEROS = 4
 _WORDS_AT_ONCE = 1 << 12
@@ -29,21 +38,34 @@ _CLASSES = ("", ascii_uppercase, digits, ".", ",;:", "!?", "\"'()-", punctuation
 _BYTE_CLASS = np.array([next((n for n, members in enumerate(_CLASSES) if chr(b) in members), 0) for b in range(256)])
 
 
-def fit_word_vectors(docs: DataFrame) -> np.ndarray:
+@dataclass(frozen=True)
+class WordVectors:
+    """The hashes of the words that have a slot each, and the vectors of those, the shared and the shape slots."""
+
+    frequent: np.ndarray
+    table: np.ndarray
+
+
+def fit_word_vectors(docs: DataFrame) -> WordVectors:
     """A vector of at most unit length for every term, from the contexts in all texts.
 
     What a term's context has in common with everyone's is taken out. Rare terms are shrunk towards zero.
+    A shared slot's vector is divided among its words, so that a rare or unseen word does not take on the
+    meaning of unrelated ones.
     """
+    frequent, sharers = _vocabulary(docs)
     shape = (_WORD_SLOTS + _SHAPE_SLOTS, DIMENSIONS + 1)
-    sums = array_sum(docs.select("text"), _add_contexts, shape, np.int64)
+    sums = array_sum(docs.select("text"), partial(_add_contexts, frequent), shape, np.int64)
     contexts, counts = sums[:, :-1], sums[:, -1:]
     centred = contexts.astype(np.float64)
     for kind in (slice(_WORD_SLOTS), slice(_WORD_SLOTS, None)):
         centred[kind] -= counts[kind] * (contexts[kind].sum(axis=0) / max(counts[kind].sum(), 1))
-    return (centred / (np.linalg.norm(centred, axis=1, keepdims=True) + _NONZEROS)).astype(np.float32)
+    table = centred / (np.linalg.norm(centred, axis=1, keepdims=True) + _NONZEROS)
+    table[_OWN_SLOTS:_WORD_SLOTS] /= np.maximum(sharers, 1)[:, None]
+    return WordVectors(frequent, table.astype(np.float32))
 
 
-def pooled(vectors: np.ndarray, strings: pa.Array) -> np.ndarray:
+def pooled(vectors: WordVectors, strings: pa.Array) -> np.ndarray:
     """A row per text: the log of its length and, for words and for shapes, three poolings of their vectors.
 
     Those are the mean, the length of the mean, and the mean similarity of neighbours. The last two
@@ -52,12 +74,12 @@ def pooled(vectors: np.ndarray, strings: pa.Array) -> np.ndarray:
     words = Words.as_written(strings)
     rows, features = owners(words.counts), [np.log1p(words.counts)[:, None]]
     follows = ~starts_run(rows)
-    for terms in _terms(words):
+    for terms in _terms(vectors.frequent, words):
         sums, before = np.zeros((len(strings), DIMENSIONS + 1)), np.roll(terms, 1)
         for start in range(0, len(terms), _WORDS_AT_ONCE):
             part = slice(start, start + _WORDS_AT_ONCE)
-            own = vectors.take(terms[part], axis=0)
-            similarity = np.einsum("ij,ij->i", own, vectors.take(before[part], axis=0)) * follows[part]
+            own = vectors.table.take(terms[part], axis=0)
+            similarity = np.einsum("ij,ij->i", own, vectors.table.take(before[part], axis=0)) * follows[part]
             firsts, lengths = runs(starts_run(rows[part]))
             sums[rows[part][firsts]] += np.vstack([run_sums(own.T, lengths), run_sums(similarity, lengths)]).T
         means = sums / np.maximum(words.counts, 1)[:, None]
@@ -65,20 +87,39 @@ def pooled(vectors: np.ndarray, strings: pa.Array) -> np.ndarray:
     return np.hstack(features).astype(np.float32)
 
 
-def _terms(words: Words) -> Iterator[np.ndarray]:
+def _vocabulary(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the most frequent words, and how many of the other words fall into each shared slot."""
+
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            words, counts = np.unique(Words.as_written(batch["text"]).hashes().view(np.int64), return_counts=True)
+            yield pa.record_batch({"word": words, "n": counts})
+
+    counted = aggregate(docs.select("text").mapInArrow(count, "word BIGINT, n BIGINT"), ["word"], n="sum(n)")
+    counts = materialize(counted, "words").rows
+    frequent = np.array([row.word for row in counts.orderBy(F.desc("n"), "word").take(_OWN_SLOTS)], np.int64)
+    slots = aggregate(counts.selectExpr(f"pmod(word, {_SHARED_SLOTS}) AS slot"), ["slot"], n="count(*)").toArrow()
+    sharers = -np.bincount(frequent % _SHARED_SLOTS, minlength=_SHARED_SLOTS)
+    sharers[slots["slot"].to_numpy()] += slots["n"].to_numpy()
+    return frequent, sharers
+
+
+def _terms(frequent: np.ndarray, words: Words) -> Iterator[np.ndarray]:
     """Each word's slot, then the slot of its shape: its length and its first and last two characters' classes."""
-    yield (words.hashes() % _WORD_SLOTS).astype(np.int64)
+    hashes = words.hashes().view(np.int64)
+    own = pc.index_in(hashes, pa.array(frequent)).fill_null(-1).to_numpy()
+    yield np.where(own >= 0, own, _OWN_SLOTS + hashes % _SHARED_SLOTS)
     shape, last = np.minimum(words.lengths // 2, 7), words.starts + words.lengths - 1
     for place in (words.starts, np.maximum(last - 1, words.starts), last):
         shape = shape * len(_CLASSES) + _BYTE_CLASS[words.data[place]]
     yield _WORD_SLOTS + shape
 
 
-def _add_contexts(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+def _add_contexts(frequent: np.ndarray, sums: np.ndarray, batch: pa.RecordBatch) -> None:
     """Add to each term the index vectors of both neighbours, the right one's rotated, and count it."""
     words = Words.as_written(batch["text"])
     seconds = np.flatnonzero(~starts_run(owners(words.counts)))
-    for terms in _terms(words):
+    for terms in _terms(frequent, words):
         draws = mixed(terms + 1).view(np.int64)
         for rotation, (own, neighbour) in enumerate([(seconds, seconds - 1), (seconds - 1, seconds)]):
             cells, draw = terms[own] * sums.shape[1], draws[neighbour].view(np.int8).reshape(-1, 8)
