@@ -99,6 +99,18 @@ def test_one_unseen_form_of_an_insult_is_found_anywhere_in_a_long_text(spark):
     assert len({row.score for row in scores if not row.text}) == 1
 
 
+def test_an_insult_is_found_in_the_middle_of_a_long_unseen_word(spark):
+    # The stem is made up and stands for an insult.
+    training = [
+        (n, prose(n, 120) if n % 5 else f"{prose(n, n % 119)} grobnik{'aeiou'[n // 5 % 5]} {prose(500 + n, 40)}")
+        for n in range(300)
+    ]
+    model = fit_toxicity_model(frame(spark, training), frame(spark, [(n, int(n % 5 == 0)) for n in range(300)], LABELS))
+    tags = [f"#{'stevizogul' * n}{stem}{'pramonuli' * n}" for stem in ("grobnik", "kelimo") for n in (1, 2, 30)]
+    rows = [(n, f"{prose(998, 50)} {tag} {prose(999, 50)}") for n, tag in enumerate(tags)]
+    assert {row.doc_id for row in score_toxicity(frame(spark, rows), model).collect() if row.score >= 0.5} == {0, 1, 2}
+
+
 def test_quality_of_odd_rows(spark):
     training = [(n, prose(n, 100) if n % 3 else prose(n, 100).replace(" ", " ### ")) for n in range(150)]
     labels = frame(spark, [(n, int(n % 3 > 0)) for n in range(100)], LABELS)

@@ -1,7 +1,7 @@
 """Toxicity scores from a recurrent network that reads all overlapping windows of a text.
 
-A word enters the network twice: as a whole, and by its character n-grams. Each part has a learned
-embedding and a fixed piece of evidence: how surely the training documents that contain it are toxic.
+A word enters the network twice: as a whole, and by character n-grams from all over it. Each part has a
+learned embedding and a fixed piece of evidence: how surely the training documents that contain it are toxic.
 The evidence lets a few hundred examples suffice.
 
 A document scores as its worst window. Labels do not say where that is, so training alternates
@@ -11,14 +11,14 @@ network, and the network is fitted to those windows.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tiffin.llm import recurrent
-from tiffin.llm.arrays import FIRST_BYTES, mixed, offsets_of, owners, ranges, starts_run, words_at_every_byte
+from tiffin.llm.arrays import FIRST_BYTES, mixed, offsets_of, owners, ranges, run_sums, starts_run, words_at_every_byte
 from tiffin.llm.frames import Batches, array_sum, per_row, shielded, with_results
 from tiffin.llm.texts import Words
 from tiffin.llm.training import Weights, descend, labelled_sample, sigmoid
@@ -26,9 +26,8 @@ from tiffin.llm.training import Weights, descend, labelled_sample, sigmoid
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
 
-# A word's character n-grams: lengths in bytes of its prefixes and suffixes, and offsets of inner 4-grams.
-_PREFIXES, _SUFFIXES, _INNER = (3, 4, 5, 6, 7, 8), (3, 5), (1, 2, 3)
-_FEATURES = 1 + len(_PREFIXES) + len(_SUFFIXES) + len(_INNER)
+# A word's character n-grams: lengths in bytes of its prefixes, its suffixes, and those taken at every offset.
+_PREFIXES, _SUFFIXES, _INNER = (3, 4, 5, 6, 7, 8), (3, 5), (4, 6)
 _COUNTED_SLOTS = 1 << 21
 _EMBEDDED_SLOTS = 1 << 13
 _EMBEDDING_SIZE = 4
@@ -50,11 +49,31 @@ class ToxicityModel:
     weights: Weights
 
 
+@dataclass(frozen=True)
+class _Features:
+    """The 31-bit hashes of some words and of their n-grams. ``sizes`` tells how many n-grams each word has."""
+
+    words: np.ndarray
+    grams: np.ndarray
+    sizes: np.ndarray
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """Where each word's n-grams begin."""
+        return offsets_of(self.sizes)[:-1]
+
+    def take(self, entries: np.ndarray) -> "_Features":
+        """A copy of the given words."""
+        sizes = self.sizes[entries]
+        return _Features(self.words[entries], self.grams[ranges(self.starts[entries], sizes)], sizes)
+
+
 @dataclass(frozen=True)
 class _Windows:
     """The windows of some texts, as rows of indices into a table of words whose last entry is blank."""
 
-    features: np.ndarray
+    spellings: Words
+    features: _Features
     words: np.ndarray
     counts: np.ndarray
 
@@ -72,8 +91,15 @@ class _Windows:
         rows = owners(counts)
         places = np.minimum(STRIDE_WORDS * ranges(0, counts), last_start[rows])[:, None] + np.arange(WINDOW_WORDS)
         places = np.where(places < words.counts[rows, None], offsets_of(words.counts)[rows, None] + places, -1)
-        features = _features(hashes, words.data, words.starts[example], words.lengths[example])
-        return cls(features, np.append(entries, len(hashes))[places], counts)
+        spellings = Words(words.data, words.starts[example], words.lengths[example], np.array([len(hashes)]))
+        features = _features(hashes, spellings.data, spellings.starts, spellings.lengths)
+        return cls(spellings, features, np.append(entries, len(hashes))[places], counts)
+
+    def text(self, window: int) -> bytes:
+        """The words of one window, as a text of its own."""
+        data, starts, lengths = self.spellings.data, self.spellings.starts, self.spellings.lengths
+        entries = [entry for entry in self.words[window] if entry < len(starts)]
+        return b" ".join(data[starts[entry] : starts[entry] + lengths[entry]].tobytes() for entry in entries)
 
     def logits(self, weights: Weights, counts: np.ndarray, own_label: int | None = None) -> np.ndarray:
         """The network's verdict on each window."""
@@ -89,7 +115,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit on at most ``max_examples`` labelled documents; ``labels`` has ``doc_id`` and ``label``.
 
-    Each of the ``passes`` collects one window of fixed size per example and takes ``steps`` of
+    Each of the ``passes`` collects the words of one window per example and takes ``steps`` of
     gradient descent. Without examples every score is a half.
     """
     context = docs.sparkSession.sparkContext
@@ -100,7 +126,7 @@ def fit_toxicity_model(
     weights = recurrent.initial_weights(2 * _EMBEDDING_SIZE + 2, units, chance)
     weights["embeddings"] = np.zeros((_EMBEDDED_SLOTS, _EMBEDDING_SIZE), np.float32)
 
-    clean = np.empty((0, WINDOW_WORDS, _FEATURES), np.int32)
+    clean = []
     for done in range(passes):
         picked = per_row(
             sample,
@@ -111,10 +137,12 @@ def fit_toxicity_model(
         examples = picked.drop("text").toArrow().sort_by("example")
         if not len(examples):
             break
-        windows = np.frombuffer(b"".join(examples["window"].to_pylist()), np.int32).reshape(-1, *clean.shape[1:])
         is_toxic = examples["label"].to_numpy() == 1
-        clean, toxic = np.concatenate([clean, windows[~is_toxic]]), windows[is_toxic]
-        descend(weights, partial(_gradients, weights, counts, (clean, toxic), chance), steps, rate=0.03, decay=0.01)
+        clean += examples["window"].filter(~is_toxic).to_pylist()
+        windows = _Windows.of(pa.array(clean + examples["window"].filter(is_toxic).to_pylist(), pa.large_string()))
+        by_label = np.split(windows.words, [windows.counts[: len(clean)].sum()])
+        gradients = partial(_gradients, weights, counts, windows.features, by_label, chance)
+        descend(weights, gradients, steps, rate=0.03, decay=0.01)
     return ToxicityModel(counts, weights)
 
 
@@ -136,17 +164,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_results(docs, per_row(shielded(docs), score, "score DOUBLE", "make_valid_utf8(text) AS text"), "score")
 
 
-def _features(hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The 31-bit hashes of each word and of its n-grams, and a last row of zeros for the blank."""
-    lanes = words_at_every_byte(data)
-    head = lanes[starts] & FIRST_BYTES[np.minimum(lengths, 8)]
-    grams = [head & FIRST_BYTES[size] for size in _PREFIXES]
-    grams += [lanes[starts + lengths - size] & FIRST_BYTES[size] for size in np.minimum.outer(_SUFFIXES, lengths)]
-    grams += [head >> 8 * offset & FIRST_BYTES[4] for offset in _INNER]
-    features = np.zeros((len(hashes) + 1, _FEATURES), np.int32)
-    for column, (values, salt) in enumerate(zip([hashes, *grams], mixed(np.arange(_FEATURES)))):
-        features[:-1, column] = mixed(values ^ salt) >> 33
-    return features
+def _features(hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> _Features:
+    """The features of each word, and zeros for the blank after them. An inner n-gram hashes alike at any offset."""
+    lanes, once = words_at_every_byte(data), np.ones(len(hashes), np.int64)
+    kinds = [(starts, once, size) for size in _PREFIXES]
+    kinds += [(starts + np.maximum(lengths - size, 0), once, size) for size in _SUFFIXES]
+    kinds += [(starts, np.maximum(lengths - size + 1, 0), size) for size in _INNER]
+    sizes = np.append(sum(counts for _, counts, _ in kinds), 1)
+    grams, free = np.zeros(sizes.sum(), np.int32), offsets_of(sizes)[:-2]
+    for (firsts, counts, size), salt in zip(kinds, mixed(np.arange(len(kinds)) + 1)):
+        values = lanes[ranges(firsts, counts)] & np.repeat(FIRST_BYTES[np.minimum(lengths, size)], counts)
+        grams[ranges(free, counts)] = mixed(values ^ salt) >> 33
+        free += counts
+    return _Features(np.append((mixed(hashes) >> 33).astype(np.int32), np.int32(0)), grams, sizes)
 
 
 def _sketch_slots(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,31 +193,37 @@ def _count_features(counts: np.ndarray, batch: pa.RecordBatch) -> None:
 
     windows = _Windows.of(batch["text"])
     rows, words = distinct(owners(windows.counts), windows.words)
-    rows, slots = distinct(rows, np.hstack(_sketch_slots(windows.features))[words])
+    features = windows.features.take(words)
+    rows, hashes = np.append(rows, np.repeat(rows, features.sizes)), np.append(features.words, features.grams)
+    rows, slots = distinct(rows, np.column_stack(_sketch_slots(hashes)))
     np.add.at(counts.ravel(), 2 * slots + batch["label"].to_numpy()[rows], np.int32(1))
 
 
-def _evidence(counts: np.ndarray, features: np.ndarray, own_label: int | None, deviations: float = 2.0) -> np.ndarray:
+def _evidence(counts: np.ndarray, features: _Features, own_label: int | None, deviations: float = 2.0) -> np.ndarray:
     """For each word itself and for its most telling n-gram, Wilson's lower bound on the toxic share of examples.
 
     An example is not counted as evidence for itself, so it looks to the network as a new text will.
     """
-    seen = np.minimum(*(counts.take(slots, axis=0) for slots in _sketch_slots(np.moveaxis(features, -1, 0))))
+    hashes = np.append(features.words, features.grams)
+    seen = np.minimum(*(counts.take(slots, axis=0) for slots in _sketch_slots(hashes)))
     clean, toxic = (np.maximum(seen[..., label] - (label == own_label), 0).astype(np.float32) for label in (0, 1))
     spread = deviations * np.sqrt(clean * toxic / np.maximum(clean + toxic, 1) + deviations**2 / 4)
     bounds = (toxic + deviations**2 / 2 - spread) / (clean + toxic + deviations**2)
-    return np.stack([bounds[0], bounds[1:].max(axis=0)], axis=-1)
+    of_words, of_grams = np.split(bounds, [len(features.words)])
+    return np.stack([of_words, np.maximum.reduceat(of_grams, features.starts)], axis=-1)
 
 
-def _word_inputs(weights: Weights, features: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    embedded = weights["embeddings"].take(np.moveaxis(features, -1, 0) & (_EMBEDDED_SLOTS - 1), axis=0)
-    return np.concatenate([embedded[0], embedded[1:].mean(axis=0), _EVIDENCE_GAIN * evidence], axis=-1)
+def _word_inputs(weights: Weights, features: _Features, evidence: np.ndarray) -> np.ndarray:
+    words = weights["embeddings"].take(features.words & (_EMBEDDED_SLOTS - 1), axis=0)
+    grams = weights["embeddings"].take(features.grams & (_EMBEDDED_SLOTS - 1), axis=0)
+    pooled = np.add.reduceat(grams, features.starts) / features.sizes[:, None].astype(np.float32)
+    return np.concatenate([words, pooled, _EVIDENCE_GAIN * evidence], axis=-1)
 
 
 def _worst_windows(weights: Weights | None, counts: np.ndarray, batches: Batches) -> Iterator[dict]:
-    """The features of each example's worst window; before any training, of that with the strongest evidence."""
+    """The words of each example's worst window; before any training, of that with the strongest evidence."""
     for batch in batches:
-        picked = np.empty((len(batch), WINDOW_WORDS, _FEATURES), np.int32)
+        picked = np.empty(len(batch), object)
         for label in np.unique(batch["label"]):
             rows = np.asarray(batch["label"]) == label
             windows = _Windows.of(batch["text"].filter(rows))
@@ -196,30 +232,32 @@ def _worst_windows(weights: Weights | None, counts: np.ndarray, batches: Batches
             else:
                 scores = (_evidence(counts, windows.features, label).max(axis=1) ** 4)[windows.words].sum(axis=1)
             worst = np.lexsort((-scores, owners(windows.counts)))[offsets_of(windows.counts)[:-1]]
-            picked[rows] = windows.features[windows.words[worst]]
-        yield {"window": pa.array([window.tobytes() for window in picked])}
+            picked[rows] = np.array([windows.text(window) for window in worst], object)
+        yield {"window": pa.array(picked, pa.binary())}
 
 
-def _gradients(weights: Weights, counts: np.ndarray, by_label: tuple, chance: np.random.Generator) -> Weights:
+def _gradients(
+    weights: Weights, counts: np.ndarray, table: _Features, by_label: list, chance: np.random.Generator
+) -> Weights:
     """The cross-entropy's gradients on a draw of windows, a quarter of them toxic if there are both kinds."""
     sizes = [size * bool(len(windows)) for size, windows in zip((3 * _BATCH_SIZE // 4, _BATCH_SIZE // 4), by_label)]
     drawn = [chance.choice(windows, size) for windows, size in zip(by_label, sizes)]
+    features = table.take(np.concatenate(drawn).ravel())
     # Some windows lose their whole-word inputs, so that the characters alone learn to tell a new form.
-    for windows in drawn:
-        windows[chance.random(len(windows)) < _WORD_DROPOUT, :, 0] = 0
-    features = np.concatenate(drawn)
-    evidence = np.concatenate([_evidence(counts, windows, label) for label, windows in enumerate(drawn)])
-    inputs = _word_inputs(weights, features, evidence)
+    features.words[np.repeat(chance.random(sum(sizes)) < _WORD_DROPOUT, WINDOW_WORDS)] = 0
+    parts = np.split(np.arange(len(features.words)), [drawn[0].size])
+    evidence = np.concatenate([_evidence(counts, features.take(part), label) for label, part in enumerate(parts)])
+    inputs = _word_inputs(weights, features, evidence).reshape(sum(sizes), WINDOW_WORDS, -1)
 
     run = recurrent.forward(weights, inputs.transpose(1, 2, 0))
     targets = np.repeat(np.array([0, 1], np.float32), sizes)
     gradients, of_inputs = recurrent.backward(weights, run, (sigmoid(run.logits) - targets) / len(targets))
 
-    slots = (features & (_EMBEDDED_SLOTS - 1)).T.reshape(_FEATURES, -1)
-    of_word, of_grams = of_inputs.transpose(1, 0, 2)[: 2 * _EMBEDDING_SIZE].reshape(2, _EMBEDDING_SIZE, -1)
+    word_slots, gram_slots = features.words & (_EMBEDDED_SLOTS - 1), features.grams & (_EMBEDDED_SLOTS - 1)
+    of_word, of_grams = of_inputs.transpose(1, 2, 0)[: 2 * _EMBEDDING_SIZE].reshape(2, _EMBEDDING_SIZE, -1)
     of_embeddings = [
-        np.bincount(slots[0], word, _EMBEDDED_SLOTS)
-        + np.bincount(slots[1:].ravel(), np.tile(grams, _FEATURES - 1), _EMBEDDED_SLOTS) / (_FEATURES - 1)
+        np.bincount(word_slots, word, _EMBEDDED_SLOTS)
+        + np.bincount(gram_slots, np.repeat(grams / features.sizes, features.sizes), _EMBEDDED_SLOTS)
         for word, grams in zip(of_word, of_grams)
     ]
     return gradients | {"embeddings": np.transpose(of_embeddings) + _EMBEDDING_PENALTY * weights["embeddings"]}
