@@ -84,6 +84,16 @@ def test_the_nearest_language_counts_whatever_the_label(spark):
     assert [verdicts[doc_id] for doc_id in (9, 109, 200, 201)] == [("xx", True), *[("yy", True)] * 2, (None, False)]
 
 
+def test_each_of_many_languages_is_judged_against_its_own_profile(spark):
+    # The languages are made up: each ends its words with its own code.
+    codes = [first + second for first in "abcdefghijkl" for second in "abcdefghijkl"]
+    rows = [(n, re.sub(r"\w+", rf"\g<0>{code}", prose(n, 150)), code) for n, code in enumerate(codes)]
+    docs = frame(spark, rows, "doc_id BIGINT, text STRING, lang STRING")
+    profiles = fit_profiles(docs)
+    assert [profile.lang for profile in profiles] == codes
+    assert all(row.nearest_lang == row.lang and row.kept for row in judge_quality(docs, profiles).collect())
+
+
 def test_query_on_the_sample(spark, larger_dir):
     result = queries.quality_rules(spark, larger_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()

@@ -52,21 +52,23 @@ class Limits:
 
 
 def fit_profiles(
-    docs: DataFrame, common_words: int = 20, max_languages: int = 128, min_words: int = Limits.min_words
+    docs: DataFrame, common_words: int = 20, max_languages: int | None = None, min_words: int = Limits.min_words
 ) -> list[LanguageProfile]:
     """A profile per value of ``lang``, from all documents with at least ``min_words`` words.
 
-    Null, a missing column, and the languages beyond the ``max_languages`` most frequent share one
-    profile. The common words are to be function words rather than topics, so they are the most frequent
+    Null and a missing column share one profile, as do the rarer languages if ``max_languages`` is given.
+    The common words are to be function words rather than topics, so they are the most frequent
     of those made of up to five small letters. Class shares are averaged as square roots, so that a
     minority of junk hardly moves them, and a text with far fewer distinct words than any prose of its
     length is no evidence of a language.
     """
     lang = "CAST(lang AS STRING)" if "lang" in docs.columns else "CAST(NULL AS STRING)"
     texts = docs.selectExpr(f"{lang} AS lang", "text")
-    largest = aggregate(texts.dropna(subset="lang"), ["lang"], n="count(*)").orderBy(F.desc("n"), "lang")
-    named = F.col("lang").isin([row.lang for row in largest.take(max_languages)])
-    split = _computed_once(texts.withColumn("lang", F.when(named, F.col("lang"))), words=_WORDS)
+    if max_languages is not None:
+        largest = aggregate(texts.dropna(subset="lang"), ["lang"], n="count(*)").orderBy(F.desc("n"), "lang")
+        named = F.col("lang").isin([row.lang for row in largest.take(max_languages)])
+        texts = texts.withColumn("lang", F.when(named, F.col("lang")))
+    split = _computed_once(texts, words=_WORDS)
     varied = split.where(f"size(words) >= {max(min_words, 1)} AND size(array_distinct(words)) >= 2 * sqrt(size(words))")
 
     # One scan feeds both histograms: a text's class shares are booked with its first word.
