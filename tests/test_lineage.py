@@ -1,9 +1,12 @@
 """Lineage questions on edges that are written out by hand."""
 
+import pytest
+
 from tests.support.builders import frame
 from tests.support.results import tuples_of
-from tiffin.governance.lineage import catalog_drift, column_trace
+from tiffin.governance.lineage import catalog_drift, column_trace, downstream_tables
 from tiffin.model.entities import MENU
+from tiffin.scratch import materialize
 
 EDGES = "source_table STRING, source_column STRING, target_table STRING, target_column STRING"
 
@@ -49,3 +52,17 @@ def test_a_trace_follows_cycles_once_and_skips_what_is_no_column_edge(spark):
         ("x", "UPSTREAM", 2, "tx>bx"),
         ("y", "DOWNSTREAM", 1, "ty>by"),
     ]
+
+
+@pytest.mark.parametrize("walk", [column_trace, downstream_tables])
+def test_a_walk_sends_no_part_of_the_graph_through_the_driver(spark, monkeypatch, capsys, walk):
+    def explained(rows, label, **metrics):
+        rows.explain()
+        return materialize(rows, label, **metrics)
+
+    monkeypatch.setattr("tiffin.operators.graph.materialize", explained)
+    found = walk(frame(spark, EDGES, [*map(tuple, ["txax", "axbx"])]), "t")
+    assert sorted(row.distance for row in found.collect()) == [1, 2]
+    found.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans

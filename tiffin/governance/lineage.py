@@ -55,7 +55,7 @@ def downstream_tables(edges: DataFrame, table: str) -> DataFrame:
     links = _table_links(edges)
     start = constant_rows(edges.sparkSession, ["node"], [(table,)])
     reached = shortest_distances(links, start).withColumnRenamed("node", "source")
-    return look_up(links.distinct(), reached, ["source"], "inner").selectExpr(
+    return look_up(links.distinct(), reached.hint("merge"), ["source"], "inner").selectExpr(
         "source AS source_table", "target AS target_table", "distance + 1 AS distance"
     )
 
@@ -97,7 +97,7 @@ def column_trace(edges: DataFrame, table: str) -> DataFrame:
         "source AS node", "source.column_name AS start_column"
     )
     reached = shortest_distances(links, starts).withColumnRenamed("node", "source")
-    return look_up(links, reached, ["source"], "inner").selectExpr(
+    return look_up(links, reached.hint("merge"), ["source"], "inner").selectExpr(
         "start_column",
         "source.direction",
         *(f"edge.{end}.{part}_name AS {end}_{part}" for end in ("source", "target") for part in ("table", "column")),

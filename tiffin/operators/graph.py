@@ -2,7 +2,8 @@
 
 Every function runs until the graph is exhausted, whatever its depth. A walk takes several hops per
 Spark job, and writes what it reached to the shared folder between jobs so that plans stay short and
-lost executors cost little.
+lost executors cost little. Every join asks for a merge: names repeat so much that a graph of a few
+megabytes on disk, which Spark would broadcast, can fill the driver's memory.
 """
 
 from collections.abc import Sequence
@@ -27,9 +28,11 @@ def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     frontier, depth, found = origins, 0, []
     while True:
         reached = _advance(frontier, moves, labels, "min")
-        depth += HOPS_PER_JOB
         if found:
-            reached = reached.join(union_all(found), ["node", *labels], "left_anti")
+            # Spark would repeat an anti join, and its sort of all that was found, for every hop.
+            nearest = aggregate(union_all([reached, *found]), [*labels, "node"], distance="min(distance)")
+            reached = nearest.where(f"distance > {depth}")
+        depth += HOPS_PER_JOB
         new, metrics = materialize(reached, "walk", frontier=f"count_if(distance = {depth})")
         found.append(new)
         if not metrics["frontier"]:
@@ -87,7 +90,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in one column with what they were merged into."""
     names = merges.selectExpr(f"node AS {column}", "component AS _merged")
-    return look_up(rows, names, [column]).selectExpr(
+    return look_up(rows, names.hint("merge"), [column]).selectExpr(
         f"* EXCEPT ({column}, _merged)", f"coalesce(_merged, {column}) AS {column}"
     )
 
@@ -105,6 +108,6 @@ def _advance(frontier: DataFrame, moves: DataFrame, labels: Sequence[str], best:
     """
     hops = [frontier.select(*map(quoted, labels), "node", "distance")]
     for _ in range(HOPS_PER_JOB):
-        moved = look_up(hops[-1], moves, ["node"], "inner")
+        moved = look_up(hops[-1], moves.hint("merge"), ["node"], "inner")
         hops.append(moved.selectExpr(*map(quoted, labels), "next_node AS node", "distance + 1 AS distance").distinct())
     return aggregate(union_all(hops), [*labels, "node"], distance=f"{best}(distance)")
