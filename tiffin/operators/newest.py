@@ -9,10 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions.sqltext import listed, quoted
+from tiffin.functions.sqltext import all_of, listed, quoted
 from tiffin.functions.times import EPOCH
 from tiffin.model.spec import AUDIT_COLUMNS, FILE_MD5, FILE_NAME, FILE_TIME, LOAD_TIME, Entity
 from tiffin.operators.relational import greatest_per_key
+from tiffin.operators.sizing import Census, by_hash, census, evenly
+from tiffin.operators.upsert import lane_of
 from tiffin.operators.validation import valid_rows
 
 
@@ -40,20 +42,35 @@ def newness(entity: Entity) -> str:
     return f"struct({LOAD_TIME}, {modified} AS _modified, {tie_breakers})"
 
 
-def newest_per_batch(raw: DataFrame, entity: Entity, columns: Sequence[str], batch: str = LOAD_TIME) -> DataFrame:
+def newest_per_batch(
+    raw: DataFrame, entity: Entity, columns: Sequence[str], batch: str = LOAD_TIME, dealt_by: Sequence[str] = ()
+) -> DataFrame:
     """What each batch says about each key: the key, ``batch_ts`` and ``columns``.
 
     A key keeps at most one row per batch however hot it is, so later windows by key are bounded
     by the number of loads. The expression ``batch`` can put several loads into one batch.
+    Raw rows that are already ``dealt_by`` columns that follow from the key are not shuffled again.
     """
-    rows = valid_rows(raw, entity).selectExpr("*", f"{batch} AS batch_ts")
-    group = [*entity.key, "batch_ts"]
+    rows = valid_rows(raw, entity, dealt_by).selectExpr("*", f"{batch} AS batch_ts")
+    group = [*dealt_by, *entity.key, "batch_ts"]
     return greatest_per_key(rows, group, precedence(entity, columns), list(dict.fromkeys([*group, *columns])))
 
 
-def merge_source(raw: DataFrame, entity: Entity, batch: str = LOAD_TIME) -> DataFrame:
-    """``newest_per_batch`` with the columns that the entity's upsert takes."""
-    return newest_per_batch(raw, entity, entity.merge_inputs, batch)
+def merge_source(raw: DataFrame, entity: Entity, batch: str = LOAD_TIME, size: Census | None = None) -> DataFrame:
+    """``newest_per_batch`` with the columns that the entity's upsert takes.
+
+    Given their ``size``, the rows are dealt to tasks of bounded size before they are typed and sorted.
+    They go straight to the upsert's lanes, unless a hot key has to be reduced by all tasks first.
+    """
+    if size and not size.has_hot_key:
+        in_lanes = by_hash(_with_lanes(raw, entity), ["_lane"], size.row_count)
+        return newest_per_batch(in_lanes, entity, entity.merge_inputs, batch, dealt_by=["_lane"])
+    return newest_per_batch(evenly(raw, size.row_count) if size else raw, entity, entity.merge_inputs, batch)
+
+
+def source_size(raw: DataFrame, entity: Entity) -> Census:
+    """The census of the raw rows that have a readable key. Only the key fields are read."""
+    return census(_with_lanes(raw, entity).select("_lane"))
 
 
 def current_rows(raw: DataFrame, entity: Entity, columns: Sequence[str], **aggregates: str) -> DataFrame:
@@ -74,3 +91,12 @@ def latest_by_source_time(raw: DataFrame, entity: Entity) -> DataFrame:
     """Each key's most recently modified row, whichever batch brought it, and its ``row_count``."""
     order = [entity.modified, *precedence(entity, entity.clean_columns)]
     return greatest_per_key(valid_rows(raw, entity), entity.key, order, entity.clean_columns, row_count="count(*)")
+
+
+def _with_lanes(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Raw rows with the ``_lane`` of their key. A row without a readable key is invalid and has none."""
+    parts = {f"_key_{name}": entity.field(name).expression for name in entity.key}
+    keyed = raw.selectExpr("*", *(f"{value} AS {quoted(name)}" for name, value in parts.items()))
+    is_readable = all_of(f"{quoted(name)} IS NOT NULL" for name in parts)
+    lane = f"explode(if({is_readable}, array({lane_of(listed(parts))}), NULL)) AS _lane"
+    return keyed.selectExpr(f"* EXCEPT ({listed(parts)})", lane)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from tiffin.functions.sqltext import listed, literal, quoted, struct_of
 from tiffin.model.spec import UpsertRules
 from tiffin.operators.relational import union_all
+from tiffin.operators.sizing import by_hash, by_range, for_joins
 
 # Each batch has a block of surrogate keys, and its new rows are dealt into lanes by hash. Lane n hands
 # out the block's keys n, n + LANES, ... so numbering needs neither a global order nor a counting pass,
@@ -21,6 +22,11 @@ KEYS_PER_BATCH = 1 << 38
 LANES = 1 << 16
 
 
+def lane_of(identity: str) -> str:
+    """The lane of a row, given the list of the columns that identify it."""
+    return f"pmod(xxhash64({identity}), {LANES})"
+
+
 def with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     """Add the columns that ``rows`` omits. Nulls in columns that it has are values and stay."""
     present = set(rows.columns)
@@ -29,7 +35,11 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
 
 
 def upsert_changes(
-    stored: DataFrame | None, source: DataFrame, rules: UpsertRules, key_blocks: Mapping[datetime, int] | None = None
+    stored: DataFrame | None,
+    source: DataFrame,
+    rules: UpsertRules,
+    key_blocks: Mapping[datetime, int] | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """The changes that merging ``source`` makes, batch after batch.
 
@@ -37,17 +47,20 @@ def upsert_changes(
     those keys. The result has ``batch_ts``, ``change_action``, ``is_update``, ``is_final`` and the
     table's columns. An update is a DELETE of the old image and an INSERT of the new one; the
     images marked ``is_final`` are those that the table is left with. ``key_blocks`` gives each batch
-    the number of an unused block of surrogate keys; without it new rows get none.
+    the number of an unused block of surrogate keys; without it new rows get none. A rough
+    ``row_count`` of both inputs sizes the tasks. A source may come with each key's ``_lane`` already.
     """
-    given = [name for name in source.columns if name not in ("batch_ts", *rules.key, *rules.on_insert.values())]
+    steering = ("_lane", "batch_ts", *rules.key, *rules.on_insert.values())
+    given = [name for name in source.columns if name not in steering]
     overwritten = [name for name in given if name not in rules.insert_only]
     lasting = [name for name in dict.fromkeys([*given, *rules.defaults]) if name not in overwritten]
 
     # A backfilled table may hold a key more than once. Each such row then has a timeline of its own.
     identity = listed(rules.key if stored is None else [*rules.key, rules.surrogate_key])
     timeline = f"(PARTITION BY _lane, {identity} ORDER BY batch_ts)"
-    rows = _matched(stored, with_defaults(source, rules.defaults), rules)
-    rows = rows.selectExpr("*", f"pmod(xxhash64({identity}), {LANES}) AS _lane").repartition("_lane")
+    rows = _matched(stored, with_defaults(source, rules.defaults), rules, row_count)
+    if stored is not None or "_lane" not in source.columns:
+        rows = by_hash(rows.drop("_lane").selectExpr("*", f"{lane_of(identity)} AS _lane"), ["_lane"], row_count)
     if rules.on_insert:
         rows = _with_insert_values(rows, rules, timeline)
     if rules.guard:
@@ -65,20 +78,21 @@ def upsert_changes(
     return _images(numbered, [rules.surrogate_key, *rules.key, *lasting], overwritten)
 
 
-def rows_after(stored: DataFrame | None, changes: DataFrame, rules: UpsertRules) -> DataFrame:
+def rows_after(stored: DataFrame | None, changes: DataFrame, rules: UpsertRules, row_count: int = 0) -> DataFrame:
     """What ``stored`` holds once changes from ``upsert_changes`` are applied to it, in ranges of the key."""
     images = changes.where("change_action = 'INSERT'").drop("change_action", "is_update", "is_final")
     identity = [*rules.key, rules.surrogate_key]
-    ranged = (images if stored is None else union_all([images, stored])).repartitionByRange(*identity)
+    ranged = by_range(images if stored is None else union_all([images, stored]), identity, row_count)
     is_last = f"lead(batch_ts) OVER (PARTITION BY {listed(identity)} ORDER BY batch_ts) IS NULL AS _is_last"
     return ranged.selectExpr("*", is_last).where("_is_last").drop("batch_ts", "_is_last")
 
 
-def _matched(stored: DataFrame | None, source: DataFrame, rules: UpsertRules) -> DataFrame:
+def _matched(stored: DataFrame | None, source: DataFrame, rules: UpsertRules, row_count: int) -> DataFrame:
     """Source rows under the surrogate key they match, if any, and the stored rows, whose batch is null."""
     if stored is None:
         return source.selectExpr("*", f"CAST(NULL AS BIGINT) AS {quoted(rules.surrogate_key)}")
-    return union_all([source.join(stored.select(*rules.key, rules.surrogate_key), list(rules.key), "left"), stored])
+    numbers = for_joins(stored.select(*rules.key, rules.surrogate_key), row_count)
+    return union_all([source.join(numbers, list(rules.key), "left"), stored])
 
 
 def _with_insert_values(rows: DataFrame, rules: UpsertRules, timeline: str) -> DataFrame:

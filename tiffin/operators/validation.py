@@ -52,20 +52,21 @@ def typed_keys(entity: Entity) -> list[str]:
     return [f"{entity.field(name).expression} AS {quoted(name)}" for name in entity.key]
 
 
-def typed_rows(raw: DataFrame, entity: Entity, unchecked: Sequence[str] = ()) -> DataFrame:
-    """Every row with its clean columns, the raw text that breaks ties, and ``is_valid``."""
+def typed_rows(raw: DataFrame, entity: Entity, unchecked: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:
+    """Every row with its clean columns, the raw text that breaks ties, any ``carried`` columns and ``is_valid``."""
     values = [f"{column.expression} AS {quoted(column.name)}" for column in (*entity.columns, *entity.helpers)]
     texts = [
         f"{quoted(field.raw)} AS {quoted(field.text_column)}"
         for field in entity.fields
         if field.text_column != field.name
     ]
-    return raw.selectExpr(*values, *AUDIT_COLUMNS, *texts, f"NOT {is_invalid(entity, unchecked)} AS is_valid")
+    is_valid = f"NOT {is_invalid(entity, unchecked)} AS is_valid"
+    return raw.selectExpr(*values, *AUDIT_COLUMNS, *texts, *map(quoted, carried), is_valid)
 
 
-def valid_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+def valid_rows(raw: DataFrame, entity: Entity, carried: Sequence[str] = ()) -> DataFrame:
     """The valid rows among ``typed_rows``."""
-    rows = _where_flagged(typed_rows(raw, entity), "is_valid", entity.key)
+    rows = _where_flagged(typed_rows(raw, entity, carried=carried), "is_valid", entity.key)
     # Joins would add this to some branches of a plan only, and then these could not share a shuffle.
     return rows.where(all_of(f"{quoted(name)} IS NOT NULL" for name in entity.key))
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tiffin.functions.sqltext import literal, quoted
 from tiffin.model.schemas import change_schema, clean_schema, column, quarantine_schema, raw_schema, release_schema
 from tiffin.model.spec import LOAD_TIME, Entity, UpsertRules
-from tiffin.operators.newest import merge_source
+from tiffin.operators.newest import merge_source, source_size
 from tiffin.operators.relational import aggregate
 from tiffin.operators.upsert import KEYS_PER_BATCH, rows_after, upsert_changes
 from tiffin.operators.validation import invalid_rows, is_invalid, typed_keys, valid_rows
@@ -154,13 +154,15 @@ class CleanLayer:
         rules = rules or self.entity.upsert
         stored = commit.take("clean", raw.selectExpr(*typed_keys(self.entity)))
         blocks = dict(zip(batches, self._reserve_key_blocks(commit, len(batches))))
+        size = source_size(raw, self.entity)
+        row_count = size.row_count if stored is None else 2 * size.row_count
         changes = commit.append(
             "changes",
-            upsert_changes(stored, merge_source(raw, self.entity, batch), rules, blocks),
+            upsert_changes(stored, merge_source(raw, self.entity, batch, size), rules, blocks, row_count),
             inserted="count_if(NOT is_update)",
             updated="count_if(change_action = 'DELETE')",
         )
-        commit.append("clean", rows_after(stored, changes.rows, rules))
+        commit.append("clean", rows_after(stored, changes.rows, rules, row_count))
         return changes
 
     def backfill(self, raw: DataFrame, read_as: Entity | None = None) -> None:

@@ -11,6 +11,7 @@ from tiffin.functions.times import as_zoneless
 from tiffin.model.schemas import dimension_schema
 from tiffin.model.spec import LOAD_TIME, Entity
 from tiffin.operators.relational import union_all
+from tiffin.operators.sizing import by_range, for_joins
 from tiffin.operators.versions import merge_history, merge_history_legacy
 from tiffin.plans.clean import CleanLayer
 from tiffin.plans.feeds import Feed
@@ -116,11 +117,15 @@ class DimensionLayer:
     def _merged(self, stored: DataFrame | None, pending: DataFrame, order: Sequence[str]) -> DataFrame:
         """The versions of the changed keys, in ranges of the key."""
         time, key = self.feed.time_column, self.dimension.key
+        row_count = union_all(rows.select(*key) for rows in (pending, stored) if rows is not None).count()
+        if stored is not None:
+            stored = for_joins(stored, row_count)
         if self.dimension.legacy:
             merged = merge_history_legacy(stored, pending.distinct() if order else pending, self.dimension, time)
         elif stored is None and not order:
             # New keys take one window by key, which the ranges serve without a second shuffle.
-            return merge_history(None, pending.repartitionByRange(*key), self.dimension, time, (), self.close_on_delete)
+            ranged = by_range(pending, key, row_count)
+            return merge_history(None, ranged, self.dimension, time, (), self.close_on_delete)
         else:
             merged = merge_history(stored, pending, self.dimension, time, order, self.close_on_delete)
-        return merged.repartitionByRange(*key)
+        return by_range(merged, key, row_count)
