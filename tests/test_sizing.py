@@ -5,10 +5,13 @@ import pytest
 from tests.support.builders import raw_table
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 from tiffin.model.entities import ENTITIES, MENU
+from tiffin.model.legacy import LEGACY_ENTITIES
 from tiffin.operators import sizing
 from tiffin.operators.newest import merge_source, source_size
 from tiffin.operators.upsert import upsert_changes
+from tiffin.plans import migration
 from tiffin.plans.warehouse import EntityTables
+from tiffin.scratch import materialize
 
 ROWS_PER_TASK = 50
 
@@ -50,3 +53,18 @@ def test_a_hot_key_is_reduced_before_it_reaches_its_lane(spark, monkeypatch):
     source = merge_source(raw, MENU, size=size)
     assert size == (201, True) and "_lane" not in source.columns
     assert tuples_of(upsert_changes(None, source, MENU.upsert), "menu_id", "int(price)") == [(1, 299), (2, 100)]
+
+
+def test_the_legacy_run_writes_no_copy_of_the_batches_that_fail(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows, label, **metrics):
+        written = materialize(rows, label, **metrics)
+        sizes.append(written.metrics["row_count"])
+        return written
+
+    monkeypatch.setattr(migration, "materialize", counted)
+    failing = [{"price": None}, *({"menuid": str(key)} for key in range(2, 50))]
+    run = migration.run_as_legacy(raw_table(spark, MENU, failing, [{}], [{"price": "5"}]), LEGACY_ENTITIES["menu"])
+    assert tuples_of(run.clean, "menu_id", "int(price)") == [(1, 5)]
+    assert len(run.failures) == 1 and max(sizes) == 3
