@@ -84,6 +84,25 @@ def test_take_leaves_files_without_the_keys_alone(spark, open_store):
     assert {Path(path).name for path in store.unused_paths()} == {Path(replaced).name, "split=taken", "0000000001.json"}
 
 
+def test_take_of_a_few_keys_does_not_shuffle_the_other_rows(spark, open_store):
+    with open_store().commit() as commit:
+        commit.append("state", spark.range(40, 0, -1, 1))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), open_store().commit() as commit:
+        assert ids(commit.take("state", frame(spark, "id BIGINT", [(40,)]))) == [40]
+    kept = open_store().read("state")
+    assert len(kept.inputFiles()) == 1 and [row.id for row in kept.collect()] == list(range(39, 0, -1))
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_take_gives_the_same_for_few_and_many_keys(spark, open_store, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("tiffin.sources.store.BROADCAST_KEYS", broadcast_keys)
+    with open_store().commit() as commit:
+        commit.append("state", frame(spark, "id BIGINT", [(1,), (2,), (2,), (None,)]))
+    with open_store().commit() as commit:
+        assert ids(commit.take("state", frame(spark, "id BIGINT", [(2,), (2,), (9,), (None,)]))) == [2, 2]
+    assert ids(open_store().read("state").fillna(-1)) == [-1, 1]
+
+
 def test_the_newest_manifest_is_found_without_listing_them_all(open_store, monkeypatch):
     store = open_store()
     for number in range(1, 203):

@@ -19,10 +19,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tiffin.functions.sqltext import literal, quoted
+from tiffin.functions.sqltext import listed, literal, quoted
 from tiffin.model.schemas import conformed
-from tiffin.operators.relational import look_up
-from tiffin.scratch import Written, measured, new_folder
+from tiffin.operators.relational import look_up, union_all
+from tiffin.operators.sizing import by_range
+from tiffin.scratch import Written, materialize, measured, new_folder
 from tiffin.session import concurrently
 from tiffin.sources.folders import Folder
 from tiffin.sources.manifest import Manifest, published_paths
@@ -30,6 +31,9 @@ from tiffin.sources.manifest import Manifest, published_paths
 SMALL_FILE_BYTES = 16 << 20
 COMMITS_PER_COMPACTION = 24
 
+# Up to this many keys are sent to the stored rows; beyond it, both sides are shuffled.
+BROADCAST_KEYS = 1_000_000
+
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
@@ -173,20 +177,32 @@ class Commit:
 
         An update is a ``take`` and an ``append``. Only the files that hold one of the keys are written
         anew, and to find them only the key columns are read. Callers append in ranges of the key, so
-        that related keys share files and rows that have settled are never moved again.
+        that related keys share files and rows that have settled are never moved again. Unless the
+        keys are very many, the stored rows are filtered as they lie, without a shuffle or a sort.
         """
         if not self._manifest.folders[table]:
             return None
-        wanted = keys.distinct().selectExpr("*", "true AS _wanted")
-        touched = self._files_of(look_up(self._with_files(table), wanted, keys.columns, "left_semi"))
-        if not touched:
+        wanted, found = materialize(keys.distinct(), "keys")
+        rows = self.take_files(table, wanted, found["row_count"])
+        if rows is None:
             return None
-        marked = look_up(self._detach(table, touched), wanted, keys.columns).repartitionByRange(*keys.columns)
-        written = self._write_split(table, marked, "if(_wanted, 'taken', 'kept')")
+        if found["row_count"] <= BROADCAST_KEYS:
+            written = self._write_filtered(table, rows, wanted)
+        else:
+            marked = _marked_in_ranges(rows, wanted, rows.count() + found["row_count"])
+            written = self._write_split(table, marked, "if(_wanted, 'taken', 'kept')")
         if "kept" in written:
             self._manifest.folders[table][written["kept"]] = None
         return self._store.scan(table, [written["taken"]])
 
+    def take_files(self, table: str, keys: DataFrame, key_count: int) -> DataFrame | None:
+        """Remove the files that hold one of ``key_count`` keys and return all their rows; None if there are none."""
+        if not self._manifest.folders[table]:
+            return None
+        wanted = keys.hint("broadcast" if key_count <= BROADCAST_KEYS else "merge")
+        touched = self._files_of(look_up(self._with_files(table), wanted, keys.columns, "left_semi"))
+        return self._detach(table, touched) if touched else None
+
     def gather_small_files(self, table: str) -> None:
         """Rewrite a table's small files, if it has several, into one folder of even ones."""
         if self._manifest.folders[table]:
@@ -229,6 +245,19 @@ class Commit:
         names = [name for name in self._store.folder.names(path) if name.startswith("split=")]
         return {name.removeprefix("split="): f"{path}/{name}" for name in names}
 
+    def _write_filtered(self, table: str, rows: DataFrame, keys: DataFrame) -> dict[str, str]:
+        """Write the rows with one of a few keys as ``taken`` and any others as ``kept``, and return those paths."""
+        path, schema = _new_path(table), self._store.tables[table].schema
+
+        def write(split: str, how: str) -> dict[str, str]:
+            observed, observation = measured(conformed(rows.join(keys.hint("broadcast"), keys.columns, how), schema))
+            observed.write.options(**_PARQUET_OPTIONS).parquet(self._store.folder.child(f"{path}/split={split}"))
+            return {split: f"{path}/split={split}"} if observation.get["row_count"] else {}
+
+        steps = partial(write, "taken", "left_semi"), partial(write, "kept", "left_anti")
+        taken, kept = concurrently(self._store.spark, *steps)
+        return taken | kept
+
     def _with_files(self, table: str) -> DataFrame:
         stored = self._store.scan(table, self._manifest.folders[table])
         return stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_size AS _file_bytes")
@@ -261,5 +290,12 @@ def save_table(rows: DataFrame, path: str, name: str, comment: str) -> DataFrame
         return commit.replace(name, rows).rows
 
 
+def _marked_in_ranges(rows: DataFrame, keys: DataFrame, row_count: int) -> DataFrame:
+    """Rows in ranges of the key, ``_wanted`` if theirs is among ``keys``. The keys share the rows' one shuffle."""
+    both = by_range(union_all([rows, keys.dropna().selectExpr("*", "true AS _is_key")]), keys.columns, row_count)
+    key_first = f"(PARTITION BY {listed(keys.columns)} ORDER BY _is_key NULLS LAST ROWS UNBOUNDED PRECEDING)"
+    return both.selectExpr("*", f"first(_is_key) OVER {key_first} AS _wanted").where("_is_key IS NULL")
+
+
 def _new_path(table: str) -> str:
     return f"{table}/{uuid.uuid4().hex}"
