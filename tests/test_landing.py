@@ -14,6 +14,7 @@ from tests.support.odd_dataset import csv_text
 from tests.support.results import assert_same_rows, rows_of, tuples_of
 from tiffin.model.entities import ADDRESS, MENU
 from tiffin.plans.raw import Loaded, LoadError, OnMalformed, RawLayer, query_in_place
+from tiffin.session import concurrently
 from tiffin.sources.landing import Landing, write_csv
 from tiffin.sources.store import Store
 
@@ -143,6 +144,22 @@ def test_a_read_error_fails_the_job_whatever_the_session_tolerates(spark, folder
             rows.collect()
 
 
+def test_many_small_files_do_not_take_a_task_each(spark, folder, landing, raw):
+    files = 40 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        land(folder, f"delta/menu/{number}.csv", menu_file(number))
+
+    def load():
+        spark.sparkContext.setJobGroup(str(folder), "a load of many files")
+        return raw.load(landing, day(0))
+
+    (loaded,), tracker = concurrently(spark, load), spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(folder)) for stage in tracker.getJobInfo(job).stageIds]
+    assert loaded_ids(loaded) == list(range(files))
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) <= files // 4
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_only_the_chosen_file_is_opened_however_old_it_is(folder, landing, raw, monkeypatch):
     for number in range(5):
         land(folder, f"delta/menu/{number}.csv", menu_file(number))

@@ -23,6 +23,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def copy_session(spark: SparkSession, defaults: Mapping[str, int]) -> SparkSession:
+    """A session with the settings of ``spark``, and ``defaults`` where that has none. The original is unaffected."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in defaults.items():
+        if not session.conf.get(name, None):
+            session.conf.set(name, value)
+    return session
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once and return their results in order.
 

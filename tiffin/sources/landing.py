@@ -24,7 +24,7 @@ from tiffin.functions.sqltext import any_of, literal, quoted
 from tiffin.model.spec import FILE_MD5, FILE_NAME, FILE_TIME, Entity
 from tiffin.operators.relational import aggregate, look_up, union_all
 from tiffin.scratch import materialize, new_folder
-from tiffin.session import concurrently
+from tiffin.session import concurrently, copy_session
 from tiffin.sources import file_tasks
 from tiffin.sources.folders import Folder
 
@@ -64,6 +64,9 @@ _LISTING_DEPTH = 3
 _TASK_BYTES = 128 << 20
 _OPENING_BYTES = 32 << 10
 
+# Setting up the CSV parser for a file costs as much as parsing so many bytes. Spark assumes 4 MB.
+_PARSER_OPENING_BYTES = 256 << 10
+
 # The landing folder of a file, such as delta/menu.
 FOLDER_OF_FILE = "substring_index(file_path, '/', 2)"
 
@@ -197,15 +200,16 @@ class Landing:
 
         schema = ", ".join(f"{quoted(name)} STRING" for name in (*entity.file_fields, "_misfit"))
         place = f"{_SCANNED_PATH} AS source", "_metadata.file_size AS _size", "monotonically_increasing_id() AS _row"
+        session = _many_files_session(self.spark)
         scans = [
-            self.spark.read.options(**_SCAN_OPTIONS, multiLine=spans_lines, maxColumns=max(widths.values()))
+            session.read.options(**_SCAN_OPTIONS, multiLine=spans_lines, maxColumns=max(widths.values()))
             .csv(list(widths), schema)
             .selectExpr("*", *place)
             for spans_lines, widths in by_mode.items()
         ]
-        if not scans:
-            columns = T.StructType.fromDDL(f"{schema}, source STRING, _size BIGINT, _row BIGINT")
-            scans = [self.spark.sql("SELECT NULL WHERE false").to(columns)]
+        # A union belongs to the session of its first part, so later steps run in the caller's.
+        columns = T.StructType.fromDDL(f"{schema}, source STRING, _size BIGINT, _row BIGINT")
+        scans.insert(0, self.spark.sql("SELECT NULL WHERE false").to(columns))
         about = readable.select("source", "file_path", "size_bytes", "modified_at", "md5", "is_copy")
         unchanged = "if(is_copy OR _size = size_bytes, file_path, raise_error(source || ' changed while it was read'))"
         return look_up(union_all(scans), about, ["source"]).selectExpr(
@@ -242,6 +246,15 @@ def write_csv(rows: DataFrame, entity: Entity, path: str, compression: str = "no
     fields.write.options(**CSV_DIALECT, header="true", compression=compression).csv(path)
 
 
+def _many_files_session(spark: SparkSession) -> SparkSession:
+    """A session for opening many small files. By default Spark starts a task for each just to look up its size."""
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": _PARSER_OPENING_BYTES,
+    }
+    return copy_session(spark, defaults)
+
+
 def _escaped(path: str) -> str:
     """A path in which Spark's readers see no pattern."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.functions.sqltext import literal
 from tiffin.model.spec import LOAD_TIME, Entity
+from tiffin.session import copy_session
 from tiffin.sources.folders import Folder
 from tiffin.sources.landing import Landing, belongs_to
 from tiffin.sources.store import Store
@@ -76,7 +77,4 @@ def _streaming_session(spark: SparkSession) -> SparkSession:
 
     It has a state store per core unless a number is set, since Spark never coalesces stream state.
     """
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    if not session.conf.get(partitions := "spark.sql.shuffle.partitions", None):
-        session.conf.set(partitions, spark.sparkContext.defaultParallelism)
-    return session
+    return copy_session(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism})
