@@ -27,7 +27,7 @@ def largest_file(rows) -> int:
     return max(count for _, count in rows.groupBy("_metadata.file_path").count().collect())
 
 
-@pytest.mark.parametrize("name", ["menu", "address"])
+@pytest.mark.parametrize("name", ["menu", "address", "delivery"])
 def test_a_merge_is_cut_into_tasks_by_its_rows(spark, tmp_path, monkeypatch, name):
     entity = ENTITIES[name]
     records = [{entity.raw_fields[0]: key} for key in [*map(str, range(600)), "7.0", "n/a", None]]
