@@ -65,6 +65,18 @@ def test_an_increment_that_is_replayed_after_its_commit_counts_once(spark, tmp_p
     assert tuples_of(pipe.job().read(), f"int({column})") == [(value,) for value in expected]
 
 
+@pytest.mark.parametrize("copies", [1, 30], ids=["even keys", "hot key"])
+def test_an_upsert_writes_the_rows_of_an_increment_once(spark, tmp_path, monkeypatch, copies):
+    monkeypatch.setattr("tiffin.operators.sizing.ROWS_PER_TASK", 10)
+    pipe = Pipe(spark, tmp_path, jobs.UnorderedUpsert)
+    pipe.send(1, DEAR)
+    drain(pipe.writer())
+    pipe.send(0, *[CHEAP] * copies, {"menuid": "2"})
+    drain(pipe.writer())
+    assert tuples_of(pipe.job().read(), "menu_id", "int(price)") == [(1, 2), (2, 100)]
+    assert spark.read.parquet(str(tmp_path / "tables/clean"), recursiveFileLookup=True).count() == 1 + 2
+
+
 def test_a_lost_checkpoint_is_noticed(spark, tmp_path):
     pipe = Pipe(spark, tmp_path, jobs.TypedAppend)
     pipe.send(0, CHEAP)

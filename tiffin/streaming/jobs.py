@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from tiffin.functions.sqltext import quoted, struct_of
+from tiffin.functions.sqltext import all_of, quoted, struct_of
 from tiffin.functions.times import start_of_hour, utc_now
 from tiffin.model.schemas import column, raw_schema, typed_schema
 from tiffin.model.spec import LOAD_TIME, Entity
 from tiffin.operators.changes import DECIDING
 from tiffin.operators.newest import precedence
-from tiffin.operators.relational import aggregate, greatest_per_key
+from tiffin.operators.relational import aggregate, greatest_per_key, union_all
+from tiffin.operators.sizing import by_range, census, evenly
 from tiffin.operators.validation import invalid_rows, valid_rows
 from tiffin.plans.clean import CleanLayer, quarantine_table
 from tiffin.plans.dimension import DimensionLayer
@@ -232,7 +233,19 @@ class HourlyMonitor:
 
 
 def _keep_greatest(commit: Commit, table: Table, arrived: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-    """Upsert so that each key keeps its greatest row. Only stored rows of arriving keys are ranked."""
-    stored = commit.take(table.name, arrived.selectExpr(*map(quoted, key)))
-    candidates = arrived if stored is None else arrived.unionByName(stored)
-    commit.append(table.name, greatest_per_key(candidates, key, order, table.schema.names).repartitionByRange(*key))
+    """Upsert so that each key keeps its greatest row. Only the files that hold an arriving key are written anew.
+
+    One shuffle into ranges of the key serves both the ranking and the layout of the new files. Arrivals
+    with a hot key are reduced first. Stored rows with a null key match nothing and stay as they are.
+    """
+    keys, columns = arrived.selectExpr(*map(quoted, key)), table.schema.names
+    row_count, has_hot_key = census(keys)
+    stored = commit.take_files(table.name, keys.distinct() if has_hot_key else keys, row_count)
+    candidates = greatest_per_key(evenly(arrived, row_count), key, order, columns) if has_hot_key else arrived
+    unkeyed = []
+    if stored is not None:
+        has_key = all_of(f"{quoted(name)} IS NOT NULL" for name in key)
+        candidates, unkeyed = candidates.unionByName(stored.where(has_key)), [stored.where(f"NOT ({has_key})")]
+        row_count += stored.count()
+    greatest = greatest_per_key(by_range(candidates, key, row_count), key, order, columns)
+    commit.append(table.name, union_all([greatest, *unkeyed]))
