@@ -1,10 +1,12 @@
 """Large merges take more tasks, not larger ones, and give the same tables."""
 
+from collections import Counter
+
 import pytest
 
 from tests.support.builders import raw_table
 from tests.support.results import assert_same_rows, rows_of, tuples_of
-from tiffin.model.entities import ENTITIES, MENU
+from tiffin.model.entities import ADDRESS, ENTITIES, MENU
 from tiffin.model.legacy import LEGACY_ENTITIES
 from tiffin.operators import sizing
 from tiffin.operators.newest import merge_source, source_size
@@ -55,6 +57,28 @@ def test_a_hot_key_is_reduced_before_it_reaches_its_lane(spark, monkeypatch):
     assert tuples_of(upsert_changes(None, source, MENU.upsert), "menu_id", "int(price)") == [(1, 299), (2, 100)]
 
 
+def test_the_rows_beside_a_hot_key_are_cut_into_tasks_too(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS_PER_TASK)
+    hot = [{"flatno": str(number % 100)} for number in range(300)]
+    raw = raw_table(spark, ADDRESS, [*hot, *({"addressid": str(key)} for key in range(2, 600))], hot[:50])
+    size = source_size(raw, ADDRESS)
+    source = merge_source(raw, ADDRESS, size=size)
+    found = rows_of(source.selectExpr("*", "spark_partition_id() AS task"))
+    assert size.has_hot_key and max(Counter(row.pop("task") for row in found).values()) <= 2 * ROWS_PER_TASK
+    assert_same_rows(found, rows_of(merge_source(raw, ADDRESS)))
+    source.explain()
+    assert "RoundRobinPartitioning" not in capsys.readouterr().out
+
+
+def test_reducing_in_steps_keeps_null_keys_and_folds_copies(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS_PER_TASK)
+    rows = spark.range(0, 900, 1, 3).selectExpr("nullif(id % 3, 0) AS key", "if(id % 3 = 2, NULL, id % 7) AS rank")
+    greatest = sizing.greatest_in_steps(rows, ["key"], ["rank"], ["key", "rank"], 900)
+    assert Counter(map(tuple, greatest.collect())) == {(None, 6): 1, (1, 6): 1, (2, None): 1}
+    greatest.explain()
+    assert "partial_count" in capsys.readouterr().out
+
+
 def test_the_legacy_run_writes_no_copy_of_the_batches_that_fail(spark, monkeypatch):
     sizes = []
 

@@ -13,7 +13,7 @@ from tiffin.functions.sqltext import all_of, listed, quoted
 from tiffin.functions.times import EPOCH
 from tiffin.model.spec import AUDIT_COLUMNS, FILE_MD5, FILE_NAME, FILE_TIME, LOAD_TIME, Entity
 from tiffin.operators.relational import greatest_per_key
-from tiffin.operators.sizing import Census, by_hash, census, evenly
+from tiffin.operators.sizing import Census, by_hash, census, greatest_in_steps
 from tiffin.operators.upsert import lane_of
 from tiffin.operators.validation import valid_rows
 
@@ -51,7 +51,7 @@ def newest_per_batch(
     by the number of loads. The expression ``batch`` can put several loads into one batch.
     Raw rows that are already ``dealt_by`` columns that follow from the key are not shuffled again.
     """
-    rows = valid_rows(raw, entity, dealt_by).selectExpr("*", f"{batch} AS batch_ts")
+    rows = _in_batches(raw, entity, batch, dealt_by)
     group = [*dealt_by, *entity.key, "batch_ts"]
     return greatest_per_key(rows, group, precedence(entity, columns), list(dict.fromkeys([*group, *columns])))
 
@@ -59,13 +59,17 @@ def newest_per_batch(
 def merge_source(raw: DataFrame, entity: Entity, batch: str = LOAD_TIME, size: Census | None = None) -> DataFrame:
     """``newest_per_batch`` with the columns that the entity's upsert takes.
 
-    Given their ``size``, the rows are dealt to tasks of bounded size before they are typed and sorted.
+    Given their ``size``, the rows are dealt to tasks of bounded size before they are sorted.
     They go straight to the upsert's lanes, unless a hot key has to be reduced by all tasks first.
     """
-    if size and not size.has_hot_key:
+    if size is None:
+        return newest_per_batch(raw, entity, entity.merge_inputs, batch)
+    if not size.has_hot_key:
         in_lanes = by_hash(_with_lanes(raw, entity), ["_lane"], size.row_count)
         return newest_per_batch(in_lanes, entity, entity.merge_inputs, batch, dealt_by=["_lane"])
-    return newest_per_batch(evenly(raw, size.row_count) if size else raw, entity, entity.merge_inputs, batch)
+    group, order = [*entity.key, "batch_ts"], precedence(entity, entity.merge_inputs)
+    columns = list(dict.fromkeys([*group, *entity.merge_inputs]))
+    return greatest_in_steps(_in_batches(raw, entity, batch), group, order, columns, size.row_count)
 
 
 def source_size(raw: DataFrame, entity: Entity) -> Census:
@@ -93,6 +97,10 @@ def latest_by_source_time(raw: DataFrame, entity: Entity) -> DataFrame:
     return greatest_per_key(valid_rows(raw, entity), entity.key, order, entity.clean_columns, row_count="count(*)")
 
 
+def _in_batches(raw: DataFrame, entity: Entity, batch: str, carried: Sequence[str] = ()) -> DataFrame:
+    return valid_rows(raw, entity, carried).selectExpr("*", f"{batch} AS batch_ts")
+
+
 def _with_lanes(raw: DataFrame, entity: Entity) -> DataFrame:
     """Raw rows with the ``_lane`` of their key. A row without a readable key is invalid and has none."""
     parts = {f"_key_{name}": entity.field(name).expression for name in entity.key}

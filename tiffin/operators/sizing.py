@@ -9,7 +9,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tiffin.operators.relational import aggregate
+from tiffin.functions.sqltext import listed, quoted
+from tiffin.operators.relational import aggregate, greatest_per_key
 
 ROWS_PER_TASK = 150_000
 
@@ -42,9 +43,21 @@ def by_range(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
     return rows.repartitionByRange(*key)
 
 
-def evenly(rows: DataFrame, row_count: int) -> DataFrame:
-    """Deal about ``row_count`` rows to tasks in turn, whatever their keys."""
-    return rows.repartition(_task_count(rows, row_count))
+def greatest_in_steps(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str], row_count: int
+) -> DataFrame:
+    """``greatest_per_key`` of about ``row_count`` rows in tasks of bounded size, however hot a key is.
+
+    All tasks reduce an even share first. Shares go by a hash of the row and its input split, because
+    Spark sorts a whole split before it deals rows in turn. Exact copies fold into one before any sort.
+    """
+    needed, tasks = list(dict.fromkeys([*key, *order, *columns])), _task_count(rows, row_count)
+    share = f"CAST(pmod(xxhash64(spark_partition_id(), {listed(needed)}), {tasks}) AS INT) AS _share"
+    shares = rows.selectExpr(*map(quoted, needed), share).repartitionById(tasks, "_share")
+    # Catalyst would drop a plain distinct below a maximum.
+    folded = aggregate(shares, ["_share", *needed], _copies="count(*)").where("_copies > 0")
+    reduced = greatest_per_key(folded, [*key, "_share"], order, needed)
+    return greatest_per_key(by_hash(reduced, key, row_count), key, order, columns)
 
 
 def for_joins(rows: DataFrame, row_count: int) -> DataFrame:

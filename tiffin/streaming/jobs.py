@@ -18,7 +18,7 @@ from tiffin.model.spec import LOAD_TIME, Entity
 from tiffin.operators.changes import DECIDING
 from tiffin.operators.newest import precedence
 from tiffin.operators.relational import aggregate, greatest_per_key, union_all
-from tiffin.operators.sizing import by_range, census, evenly
+from tiffin.operators.sizing import by_range, census, greatest_in_steps
 from tiffin.operators.validation import invalid_rows, valid_rows
 from tiffin.plans.clean import CleanLayer, quarantine_table
 from tiffin.plans.dimension import DimensionLayer
@@ -241,7 +241,7 @@ def _keep_greatest(commit: Commit, table: Table, arrived: DataFrame, key: Sequen
     keys, columns = arrived.selectExpr(*map(quoted, key)), table.schema.names
     row_count, has_hot_key = census(keys)
     stored = commit.take_files(table.name, keys.distinct() if has_hot_key else keys, row_count)
-    candidates = greatest_per_key(evenly(arrived, row_count), key, order, columns) if has_hot_key else arrived
+    candidates = greatest_in_steps(arrived, key, order, columns, row_count) if has_hot_key else arrived
     unkeyed = []
     if stored is not None:
         has_key = all_of(f"{quoted(name)} IS NOT NULL" for name in key)
