@@ -12,7 +12,7 @@ from tests.support.builders import csv_file, day, frame, land, raw_table, settin
 from tests.support.landing_model import parse
 from tests.support.odd_dataset import csv_text
 from tests.support.results import assert_same_rows, rows_of, tuples_of
-from tiffin.model.entities import ADDRESS, MENU
+from tiffin.model.entities import ADDRESS, DELIVERY, MENU
 from tiffin.plans.raw import Loaded, LoadError, OnMalformed, RawLayer, query_in_place
 from tiffin.session import concurrently
 from tiffin.sources.landing import Landing, write_csv
@@ -206,6 +206,21 @@ def test_arbitrary_files_are_read_as_the_format_says(folder, landing):
     assert_same_rows(rows_of(query_in_place(landing, MENU)), expected)
 
 
+@pytest.mark.parametrize(("broadcast_files", "join"), [(3, "BroadcastHashJoin"), (2, "ShuffledHashJoin")])
+def test_records_get_their_provenance_unsorted(spark, folder, landing, monkeypatch, capsys, broadcast_files, join):
+    monkeypatch.setattr("tiffin.sources.landing._BROADCAST_FILES", broadcast_files, raising=False)
+    files = {f"delta/delivery/{number}.csv": [str(number * 10 + step) for step in range(4)] for number in (1, 2, 3)}
+    for path, ids in files.items():
+        land(folder, path, csv_file(DELIVERY, *({"deliveryid": number} for number in ids)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records = query_in_place(landing, DELIVERY)
+        records.explain()
+        found = tuples_of(records, "_stg_file_name", "deliveryid")
+    plan = capsys.readouterr().out
+    assert found == [(path, number) for path, ids in files.items() for number in ids]
+    assert "Sort" not in plan and join in plan
+
+
 def test_address_files_hold_the_pincode_before_the_state(spark, tmp_path, folder, landing):
     land(folder, "initial/customer-address/a.csv", "header\n" + ",".join(map(str, range(1, 17))))
     rows = RawLayer(Store(spark, str(tmp_path / "store")), ADDRESS).load(landing, day(0)).rows

@@ -67,6 +67,10 @@ _OPENING_BYTES = 32 << 10
 # Setting up the CSV parser for a file costs as much as parsing so many bytes. Spark assumes 4 MB.
 _PARSER_OPENING_BYTES = 256 << 10
 
+# The details of up to this many files are sent to their records. Beyond it both sides are shuffled, and
+# a task holds only its files' details while the records stream past. Spark would sort the records.
+_BROADCAST_FILES = 50_000
+
 # The landing folder of a file, such as delta/menu.
 FOLDER_OF_FILE = "substring_index(file_path, '/', 2)"
 
@@ -211,8 +215,9 @@ class Landing:
         columns = T.StructType.fromDDL(f"{schema}, source STRING, _size BIGINT, _row BIGINT")
         scans.insert(0, self.spark.sql("SELECT NULL WHERE false").to(columns))
         about = readable.select("source", "file_path", "size_bytes", "modified_at", "md5", "is_copy")
+        strategy = "broadcast" if sum(map(len, by_mode.values())) <= _BROADCAST_FILES else "shuffle_hash"
         unchanged = "if(is_copy OR _size = size_bytes, file_path, raise_error(source || ' changed while it was read'))"
-        return look_up(union_all(scans), about, ["source"]).selectExpr(
+        return look_up(union_all(scans), about.hint(strategy), ["source"]).selectExpr(
             "* EXCEPT (file_path)",
             f"{unchanged} AS file_path",
             f"is_copy IS TRUE AND {quoted(entity.file_fields[0])} <=> md5 AS _is_end_mark",
